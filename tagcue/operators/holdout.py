@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagcue.kinds import MODEL_KINDS, WORD
 from tagcue.operators.joins import lookup
 from tagcue.operators.pairs import is_real_tag
-from tagcue.sources.scratch import store
+from tagcue.sources.scratch import Stored, store
 
 # Posts first collected before this instant train a model; later ones test it.
 DEFAULT_SPLIT = datetime.datetime(2024, 3, 25, tzinfo=datetime.UTC)
@@ -26,7 +26,8 @@ def with_tag_echoes(pairs: DataFrame) -> DataFrame:
     return distinct.select("row_id", "kind", "token", (F.col("tagged") & (F.col("kind") == WORD)).alias("echo"))
 
 
-def split_by_time(interactions: DataFrame, split: datetime.datetime = DEFAULT_SPLIT) -> DataFrame:
-    """`with_tag_echoes`, plus whether a pair's row is for `training`: it has a pair logged before `split`."""
-    rows = interactions.groupBy("row_id").agg((F.min("collected_at") < split).alias("training"))
-    return lookup(with_tag_echoes(interactions.where(F.col("kind").isin(*MODEL_KINDS))), store(rows), ["row_id"])
+def split_by_time(interactions: DataFrame, split: datetime.datetime) -> tuple[Stored, Stored]:
+    """The rows and their pairs `with_tag_echoes`, marked `training` if the row was logged before `split`."""
+    rows = store(interactions.groupBy("row_id").agg((F.min("collected_at") < split).alias("training")))
+    pairs = with_tag_echoes(interactions.where(F.col("kind").isin(*MODEL_KINDS)))
+    return rows, store(lookup(pairs, rows, ["row_id"]))

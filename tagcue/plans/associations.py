@@ -6,12 +6,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagcue.functions.statistics import attracts, log_likelihood_ratio, rounded
+from tagcue.functions.statistics import attracts, log_likelihood_ratio
 from tagcue.functions.utc import utc_day
 from tagcue.kinds import MENTION, MODEL_KINDS, TAG, WORD
 from tagcue.operators.cooccurrence import Interactions, significant
 from tagcue.operators.downsampling import survives_cut, with_pair_counts
-from tagcue.operators.joins import lookup, tiled_join
+from tagcue.operators.joins import lookup
+from tagcue.operators.neighbours import cosine_neighbours
 from tagcue.operators.pairs import archive_pairs, without_placeholder_tag
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.running_counts import RunningCounts
@@ -93,14 +94,9 @@ def merge_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each hashtag's ten nearest in meaning: those that the same words point to, by cosine."""
     posts = Interactions.of(without_placeholder_tag(read_pairs(spark, data_dir, [TAG, WORD])))
-    vectors = store(significant(posts.associations([WORD])).select("item", "token", "llr"))
-    norms = vectors.part(vectors.rows.groupBy("item").agg(F.sqrt(F.sum(F.col("llr") ** 2)).alias("norm")))
-    unit = store(lookup(vectors, norms, ["item"]).select("item", "token", (F.col("llr") / F.col("norm")).alias("v"))).rows
-    shared = tiled_join(unit.toDF("tag", "token", "a"), unit.toDF("other_tag", "token", "b"), ["token"])
-    similar = shared.where(F.col("tag") != F.col("other_tag")).groupBy("tag", "other_tag").agg(
-        rounded(F.sum(F.col("a") * F.col("b"))).alias("similarity"), F.count("*").alias("shared_words")
-    )
-    return top_k(similar, ["tag"], best_first("similarity", "other_tag"), SIMILAR_TAGS)
+    vectors = significant(posts.associations([WORD])).select("item", "token", "llr")
+    nearest = cosine_neighbours(vectors.toDF("item", "feature", "value"), SIMILAR_TAGS)
+    return nearest.toDF("tag", "other_tag", "similarity", "shared_words", "rank")
 
 
 def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:

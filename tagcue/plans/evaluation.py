@@ -33,7 +33,7 @@ UNLIMITED = 2**63 - 1
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, split: datetime.datetime = DEFAULT_SPLIT) -> DataFrame:
     """Predict the hidden hashtags of later posts from earlier ones, by indicators and by popularity."""
-    pairs = store(split_by_time(read_interactions(spark, data_dir), split))
+    _, pairs = split_by_time(read_interactions(spark, data_dir), split)
     earlier = pairs.part(pairs.rows.where("training").select("row_id", "kind", "token"))
     later = pairs.rows.where(~F.col("training"))
     truth = later.where(is_real_tag()).select("row_id", F.col("token").alias("item"))
