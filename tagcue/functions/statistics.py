@@ -38,9 +38,22 @@ def log_likelihood_ratio(both: str, first: str, second: str, total: str) -> Colu
 
 
 def attracts(both: str, first: str, second: str, total: str) -> Column:
-    """Whether two events share more rows than independence predicts. Exact for any bigint counts."""
-    k, a, b, n = (F.col(name).cast("decimal(19,0)") for name in (both, first, second, total))
-    return k * n > a * b
+    """Whether two events share more rows than independence predicts.
+
+    Rounding can make two products equal but cannot swap them, so only ties need slow exact arithmetic.
+    """
+
+    def products(number_type: str) -> tuple[Column, Column]:
+        k, a, b, n = (F.col(name).cast(number_type) for name in (both, first, second, total))
+        return k * n, a * b
+
+    (seen, expected), (exactly_seen, exactly_expected) = products("double"), products("decimal(19,0)")
+    return F.when(seen != expected, seen > expected).otherwise(exactly_seen > exactly_expected)
+
+
+def in_row_sample(rate: float) -> Column:
+    """Whether a pair's `row_id` belongs to a repeatable sample of whole rows."""
+    return F.xxhash64("row_id") / 2.0**64 + 0.5 <= rate
 
 
 def uniform_draw(seed: int, *parts: str) -> Column:

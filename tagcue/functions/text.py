@@ -5,6 +5,8 @@ Unicode white space, keeps underscores and drops links. Serving splits at ASCII
 underscores and keeps links. Both remove every letter outside ASCII.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,6 +75,12 @@ def query_words(text: Column | str) -> Column:
     return F.split(F.lower(text), " ")
 
 
+def has_any_term(text: Column | str, terms: Sequence[str]) -> Column:
+    """Whether a text has all the words of at least one term. A term without words matches nothing."""
+    worded = F.filter(F.array(*(serving_words(F.lit(term)) for term in terms)), lambda term: F.size(term) > 0)
+    return F.exists(worded, lambda term: F.size(F.array_except(term, serving_words(text))) == 0)
+
+
 def without_hashtags(text: Column | str) -> Column:
     """The text without the pieces that start with '#'."""
     return F.regexp_replace(text, r"(?<!\S)#\S*", "")

@@ -1,25 +1,31 @@
 """Cross-occurrence: which tokens share rows with which items more, or less, often than by chance.
 
 Items are the tokens of one primary kind, normally tags. With A the row-by-item matrix and B the
-row-by-token matrix of any kind, the counts are the sparse product A'B: a join on the row and a count.
+row-by-token matrix of any kind, the counts are the sparse product A'B. Rows without an item take no part.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagcue.functions.statistics import SIGNIFICANT_LLR, attracts, log_likelihood_ratio
 from tagcue.kinds import MODEL_KINDS, PLACEHOLDER, TAG, WORD
-from tagcue.operators.downsampling import MAX_INTERACTIONS, SEED, downsample
-from tagcue.operators.joins import lookup, restrict, tiled_join
+from tagcue.operators.baskets import Baskets, is_other_token
+from tagcue.operators.downsampling import MAX_INTERACTIONS, SEED, survives_cut, with_token_pairs
+from tagcue.operators.joins import lookup
 from tagcue.operators.ranking import best_first, top_k
+from tagcue.session import shuffle_width
 from tagcue.sources.scratch import Stored, store
 
 # Default number of tokens that a model keeps per item and kind.
 MAX_INDICATORS = 100
 
+# After a cut, one task counts all cells of an item: up to the square of the limit. Beyond this, do not cut.
+HIGHEST_CUT = 5000
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -34,90 +40,100 @@ class TrainingSettings:
     drop_placeholders: bool = False
     drop_words: Sequence[str] = ()
 
+    def __post_init__(self):
+        if self.max_interactions is not None and not 0 < self.max_interactions <= HIGHEST_CUT:
+            raise ValueError(f"max_interactions must be from 1 to {HIGHEST_CUT}, or None to keep all pairs")
+
 
-@dataclass(frozen=True)
 class Interactions:
-    """The distinct pairs of the rows that have an item. Each group of `by` is a collection of its own."""
+    """Pairs `*by, row_id, kind, token`, ready to cross their items with `kinds`. Groups of `by` stay apart."""
 
-    pairs: Stored
-    rows: Stored
-    primary: str
-    by: tuple[str, ...]
-    largest_row: int
+    def __init__(self, pairs: DataFrame, kinds: Sequence[str], primary: str = TAG, by: Sequence[str] = ()):
+        self.kinds, self.primary, self.by = list(kinds), primary, list(by)
+        self.baskets = Baskets(pairs, kinds, primary, by)
 
     @classmethod
-    def of(cls, pairs: DataFrame | Stored, primary: str = TAG, by: Sequence[str] = ()) -> "Interactions":
-        """From pairs `*by, row_id, kind, token`. A DataFrame may have repeats; `Stored` pairs may not."""
-        key = [*by, "row_id"]
-        if not isinstance(pairs, Stored):
-            pairs = store(pairs.select(*key, "kind", "token").distinct())
-        sizes = pairs.rows.groupBy(*key).agg(
-            F.count_if(F.col("kind") == primary).alias("items"), F.count("*").alias("tokens")
-        )
-        rows = store(
-            sizes.where(F.col("items") > 0),
-            pairs=F.sum("tokens"),
-            largest=F.max(F.col("items").cast("double") * F.col("tokens")),
-        )
-        if rows.metrics["pairs"] != pairs.count:
-            pairs = restrict(pairs, rows, key)
-        return cls(pairs, rows, primary, tuple(by), int(rows.metrics["largest"] or 0))
-
-    def with_pairs(self, pairs: DataFrame) -> "Interactions":
-        """The same rows with only some of their pairs, or with further columns on them."""
-        return replace(self, pairs=store(pairs))
+    def for_training(cls, pairs: DataFrame, settings: TrainingSettings, by: Sequence[str] = ()) -> "Interactions":
+        """Of the kinds that the settings name, without the tokens that they drop."""
+        placeholder = (F.col("token") == PLACEHOLDER) & settings.drop_placeholders
+        stop_word = (F.col("kind") == WORD) & F.col("token").isin(list(settings.drop_words))
+        return cls(pairs.where(~placeholder & ~stop_word), settings.kinds, settings.primary, by)
+
+    @cached_property
+    def tokens(self) -> Stored:
+        """`*by, kind, token, token_rows`: every token, and how many of the rows with an item have it."""
+        tokens = self.baskets.pairs().rows.groupBy(*self.by, "kind", "token")
+        return store(tokens.agg(F.count_if("has_item").alias("token_rows")))
+
+    def with_total_rows(self, table: DataFrame) -> DataFrame:
+        """Add `total_rows`, the number of rows with an item in the same group of `by`."""
+        if not self.by:
+            return table.withColumn("total_rows", F.lit(self.baskets.rows_with_items).cast("bigint"))
+        totals = self.baskets.rows().groupBy(self.by).agg(F.count_if("has_item").alias("total_rows"))
+        return lookup(table, self.tokens.part(totals), self.by)
 
-    def downsampled(self, limit: int, seed: int = SEED) -> "Interactions":
-        """After the interaction cut. The number of rows stays what it was."""
-        return self.with_pairs(downsample(self.pairs, limit, seed, self.by))
+    def cell_counts(self) -> DataFrame:
+        """`*by, kind, item, token, together` for every item and token that share a row."""
+        cells = self.baskets.matches(self.kinds).groupBy(*self.by, "kind", "item", "token")
+        return cells.agg(F.count("*").alias("together"))
 
-    def token_counts(self) -> DataFrame:
-        """`*by, kind, token, token_rows, total_rows`: how many rows have each token, and of how many."""
-        counts = self.pairs.rows.groupBy(*self.by, "kind", "token").agg(F.count("*").alias("token_rows"))
-        if not self.by:
-            return counts.withColumn("total_rows", F.lit(self.rows.count).cast("bigint"))
-        totals = self.rows.rows.groupBy(*self.by).agg(F.count("*").alias("total_rows"))
-        return lookup(counts, self.rows.part(totals), self.by)
+    def associations(self) -> DataFrame:
+        """The `cell_counts` with `item_rows, token_rows, total_rows, llr, attracts`."""
+        return score_cells(self.with_total_rows(self.cell_counts()), self.tokens, self.primary, self.by)
 
-    def matches(self, kinds: Sequence[str]) -> DataFrame:
-        """The pairs of some kinds, once for each other `item` of their row.
+    def associations_after_cut(self, limit: int, seed: int = SEED) -> DataFrame:
+        """The `associations` of the pairs that survive the interaction cut. `total_rows` stays what it was.
 
-        Any further column `x` of the pairs comes along twice: as `x` and as the item's `item_x`.
+        The cut leaves no hot row, token or item. So counts can travel with the pairs and need no lookup, and
+        each item's row of A'B can be counted, scored and ranked in one task without shuffling any cell.
         """
-        pairs, key = self.pairs.rows, [*self.by, "row_id"]
-        further = [name for name in pairs.columns if name not in (*key, "kind", "token")]
-        items = pairs.where(F.col("kind") == self.primary).select(
-            *key, F.col("token").alias("item"), *(F.col(name).alias(f"item_{name}") for name in further)
+        pairs = with_token_pairs(self.baskets.pairs().where("has_item"), self.tokens, self.by, above=limit)
+        same_token = Window.partitionBy("token", "kind", *self.by)
+        kept = pairs.where(survives_cut(limit, seed)).withColumn("token_rows", F.count("*").over(same_token))
+        item = F.struct(F.col("token").alias("item"), F.col("token_rows").alias("item_rows"))
+        token = F.struct("kind", "token", "token_rows")
+        rows = kept.groupBy("row_id", *self.by).agg(
+            F.collect_list(F.when(F.col("kind") == self.primary, item)).alias("items"),
+            F.collect_list(F.when(F.col("kind").isin(self.kinds), token)).alias("tokens"),
         )
-        matches = tiled_join(items, pairs.where(F.col("kind").isin(*kinds)), key, self.largest_row)
-        return matches.where((F.col("kind") != self.primary) | (F.col("item") != F.col("token")))
-
-    def cell_counts(self, kinds: Sequence[str]) -> DataFrame:
-        """`*by, kind, item, token, together` for every item and token that share a row."""
-        cells = self.matches(kinds).groupBy(*self.by, "kind", "item", "token")
-        return cells.agg(F.count("*").alias("together"))
+        cells = (
+            rows.select(*self.by, F.inline("items"), "tokens")
+            .repartition(shuffle_width(rows.sparkSession), "item", *self.by)
+            .select(*self.by, "item", "item_rows", F.inline("tokens"))
+            .where(is_other_token(self.primary))
+            .groupBy(*self.by, "kind", "item", "token", "item_rows", "token_rows")
+            .agg(F.count("*").alias("together"))
+        )
+        return _with_statistics(self.with_total_rows(cells))
 
-    def associations(self, kinds: Sequence[str]) -> DataFrame:
-        """The `cell_counts`, scored by `score_cells`."""
-        return score_cells(self.cell_counts(kinds), self.token_counts(), self.primary, self.by)
+    def indicators(self, settings: TrainingSettings) -> DataFrame:
+        """One model per group: `*by, kind, item, token, weight, rank`, with the llr as weight."""
+        limit = settings.max_interactions
+        associations = self.associations() if limit is None else self.associations_after_cut(limit, settings.seed)
+        if settings.attracting_only:
+            associations = associations.where("attracts")
+        best = best_indicators(associations, settings.max_indicators, self.by)
+        return best.select(*self.by, "kind", "item", "token", F.col("llr").alias("weight"), "rank")
 
 
-def score_cells(
-    cells: DataFrame, token_counts: DataFrame, primary: str = TAG, by: Sequence[str] = ()
+def train_indicators(
+    pairs: DataFrame, settings: TrainingSettings = TrainingSettings(), by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `item_rows, token_rows, total_rows, llr, attracts` to cell counts."""
-    counts = store(token_counts)
-    items = counts.rows.where(F.col("kind") == primary).select(
+    """From pairs `*by, row_id, kind, token`, repeats allowed, to their `Interactions.indicators`."""
+    return Interactions.for_training(pairs, settings, by).indicators(settings)
+
+
+def score_cells(cells: DataFrame, tokens: Stored, primary: str = TAG, by: Sequence[str] = ()) -> DataFrame:
+    """Add `item_rows, token_rows, llr, attracts` to cells that have `together` and `total_rows`."""
+    items = tokens.rows.where(F.col("kind") == primary).select(
         *by, F.col("token").alias("item"), F.col("token_rows").alias("item_rows")
     )
-    counted = lookup(lookup(cells, counts.part(items), [*by, "item"]), counts, [*by, "kind", "token"])
-    table = ("together", "item_rows", "token_rows", "total_rows")
-    return counted.withColumns({"llr": log_likelihood_ratio(*table), "attracts": attracts(*table)})
+    return _with_statistics(lookup(lookup(cells, tokens.part(items), [*by, "item"]), tokens, [*by, "kind", "token"]))
 
 
 def best_indicators(associations: DataFrame, limit: int = MAX_INDICATORS, by: Sequence[str] = ()) -> DataFrame:
     """Each item's `limit` tokens per kind with the highest positive `llr`, with their `rank`."""
-    return top_k(associations, [*by, "kind", "item"], best_first("llr", "token"), limit).where(F.col("llr") > 0)
+    return top_k(associations, ["item", "kind", *by], best_first("llr", "token"), limit).where(F.col("llr") > 0)
 
 
 def significant(associations: DataFrame) -> DataFrame:
@@ -125,23 +141,6 @@ def significant(associations: DataFrame) -> DataFrame:
     return associations.where(F.col("attracts") & (F.col("llr") >= SIGNIFICANT_LLR))
 
 
-def train_indicators(
-    pairs: DataFrame | Stored, settings: TrainingSettings = TrainingSettings(), by: Sequence[str] = ()
-) -> DataFrame:
-    """Train one model per group of `by`: `*by, kind, item, token, weight, rank`, with the llr as weight."""
-    if settings.drop_placeholders or settings.drop_words:
-        pairs = _without_dropped_tokens(pairs.rows if isinstance(pairs, Stored) else pairs, settings)
-    interactions = Interactions.of(pairs, settings.primary, by)
-    if settings.max_interactions is not None:
-        interactions = interactions.downsampled(settings.max_interactions, settings.seed)
-    associations = interactions.associations(settings.kinds)
-    if settings.attracting_only:
-        associations = associations.where("attracts")
-    best = best_indicators(associations, settings.max_indicators, by)
-    return best.select(*by, "kind", "item", "token", F.col("llr").alias("weight"), "rank")
-
-
-def _without_dropped_tokens(pairs: DataFrame, settings: TrainingSettings) -> DataFrame:
-    placeholder = (F.col("token") == PLACEHOLDER) & settings.drop_placeholders
-    stop_word = (F.col("kind") == WORD) & F.col("token").isin(list(settings.drop_words))
-    return pairs.where(~placeholder & ~stop_word)
+def _with_statistics(cells: DataFrame) -> DataFrame:
+    table = ("together", "item_rows", "token_rows", "total_rows")
+    return cells.withColumns({"llr": log_likelihood_ratio(*table), "attracts": attracts(*table)})

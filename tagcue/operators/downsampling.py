@@ -11,38 +11,23 @@ from pyspark.sql import functions as F
 
 from tagcue.functions.statistics import uniform_draw
 from tagcue.operators.joins import lookup
-from tagcue.sources.scratch import Stored, store
+from tagcue.sources.scratch import Stored
 
 # Defaults of the cut: pairs to keep per row and per token, and the seed of the draws.
 MAX_INTERACTIONS = 500
 SEED = 1234
 
 
-def with_pair_counts(pairs: Stored, by: Sequence[str] = (), above: int = 0) -> DataFrame:
-    """Add to distinct pairs how many their row and their token have in their kind.
+def with_token_pairs(pairs: Stored, tokens: Stored, by: Sequence[str] = (), above: int = 0) -> DataFrame:
+    """Add to distinct pairs their token's count `token_rows` from `tokens`, as `token_pairs`.
 
-    The counts are `row_pairs` and `token_pairs`. Those not `above` a bound are left null, which shrinks
-    the tables to look up from every row and token to the heavy ones.
+    Counts not `above` a bound are left null, which shrinks the table to look up to the heavy tokens.
     """
-    sides = {"row_pairs": [*by, "kind", "row_id"], "token_pairs": [*by, "kind", "token"]}
-    rows, tokens = (
-        pairs.rows.groupBy(*key).agg(F.count("*").alias(name)).where(F.col(name) > above)
-        for name, key in sides.items()
-    )
-    counts = store(rows.unionByName(tokens, allowMissingColumns=True))
-    counted = pairs
-    for name, key in sides.items():
-        side = counts.rows.where(F.col(name).isNotNull()).select(*key, name)
-        counted = lookup(counted, counts.part(side), key, "left")
-    return counted
+    heavy = tokens.part(tokens.rows.where(F.col("token_rows") > above)).renamed(token_rows="token_pairs")
+    return lookup(pairs, heavy, [*by, "kind", "token"], "left")
 
 
 def survives_cut(limit: int = MAX_INTERACTIONS, seed: int = SEED) -> Column:
-    """Whether a pair from `with_pair_counts` is kept. Only heavy pairs pay for a draw."""
+    """Whether a pair with `row_pairs` and `token_pairs` is kept. Only heavy pairs pay for a draw."""
     heaviest = F.greatest("row_pairs", "token_pairs", F.lit(limit))
     return (heaviest == limit) | (uniform_draw(seed, "row_id", "token") <= limit / heaviest)
-
-
-def downsample(pairs: Stored, limit: int, seed: int = SEED, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct pairs that survive the cut. Each group of `by` is cut on its own."""
-    return with_pair_counts(pairs, by, above=limit).where(survives_cut(limit, seed)).select(pairs.rows.columns)

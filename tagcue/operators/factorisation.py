@@ -48,14 +48,13 @@ def k_means(entries: Stored, clusters: int) -> tuple[DataFrame, DataFrame]:
     founders = [row.column for row in masses.orderBy(F.desc("mass"), "column").head(clusters)]
     founder = F.greatest(position_of(F.lit(founders), F.col("column")), F.lit(0)) if founders else F.lit(0)
     sizes = for_each_index("count_if(nearest = {i})", clusters)
+    norms = for_each_index("coalesce(sum(pow(vector[{i}], 2)), 0)", clusters)
     state = store(entries.rows.groupBy("row").agg(F.max(founder).alias("nearest")), sizes=sizes)
     while True:
         size = constant(np.array(state.metrics["sizes"]))
         members = state.rows.select("row", F.col("nearest").alias("cluster"), size[F.col("nearest")].alias("size"))
         shares = members.select("row", for_each_index("if(cluster = {i}, 1 / size, 0)", clusters).alias("vector"))
-        centres = store(
-            matrix.transposed_times(store(shares)), norms=for_each_index("coalesce(sum(pow(vector[{i}], 2)), 0)", clusters)
-        )
+        centres = store(matrix.transposed_times(store(shares)), norms=norms)
         # An empty cluster has no centre. No unit vector is as far from a real centre as this stand-in.
         offsets = constant(np.where(state.metrics["sizes"], 1 + np.array(centres.metrics["norms"]), 5.0))
         distances = F.zip_with(offsets, "vector", lambda offset, product: F.greatest(offset - 2 * product, F.lit(0.0)))

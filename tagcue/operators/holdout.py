@@ -1,13 +1,16 @@
 """Hiding what a model is to predict."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagcue.kinds import MODEL_KINDS, WORD
+from tagcue.functions.text import without_hashtags
+from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, WORD
 from tagcue.operators.joins import lookup
 from tagcue.operators.pairs import is_real_tag
+from tagcue.operators.scoring import Scorer, with_used_marks
 from tagcue.sources.scratch import Stored, store
 
 # Posts first collected before this instant train a model; later ones test it.
@@ -31,3 +34,21 @@ def split_by_time(interactions: DataFrame, split: datetime.datetime) -> tuple[St
     rows = store(interactions.groupBy("row_id").agg((F.min("collected_at") < split).alias("training")))
     pairs = with_tag_echoes(interactions.where(F.col("kind").isin(*MODEL_KINDS)))
     return rows, store(lookup(pairs, rows, ["row_id"]))
+
+
+def guessing_cases(messages: DataFrame) -> DataFrame:
+    """The live messages that have a hashtag for a model to guess, with all hashtags cut out of their text."""
+    tagged = messages.where(F.exists("hashtags", lambda tag: tag != ""))
+    return tagged.select("record_id", "received_at", without_hashtags("text").alias("text"), "hashtags", "mentions")
+
+
+def blind_to_tags(indicators: DataFrame) -> DataFrame:
+    """A model to which a message's own tags add no weight. They only mark a proposal as `used`."""
+    return with_used_marks(indicators.where(F.col("kind").isin(WORD, MENTION) & (F.col("item") != PLACEHOLDER)))
+
+
+def guessing_results(scorer: Scorer, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: the rows that a model `blind_to_tags` has `answered`, and the `hits` where it guessed a tag."""
+    proposals = scorer.recommend(pairs, hit=F.bool_or("used"))
+    answers = proposals.groupBy("row_id", *by).agg(F.bool_or("hit").alias("hit"))
+    return answers.groupBy(*by).agg(F.count("*").alias("answered"), F.count_if("hit").alias("hits"))

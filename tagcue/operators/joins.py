@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +25,6 @@ def lookup(facts: DataFrame | Stored, table: Stored, on: Sequence[str], how: str
     return _salted_join(facts if isinstance(facts, Stored) else store(facts), table.rows, list(on), how)
 
 
-def restrict(facts: Stored, table: Stored, on: Sequence[str], how: str = "semi") -> Stored:
-    """A semi or anti `lookup` that can be read repeatedly without repeating a shuffle."""
-    rows = lookup(facts, table, on, how)
-    return replace(facts, rows=rows) if table.broadcastable else store(rows)
-
-
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], largest: int | None = None) -> DataFrame:
     """Inner join of distinct rows in which both sides may have many rows per key.
 

@@ -62,7 +62,8 @@ def orthonormalised(vectors: Stored, width: int) -> tuple[DataFrame, int]:
     Directions that are numerically zero are dropped, so the width is the matrix's rank.
     """
     by_index = vectors.rows.select("vector", F.posexplode("vector")).groupBy("pos")
-    gram = np.array([sums for _, sums in sorted(by_index.agg(for_each_index("sum(col * vector[{i}])", width)).collect())])
+    gram_rows = by_index.agg(for_each_index("sum(col * vector[{i}])", width).alias("sums")).orderBy("pos")
+    gram = np.array([row.sums for row in gram_rows.head(width)])
     strengths, directions = np.linalg.eigh(gram)
     kept = np.flatnonzero(strengths > strengths[-1] * 1e-12)[::-1]
     mixing = constant((directions[:, kept] / np.sqrt(strengths[kept])).T)

@@ -70,10 +70,10 @@ def _nearest(entries: Stored, count: int, similarity: Similarity, tolerance: flo
     unseen = crowded.groupBy("item", "size").agg(
         F.sum(F.col("value") * F.col("other_value")).alias("slack"), F.min("other_size").alias("least_size")
     )
-    stranger_may_win = similarity(F.col("slack"), F.col("size"), F.col("least_size")) * (1 - tolerance) >= F.col("to_beat")
-    bounds = store(
-        unseen.join(to_beat, "item", "left").fillna(0.0).select("item", "slack", "to_beat", stranger_may_win.alias("open"))
-    )
+    best_stranger = similarity(F.col("slack"), F.col("size"), F.col("least_size"))
+    stranger_may_win = (best_stranger * (1 - tolerance) >= F.col("to_beat")).alias("open")
+    contests = unseen.join(to_beat, "item", "left").fillna(0.0)
+    bounds = store(contests.select("item", "slack", "to_beat", stranger_may_win))
 
     own = crowded.select("item", "size", "feature", "value")
     may_win = similarity(F.col("product") + F.col("slack"), F.col("size"), F.col("other_size")) >= F.col("to_beat")

@@ -19,6 +19,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     """The first `k` rows of each group, with a `rank` from 1.
 
     Spark applies the limit inside each task before the shuffle, so a hot group sends `k` rows per task.
+    Sorting is fastest if `by` starts with its most varied column.
     """
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcue.kinds import TAG
+from tagcue.operators.baskets import is_other_token
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.sources.folders import Folder
 from tagcue.sources.logs import BatchLog, MergedTable
@@ -59,7 +60,7 @@ class RunningCounts:
         day = F.greatest("day", "item_day")
         return (
             tiled_join(items, tokens, ["row_id", "tag_is_new"])
-            .where((F.col("kind") != TAG) | (F.col("item") != F.col("token")))
+            .where(is_other_token(TAG))
             .select(*_CELL, F.lit(1).cast("bigint").alias("together"), day.alias("first_day"), day.alias("last_day"))
         )
 

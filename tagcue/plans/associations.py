@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tagcue.functions.statistics import attracts, log_likelihood_ratio
 from tagcue.functions.utc import utc_day
-from tagcue.kinds import MENTION, MODEL_KINDS, TAG, WORD
+from tagcue.kinds import ALL_KINDS, MENTION, MODEL_KINDS, TAG, WORD
+from tagcue.operators.baskets import Baskets
 from tagcue.operators.cooccurrence import Interactions, significant
-from tagcue.operators.downsampling import survives_cut, with_pair_counts
+from tagcue.operators.downsampling import survives_cut, with_token_pairs
 from tagcue.operators.joins import lookup
 from tagcue.operators.neighbours import cosine_neighbours
 from tagcue.operators.pairs import archive_pairs, without_placeholder_tag
@@ -29,7 +30,9 @@ TREND_BASELINE_DAYS = 7
 
 def interaction_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin very long posts and very common tokens to about 500 pairs each; returns the pairs kept."""
-    kept = with_pair_counts(store(read_pairs(spark, data_dir).distinct())).where(survives_cut())
+    pairs = Baskets(read_pairs(spark, data_dir), ALL_KINDS).pairs()
+    tokens = store(pairs.rows.groupBy("kind", "token").agg(F.count("*").alias("token_rows")))
+    kept = with_token_pairs(pairs, tokens).where(survives_cut())
     return kept.select(
         "kind", F.col("row_id").alias("post_id"), "token", F.col("row_pairs").alias("post_pairs"), "token_pairs"
     )
@@ -38,7 +41,8 @@ def interaction_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every two hashtags that share a post their 2x2 table and log-likelihood ratio."""
     together, tag_posts, other_posts = F.col("together"), F.col("item_rows"), F.col("token_rows")
-    return Interactions.of(read_pairs(spark, data_dir, [TAG])).associations([TAG]).select(
+    cells = Interactions(read_pairs(spark, data_dir), [TAG]).associations()
+    return cells.select(
         F.col("item").alias("tag"),
         F.col("token").alias("other_tag"),
         together.alias("k11"),
@@ -51,7 +55,8 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every hashtag with every word and mention it meets, telling attraction from avoidance."""
-    return Interactions.of(read_pairs(spark, data_dir, MODEL_KINDS)).associations([WORD, MENTION]).select(
+    cells = Interactions(read_pairs(spark, data_dir), [WORD, MENTION]).associations()
+    return cells.select(
         "kind",
         F.col("item").alias("tag"),
         "token",
@@ -93,8 +98,8 @@ def merge_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each hashtag's ten nearest in meaning: those that the same words point to, by cosine."""
-    posts = Interactions.of(without_placeholder_tag(read_pairs(spark, data_dir, [TAG, WORD])))
-    vectors = significant(posts.associations([WORD])).select("item", "token", "llr")
+    posts = Interactions(without_placeholder_tag(read_pairs(spark, data_dir)), [WORD])
+    vectors = significant(posts.associations()).select("item", "token", "llr")
     nearest = cosine_neighbours(vectors.toDF("item", "feature", "value"), SIMILAR_TAGS)
     return nearest.toDF("tag", "other_tag", "similarity", "shared_words", "rank")
 

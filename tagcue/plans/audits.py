@@ -65,9 +65,7 @@ def audit_refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     def per_page(firsts: DataFrame, name: str) -> DataFrame:
         return firsts.groupBy("page.page_id").agg(F.count("*").alias(name))
 
-    digests = pages.select(
-        "run_id", *order, F.size("ids").cast("bigint").alias("post_count"), F.sha2(F.to_json("ids"), 256).alias("digest")
-    )
+    digests = pages.withColumns({"post_count": F.size("ids").cast("bigint"), "digest": F.sha2(F.to_json("ids"), 256)})
     minute = period_number(F.unix_millis("fetched_at"), MINUTE_MS)
     repeats = (F.col("post_count") > 0) & F.col("digest").eqNullSafe(F.col("previous_digest"))
     return (

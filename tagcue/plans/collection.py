@@ -80,6 +80,11 @@ def apply_paging_rule(pages: DataFrame, max_messages: int = MAX_MESSAGES_PER_RUN
     )
 
 
+def taken_pages(pages: DataFrame, max_messages: int = MAX_MESSAGES_PER_RUN) -> DataFrame:
+    """The raw pages that the paging rule lets their runs take."""
+    return pages.join(apply_paging_rule(pages, max_messages).where("taken"), "page_id", "semi")
+
+
 def collect_capped_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the messages that the paging rule lets each run take; returns why and where each run stopped."""
     pages = read_table(spark, data_dir, "search_pages")
@@ -88,9 +93,8 @@ def collect_capped_runs(spark: SparkSession, data_dir: str, out_dir: str | None
         messages=page_messages(reachable.where("taken"))
     )
     stops = reachable.groupBy("run_id", "stop_reason").agg(F.count_if("taken").alias("pages_taken"))
-    contents = written["messages"].groupBy("run_id").agg(
-        F.count("*").alias("entries"), F.count_distinct("message_id").alias("post_count")
-    )
+    taken = written["messages"].groupBy("run_id")
+    contents = taken.agg(F.count("*").alias("entries"), F.count_distinct("message_id").alias("post_count"))
     runs = stops.join(pages.groupBy("run_id").count(), "run_id").join(contents, "run_id", "left").fillna(0)
     pages_left = (F.col("count") - F.col("pages_taken")).alias("pages_left")
     return runs.select("run_id", "stop_reason", "pages_taken", pages_left, "entries", "post_count")

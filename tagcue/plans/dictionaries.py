@@ -65,14 +65,22 @@ def encode_post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what serving sees of each live message: its distinct tokens, with the `ordinal` of the known ones."""
+    dictionary = store(read_table(spark, data_dir, "model_dictionary"))
+    messages = live_messages(read_table(spark, data_dir, "live_feed"))
+    pairs = explode_tokens(messages, "record_id", live_tokens(), keep=["received_at"])
+    encoded = lookup(pairs, dictionary, _ENTRY, "left")
+    return encoded.select(F.col("row_id").alias("record_id"), "received_at", *_ENTRY, "ordinal")
+
+
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when to retrain: per day and kind, how much of the live vocabulary the dictionary lacks."""
-    dictionary = store(read_table(spark, data_dir, "model_dictionary"))
-    messages = live_messages(read_table(spark, data_dir, "live_feed")).withColumn("day", utc_day("received_at"))
-    pairs = explode_tokens(messages, "record_id", live_tokens(), keep=["day"])
-    unknown = F.when(F.col("ordinal").isNull(), F.col("token")).alias("unknown")
-    uses = store(lookup(pairs, dictionary, _ENTRY, "left").select("day", "kind", "row_id", unknown)).rows
-    records = uses.groupBy("day", "kind", "row_id").agg(F.count("*").alias("uses"), F.count("unknown").alias("misses"))
+    day, unknown = utc_day("received_at").alias("day"), F.when(F.col("ordinal").isNull(), F.col("token"))
+    uses = store(encode_live_messages(spark, data_dir).select(day, "kind", "record_id", unknown.alias("unknown"))).rows
+    records = uses.groupBy("day", "kind", "record_id").agg(
+        F.count("*").alias("uses"), F.count("unknown").alias("misses")
+    )
     usage = records.groupBy("day", "kind").agg(
         F.sum("uses").alias("token_uses"),
         F.sum("misses").alias("unknown_uses"),

@@ -10,6 +10,12 @@ SELECT row_id AS post_id, kind, coalesce(string_agg(ordinal, ' ' ORDER BY ordina
 FROM logged l LEFT JOIN model_dictionary USING (kind, token) GROUP BY row_id, l.kind
 """
 
+LIVE_TOKENS = f"""
+WITH {FEED}
+SELECT record_id, received_at, kind, token, ordinal
+FROM live JOIN live_feed ON record_id = row_id LEFT JOIN model_dictionary USING (kind, token)
+"""
+
 DAILY_COVERAGE = f"""
 WITH {FEED}
 SELECT {utc_day("received_at")} AS day, kind, count(*) AS token_uses, count(*) - count(ordinal) AS unknown_uses,

@@ -25,7 +25,7 @@ MAX_WORD_SHARE = 0.03
 
 def learn_tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress each hashtag's row of word counts into 16 numbers, for similarity search and as features."""
-    cells = Interactions.of(without_placeholder_tag(read_pairs(spark, data_dir, [TAG, WORD]))).cell_counts([WORD])
+    cells = Interactions(without_placeholder_tag(read_pairs(spark, data_dir)), [WORD]).cell_counts()
     entries = _unit_rows(cells.select("item", "token", F.log1p("together")))
     coordinates = leading_directions(entries, VECTOR_DIMENSIONS).select("row", F.posexplode("vector"))
     return coordinates.withColumn("pos", F.col("pos").cast("bigint")).toDF("tag", "dimension", "value")
@@ -56,8 +56,9 @@ def learn_author_segments(spark: SparkSession, data_dir: str, out_dir: str | Non
     members, centres = k_means(entries, SEGMENTS)
     weights = centres.select("column", F.posexplode("vector")).toDF("tag", "segment", "weight")
     Versions(output_folder(spark, out_dir) / "segments").publish(centres=weights.where(F.col("weight") > 0))
-    counted = members.join(entries.rows.groupBy("row").count(), "row")
-    return counted.withColumn("cluster", F.col("cluster").cast("bigint")).toDF("author_id", "segment", "distance", "tag_count")
+    segments = members.withColumn("cluster", F.col("cluster").cast("bigint"))
+    counted = segments.join(entries.rows.groupBy("row").count(), "row")
+    return counted.toDF("author_id", "segment", "distance", "tag_count")
 
 
 def _unit_rows(triples: DataFrame) -> Stored:

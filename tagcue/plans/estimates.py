@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagcue.functions.statistics import in_row_sample
 from tagcue.functions.utc import utc_day
 from tagcue.kinds import MODEL_KINDS, TAG, WORD
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.neighbours import jaccard_neighbours
 from tagcue.operators.pairs import archive_pairs
-from tagcue.operators.ranking import best_first, top_k
-from tagcue.operators.scoring import TAGS_PER_MESSAGE, Scorer, best_items, weight_sum
+from tagcue.operators.scoring import Scorer
 from tagcue.sources.models import read_service_model
 from tagcue.sources.scratch import store
 from tagcue.sources.tables import read_interactions, read_pairs, read_table
@@ -33,10 +33,9 @@ MIN_AUDIENCE = 5
 AUDIENCE_NEIGHBOURS = 5
 AUDIENCE_TOLERANCE = 0.1
 
-# Shortlisting: the cells per token to try, the recall that one must reach, and the pairs to try it on.
-SHORTLIST_DEPTHS = (5, 20)
+# Shortlists are sized for this recall on this many posts, which is five deviations above the 90% promised.
 TARGET_RECALL = 0.93
-CALIBRATION_PAIRS = 30_000
+CALIBRATION_POSTS = 2000
 
 
 def approx_heavy_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +104,7 @@ def approx_cross_counts(spark: SparkSession, data_dir: str, sampled_posts: int =
     posts = tags.select("row_id").distinct().count()
     rate = min(1.0, sampled_posts / max(posts, 1))
     is_heavy = F.col("count") >= REPORTED_SHARE * posts * rate
-    sample = store(read_pairs(spark, data_dir, [TAG, WORD]).where(_in_row_sample(rate)).distinct())
+    sample = store(read_pairs(spark, data_dir, [TAG, WORD]).where(in_row_sample(rate)).distinct())
     heavy_tokens = store(sample.rows.groupBy("kind", "token").count().where(is_heavy))
     heavy = lookup(sample, heavy_tokens, ["kind", "token"], "semi")
     sides = (heavy.where(F.col("kind") == kind).select("row_id", F.col("token").alias(kind)) for kind in (TAG, WORD))
@@ -126,40 +125,12 @@ def approx_tag_audience_neighbours(spark: SparkSession, data_dir: str) -> DataFr
 def approx_recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend four hashtags per post more cheaply, missing under a tenth of the exact recommendations.
 
-    Each token votes only for the few tags it points to most. The winners are then scored exactly. How few
-    will do is measured on a sample of posts; if none does, all posts are scored exactly.
+    Only the few tags that each of a post's tokens points to most are scored, and those exactly. How few will
+    do is measured on a sample of posts first. A model too large to broadcast is applied in full.
     """
     scorer = Scorer(read_service_model(spark, data_dir).of_kinds(MODEL_KINDS))
-    pairs = store(lookup(read_pairs(spark, data_dir, MODEL_KINDS).distinct(), scorer.cells, scorer.key, "semi"))
-    strongest = top_k(scorer.cells.rows, scorer.key, best_first("weight", "item"), max(SHORTLIST_DEPTHS))
-    sample = pairs.rows.where(_in_row_sample(CALIBRATION_PAIRS / max(pairs.count, 1)))
-    depth = _sufficient_depth(Scorer(scorer.cells.rows.join(strongest, scorer.cells.rows.columns, "left")), sample)
-    if depth is None:
-        best = scorer.recommend(pairs.rows, from_records=True)
-    else:
-        voters = Scorer(strongest.where(F.col("rank") <= depth).drop("rank"))
-        shortlist = voters.recommend(pairs.rows, depth, from_records=True).select("row_id", "item")
-        matches = lookup(pairs.rows.join(shortlist, "row_id"), scorer.cells, [*scorer.key, "item"])
-        best = best_items(matches.groupBy("row_id", "item").agg(weight_sum().alias("score")))
+    pairs = read_pairs(spark, data_dir, MODEL_KINDS)
+    posts = pairs.agg(F.approx_count_distinct("row_id")).first()[0]
+    sample = pairs.where(in_row_sample(CALIBRATION_POSTS / max(posts, 1)))
+    best = scorer.recommend(pairs, shortlist=scorer.sufficient_shortlist(sample, TARGET_RECALL))
     return best.toDF("post_id", "tag", "score", "rank")
-
-
-def _sufficient_depth(scorer: Scorer, sample: DataFrame) -> int | None:
-    """The least depth whose shortlists hold enough of the sample's exact recommendations."""
-    votes = {f"votes_{depth}": weight_sum(F.col("rank") <= depth) for depth in SHORTLIST_DEPTHS}
-
-    def among_best(score: str, count: int) -> Column:
-        place = F.row_number().over(Window.partitionBy("row_id").orderBy(*best_first(score, "item")))
-        return (place <= count) & (F.col(score) > 0)
-
-    outcomes = scorer.scores(sample, from_records=True, **votes).select(
-        among_best("score", TAGS_PER_MESSAGE).alias("exact"),
-        *(among_best(name, depth).cast("int").alias(name) for name, depth in zip(votes, SHORTLIST_DEPTHS)),
-    )
-    recalls = outcomes.where("exact").agg(*map(F.avg, votes)).first()
-    return next((depth for depth, recall in zip(SHORTLIST_DEPTHS, recalls) if (recall or 0) >= TARGET_RECALL), None)
-
-
-def _in_row_sample(rate: float) -> Column:
-    """Whether a pair's row belongs to a repeatable sample of whole rows."""
-    return F.xxhash64("row_id") / 2.0**64 + 0.5 <= rate

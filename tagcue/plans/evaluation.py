@@ -4,7 +4,7 @@ import datetime
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagcue.functions.statistics import rounded
@@ -16,12 +16,13 @@ from tagcue.operators.cooccurrence import (
     score_cells,
     train_indicators,
 )
-from tagcue.operators.downsampling import survives_cut, with_pair_counts
+from tagcue.operators.downsampling import survives_cut, with_token_pairs
 from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.pairs import is_real_tag
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import TAGS_PER_MESSAGE, Scorer, with_used_marks
+from tagcue.operators.variants import each_of, one_row_each
 from tagcue.sources.models import read_service_model
 from tagcue.sources.scratch import store
 from tagcue.sources.tables import read_interactions, read_pairs
@@ -34,7 +35,7 @@ UNLIMITED = 2**63 - 1
 def holdout_evaluation(spark: SparkSession, data_dir: str, split: datetime.datetime = DEFAULT_SPLIT) -> DataFrame:
     """Predict the hidden hashtags of later posts from earlier ones, by indicators and by popularity."""
     _, pairs = split_by_time(read_interactions(spark, data_dir), split)
-    earlier = pairs.part(pairs.rows.where("training").select("row_id", "kind", "token"))
+    earlier = pairs.rows.where("training")
     later = pairs.rows.where(~F.col("training"))
     truth = later.where(is_real_tag()).select("row_id", F.col("token").alias("item"))
     test_posts = store(truth.groupBy("row_id").agg(F.count("*").alias("true_tags")))
@@ -42,7 +43,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, split: datetime.datet
     model = train_indicators(earlier, TrainingSettings(kinds=[WORD, MENTION]))
     clues = later.where((F.col("kind") != TAG) & ~F.col("echo")).select("row_id", "kind", "token")
     proposed = Scorer(model.where(F.col("item") != PLACEHOLDER).drop("rank")).recommend(clues)
-    usage = earlier.rows.where(is_real_tag()).groupBy("kind", F.col("token").alias("item")).count()
+    usage = earlier.where(is_real_tag()).groupBy("kind", F.col("token").alias("item")).count()
     popular = top_k(usage, ["kind"], best_first("count", "item"), TAGS_PER_MESSAGE)
 
     def summary(method: str, true_proposals: DataFrame) -> DataFrame:
@@ -72,21 +73,21 @@ def kind_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     mixes = {"+".join(mix): mix for size in (1, 2, 3) for mix in combinations(MODEL_KINDS, size)}
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     scorer = Scorer(with_used_marks(indicators.where(F.col("item") != PLACEHOLDER)))
-    pairs = store(read_pairs(spark, data_dir, MODEL_KINDS).distinct(), cases=F.count_if(is_real_tag()))
-    cases = pairs.rows.where(is_real_tag()).select("row_id", F.col("token").alias("hidden"))
-    case = ["row_id", "hidden"]
-    known = lookup(pairs, scorer.cells, scorer.key, "semi")
-    clues = store(tiled_join(cases, known, ["row_id"]).where((F.col("kind") == MENTION) | (F.col("token") != F.col("hidden")))).rows
-
-    def by_kind(prefix: str) -> list[Column]:
-        return [
-            F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0.0)).alias(prefix + kind)
-            for kind in MODEL_KINDS
-        ]
-
-    matches = scorer.matches(clues, from_records=True)
-    hidden = matches.where(F.col("item") == F.col("hidden")).groupBy(*case).agg(*by_kind("hidden_"))
-    rivals = matches.groupBy(*case, "item").agg(F.bool_or("used").alias("used"), *by_kind("rival_"))
+    pairs = read_pairs(spark, data_dir, MODEL_KINDS)
+    hidden = pairs.where(is_real_tag()).select("row_id", F.col("token").alias("item")).distinct()
+    cases = store(hidden.withColumn("case", F.monotonically_increasing_id()))
+    known = store(lookup(pairs, scorer.cells, scorer.key, "semi").distinct())
+    stays_visible = (F.col("kind") == MENTION) | (F.col("token") != F.col("item"))
+    clues = tiled_join(cases.rows, known.rows, ["row_id"]).where(stays_visible)
+
+    by_kind = {kind: F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0.0)) for kind in MODEL_KINDS}
+    hidden_scores = (
+        lookup(clues, scorer.cells, [*scorer.key, "item"])
+        .groupBy("case", F.col("item").alias("hidden"))
+        .agg(*(total.alias(f"hidden_{kind}") for kind, total in by_kind.items()))
+    )
+    rival_sums = {f"rival_{kind}": total for kind, total in by_kind.items()}
+    rivals = scorer.scores(clues.select("case", "kind", "token"), used=F.bool_or("used"), **rival_sums)
 
     def outcome(name: str) -> Column:
         rival, own = (rounded(sum(F.col(side + kind) for kind in mixes[name])) for side in ("rival_", "hidden_"))
@@ -97,15 +98,15 @@ def kind_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
             ((F.max(own) > 0) & (beaten_by < TAGS_PER_MESSAGE)).alias("hit"),
         )
 
-    contests = rivals.where(~F.col("used")).join(hidden.hint("shuffle_hash"), case, "left")
-    outcomes = contests.groupBy(*case).agg(F.array(*map(outcome, mixes)).alias("outcomes"))
+    contests = rivals.where(~F.col("used")).join(hidden_scores.hint("shuffle_hash"), "case", "left")
+    outcomes = contests.groupBy("case").agg(F.array(*map(outcome, mixes)).alias("outcomes"))
     counts = (
         outcomes.select(F.inline("outcomes"))
         .groupBy("kinds")
         .agg(F.count_if("answered").alias("answered"), F.count_if("hit").alias("hits"))
     )
-    total = F.lit(pairs.metrics["cases"]).cast("bigint")
-    return _one_row_each("kinds", list(mixes), counts).select(
+    total = F.lit(cases.count).cast("bigint")
+    return one_row_each({"kinds": list(mixes)}, counts).select(
         "kinds", total.alias("cases"), "answered", "hits", F.try_divide("hits", total).alias("hit_rate")
     )
 
@@ -113,20 +114,22 @@ def kind_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[int] = INDICATOR_LIMITS) -> DataFrame:
     """Show how far the model can be trimmed: its size, and the recommendations that stay, at each limit."""
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
-    ranked = top_k(indicators, ["kind", "item"], best_first("weight", "token"), max(limits))
-    trimmed = ranked.withColumn("max_indicators", _each(limits)).where(F.col("rank") <= F.col("max_indicators"))
-    whole = indicators.withColumn("max_indicators", F.lit(UNLIMITED))
-    scorer = Scorer(trimmed.drop("rank").unionByName(whole), by=["max_indicators"])
-    pairs = read_pairs(spark, data_dir, MODEL_KINDS).distinct().withColumn("max_indicators", _each([*limits, UNLIMITED]))
-    best = store(scorer.recommend(pairs, from_records=True)).rows
-    usual = best.where(F.col("max_indicators") == UNLIMITED).select("row_id", "item", F.col("rank").alias("usual_rank"))
-    changes = best.join(usual, ["row_id", "item"], "left").groupBy("max_indicators").agg(
+    longest_row = indicators.groupBy("item", "kind").count().agg(F.max("count")).first()[0]
+    whole = max(*limits, longest_row or 0)
+    each_limit = each_of(sorted({*limits, whole}))
+    ranked = top_k(indicators, ["item", "kind"], best_first("weight", "token"), whole)
+    trimmed = ranked.withColumn("max_indicators", each_limit).where(F.col("rank") <= F.col("max_indicators"))
+    scorer = Scorer(trimmed.drop("rank"), by=["max_indicators"])
+    best = scorer.recommend(read_pairs(spark, data_dir, MODEL_KINDS).withColumn("max_indicators", each_limit))
+    usual_rank = F.max(F.when(F.col("max_indicators") == whole, F.col("rank")))
+    compared = best.withColumn("usual_rank", usual_rank.over(Window.partitionBy("row_id", "item")))
+    changes = compared.groupBy("max_indicators").agg(
         F.count("*").alias("recommendations"),
         F.count("usual_rank").alias("retained"),
         F.count_if((F.col("rank") == 1) & (F.col("usual_rank") == 1)).alias("same_first"),
     )
     sizes = scorer.cells.rows.groupBy("max_indicators").agg(F.count("*").alias("cell_count"))
-    return _one_row_each("max_indicators", limits, sizes, changes)
+    return one_row_each({"max_indicators": limits}, sizes, changes)
 
 
 def interaction_cut_effect(spark: SparkSession, data_dir: str, limits: Sequence[int] = INTERACTION_LIMITS) -> DataFrame:
@@ -135,26 +138,29 @@ def interaction_cut_effect(spark: SparkSession, data_dir: str, limits: Sequence[
     A pair that survives one limit survives all higher ones. So each pair is marked with the lowest limit
     that keeps it, and a single join counts the cells of all limits.
     """
-    posts = Interactions.of(read_pairs(spark, data_dir, [TAG, WORD]))
+    posts = Interactions(read_pairs(spark, data_dir), [WORD])
     lowest = F.coalesce(*(F.when(survives_cut(limit), limit) for limit in sorted(limits)), F.lit(UNLIMITED))
-    counted = with_pair_counts(posts.pairs, above=min(limits))
-    marked = posts.with_pairs(counted.select("row_id", "kind", "token", lowest.alias("lowest")))
+    counted = with_token_pairs(posts.baskets.pairs().where("has_item"), posts.tokens, above=min(limits))
+    marked = store(counted.select("row_id", "kind", "token", lowest.alias("lowest"))).rows
 
     def count_at_each_limit(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-        by_lowest = rows.groupBy(*key, "lowest").count().withColumn("max_interactions", _each([*limits, UNLIMITED]))
+        by_lowest = rows.groupBy(*key, "lowest").count().withColumn("max_interactions", each_of([*limits, UNLIMITED]))
         kept = by_lowest.where(F.col("lowest") <= F.col("max_interactions"))
         return kept.groupBy("max_interactions", *key).agg(F.sum("count").alias(name))
 
-    matches = marked.matches([WORD]).withColumn("lowest", F.greatest("lowest", "item_lowest"))
-    cells = count_at_each_limit(matches, ["kind", "item", "token"], "together")
-    token_counts = count_at_each_limit(marked.pairs.rows, ["kind", "token"], "token_rows")
-    by = ["max_interactions"]
-    scored = score_cells(cells, token_counts.withColumn("total_rows", F.lit(posts.rows.count)), by=by)
+    tags = marked.where(F.col("kind") == TAG).drop("kind").toDF("row_id", "item", "item_lowest")
+    matches = tiled_join(tags, marked.where(F.col("kind") == WORD), ["row_id"])
+    both_kept = matches.withColumn("lowest", F.greatest("lowest", "item_lowest"))
+    cells = posts.with_total_rows(count_at_each_limit(both_kept, ["kind", "item", "token"], "together"))
+    tokens, by = store(count_at_each_limit(marked, ["kind", "token"], "token_rows")), ["max_interactions"]
+    scored = score_cells(cells, tokens, by=by)
     chosen = best_indicators(scored, by=by).groupBy("item", "token").agg(F.collect_list(*by).alias("limits"))
-    survival = chosen.withColumn("max_interactions", F.explode("limits")).groupBy(*by).agg(
+    listed = chosen.withColumn("max_interactions", F.explode("limits"))
+    survival = listed.groupBy(by).agg(
         F.count("*").alias("indicators"), F.count_if(F.array_contains("limits", UNLIMITED)).alias("retained")
     )
-    return _one_row_each(*by, limits, count_at_each_limit(marked.pairs.rows, [], "kept_pairs"), survival)
+    sizes = tokens.rows.groupBy(by).agg(F.sum("token_rows").alias("kept_pairs"))
+    return one_row_each({"max_interactions": limits}, sizes, survival)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,16 +177,3 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = read_pairs(spark, data_dir, [TAG]).groupBy(tag).agg(F.count_distinct("row_id").alias("used_posts"))
     listed = model.dictionary.where(F.col("kind") == TAG).select(tag, F.lit(True).alias("in_dictionary"))
     return listed.join(usage, "tag", "full").join(exposure, "tag", "left").fillna(0).fillna(False)
-
-
-def _each(values: Sequence) -> Column:
-    return F.explode(F.lit(list(values)))
-
-
-def _one_row_each(name: str, values: Sequence, *counts: DataFrame) -> DataFrame:
-    """One row per value of the column `name`, with the counts that were found for it and 0 for the others."""
-    spark, data_type = counts[0].sparkSession, counts[0].schema[name].dataType
-    rows = spark.range(1, numPartitions=1).select(_each(values).alias(name)).select(F.col(name).cast(data_type))
-    for found in counts:
-        rows = rows.join(found, name, "left")
-    return rows.fillna(0)

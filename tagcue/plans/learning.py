@@ -4,7 +4,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +12,13 @@ from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 from tagcue.operators.cooccurrence import Interactions
 from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time, with_tag_echoes
 from tagcue.operators.joins import lookup
-from tagcue.operators.matrices import dot
-from tagcue.operators.pairs import archive_pairs, is_real_tag, without_placeholder_tag
-from tagcue.operators.ranking import best_first, top_k, with_ordinals
+from tagcue.operators.pairs import is_real_tag, without_placeholder_tag
+from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import TAGS_PER_MESSAGE, Scorer, weight_sum, with_used_marks
-from tagcue.plans.recommendations import TAGS_PER_AUTHOR
-from tagcue.session import shuffle_width
 from tagcue.sources.folders import Versions
 from tagcue.sources.models import read_service_model
 from tagcue.sources.scratch import output_folder, store
-from tagcue.sources.tables import read_interactions, read_pairs, read_table
+from tagcue.sources.tables import read_interactions, read_pairs
 
 # Kind weights: scores are divided by this scale, and the squared coefficients cost this much.
 SCORE_SCALE = 100
@@ -33,11 +29,6 @@ PRIOR_POSTS = 5
 TAGS_PER_TOKEN = 20
 _BIAS = "bias"
 
-# Factors: settings of ALS, and how many strongest tags of an author's strongest factors are scored.
-ALS_SETTINGS = {"rank": 32, "maxIter": 6, "regParam": 0.1, "alpha": 8.0, "seed": 7}
-FACTORS_PER_AUTHOR = 4
-TAGS_PER_FACTOR = 40
-
 
 def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit by logistic regression how much tag, word and mention scores should count, in place of equally.
@@ -48,11 +39,11 @@ def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = Scorer(with_used_marks(indicators.where(F.col("item") != PLACEHOLDER)))
     pairs = with_tag_echoes(read_pairs(spark, data_dir, MODEL_KINDS)).where(~F.col("echo")).drop("echo")
     tagged = store(read_pairs(spark, data_dir).where(is_real_tag()).select("row_id").distinct())
-    features = [(weight_sum(F.col("kind") == kind) / SCORE_SCALE).alias(kind) for kind in MODEL_KINDS]
-    candidates = (
-        scorer.matches(lookup(pairs, tagged, ["row_id"], "semi"))
-        .groupBy("row_id", "item")
-        .agg(*features, F.bool_or("used").cast("double").alias("label"), F.bool_and("used").alias("unscored"))
+    candidates = scorer.scores(
+        lookup(pairs, tagged, ["row_id"], "semi"),
+        label=F.bool_or("used").cast("double"),
+        unscored=F.bool_and("used"),
+        **{kind: weight_sum(F.col("kind") == kind) / SCORE_SCALE for kind in MODEL_KINDS},
     )
     # Most examples stem from a single cell and so are equal. They are fitted once, with their number as weight.
     examples = store(
@@ -78,12 +69,12 @@ def fit_classifier(pairs: DataFrame) -> DataFrame:
     A tag scores its `prior`, its share of all posts, plus by how much each token of the post raises that
     share. A bias token, which every post has, names the most common tags, so no post goes without.
     """
-    posts = Interactions.of(without_placeholder_tag(pairs))
+    posts = Interactions(without_placeholder_tag(pairs), [WORD, MENTION])
     prior = F.col("item_rows") / F.col("total_rows")
     rise = (F.col("together") - F.col("token_rows") * prior) / (F.col("token_rows") + PRIOR_POSTS)
-    rises = posts.associations([WORD, MENTION]).select("kind", "token", "item", rise.alias("weight"), prior.alias("prior"))
-    weights = top_k(rises.where(F.col("weight") > 0), ["kind", "token"], best_first("weight", "item"), TAGS_PER_TOKEN)
-    priors = posts.token_counts().where(F.col("kind") == TAG).select(
+    rises = posts.associations().select("kind", "token", "item", rise.alias("weight"), prior.alias("prior"))
+    weights = top_k(rises.where(F.col("weight") > 0), ["token", "kind"], best_first("weight", "item"), TAGS_PER_TOKEN)
+    priors = posts.with_total_rows(posts.tokens.rows.where(F.col("kind") == TAG)).select(
         F.lit(_BIAS).alias("kind"),
         F.lit("").alias("token"),
         F.col("token").alias("item"),
@@ -99,62 +90,11 @@ def learn_tag_classifier(
     """Train and store a supervised model on the posts before `split`; predict four hashtags for the others."""
     posts, pairs = split_by_time(read_interactions(spark, data_dir), split)
     usable = pairs.rows.where(~F.col("echo"))
-    stored = Versions(output_folder(spark, out_dir) / "classifier").publish(weights=fit_classifier(usable.where("training")))
+    classifiers = Versions(output_folder(spark, out_dir) / "classifier")
+    weights = classifiers.publish(weights=fit_classifier(usable.where("training")))["weights"]
     is_new = ~F.col("training")
     clues = usable.where(is_new).select("row_id", "kind", "token")
     biases = posts.rows.where(is_new).select("row_id", F.lit(_BIAS), F.lit(""))
-    candidates = Scorer(stored["weights"]).matches(clues.union(biases)).groupBy("row_id", "item")
-    scores = candidates.agg(rounded(F.sum("weight") + F.max("prior"), 9).alias("score"))
-    return top_k(scores, ["row_id"], best_first("score", "item"), TAGS_PER_MESSAGE).toDF("post_id", "tag", "score", "rank")
-
-
-def fit_factors(usage: DataFrame) -> dict[str, DataFrame]:
-    """Non-negative implicit ALS (Hu, Koren and Volinsky 2008) on `author_id, tag, posts`.
-
-    Returns the tables `authors` and `tags`, each with an `id` from 0 and its `features`.
-    """
-
-    def numbered(name: str) -> DataFrame:
-        return with_ordinals(usage.select(F.lit(name).alias("kind"), F.col(name).alias("token")).distinct())
-
-    authors = store(numbered("author_id").select(F.col("token").alias("author_id"), F.col("ordinal").alias("id")))
-    tags = store(numbered("tag").select(F.col("token").alias("tag"), F.col("ordinal").alias("id")))
-    if not authors.count:
-        nothing = F.array().cast("array<float>").alias("features")
-        return {"authors": authors.rows.select("*", nothing), "tags": tags.rows.select("*", nothing)}
-    rated = lookup(lookup(usage, authors.renamed(id="user"), ["author_id"]), tags.renamed(id="item"), ["tag"])
-    blocks = shuffle_width(usage.sparkSession)
-    als = ALS(implicitPrefs=True, nonnegative=True, numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
-    fitted = als.fit(store(rated.select("user", "item", F.log1p("posts").alias("rating"))).rows)
-    return {"authors": authors.rows.join(fitted.userFactors, "id"), "tags": tags.rows.join(fitted.itemFactors, "id")}
-
-
-def recommend_by_factors(usage: DataFrame, authors: DataFrame, tags: DataFrame) -> DataFrame:
-    """Ten unused tags per author, by the dot product of their `features`.
-
-    Scoring every tag for every author would be quadratic. Factors are not negative, so the best tags are
-    sought among the strongest of the author's strongest factors. Enough further tags are scored that ten
-    remain even for an author who has used all of those.
-    """
-    rank, catalogue = ALS_SETTINGS["rank"], store(tags.select("id", "tag", F.col("features").alias("tag_features")))
-    loadings = catalogue.rows.select("id", F.posexplode("tag_features").alias("factor", "loading"))
-    shortlists = top_k(loadings, ["factor"], best_first("loading", "id"), TAGS_PER_FACTOR).select("factor", "id")
-    by_strength = F.sort_array(F.transform("features", lambda x, i: F.struct(x, i.alias("factor"))), asc=False)
-    interests = authors.select("author_id", F.explode(F.slice(by_strength.factor, 1, FACTORS_PER_AUTHOR)).alias("factor"))
-    last_spare = F.least(F.col("count") + TAGS_PER_AUTHOR, F.lit(catalogue.count)) - 1
-    spares = usage.groupBy("author_id").count().select("author_id", F.explode(F.sequence(F.lit(0), last_spare)))
-    candidates = interests.join(F.broadcast(shortlists), "factor").drop("factor").union(spares).distinct()
-    unused = lookup(candidates, catalogue, ["id"]).join(usage, ["author_id", "tag"], "anti")
-    scores = unused.join(authors.drop("id"), "author_id").select("author_id", "tag", dot("features", "tag_features", rank).alias("score"))
-    return top_k(scores, ["author_id"], best_first("score", "tag"), TAGS_PER_AUTHOR)
-
-
-def learn_author_tag_factors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime.datetime = DEFAULT_SPLIT
-) -> DataFrame:
-    """Learn and store latent factors of who used which hashtags before `split`; recommend ten new ones each."""
-    posts = read_table(spark, data_dir, "posts").where(F.col("posted_at") < split)
-    uses = archive_pairs(posts, "author_id", [TAG], keep=["post_id"]).groupBy("row_id", "token")
-    usage = store(uses.agg(F.count_distinct("post_id")).toDF("author_id", "tag", "posts")).rows
-    factors = Versions(output_folder(spark, out_dir) / "factors").publish(**fit_factors(usage))
-    return recommend_by_factors(usage, **factors)
+    scores = Scorer(weights).scores(clues.union(biases), chance=rounded(F.sum("weight") + F.max("prior"), 9))
+    best = top_k(scores.drop("score"), ["row_id"], best_first("chance", "item"), TAGS_PER_MESSAGE)
+    return best.toDF("post_id", "tag", "score", "rank")

@@ -26,7 +26,7 @@ INFLUENCE_ITERATIONS = 20
 def tag_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group hashtags that are among each other's three best, so that a subject is not offered four times."""
     tags = _tagged_posts(spark, data_dir)
-    choices = best_indicators(significant(tags.associations([TAG])), FAMILY_LINKS)
+    choices = best_indicators(significant(tags.associations()), FAMILY_LINKS)
     ends = F.sort_array(F.array("item", "token")).alias("ends")
     mutual = choices.groupBy(ends).count().where(F.col("count") == 2)
     directions = mutual.select(F.explode(F.array("ends", F.reverse("ends"))).alias("edge"))
@@ -38,7 +38,7 @@ def tag_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the hashtags into broad subjects by letting associated tags vote on labels ten times."""
     tags = _tagged_posts(spark, data_dir)
-    edges = _edges(significant(tags.associations([TAG])))
+    edges = _edges(significant(tags.associations()))
     members = _with_group_facts(graphs.propagate_labels(_nodes(tags), edges, VOTING_ITERATIONS))
     return members.select("node", "label", "size").toDF("tag", "community", "community_size")
 
@@ -46,14 +46,14 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest keywords to track by following each tag's five best associates out from the tracked terms."""
     tags = _tagged_posts(spark, data_dir)
-    edges = _edges(best_indicators(significant(tags.associations([TAG])), EXPANSION_LINKS))
+    edges = _edges(best_indicators(significant(tags.associations()), EXPANSION_LINKS))
     seeds = _nodes(tags).join(_tracked(spark, data_dir), "node", "semi")
     return graphs.nearest_seeds(seeds, edges).withColumnRenamed("node", "tag")
 
 
 def related_tags_by_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ten directly or indirectly related hashtags per tracked tag, by a random walk with restart."""
-    edges = _edges(_tagged_posts(spark, data_dir).cell_counts([TAG]))
+    edges = _edges(_tagged_posts(spark, data_dir).cell_counts())
     walkers = graphs.walk_with_restart(_tracked(spark, data_dir), edges, WALK_STEPS, RESTART_PROBABILITY)
     others = walkers.where(F.col("node") != F.col("seed")).select(
         "seed", F.col("node").alias("tag"), rounded(F.col("probability"), 9).alias("probability")
@@ -74,11 +74,11 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tagged_posts(spark: SparkSession, data_dir: str) -> Interactions:
-    return Interactions.of(read_pairs(spark, data_dir).where(is_real_tag()))
+    return Interactions(read_pairs(spark, data_dir).where(is_real_tag()), [TAG])
 
 
 def _nodes(tags: Interactions) -> DataFrame:
-    return tags.pairs.rows.select(F.col("token").alias("node")).distinct()
+    return tags.tokens.rows.select(F.col("token").alias("node"))
 
 
 def _edges(cells: DataFrame) -> DataFrame:

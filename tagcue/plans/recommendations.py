@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagcue.functions.statistics import in_row_sample
 from tagcue.functions.text import query_words
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
-from tagcue.operators.cooccurrence import TrainingSettings, train_indicators
+from tagcue.operators.cooccurrence import Interactions, TrainingSettings
 from tagcue.operators.joins import lookup
 from tagcue.operators.pairs import archive_pairs, explode_tokens, live_tokens
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import (
     TAGS_PER_MESSAGE,
     TAGS_PER_QUERY,
+    USUAL_OWN_TAGS,
     Scorer,
     best_items,
     weight_sum,
@@ -25,12 +27,13 @@ from tagcue.sources.tables import read_pairs, read_table
 
 TAGS_PER_AUTHOR = 10
 POSTS_PER_TAG = 10
+PILOT_SHARE = 0.03
 
 
 def answer_queries(queries: DataFrame, model: Model, count: int = TAGS_PER_QUERY) -> DataFrame:
     """The best tags for each `query_id, query_text`, by a model's word indicators."""
     words = explode_tokens(queries, "query_id", {WORD: F.array_distinct(query_words("query_text"))})
-    best = Scorer(model.of_kinds([WORD])).recommend(words, count, from_records=True)
+    best = Scorer(model.of_kinds([WORD])).recommend(words, count)
     return best.toDF("query_id", "tag", "score", "rank")
 
 
@@ -50,7 +53,8 @@ def score_posts_by_kind(spark: SparkSession, data_dir: str, out_dir: str | None
 def recommend_unused_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend each live message four hashtags that it lacks, with their `overall_rank` among all."""
     scorer = Scorer(with_used_marks(_service_indicators(spark, data_dir)))
-    scores = scorer.scores(_live_pairs(spark, data_dir), from_records=True, used=F.bool_or("used"))
+    pairs = _live_pairs(spark, data_dir)
+    scores = scorer.scores(pairs, best=TAGS_PER_MESSAGE, own_tags=USUAL_OWN_TAGS, used=F.bool_or("used"))
     so_far = (
         Window.partitionBy("row_id")
         .orderBy(*best_first("score", "item"))
@@ -66,7 +70,7 @@ def recommend_unused_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each live recommendation by the tokens that produced it and their `share` of its score."""
     scorer, pairs = Scorer(_service_indicators(spark, data_dir)), store(_live_pairs(spark, data_dir)).rows
-    best = scorer.recommend(pairs, from_records=True)
+    best = scorer.recommend(pairs)
     return lookup(pairs.join(best, "row_id"), scorer.cells, ["kind", "token", "item"]).select(
         F.col("row_id").alias("record_id"),
         F.col("item").alias("tag"),
@@ -79,10 +83,9 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_in_missing_items(pairs: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Train on the rows that have an item, and recommend four items to each row that has none."""
-    distinct = store(pairs.distinct())
-    with_item = distinct.rows.where(F.col("kind") == settings.primary).select("row_id").distinct()
-    without_item = lookup(distinct, distinct.part(with_item), ["row_id"], "anti")
-    return Scorer(train_indicators(distinct, settings).drop("rank")).recommend(without_item)
+    interactions = Interactions.for_training(pairs, settings)
+    clues = interactions.baskets.pairs().rows.where(~F.col("has_item")).select("row_id", "kind", "token")
+    return Scorer(interactions.indicators(settings).drop("rank")).recommend(clues)
 
 
 def backfill_untagged_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,15 +106,29 @@ def recommend_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_tags_to_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend each author ten hashtags that they have never used, from all that they wrote."""
     pairs = archive_pairs(read_table(spark, data_dir, "posts"), "author_id")
-    best = best_items(_scores_of_new_tags(spark, data_dir, pairs), TAGS_PER_AUTHOR)
+    best = best_items(_scores_of_new_tags(_real_tag_scorer(spark, data_dir), pairs), TAGS_PER_AUTHOR)
     return best.toDF("author_id", "tag", "score", "rank")
 
 
 def best_posts_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each hashtag the ten posts that fit it best but lack it, and count all its `candidates`."""
-    scores = _scores_of_new_tags(spark, data_dir, read_pairs(spark, data_dir, MODEL_KINDS))
-    best = top_k(scores, ["item"], best_first("score", "row_id"), POSTS_PER_TAG)
-    return best.join(scores.groupBy("item").count(), "item").toDF("tag", "post_id", "score", "rank", "candidates")
+    """Find for each hashtag the ten posts that fit it best but lack it, and count all its `candidates`.
+
+    All posts are scored, but few are sorted. The tenth best score of a pilot run on some posts is a bar that
+    the ten best of all posts must clear, so those below it are only counted.
+    """
+    scorer, pairs = _real_tag_scorer(spark, data_dir), read_pairs(spark, data_dir, MODEL_KINDS)
+
+    def best(scores: DataFrame) -> DataFrame:
+        return top_k(scores.select("item", "row_id", "score"), ["item"], best_first("score", "row_id"), POSTS_PER_TAG)
+
+    pilot = best(_scores_of_new_tags(scorer, pairs.where(in_row_sample(PILOT_SHARE))))
+    bars = store(pilot.where(F.col("rank") == POSTS_PER_TAG).select("item", F.col("score").alias("bar")))
+    scores = lookup(_scores_of_new_tags(scorer, pairs), bars, ["item"], "left")
+    clears_bar = F.col("score") >= F.coalesce("bar", F.lit(0.0))
+    contender = [F.when(clears_bar, F.col(name)).alias(name) for name in ("row_id", "score")]
+    tallies = store(scores.groupBy("item", *contender).count()).rows
+    counted = best(tallies.dropna()).join(tallies.groupBy("item").sum("count"), "item")
+    return counted.toDF("tag", "post_id", "score", "rank", "candidates")
 
 
 def _service_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +139,11 @@ def _live_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_tokens(live_messages(read_table(spark, data_dir, "live_feed")), "record_id", live_tokens())
 
 
-def _scores_of_new_tags(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
-    """The positive scores of the real tags that a row does not have."""
-    indicators = _service_indicators(spark, data_dir).where(F.col("item") != PLACEHOLDER)
-    scores = Scorer(with_used_marks(indicators)).scores(pairs, used=F.bool_or("used"))
+def _real_tag_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+    return Scorer(with_used_marks(_service_indicators(spark, data_dir).where(F.col("item") != PLACEHOLDER)))
+
+
+def _scores_of_new_tags(scorer: Scorer, pairs: DataFrame) -> DataFrame:
+    """The positive scores of the tags that a row does not have."""
+    scores = scorer.scores(pairs, used=F.bool_or("used"))
     return scores.where(~F.col("used") & (F.col("score") > 0)).drop("used")

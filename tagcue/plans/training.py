@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagcue.functions.text import training_tags
 from tagcue.functions.utc import utc_day
 from tagcue.kinds import LOCATION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 from tagcue.operators.cooccurrence import (
@@ -37,9 +38,9 @@ KEYWORD_MODEL_SCHEMA = "search_term string, tag string, word string, llr double,
 
 def fit_model(pairs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Model:
     """Train indicators on pairs `row_id, kind, token`, with dictionaries of all their tokens."""
-    distinct = store(pairs.where(F.col("kind").isin(settings.primary, *settings.kinds)).distinct())
-    dictionary = with_ordinals(distinct.rows.select("kind", "token").distinct())
-    return Model(train_indicators(distinct, settings).drop("rank"), dictionary)
+    interactions = Interactions.for_training(pairs, settings)
+    dictionary = with_ordinals(interactions.tokens.rows.select("kind", "token"))
+    return Model(interactions.indicators(settings).drop("rank"), dictionary)
 
 
 def train(base: Folder, settings: TrainingSettings = TrainingSettings(), pair_folder: Folder | None = None) -> Model:
@@ -87,9 +88,9 @@ def location_indicators(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stop_word_free_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train word indicators on all pairs but stop words, repost marks, placeholders and avoidances."""
-    posts = Interactions.of(without_placeholder_tag(read_pairs(spark, data_dir, [TAG, WORD])))
+    posts = Interactions(without_placeholder_tag(read_pairs(spark, data_dir)), [WORD])
     too_common = F.col("token_rows") * 100 > F.col("total_rows") * STOP_WORD_PERCENT
-    telling = posts.associations([WORD]).where(F.col("attracts") & ~too_common & (F.col("token") != REPOST_MARK))
+    telling = posts.associations().where(F.col("attracts") & ~too_common & (F.col("token") != REPOST_MARK))
     best = best_indicators(telling).select("item", "token", "together", "llr", "rank")
     return best.withColumnsRenamed({"item": "tag", "token": "word"})
 
@@ -103,11 +104,9 @@ def author_level_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and store a separate word model for every search keyword, all in one pass."""
     posts, by = read_table(spark, data_dir, "posts"), ["search_term"]
-    tagged = archive_pairs(posts, "post_id", [TAG], keep=by).select("row_id", *by)
-    untagged = posts.select(F.col("post_id").alias("row_id"), *by).distinct().subtract(tagged.distinct())
-    pairs = archive_pairs(posts, "post_id", [TAG, WORD], keep=by).unionByName(
-        untagged.withColumns({"kind": F.lit(TAG), "token": F.lit(PLACEHOLDER)})
-    )
+    pooled = posts.groupBy("post_id", *by).agg(F.bool_or(F.size(training_tags("hashtags")) > 0).alias("tagged"))
+    placeholders = pooled.where(~F.col("tagged")).select("post_id", *by, F.lit(TAG), F.lit(PLACEHOLDER))
+    pairs = archive_pairs(posts, "post_id", [TAG, WORD], keep=by).union(placeholders)
     indicators = train_indicators(pairs, TrainingSettings(kinds=[WORD], max_interactions=None), by)
     models = indicators.drop("kind").toDF("search_term", "tag", "word", "llr", "rank")
     written = Versions(output_folder(spark, out_dir) / "keyword_models").publish(
@@ -129,18 +128,17 @@ def rolling_week_indicators(
 
     Posts are counted once, on their first day. Only these daily counts are then added up into weeks.
     """
-    logged = read_interactions(spark, data_dir, [TAG]).groupBy("row_id", "kind", "token")
-    tags = store(logged.agg(utc_day(F.min("collected_at")).alias("logged_on")))
-    post_days = store(tags.rows.groupBy("row_id").agg(F.min("logged_on").alias("day")))
+    logged = read_interactions(spark, data_dir, [TAG])
+    post_days = store(logged.groupBy("row_id").agg(utc_day(F.min("collected_at")).alias("day")))
     days = [day for day in distinct_days(post_days.rows) if days is None or day in days]
-    daily = Interactions.of(store(lookup(tags, post_days, ["row_id"]).drop("logged_on")), by=["day"])
+    daily = Interactions(lookup(logged.drop("collected_at"), post_days, ["row_id"]), [TAG], by=["day"])
 
     def weekly(counts: DataFrame, value: str) -> DataFrame:
         return trailing_sum(counts, value, range(WINDOW_DAYS)).where(F.col("day").isin(days))
 
     totals = weekly(post_days.rows.groupBy("day").agg(F.count("*").alias("total_rows")), "total_rows")
-    tag_counts = lookup(weekly(daily.token_counts().drop("total_rows"), "token_rows"), store(totals), ["day"])
-    scored = score_cells(weekly(daily.cell_counts([TAG]), "together"), tag_counts, by=["day"])
+    cells = lookup(weekly(daily.cell_counts(), "together"), store(totals), ["day"])
+    scored = score_cells(cells, store(weekly(daily.tokens.rows, "token_rows")), by=["day"])
     best = best_indicators(scored, by=["day"]).select(
         "day", F.col("item").alias("tag"), F.col("token").alias("other_tag"), "together", "llr", "rank"
     )
@@ -152,7 +150,7 @@ def rolling_week_indicators(
 def order_basket_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on other interaction data: the products and suppliers that go with each product in orders."""
     names = store(read_table(spark, data_dir, "part").toDF("l_partkey", "name"))
-    lines = lookup(read_table(spark, data_dir, "lineitem").distinct(), names, ["l_partkey"], "left")
+    lines = lookup(read_table(spark, data_dir, "lineitem"), names, ["l_partkey"], "left")
     tokens = {"product": F.array("name"), "supplier": F.array(F.col("l_suppkey").cast("string"))}
     settings = TrainingSettings(primary="product", kinds=list(tokens), max_interactions=None)
     indicators = train_indicators(explode_tokens(lines, "l_orderkey", tokens).dropna(), settings)
@@ -160,7 +158,7 @@ def order_basket_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked(model: Model) -> DataFrame:
-    return top_k(model.indicators, ["kind", "item"], best_first("weight", "token"), MAX_INDICATORS)
+    return top_k(model.indicators, ["item", "kind"], best_first("weight", "token"), MAX_INDICATORS)
 
 
 def _keyword_folder(search_term: Column) -> Column:

@@ -13,6 +13,9 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BATCH_SIZE_SETTING = "spark.tagcue.maxBatchBytes"
+BATCH_BYTES_PER_TASK = 256 * 2**20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,6 +37,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})
@@ -44,6 +49,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def micro_batch_limit(spark: SparkSession) -> dict[str, str]:
+    """The file source option that makes a stream work off a backlog in steps, each of which is kept."""
+    default = BATCH_BYTES_PER_TASK * shuffle_width(spark)
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_SIZE_SETTING, str(default))}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block, those settings for which the session has no value of its own."""

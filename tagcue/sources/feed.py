@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcue.functions.json_text import with_json_object
+from tagcue.session import micro_batch_limit
 
 PAYLOAD_SCHEMA = """struct<
     id_str: string,
@@ -20,13 +21,13 @@ PAYLOAD_SCHEMA = """struct<
 >"""
 
 
-def stream_feed_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def stream_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Feed records from text files that land in a folder, one payload per line.
 
     A record is identified by its file and line, and was received when its file was written. To number the
     lines each file is read in one piece, so the receiver should start a new file every few megabytes.
     """
-    files = spark.readStream.options(**options).text(path, wholetext=True)
+    files = spark.readStream.options(**micro_batch_limit(spark)).text(path, wholetext=True)
     payloads = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     return files.select(F.col("_metadata").alias("file"), F.posexplode(payloads)).select(
         F.xxhash64("file.file_path", "pos").alias("record_id"),

@@ -1,6 +1,6 @@
 """Output folders on any Hadoop file system.
 
-Nothing here overwrites or deletes. Output is written under a hidden name and renamed when it is complete,
+Output is never overwritten or deleted. It is written under a hidden name and renamed when it is complete,
 so readers see all of it or none of it, and replacing output means publishing a higher version.
 """
 
@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,11 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @property
+    @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -55,12 +56,21 @@ class Folder:
         """The numbers of the subfolders named `label=number`, in ascending order."""
         return sorted(map(int, self.values_of(label)))
 
-    def temporary(self, prefix: str) -> "Folder":
+    def kept_until_exit(self, prefix: str) -> "Folder":
         """Create a subfolder with a name never used before, which goes away when the application ends."""
         folder = (self / f"{prefix}-{uuid.uuid4().hex}").create()
         self._file_system.deleteOnExit(folder._location)
         return folder
 
+    @contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """Yield a new subfolder with a name never used before, which goes away when the block ends."""
+        folder = (self / uuid.uuid4().hex).create()
+        try:
+            yield folder
+        finally:
+            self._file_system.delete(folder._location, True)
+
     @contextmanager
     def publishing(self, name: str) -> Iterator["Folder"]:
         """Yield a hidden folder that becomes the subfolder `name` if the block succeeds."""

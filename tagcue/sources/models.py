@@ -8,7 +8,7 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,8 +73,10 @@ class ModelStore:
         """Make a model the current one if all its cells resolve, and return it as read back."""
         with self.versions.publishing() as staging:
             dictionary = (staging / "dictionaries").write(model.dictionary, ["kind"])
-            cells = (staging / "matrices").write(encode_cells(model.indicators, dictionary), ["kind"])
-            if not cells.where(F.col("tag_ordinal").isNull() | F.col("token_ordinal").isNull()).isEmpty():
+            check, dangling = Observation(), F.col("tag_ordinal").isNull() | F.col("token_ordinal").isNull()
+            cells = encode_cells(model.indicators, dictionary).observe(check, F.count_if(dangling).alias("dangling"))
+            (staging / "matrices").write(cells, ["kind"])
+            if check.get.get("dangling"):
                 raise ValueError("the model has cells that its dictionaries do not resolve")
         return self.load()
 

@@ -4,10 +4,13 @@ A result that is read more than once is written there as Parquet. That cuts its
 of any executor, and measures it on the way, so that joins can choose by real sizes.
 """
 
+import math
 import tempfile
 import uuid
-from dataclasses import dataclass, replace
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +23,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.tagcue.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# This application's scratch folder in each shared folder, and that of the innermost `short_lived_scratch`.
+_application_scratch: dict[str, str] = {}
+_block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -27,8 +34,8 @@ class Stored:
 
     rows: DataFrame
     count: int
-    size: int
-    metrics: dict[str, Any]
+    size: float = math.inf
+    metrics: dict[str, Any] = field(default_factory=dict)
 
     @property
     def broadcastable(self) -> bool:
@@ -38,6 +45,9 @@ class Stored:
     def renamed(self, **names: str) -> "Stored":
         return replace(self, rows=self.rows.withColumnsRenamed(names))
 
+    def where(self, condition: Column | str) -> "Stored":
+        return replace(self, rows=self.rows.where(condition))
+
     def part(self, rows: DataFrame) -> "Stored":
         """Rows derived from these without adding any. They are measured anew only if the whole is large."""
         return replace(self, rows=rows) if self.broadcastable else store(rows)
@@ -53,10 +63,22 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
         F.sum(row_size).alias("_size"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    spark = rows.sparkSession
-    written = (Folder(spark, _scratch_path(shared_folder(spark))) / uuid.uuid4().hex).write(observed)
+    written = (_scratch_folder(rows.sparkSession) / uuid.uuid4().hex).write(observed)
     measured = observation.get
-    return Stored(written, measured.pop("_count"), measured.pop("_size") or 0, measured)
+    count, size = measured.pop("_count"), measured.pop("_size") or 0
+    # A table that is known to be empty drops out of the plans that use it.
+    return Stored(written if count else written.limit(0), count, size, measured)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what is stored inside the block when it ends. Anything else stays until the application ends."""
+    with _scratch_folder(spark).temporary() as folder:
+        outer = _block_scratch.set(folder.path)
+        try:
+            yield
+        finally:
+            _block_scratch.reset(outer)
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
@@ -75,9 +97,11 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-@cache
-def _scratch_path(shared: Folder) -> str:
-    return shared.temporary("tagcue-scratch").path
+def _scratch_folder(spark: SparkSession) -> Folder:
+    shared = shared_folder(spark)
+    if shared.path not in _application_scratch:
+        _application_scratch[shared.path] = shared.kept_until_exit("tagcue-scratch").path
+    return Folder(spark, _block_scratch.get() or _application_scratch[shared.path])
 
 
 def _size(value: Column, data_type: DataType) -> Column:

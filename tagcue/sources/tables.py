@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcue.kinds import ALL_KINDS
+from tagcue.session import micro_batch_limit
 
 SCHEMAS = {
     "search_pages": "page_id bigint, run_id bigint, fetched_at timestamp, response string",
@@ -30,8 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """An input table as a stream of its files. `options` are the file source's, such as batch limits."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
+    """An input table as a stream of its files.
+
+    Files that are waiting may hold their rows in any order. A job that needs its batches in order of arrival
+    therefore takes the `whole_backlog` as one batch.
+    """
+    options = {} if whole_backlog else micro_batch_limit(spark)
     # The file source takes a folder or a pattern; a pattern also matches a table that is a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

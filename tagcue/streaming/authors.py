@@ -77,7 +77,9 @@ class SessionRecommender(MicroBatchJob):
         Messages in the same half hour are one stretch, so the calendar bounds the rows of even the busiest
         author. Outdated revisions of a session lie within the current one and do no harm.
         """
-        slots = arrived.groupBy("author", "slot").agg(F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms"))
+        slots = arrived.groupBy("author", "slot").agg(
+            F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms")
+        )
         new = store(slots.drop("slot"), first=F.min("from_ms"), last=F.max("to_ms"))
         nearby = self.sessions.uncombined(before=batch_id).where(
             (F.col("end_ms") + SESSION_GAP_MS > F.lit(new.metrics["first"]))

@@ -18,6 +18,7 @@ from tagcue.sources.pair_files import append_lines, to_lines
 from tagcue.sources.scratch import output_folder, store
 from tagcue.sources.tables import read_table, stream_table
 from tagcue.streaming.job import MicroBatchJob, StreamJob
+from tagcue.streaming.state import sightings
 
 _PAIR = ["message_id", "kind", "token"]
 
@@ -43,8 +44,8 @@ class InteractionCollector(MicroBatchJob):
         messages = page_messages(parsed)
         publish_once(self.folder / "unreadable_pages", batch_id, lambda to: to.write(unreadable_pages(parsed)))
         publish_once(self.folder / "stopped_messages", batch_id, lambda to: to.write(stopped_messages(messages)))
-        sightings = collected_pairs(messages, keep=["page_id", "fetched_at"]).where(F.col("token") != "")
-        pairs = sightings.groupBy(F.col("row_id").alias("message_id"), "kind", "token").agg(
+        collected = collected_pairs(messages, keep=["page_id", "fetched_at"]).where(F.col("token") != "")
+        pairs = collected.groupBy(F.col("row_id").alias("message_id"), "kind", "token").agg(
             F.min("fetched_at").alias("first_fetched_at"),
             F.max("fetched_at").alias("last_fetched_at"),
             F.count_distinct("page_id").alias("page_count"),
@@ -82,8 +83,7 @@ class TermRouter(StreamJob):
 class PairHarvester(MicroBatchJob):
     """Adds the pairs of live messages, each once, to pair files that training can read from `pairs`.
 
-    Spark's state store remembers every pair with the micro-batches that first and last gave it. Where the
-    two are the same the pair is new, so no batch has to read what earlier ones wrote.
+    Spark's state store remembers the pairs, so no batch has to read what earlier ones wrote.
     """
 
     output_mode = "update"
@@ -100,10 +100,7 @@ class PairHarvester(MicroBatchJob):
         cleaned = live_tokens(ALL_KINDS, as_in_training=True)
         tokens = {kind: values if kind == WORD else or_placeholder(values) for kind, values in cleaned.items()}
         pairs = explode_tokens(live_messages(records, "message_id"), "message_id", tokens, ["received_at"])
-        return pairs.withColumn("batch_time", F.current_timestamp()).groupBy("row_id", "kind", "token").agg(
-            F.min("received_at").alias("first_received_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+        return sightings(pairs, ["row_id", "kind", "token"], F.min("received_at").alias("first_received_at"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         touched = store(batch).rows
@@ -172,9 +169,10 @@ class TagLearner(MicroBatchJob):
         self.token_counts.merge(batch_id, new.withColumn("token_rows", F.lit(1)))
 
     def result(self) -> DataFrame:
-        counts = self.token_counts.read()
-        messages = counts.where(F.col("kind") == self._MESSAGE).agg(F.sum("token_rows")).scalar()
-        best = best_indicators(score_cells(self.counts.cells.read(), counts.withColumn("total_rows", messages)))
+        messages = F.sum(F.when(F.col("kind") == self._MESSAGE, F.col("token_rows")))
+        counts = store(self.token_counts.read(), messages=messages)
+        cells = self.counts.cells.read().withColumn("total_rows", F.lit(counts.metrics["messages"]))
+        best = best_indicators(score_cells(cells, counts))
         return best.select(F.col("item").alias("tag"), F.col("token").alias("other_tag"), "together", "llr", "rank")
 
 

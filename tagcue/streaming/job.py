@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagcue.session import STATE_STORE_SETTINGS, default_settings
 from tagcue.sources.folders import Folder
+from tagcue.sources.scratch import short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -49,5 +50,13 @@ class MicroBatchJob(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Write the output of one prepared micro-batch. After a failure the same batch comes again."""
 
+    def refresh(self) -> None:
+        """Before each micro-batch, renew whatever is to outlive it. What `absorb` stores does not."""
+
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return self.prepare(records).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
+        return self.prepare(records).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.refresh()
+        with short_lived_scratch(self.folder.spark):
+            self.absorb(batch, batch_id)

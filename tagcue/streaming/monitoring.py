@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcue.functions.text import serving_tags, training_tags, without_hashtags
+from tagcue.functions.text import serving_tags, training_tags
 from tagcue.functions.utc import HOUR_MS, utc_hour
-from tagcue.kinds import MENTION, PLACEHOLDER, TAG, WORD
+from tagcue.kinds import TAG
+from tagcue.operators.holdout import blind_to_tags, guessing_cases, guessing_results
 from tagcue.operators.joins import lookup
 from tagcue.operators.pairs import explode_tokens, live_tokens
 from tagcue.operators.ranking import best_first, top_k
-from tagcue.operators.scoring import Scorer, with_used_marks
+from tagcue.operators.scoring import Scorer
 from tagcue.sources.feed import live_messages, parse_feed
 from tagcue.sources.folders import Folder
 from tagcue.sources.logs import BatchLog, MergedTable
@@ -17,6 +18,7 @@ from tagcue.sources.models import Model, read_service_model
 from tagcue.sources.scratch import output_folder, store
 from tagcue.sources.tables import SCHEMAS, read_table, stream_table
 from tagcue.streaming.job import MicroBatchJob
+from tagcue.streaming.state import sightings
 
 TOP_TAGS = 10
 TOP_TAG_WINDOW = "6 hours"
@@ -77,6 +79,8 @@ class TopTags(MicroBatchJob):
     arrival it remembers them. It bounds the state, but needs batches in order of arrival.
     """
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder, memory: str | None = None):
         super().__init__(folder)
         self.memory = memory
@@ -100,7 +104,7 @@ class TopTags(MicroBatchJob):
         if self.memory:
             first_uses = uses.withWatermark("received_at", self.memory).dropDuplicatesWithinWatermark(key)
         else:
-            first_uses = uses.dropDuplicates(key)
+            first_uses = sightings(uses, key).where("is_new")
         late = messages.where(is_late).select(records.columns)
         return first_uses.select("window_start", "tag").unionByName(late, allowMissingColumns=True)
 
@@ -120,8 +124,7 @@ class HitRate(MicroBatchJob):
 
     def __init__(self, folder: Folder, model: Model):
         super().__init__(folder)
-        # Without tag indicators a message's own tags add no weight. They only mark a proposal as a hit.
-        self.scorer = Scorer(with_used_marks(model.of_kinds([WORD, MENTION]).where(F.col("item") != PLACEHOLDER)))
+        self.scorer = Scorer(blind_to_tags(model.indicators))
         self.hours = MergedTable(
             folder / "hours",
             "hour_start timestamp, cases bigint, answered bigint, hits bigint",
@@ -129,16 +132,12 @@ class HitRate(MicroBatchJob):
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        tagged = live_messages(records).where(F.exists("hashtags", lambda tag: tag != ""))
-        hour_start, text = utc_hour("received_at").alias("hour_start"), without_hashtags("text").alias("text")
-        return tagged.select("record_id", hour_start, text, "hashtags", "mentions")
+        return guessing_cases(live_messages(records)).withColumn("hour_start", utc_hour("received_at"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         cases = store(batch).rows
         pairs = explode_tokens(cases, "record_id", live_tokens(), ["hour_start"])
-        proposals = self.scorer.recommend(pairs, from_records=True, hit=F.bool_or("used"))
-        answers = proposals.groupBy("row_id", "hour_start").agg(F.bool_or("hit").alias("hit"))
-        successes = answers.groupBy("hour_start").agg(F.count("*").alias("answered"), F.count_if("hit").alias("hits"))
+        successes = guessing_results(self.scorer, pairs, ["hour_start"])
         attempts = cases.groupBy("hour_start").agg(F.count("*").alias("cases"))
         self.hours.merge(batch_id, attempts.join(successes, "hour_start", "left").fillna(0), combined=True)
 
@@ -179,9 +178,11 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
-def stream_top_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_top_tags(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, memory: str | None = None
+) -> DataFrame:
     """Track the ten hashtags with most authors in six-hour windows, as a fallback recommendation."""
-    job = TopTags(output_folder(spark, out_dir) / "top_tags")
+    job = TopTags(output_folder(spark, out_dir) / "top_tags", memory)
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
@@ -195,7 +196,7 @@ def stream_unknown_tags(spark: SparkSession, data_dir: str, out_dir: str | None
     """Raise one alert for each hashtag that catches on but that the stored model cannot recommend."""
     dictionary = read_table(spark, data_dir, "model_dictionary")
     job = UnknownTagAlerts(output_folder(spark, out_dir) / "unknown_tags", dictionary)
-    return job.catch_up(stream_table(spark, data_dir, "live_feed"))
+    return job.catch_up(stream_table(spark, data_dir, "live_feed", whole_backlog=True))
 
 
 def _pioneers(uses: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from tagcue.operators.pairs import explode_tokens, live_tokens
 from tagcue.operators.scoring import Scorer
 from tagcue.operators.timelines import distinct_days
 from tagcue.plans.collection import collect
-from tagcue.plans.training import fit_model, train
+from tagcue.plans.training import train
 from tagcue.sources.feed import live_messages
 from tagcue.sources.folders import Folder
 from tagcue.sources.logs import BatchLog
-from tagcue.sources.models import DailyModels, ModelStore, read_service_model
-from tagcue.sources.pair_files import pair_file_versions, to_pairs
-from tagcue.sources.scratch import output_folder, store
+from tagcue.sources.models import DailyModels, ModelStore
+from tagcue.sources.pair_files import pair_file_versions
+from tagcue.sources.scratch import output_folder
 from tagcue.sources.tables import read_table, stream_table
 from tagcue.streaming.job import MicroBatchJob
 from tagcue.streaming.serving import MessageScorer, Recommender, ServingSettings, run_folder
@@ -35,10 +35,12 @@ class ReloadingRecommender(Recommender):
         self.version = models.versions.current_number()
         super().__init__(folder, models.load(self.version), settings)
 
-    def recommend(self, messages: DataFrame) -> DataFrame:
+    def refresh(self) -> None:
         current = self.models.versions.current_number()
         if current != self.version:
             self.scorer, self.version = MessageScorer(self.models.load(current), self.scorer.settings), current
+
+    def recommend(self, messages: DataFrame) -> DataFrame:
         return super().recommend(messages).withColumn("model_version", F.lit(self.version).cast("bigint"))
 
 
@@ -64,7 +66,7 @@ class DailyRecommender(MicroBatchJob):
         days_before = [day - datetime.timedelta(days=1) for day in distinct_days(arrived)]
         tokens = {kind: F.col(kind) for kind in MODEL_KINDS}
         pairs = explode_tokens(arrived.withColumn("day", F.date_sub("day", 1)), "record_id", tokens, ["day"])
-        best = Scorer(self.models.load(days_before), by=["day"]).recommend(pairs, from_records=True)
+        best = Scorer(self.models.load(days_before), by=["day"]).recommend(pairs)
         names = {"row_id": "record_id", "item": "tag", "day": "model_day"}
         self.recommendations.append(batch_id, best.withColumnsRenamed(names))
 
@@ -77,7 +79,7 @@ class DailyRecommender(MicroBatchJob):
         if due:
             tokens = {kind: F.col(kind) for kind in MODEL_KINDS} | {TAG: or_placeholder(F.col(TAG))}
             pairs = explode_tokens(self.messages.read().where(F.col("day").isin(due)), "record_id", tokens, ["day"])
-            self.models.publish(train_indicators(store(pairs), by=["day"]), due)
+            self.models.publish(train_indicators(pairs, by=["day"]), due)
 
 
 def run_all_stages(pages: DataFrame, feed: DataFrame, base: Folder) -> DataFrame:
@@ -98,30 +100,4 @@ def pages_to_live_recommendations(spark: SparkSession, data_dir: str, out_dir: s
 def stream_daily_model_swap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Serve the live feed with a model that is retrained each midnight on the day before."""
     job = DailyRecommender(output_folder(spark, out_dir) / "daily_serving")
-    return job.catch_up(stream_table(spark, data_dir, "live_feed"))
-
-
-def stream_model_hot_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rehearse a rollout on the recorded feed: one running scorer changes models half-way, without a restart.
-
-    The model in service is version 1. When the feed has been replayed up to its mean arrival time, training
-    on the pair lines publishes version 2. Every recommendation names its `model_version`.
-    """
-    base = run_folder(output_folder(spark, out_dir), "rollout_rehearsal", fresh=True)
-    feed, models, landing = read_table(spark, data_dir, "live_feed"), ModelStore(base), base / "live_feed.parquet"
-    arrival = F.unix_millis("received_at")
-    is_early = arrival <= feed.agg(F.avg(arrival)).scalar()
-
-    models.publish(read_service_model(spark, data_dir))
-    landing.write(feed.where(is_early))
-    job = ReloadingRecommender(base / "serving", models)
-    query = job.start(stream_table(spark, base.path, "live_feed"), interval="100 milliseconds")
-    try:
-        retrained = fit_model(to_pairs(read_table(spark, data_dir, "pair_lines")))
-        query.processAllAvailable()
-        models.publish(retrained)
-        landing.write(feed.where(~is_early))
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return job.catch_up(stream_table(spark, base.path, "live_feed"))
+    return job.catch_up(stream_table(spark, data_dir, "live_feed", whole_backlog=True))

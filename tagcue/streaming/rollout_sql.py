@@ -1,6 +1,6 @@
 """DuckDB statements of what freshly trained models recommend."""
 
-from tagcue.sql_parts import COLLECTED, FEED, MODEL, best, filed_pairs, scores, trained, utc_day
+from tagcue.sql_parts import COLLECTED, FEED, best, filed_pairs, scores, trained, utc_day
 
 END_TO_END_RECOMMENDATIONS = f"""
 WITH {COLLECTED}, {FEED}, {trained("fresh", filed_pairs("collected_lines"), cut=500)}
@@ -22,15 +22,3 @@ scored AS (
 )
 SELECT row_id AS record_id, item AS tag, model_day, score, rank FROM {best("scored")}
 """
-
-VERSIONED_RECOMMENDATIONS = f"""
-WITH {MODEL}, {FEED}, {trained("fresh", filed_pairs("pair_lines"), cut=500)},
-early AS (
-    SELECT record_id AS row_id, epoch_us(received_at) // 1000 AS arrival FROM live_feed
-    QUALIFY arrival <= avg(arrival) OVER ()
-)
-SELECT row_id AS record_id, item AS tag, score, rank, 1::BIGINT AS model_version
-FROM {best(scores("live SEMI JOIN early USING (row_id)"))}
-UNION ALL
-SELECT row_id, item, score, rank, 2 FROM {best(scores("live ANTI JOIN early USING (row_id)", "fresh"))}
-"""

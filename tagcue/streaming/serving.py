@@ -1,16 +1,17 @@
 """Serving: recommending hashtags for live messages with a model that is loaded once, at the start."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcue.functions.text import serving_line
+from tagcue.functions.text import has_any_term, serving_line
 from tagcue.kinds import ALL_KINDS, LOCATION, MODEL_KINDS, WORD
 from tagcue.operators.joins import lookup
 from tagcue.operators.pairs import explode_tokens, live_tokens
-from tagcue.operators.scoring import TAGS_PER_MESSAGE, Scorer, best_items, with_used_marks
+from tagcue.operators.scoring import TAGS_PER_MESSAGE, USUAL_OWN_TAGS, Scorer, best_items, with_used_marks
+from tagcue.plans.archive import DEFAULT_KEYWORD
 from tagcue.sources.feed import live_messages, parse_feed
 from tagcue.sources.folders import Folder, Versions
 from tagcue.sources.logs import BatchLog, publish_once
@@ -27,13 +28,19 @@ class ServingSettings:
     """How messages are scored.
 
     `kind_weights` names the kinds to use and the factor of each. `as_in_training` cleans live texts the
-    way the collector does, which avoids the misses that the job `tokenizer_mismatch` lists.
+    way the collector does, which avoids the misses that the job `tokenizer_mismatch` lists. If there are terms
+    to `track`, only the messages that have one of them are served.
     """
 
     count: int = TAGS_PER_MESSAGE
     kind_weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(MODEL_KINDS, 1.0))
     skip_used_tags: bool = False
     as_in_training: bool = False
+    track: Sequence[str] = ()
+
+    def tracked(self, records: DataFrame) -> DataFrame:
+        """Those parsed records that are to be served."""
+        return records.where(has_any_term("text", self.track)) if self.track else records
 
 
 class MessageScorer:
@@ -49,12 +56,12 @@ class MessageScorer:
         """`record_id, tag, score, *further, rank`, where `further` aggregates a tag's matching cells."""
         settings = self.settings
         kinds = ALL_KINDS if LOCATION in settings.kind_weights else MODEL_KINDS
-        pairs = explode_tokens(messages, "record_id", live_tokens(kinds, settings.as_in_training))
+        pairs = explode_tokens(settings.tracked(messages), "record_id", live_tokens(kinds, settings.as_in_training))
         if settings.skip_used_tags:
-            scores = self.scorer.scores(pairs, from_records=True, used=F.bool_or("used"), **further)
+            scores = self.scorer.scores(pairs, settings.count, USUAL_OWN_TAGS, used=F.bool_or("used"), **further)
             best = best_items(scores.where(~F.col("used")).drop("used"), settings.count)
         else:
-            best = self.scorer.recommend(pairs, settings.count, from_records=True, **further)
+            best = self.scorer.recommend(pairs, settings.count, **further)
         return best.withColumnsRenamed({"row_id": "record_id", "item": "tag"})
 
 
@@ -105,19 +112,26 @@ class Reporter(MicroBatchJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        fields = ["record_id", "payload", "text", "hashtags", "mentions", "place"]
-        reports = self.reports.append(batch_id, self.describe(store(parse_feed(batch).select(fields)).rows))
-        publish_once(self.folder / "text", batch_id, lambda folder: reports.select("report").write.mode("append").text(folder.path))
+        parsed = parse_feed(batch).select("record_id", "payload", "text", "hashtags", "mentions", "place")
+        reports = self.reports.append(batch_id, self.describe(store(self.scorer.settings.tracked(parsed)).rows))
+        writer = reports.select("report").write.mode("append")
+        publish_once(self.folder / "text", batch_id, lambda to: writer.text(to.path))
 
     def describe(self, records: DataFrame) -> DataFrame:
         """The report of each parsed record, and its parts. A record that is no message has an empty one."""
         is_message = F.col("text").isNotNull()
         words = explode_tokens(records, "record_id", live_tokens([WORD], self.scorer.settings.as_in_training))
-        known = lookup(words, self.words, ["token"], "semi").groupBy(F.col("row_id").alias("record_id"))
-        best = self.scorer.recommend(records.where(is_message)).groupBy("record_id")
-        joined = records.join(known.agg(F.sort_array(F.collect_list("token")).alias("known")), "record_id", "left").join(
-            best.agg(F.sort_array(F.collect_list(F.struct("rank", "tag", "score"))).alias("best")), "record_id", "left"
+        known = (
+            lookup(words, self.words, ["token"], "semi")
+            .groupBy(F.col("row_id").alias("record_id"))
+            .agg(F.sort_array(F.collect_list("token")).alias("known"))
+        )
+        best = (
+            self.scorer.recommend(records.where(is_message))
+            .groupBy("record_id")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "tag", "score"))).alias("best"))
         )
+        joined = records.join(known, "record_id", "left").join(best, "record_id", "left")
         parts = {
             "words": serving_line("text"),
             "known_words": F.concat_ws(" ", "known"),
@@ -157,6 +171,15 @@ def stream_recommend_tags(spark: SparkSession, data_dir: str, out_dir: str | Non
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
+def stream_recommend_tracked(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, terms: Sequence[str] = (DEFAULT_KEYWORD,)
+) -> DataFrame:
+    """Recommend four hashtags for just the live messages about the keyword that the model was trained for."""
+    folder = run_folder(output_folder(spark, out_dir), "serving_tracked")
+    job = Recommender(folder, read_service_model(spark, data_dir), ServingSettings(track=terms))
+    return job.catch_up(stream_table(spark, data_dir, "live_feed"))
+
+
 def recommend_with_place(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recommend four hashtags per live message from its words, tags, mentions and place."""
     folder = run_folder(output_folder(spark, out_dir), "serving_with_place")

@@ -1,12 +1,18 @@
 """DuckDB statements of the final output of the serving jobs."""
 
-from tagcue.sql_parts import ASCII_SPACE, FEED, MODEL, best, clean, scores
+from tagcue.sql_parts import ASCII_SPACE, FEED, MODEL, best, clean, live_words, scores
 
 LIVE_RECOMMENDATIONS = f"""
 WITH {MODEL}, {FEED}
 SELECT row_id AS record_id, item AS tag, score, rank FROM {best(scores("live"))}
 """
 
+TRACKED_RECOMMENDATIONS = f"""
+WITH {MODEL}, {FEED},
+tracked AS (SELECT record_id AS row_id FROM messages WHERE list_contains({live_words("text")}, 'pizza'))
+SELECT row_id AS record_id, item AS tag, score, rank FROM {best(scores("live SEMI JOIN tracked USING (row_id)"))}
+"""
+
 PLACE_RECOMMENDATIONS = f"""
 WITH {MODEL}, {FEED},
 places AS (SELECT record_id AS row_id, 'location' AS kind, {clean("place")} AS token FROM messages)

@@ -1,0 +1,16 @@
+"""Stateful steps that run in the streaming query itself."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def sightings(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """In update mode: each key of a micro-batch once, with `aggregates` so far and whether it `is_new`.
+
+    The state store remembers the micro-batches that first and last had the key; for a new key they are the
+    same. Unlike `dropDuplicates` this combines before the shuffle, so a flood of copies meets in no one task.
+    """
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*key).agg(*aggregates, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
