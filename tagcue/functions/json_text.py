@@ -13,6 +13,8 @@ _STRICT = {
 def with_json_object(rows: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
     """Add `text` parsed as the struct `schema`; null unless it is exactly one well-formed JSON object.
 
+    Unknown fields are ignored, but a known field with a value of another shape makes the text malformed.
+
     On its own `from_json` ignores whatever follows the first value and keeps the readable start of a
     cut-off text. Parsing the text as the first of two list elements makes it account for every character.
     The result goes through `inline` so that filters on it are not pushed down as further parses.

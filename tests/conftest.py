@@ -1,26 +1,68 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tagcue.operators import baskets, joins, neighbours
 from tagcue.session import local_session
 from tagcue.sources.folders import Folder
-from tagcue.sources.scratch import CHECKPOINT_SETTING
+from tagcue.sources.scratch import BROADCAST_SETTING, CHECKPOINT_SETTING
+from tests import odd_rows
+
+CONCURRENT_CASES = 6
+_OUTCOME = pytest.StashKey()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the cases of a test marked `concurrent` side by side, since small Spark jobs mostly wait.
+
+    The cases share the fixtures of the first one. Each is still reported on its own.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(CONCURRENT_CASES) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "2",
+        "spark.sql.shuffle.partitions": "2",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Days and hours must be UTC ones in any session, so the tests run in a zone with an odd offset.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def cramped_spark(spark, monkeypatch):
+    """A session in which small data takes the ways meant for huge data: salted, split and tiled."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(baskets, "BASKET_PAIRS", 40)
+    monkeypatch.setattr(joins, "TILE_SIDE", 8)
+    monkeypatch.setattr(joins, "SAMPLED_ROWS_PER_SALT", 20)
+    monkeypatch.setattr(neighbours, "LEADERS", 3)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -36,6 +78,16 @@ def large_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return odd_rows.write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return odd_rows.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_rows.TABLES, []))
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))

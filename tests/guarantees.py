@@ -37,7 +37,8 @@ def most_common(counts, number):
 
 
 def post_tags(data_dir):
-    return grouped(query(data_dir, f"WITH {LOGGED} SELECT row_id, token FROM logged WHERE kind = 'tag' AND token <> 'None'"))
+    statement = f"WITH {LOGGED} SELECT row_id, token FROM logged WHERE kind = 'tag' AND token <> 'None'"
+    return grouped(query(data_dir, statement))
 
 
 def author_tags(data_dir, condition="true"):
@@ -57,7 +58,8 @@ def token_dictionaries(rows, data_dir):
 
 
 def extend_dictionary(rows, data_dir):
-    old, counts = dict(query(data_dir, "SELECT kind || ' ' || token, ordinal FROM model_dictionary")), post_counts(data_dir)
+    old = dict(query(data_dir, "SELECT kind || ' ' || token, ordinal FROM model_dictionary"))
+    counts = post_counts(data_dir)
     expected = {entry: (old.get(entry), counts.get(entry, 0)) for entry in old | counts}
     assert {f"{kind} {token}": (before, posts) for kind, token, _, before, posts in rows} == expected
     assert all(ordinal == before for _, _, ordinal, before, _ in rows if before is not None)
@@ -122,7 +124,8 @@ def approx_tag_audience_neighbours(rows, data_dir):
     def similarity(tag, other):
         return len(audiences[tag] & audiences[other]) / len(audiences[tag] | audiences[other])
 
-    assert all(tag != other and 0 < estimate == pytest.approx(similarity(tag, other)) for tag, other, estimate, _ in rows)
+    for tag, other, estimate, _ in rows:
+        assert tag != other and 0 < estimate == pytest.approx(similarity(tag, other))
     found = rankings(rows)
     for tag in audiences:
         ideal = sorted(similarity(tag, other) for other in audiences if other != tag)[-5:]
@@ -143,7 +146,9 @@ def approx_recommend_tags(rows, data_dir):
 def learn_kind_weights(rows, data_dir):
     statement = f"""
         WITH {LOGGED}, {MODEL},
-        truth AS (SELECT row_id, list(token) AS tags FROM logged WHERE kind = 'tag' GROUP BY ALL HAVING tags <> ['None'])
+        truth AS (
+            SELECT row_id, list(token) AS tags FROM logged WHERE kind = 'tag' GROUP BY ALL HAVING tags <> ['None']
+        )
         SELECT sum(if(kind = 'tag', weight, 0)) / 100, sum(if(kind = 'word', weight, 0)) / 100,
                sum(if(kind = 'mention', weight, 0)) / 100, 1, bool_or(list_contains(tags, item))
         FROM logged JOIN truth USING (row_id) JOIN model USING (kind, token)
@@ -227,7 +232,8 @@ def learn_post_topics(rows, data_dir):
     def agreement(chosen):
         return sum(math.comb(count, 2) for count in Counter(chosen).values()) / math.comb(len(chosen), 2)
 
-    by_tag = grouped((tag, topics[post]) for post, tags in post_tags(data_dir).items() if post in topics for tag in tags)
+    tags = post_tags(data_dir)
+    by_tag = grouped((tag, topic) for post, topic in topics.items() for tag in tags[post])
     within = [agreement(chosen) for chosen in by_tag.values() if len(chosen) >= 20]
     return np.mean(within) / agreement(topics.values()) if within else None
 
@@ -235,7 +241,7 @@ def learn_post_topics(rows, data_dir):
 def learn_author_segments(rows, data_dir):
     """Returns the sum of the distances relative to that with a single segment."""
     tags = author_tags(data_dir)
-    assert sorted((author, count) for author, _, _, count in rows) == sorted((author, len(tags[author])) for author in tags)
+    assert sorted((row[0], row[3]) for row in rows) == sorted((author, len(used)) for author, used in tags.items())
     if not rows:
         return None
     columns = {tag: index for index, tag in enumerate({tag for used in tags.values() for tag in used})}

@@ -1,8 +1,9 @@
 """Helpers for comparing jobs with SQL and with expected rows."""
 
 import glob
+import io
 import math
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 
 import duckdb
 
@@ -45,19 +46,11 @@ def assert_matches_sql(frame, statement, data_dir):
     return actual.num_rows
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
 
 
 def _in_order(table):
