@@ -76,7 +76,8 @@ def serve(args: argparse.Namespace) -> None:
     else:
         job = ReloadingRecommender(run_folder(base, "serving", args.fresh), ModelStore(base), settings)
     print(f"output: {job.folder.path}")
-    job.start(stream_feed_files(base.spark, args.feed), args.every).awaitTermination()
+    feed = stream_feed_files(base.spark, args.feed or (base / "feed").create().path)
+    job.start(feed, args.every).awaitTermination()
 
 
 def run(args: argparse.Namespace) -> None:
@@ -129,8 +130,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--count", type=_positive, default=TAGS_PER_QUERY, help="hashtags per text")
 
     add = options_of(serve)
-    add("feed", help="folder in which text files land, with one JSON message per line")
     add("base", help="base folder")
+    add("--feed", help="folder in which text files land, with one JSON message per line; by default BASE/feed")
     add("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds', say")
     add("--fresh", action="store_true", help="start over, with output that replaces the earlier one")
     add("--reports", action="store_true", help="write a readable report per record")

@@ -34,7 +34,8 @@ def log_likelihood_ratio(both: str, first: str, second: str, total: str) -> Colu
 
     agreeing = term(k, excess / (a * b)) + term(n - a - b + k, excess / ((n - a) * (n - b)))
     differing = term(a - k, -excess / (a * (n - b))) + term(b - k, -excess / (b * (n - a)))
-    return rounded(F.greatest(2 * (agreeing + differing), F.lit(0.0)))
+    # `rounded` would name this long expression three times, and the JVM does not compile overlong methods.
+    return F.rint(F.greatest(2 * (agreeing + differing), F.lit(0.0)) * 1e6) / 1e6
 
 
 def attracts(both: str, first: str, second: str, total: str) -> Column:
@@ -47,7 +48,8 @@ def attracts(both: str, first: str, second: str, total: str) -> Column:
         k, a, b, n = (F.col(name).cast(number_type) for name in (both, first, second, total))
         return k * n, a * b
 
-    (seen, expected), (exactly_seen, exactly_expected) = products("double"), products("decimal(19,0)")
+    seen, expected = products("double")
+    exactly_seen, exactly_expected = products("decimal(19,0)")
     return F.when(seen != expected, seen > expected).otherwise(exactly_seen > exactly_expected)
 
 

@@ -1,5 +1,8 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(F.unix_millis(instant), DAY_MS).cast("int"))
 
 
+def on_utc_days(instant: str, days: Sequence[datetime.date]) -> Column:
+    """Whether a timestamp falls on one of some days. The bound on the raw column lets a scan skip older files."""
+    earliest = datetime.datetime.combine(min(days), datetime.time(), datetime.UTC)
+    return (F.col(instant) >= earliest) & utc_day(instant).isin(*days)
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The start of a timestamp's UTC hour."""
     return F.timestamp_millis(period_number(F.unix_millis(instant), HOUR_MS) * HOUR_MS)

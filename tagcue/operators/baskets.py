@@ -29,11 +29,13 @@ class Baskets:
         self.key = [*by, "row_id"]
         packed = self._pack(pairs.select(*self.key, "kind", "token").where(F.col("kind").isin(self.kinds)))
         self.pair_count = packed.metrics["pairs"] or 0
+        self.matches_within_baskets = packed.metrics["matches"] or 0
         self.rows_with_items = packed.metrics["rows_with_items"]
 
         sizes = {f"{kind}_pairs": F.size(kind).cast("bigint") for kind in self.kinds}
         self._whole = packed.rows.where(F.col("part").isNull()).withColumns(sizes)
-        self._rows, self._split = self._whole.select(*self.key, *sizes), None
+        self._rows = self._whole.select(*self.key, *sizes)
+        self._split = None
         if packed.metrics["parts"]:
             parts = packed.rows.where(F.col("part").isNotNull())
             totals = store(
@@ -41,7 +43,8 @@ class Baskets:
                 rows_with_items=F.count_if(self._has_item()),
             )
             self.rows_with_items += totals.metrics["rows_with_items"]
-            self._rows, self._split = self._rows.union(totals.rows), lookup(parts, totals, self.key)
+            self._rows = self._rows.union(totals.rows)
+            self._split = lookup(parts, totals, self.key)
 
     def rows(self) -> DataFrame:
         """`*by, row_id, has_item`, each row once."""
@@ -68,9 +71,11 @@ class Baskets:
         long_rows = store(needed.where(F.col("parts") > 1))
         part = F.pmod(F.xxhash64("token"), "parts").alias("part")
         lists = [F.collect_set(F.when(F.col("kind") == kind, F.col("token"))).alias(kind) for kind in self.kinds]
+        size = sum(map(F.size, self.kinds)).cast("bigint")
         return store(
             lookup(pairs, long_rows, self.key, "left").groupBy(*reversed(self.key), part).agg(*lists),
-            pairs=F.sum(sum(map(F.size, self.kinds))),
+            pairs=F.sum(size),
+            matches=F.sum(size * F.size(self.primary)),
             parts=F.count("part"),
             rows_with_items=F.count_if(F.col("part").isNull() & (F.size(self.primary) > 0)),
         )

@@ -49,7 +49,9 @@ class Interactions:
     """Pairs `*by, row_id, kind, token`, ready to cross their items with `kinds`. Groups of `by` stay apart."""
 
     def __init__(self, pairs: DataFrame, kinds: Sequence[str], primary: str = TAG, by: Sequence[str] = ()):
-        self.kinds, self.primary, self.by = list(kinds), primary, list(by)
+        self.kinds = list(kinds)
+        self.primary = primary
+        self.by = list(by)
         self.baskets = Baskets(pairs, kinds, primary, by)
 
     @classmethod
@@ -98,7 +100,7 @@ class Interactions:
         )
         cells = (
             rows.select(*self.by, F.inline("items"), "tokens")
-            .repartition(shuffle_width(rows.sparkSession), "item", *self.by)
+            .repartition(shuffle_width(rows.sparkSession, self.baskets.matches_within_baskets), "item", *self.by)
             .select(*self.by, "item", "item_rows", F.inline("tokens"))
             .where(is_other_token(self.primary))
             .groupBy(*self.by, "kind", "item", "token", "item_rows", "token_rows")

@@ -26,13 +26,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     itself, with the least hash. The graph shrinks by a constant factor each time, even if it is one chain.
     """
     labelled = nodes.select("node", F.col("node").alias("label"))
-    remaining, iteration = store(edges.select("source", "target")), 0
+    remaining = store(edges.select("source", "target"))
+    iteration = 0
     while remaining.count:
         first = F.min(F.least(_shuffled("source", iteration), _shuffled("target", iteration)))
         leaders = store(remaining.rows.groupBy(F.col("source").alias("label")).agg(first.node.alias("leader")))
         labelled = _follow_leaders(labelled, leaders, "label")
         merged = _follow_leaders(_follow_leaders(remaining, leaders, "source").distinct(), leaders, "target")
-        remaining, iteration = store(merged.where(F.col("source") != F.col("target")).distinct()), iteration + 1
+        remaining = store(merged.where(F.col("source") != F.col("target")).distinct())
+        iteration = iteration + 1
     return labelled
 
 
@@ -60,7 +62,8 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
 
 def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """`node, hops, seed` for all that a seed reaches: the fewest steps, and the least seed that near."""
-    links, hops = store(edges.select("source", "target")), 0
+    links = store(edges.select("source", "target"))
+    hops = 0
     candidates = seeds.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("seed"))
     while True:
         nearest = candidates.groupBy("node").agg(F.min(F.struct("hops", "seed")).alias("nearest"))
@@ -69,7 +72,8 @@ def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             return reached.rows
         frontier = reached.part(reached.rows.where(F.col("hops") == hops)).renamed(node="source")
         steps = lookup(links, frontier, ["source"]).select("target", F.col("hops") + 1, "seed")
-        candidates, hops = reached.rows.union(steps), hops + 1
+        candidates = reached.rows.union(steps)
+        hops = hops + 1
 
 
 def walk_with_restart(seeds: DataFrame, edges: DataFrame, steps: int, restart: float) -> DataFrame:

@@ -25,6 +25,17 @@ def lookup(facts: DataFrame | Stored, table: Stored, on: Sequence[str], how: str
     return _salted_join(facts if isinstance(facts, Stored) else store(facts), table.rows, list(on), how)
 
 
+def rows_with_keys(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a long log that have one of some keys.
+
+    The range of the first key column goes into the scan. If it grows with time, as ids do, old files are skipped.
+    """
+    leading = F.col(keys.columns[0])
+    wanted = store(keys.distinct(), least=F.min(leading), greatest=F.max(leading))
+    in_range = leading.between(F.lit(wanted.metrics["least"]), F.lit(wanted.metrics["greatest"]))
+    return lookup(log.where(in_range), wanted, keys.columns, "semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], largest: int | None = None) -> DataFrame:
     """Inner join of distinct rows in which both sides may have many rows per key.
 
@@ -44,19 +55,24 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], largest: in
     return joined.drop("left_tile", "right_tile")
 
 
-def _salted_join(facts: Stored, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    # The sample has a fixed number of rows per task, so only a few keys per task can be hot in it.
-    sample_size = SAMPLED_ROWS_PER_TASK * shuffle_width(table.sparkSession)
+def hot_keys(facts: Stored, on: Sequence[str]) -> DataFrame:
+    """The keys that would fill a good part of a task, with the number of `salts` to spread each over.
+
+    They come from a sample with a fixed number of rows per task. Only a few keys per task can be frequent in
+    it, so the result is always small enough to broadcast.
+    """
+    sample_size = SAMPLED_ROWS_PER_TASK * shuffle_width(facts.rows.sparkSession)
     sample = facts.rows.select(*on).sample(min(1.0, sample_size / max(facts.count, 1)), seed=0)
     salts = sample.groupBy(*on).agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_SALT).alias("salts"))
-    hot = store(salts.where(F.col("salts") > 1))
-    if not hot.count:
-        return facts.rows.join(table.hint("merge"), on, how)
-    scattered = facts.rows.join(F.broadcast(hot.rows), on, "left").select(
-        *facts.rows.columns, _one_of("salts", facts.rows.columns).alias("salt")
-    )
-    copied = table.join(F.broadcast(hot.rows), on, "left").select(*table.columns, _each_of("salts").alias("salt"))
-    return scattered.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
+    return F.broadcast(store(salts.where(F.col("salts") > 1)).rows)
+
+
+def _salted_join(facts: Stored, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    hot = hot_keys(facts, on).withColumnRenamed("salts", "_salts")
+    columns = facts.rows.columns
+    scattered = facts.rows.join(hot, on, "left").select(*columns, _one_of("_salts", columns).alias("_salt"))
+    copied = table.join(hot, on, "left").select(*table.columns, _each_of("_salts").alias("_salt"))
+    return scattered.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

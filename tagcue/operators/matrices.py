@@ -40,9 +40,10 @@ def for_each_index(template: str, width: int) -> Column:
     return F.expr(f"array({', '.join(template.format(i=i) for i in range(width))})")
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two array columns."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(width)))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two arrays. Spelled out term by term it would be too long for the JVM to compile."""
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def constant(numbers: np.ndarray) -> Column:
@@ -67,8 +68,4 @@ def orthonormalised(vectors: Stored, width: int) -> tuple[DataFrame, int]:
     strengths, directions = np.linalg.eigh(gram)
     kept = np.flatnonzero(strengths > strengths[-1] * 1e-12)[::-1]
     mixing = constant((directions[:, kept] / np.sqrt(strengths[kept])).T)
-
-    def mixed(weights: Column) -> Column:
-        return F.aggregate(F.zip_with("vector", weights, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-
-    return vectors.rows.withColumn("vector", F.transform(mixing, mixed)), len(kept)
+    return vectors.rows.withColumn("vector", F.transform(mixing, lambda weights: dot("vector", weights))), len(kept)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagcue.kinds import TAG
 from tagcue.operators.baskets import is_other_token
-from tagcue.operators.joins import lookup, tiled_join
+from tagcue.operators.joins import rows_with_keys, tiled_join
 from tagcue.sources.folders import Folder
 from tagcue.sources.logs import BatchLog, MergedTable
 from tagcue.sources.scratch import store
@@ -39,10 +39,9 @@ class RunningCounts:
             new = self.pairs.append(batch_id, arrived)
             known = new.limit(0)
         else:
-            batch = store(arrived)
-            touched = batch.part(batch.rows.select("row_id").distinct())
-            known = store(lookup(self.pairs.read(before=batch_id), touched, ["row_id"], "semi")).rows
-            new = self.pairs.append(batch_id, batch.rows.join(known, _PAIR, "anti"))
+            batch = store(arrived).rows
+            known = store(rows_with_keys(self.pairs.read(before=batch_id), batch.select("row_id"))).rows
+            new = self.pairs.append(batch_id, batch.join(known, _PAIR, "anti"))
         self.cells.merge(batch_id, self._increments(new, known))
         return new
 

@@ -5,14 +5,13 @@ A row is identified by all columns of its pairs but `kind` and `token`. Repeated
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcue.functions.statistics import rounded
 from tagcue.kinds import TAG
-from tagcue.operators.joins import lookup
+from tagcue.operators.model_layouts import BroadcastLayout, ShardedLayout, Wanted
 from tagcue.operators.ranking import best_first, top_k
-from tagcue.session import shuffle_width
 from tagcue.sources.scratch import store
 
 # Default number of tags to recommend for a message and for a free-text query.
@@ -27,75 +26,32 @@ class Scorer:
     """Indicators `*by, kind, item, token, weight`, prepared once to score many batches of rows.
 
     The columns of `by` choose between several models, and rows must name theirs in the same columns.
-
-    Matches of pairs with cells outnumber the pairs many times. A model small enough to broadcast is indexed
-    so that they are never shuffled: each row becomes a vector of token numbers, which the model's size
-    bounds, and one task multiplies, sums and ranks it. A larger model is joined, with its hot tokens salted.
     """
 
     def __init__(self, indicators: DataFrame, by: Sequence[str] = ()):
-        self.by, self.key = list(by), [*by, "kind", "token"]
-        self.cells = store(indicators, negative=F.count_if(F.col("weight") < 0))
-        self._index = store(_numbered(self.cells.rows, self.key)).rows if self.cells.broadcastable else None
-
-    def scores(
-        self, pairs: DataFrame, best: int = 0, own_tags: int = 0, shortlist: int = 0, **further: Column
-    ) -> DataFrame:
-        """Each row's exact `score` for the items that it matches, with `further` aggregates of the matches.
+        self.key = [*by, "kind", "token"]
+        self.cells = store(indicators)
+        self._layout = (BroadcastLayout if self.cells.broadcastable else ShardedLayout)(self.cells, by)
 
-        Work is saved if the caller says what may be left out. With `best`, that is what cannot be among a
-        row's `best` items; with `own_tags` as well, not even once the row's own tags are passed over. With
-        `shortlist`, it is what none of the row's tokens has among its `shortlist` strongest items.
-        """
+    def scores(self, pairs: DataFrame, wanted: Wanted = Wanted(), **further: Column) -> DataFrame:
+        """Each row's exact `score` for at least its `wanted` items, with `further` aggregates of their cells."""
         row = row_columns(pairs)
         sums = [weight_sum().alias("score"), *(value.alias(name) for name, value in further.items())]
-        if self._index is None:
-            return lookup(pairs.distinct(), self.cells, self.key).groupBy(*row, "item").agg(*sums)
-
-        # Sized by hand, since adaptive execution would size these tasks by their small input.
-        vectors = self._vectors(pairs, best, own_tags, shortlist)
-        spread = vectors.repartition(2 * shuffle_width(pairs.sparkSession), *row)
-        matrix = F.broadcast(self._index.drop("item", *self.by))
-        matches = spread.withColumn("token_id", F.explode("token_ids")).join(matrix, "token_id")
-        if shortlist:
-            matches = matches.where(F.array_contains("shortlist", F.col("item_id")))
-        names = F.broadcast(self._index.where(F.col("cell_id") == F.col("item_id")).select("item_id", "item"))
-        summed = matches.groupBy(*row, "item_id").agg(*sums, F.max("bar").alias("bar"))
-        if best and not self.cells.metrics["negative"]:
-            summed = summed.where(F.col("score") >= F.col("bar"))
-        return summed.join(names, "item_id").select(*row, "item", "score", *further)
+        return self._layout.sum_up(pairs, row, sums, wanted).select(*row, "item", "score", *further)
 
     def recommend(
         self, pairs: DataFrame, count: int = TAGS_PER_MESSAGE, shortlist: int = 0, **further: Column
     ) -> DataFrame:
-        """The `best_items` of each row."""
-        return best_items(self.scores(pairs, best=count, shortlist=shortlist, **further), count, row_columns(pairs))
+        """The `best_items` of each row. They are exact unless they come from a `shortlist`, as in `Wanted`."""
+        scores = self.scores(pairs, Wanted(best=count, shortlist=shortlist), **further)
+        return best_items(scores, count, row_columns(pairs))
 
     def sufficient_shortlist(self, pairs: DataFrame, recall: float, count: int = TAGS_PER_MESSAGE) -> int:
         """The shortest `shortlist` that keeps a share of these rows' recommendations; 0 if none applies."""
-        if self._index is None:
+        if not isinstance(self._layout, BroadcastLayout):
             return 0
-        exact = self.recommend(pairs, count, place=F.min("place"))
-        return exact.agg(F.ceil(F.percentile("place", recall))).first()[0] or 0
-
-    def _vectors(self, pairs: DataFrame, best: int, own_tags: int, shortlist: int) -> DataFrame:
-        """Per row: its known `token_ids`, their strongest items as `shortlist`, and the `bar` to clear.
-
-        The n strongest items of any one token score at least its n-th weight, so the row's n best do too.
-        """
-        depth, place = best + own_tags, F.col("place")
-        strongest = self._index.where(place <= max(depth, shortlist, 1))
-        tokens = strongest.groupBy(*self.key, "token_id").agg(
-            rounded(F.max(F.when(place == depth, F.col("weight")).otherwise(0.0))).alias("bar"),
-            F.collect_list(F.when(place <= shortlist, F.col("item_id"))).alias("shortlist"),
-        )
-        deep_enough = F.count_if(F.col("kind") == TAG) <= own_tags if own_tags else F.lit(True)
-        known = pairs.join(F.broadcast(tokens), self.key)
-        return known.groupBy(row_columns(pairs)).agg(
-            F.collect_set("token_id").alias("token_ids"),
-            F.flatten(F.collect_set("shortlist")).alias("shortlist"),
-            F.when(deep_enough, F.max("bar")).otherwise(0.0).alias("bar"),
-        )
+        exact = self.recommend(pairs, count, first_place=F.min("place"))
+        return exact.agg(F.ceil(F.percentile("first_place", recall))).first()[0] or 0
 
 
 def row_columns(pairs: DataFrame) -> list[str]:
@@ -121,15 +77,3 @@ def with_used_marks(indicators: DataFrame) -> DataFrame:
     tags = indicators.select("item").distinct()
     marks = tags.withColumns({"kind": F.lit(TAG), "token": F.col("item"), "weight": F.lit(0.0), "used": F.lit(True)})
     return indicators.withColumn("used", F.lit(False)).unionByName(marks)
-
-
-def _numbered(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Number items and tokens after their first cell, and give each cell its `place` among its token's."""
-    column = Window.partitionBy(*reversed(key))
-    return cells.withColumn("cell_id", F.monotonically_increasing_id()).withColumns(
-        {
-            "item_id": F.min("cell_id").over(Window.partitionBy("item")),
-            "place": F.row_number().over(column.orderBy(*best_first("weight", "item"))),
-            "token_id": F.min("cell_id").over(column),
-        }
-    )

@@ -40,11 +40,12 @@ def search_posts_by_keyword(spark: SparkSession, data_dir: str, keyword: str = D
 
 
 def upsert_posts(posts: DataFrame, pages: DataFrame, archive: Versions) -> DataFrame:
-    """Publish the latest version of each post in `posts` or `pages`, and return them with an `action`."""
+    """Publish the latest version of each post in the archive, `posts` or `pages`; return them with an `action`."""
+    known = posts.unionByName(archive.current_table("posts", posts.limit(0)))
     parsed = store(parse_pages(pages)).rows
     messages = page_messages(parsed).withColumn("post_id", id_number(F.col("message_id")))
     usable = F.col("post_id").isNotNull()
-    versions = posts.withColumn("archived_at", F.col("fetched_at")).unionByName(
+    versions = known.withColumn("archived_at", F.col("fetched_at")).unionByName(
         messages.where(usable), allowMissingColumns=True
     )
     latest = versions.groupBy("post_id").agg(
@@ -75,12 +76,17 @@ def upsert_post_archive(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def purge_deleted(posts: DataFrame, feed: DataFrame, archive: Versions) -> DataFrame:
-    """Publish `posts` without those that a delete notice in `feed` names, and report on each such post."""
+    """Publish `posts` without those that a delete notice in `feed` names, and report on each such post.
+
+    The archive keeps the deleted ids, so a post stays out after its notice has left the feed.
+    """
     notices = parse_feed(feed).select(id_number(F.col("deleted_id")).alias("post_id"), "received_at").dropna()
     deleted = store(
         notices.groupBy("post_id").agg(F.count("*").alias("notices"), F.min("received_at").alias("first_notice_at"))
     )
-    archive.publish(posts=lookup(posts, deleted, ["post_id"], "anti"))
+    noticed = deleted.rows.select("post_id")
+    ever_deleted = store(noticed.union(archive.current_table("deleted", noticed.limit(0))).distinct())
+    archive.publish(posts=lookup(posts, ever_deleted, ["post_id"], "anti"), deleted=ever_deleted.rows)
     copies = posts.groupBy("post_id").agg(F.count("*").alias("rows_removed"))
     return deleted.rows.join(lookup(copies, deleted, ["post_id"], "semi"), "post_id", "left").fillna(0)
 
@@ -90,5 +96,5 @@ def apply_delete_notices(spark: SparkSession, data_dir: str, out_dir: str | None
     return purge_deleted(
         read_table(spark, data_dir, "posts"),
         read_table(spark, data_dir, "live_feed"),
-        Versions(output_folder(spark, out_dir) / "archive"),
+        Versions(output_folder(spark, out_dir) / "purged_archive"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagcue.functions.statistics import attracts, log_likelihood_ratio
-from tagcue.functions.utc import utc_day
+from tagcue.functions.utc import on_utc_days, utc_day
 from tagcue.kinds import ALL_KINDS, MENTION, MODEL_KINDS, TAG, WORD
 from tagcue.operators.baskets import Baskets
 from tagcue.operators.cooccurrence import Interactions, significant
@@ -40,7 +40,9 @@ def interaction_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every two hashtags that share a post their 2x2 table and log-likelihood ratio."""
-    together, tag_posts, other_posts = F.col("together"), F.col("item_rows"), F.col("token_rows")
+    together = F.col("together")
+    tag_posts = F.col("item_rows")
+    other_posts = F.col("token_rows")
     cells = Interactions(read_pairs(spark, data_dir), [TAG]).associations()
     return cells.select(
         F.col("item").alias("tag"),
@@ -69,12 +71,13 @@ def cross_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_loads(pairs: DataFrame, folder: Folder, loads_per_commit: int = LOADS_PER_COMMIT) -> DataFrame:
-    """Merge those daily loads of `row_id, kind, token, day` that the counts in a folder do not have yet.
+    """Merge those daily loads of `row_id, kind, token, collected_at, day` that a folder's counts still lack.
 
     A daily run finds one such load; a run that catches up commits several at a time. Each commit is first
     noted in a ledger with its days, so a run that was stopped finishes the same commit before it goes on.
     """
-    counts, ledger = RunningCounts(folder, MODEL_KINDS, "bigint"), folder / "ledger"
+    counts = RunningCounts(folder, MODEL_KINDS, "bigint")
+    ledger = folder / "ledger"
     commits = [
         [datetime.date.fromisoformat(day) for day in (ledger / f"commit={number}").values_of("day")]
         for number in ledger.numbers_of("commit")
@@ -86,14 +89,20 @@ def merge_loads(pairs: DataFrame, folder: Folder, loads_per_commit: int = LOADS_
                 for day in days:
                     (entry / f"day={day}").create()
         if not counts.cells.has(number):
-            counts.add(number, pairs.where(F.col("day").isin(*days)))
+            counts.add(number, pairs.where(on_utc_days("collected_at", days)))
     return counts.cells.read()
 
 
-def merge_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep stored co-occurrence counts current by merging each day's new pairs; returns all counts."""
+def merge_daily_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, last_day: datetime.date = datetime.date.max
+) -> DataFrame:
+    """Keep stored co-occurrence counts current by merging each day's new pairs; returns all counts.
+
+    A day is merged once. While a day is still being collected, give the day before it as `last_day`.
+    """
     logged = read_interactions(spark, data_dir, MODEL_KINDS).withColumn("day", utc_day("collected_at"))
-    return merge_loads(logged, output_folder(spark, out_dir) / "daily_counts").withColumnRenamed("item", "tag")
+    counts = merge_loads(logged.where(F.col("day") <= last_day), output_folder(spark, out_dir) / "daily_counts")
+    return counts.withColumnRenamed("item", "tag")
 
 
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:

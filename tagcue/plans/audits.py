@@ -18,7 +18,8 @@ from tagcue.sources.tables import read_pairs, read_table
 
 def audit_lines(lines: DataFrame, reports: Versions) -> DataFrame:
     """Publish the lines that training would skip, and count lines, pairs and ids per file."""
-    split, fields = split_lines(lines), F.col("fields")
+    split = split_lines(lines)
+    fields = F.col("fields")
     reason = F.when(fields < 2, "too few fields").otherwise("too many fields")
     reports.publish(rejected_lines=split.where(fields != 2).select("file_name", "line", reason.alias("reason")))
     widths = split.groupBy("file_name").agg(
@@ -81,7 +82,8 @@ def tokenizer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words and tags that training and serving clean differently, and so miss their indicators."""
     raw = {WORD: F.split("body", r"\s+"), TAG: F.col("hashtags")}
     pieces = explode_tokens(read_table(spark, data_dir, "posts"), "post_id", raw)
-    is_word, cleaned = F.col("kind") == WORD, clean_token("token")
+    is_word = F.col("kind") == WORD
+    cleaned = clean_token("token")
     both = pieces.select(
         "row_id",
         "kind",

@@ -23,11 +23,13 @@ ALS_SETTINGS = {"rank": FACTORS, "maxIter": 6, "regParam": 0.1, "alpha": 8.0, "s
 
 # The search starts with this many strongest tags of this many strongest factors of an author.
 TAGS_PER_FACTOR = 30
-FACTORS_PER_AUTHOR = 2
+FACTORS_PER_AUTHOR = 4
 
 # Tags are grouped into bands in which the lengths of their vectors differ by at most this ratio.
 BAND_RATIO = 1.25
 
+_USE = ["author_id", "tag"]
+
 
 def fit_factors(usage: DataFrame) -> dict[str, DataFrame]:
     """Non-negative implicit ALS (Hu, Koren and Volinsky 2008) on `author_id, tag, posts`.
@@ -39,7 +41,8 @@ def fit_factors(usage: DataFrame) -> dict[str, DataFrame]:
         entries = with_ordinals(usage.select(F.lit(name).alias("kind"), F.col(name).alias("token")).distinct())
         return store(entries.select(F.col("token").alias(name), F.col("ordinal").alias("id")))
 
-    authors, tags = numbered("author_id"), numbered("tag")
+    authors = numbered("author_id")
+    tags = numbered("tag")
     if not authors.count:
         nothing = F.array().cast("array<float>").alias("features")
         return {"authors": authors.rows.select("*", nothing), "tags": tags.rows.select("*", nothing)}
@@ -53,13 +56,15 @@ def fit_factors(usage: DataFrame) -> dict[str, DataFrame]:
 def recommend_by_factors(usage: DataFrame, authors: DataFrame, tags: DataFrame) -> DataFrame:
     """Each author's ten unused tags with the greatest dot product of `features`, without trying all tags.
 
-    A few likely tags set a bar. A dot product is at most the product of the lengths, so only tags with long
-    vectors can clear it (Teflioudi, Gemulla and Mykytiuk 2015), and the long tail of rare tags has short ones.
+    The strongest tags of an author's strongest factors set a bar. Any other tag needs a long vector to clear
+    it (Teflioudi, Gemulla and Mykytiuk 2015), and the many rare tags have short ones.
     """
-    score = dot("features", "tag_features", FACTORS).alias("score")
+
+    def scored(candidates: DataFrame) -> DataFrame:
+        return candidates.select("author_id", "tag", dot("features", "tag_features").alias("score"))
 
     def best_unused(scores: DataFrame) -> DataFrame:
-        unused = scores.join(usage, ["author_id", "tag"], "anti")
+        unused = scores.groupBy(_USE).agg(F.max("score").alias("score")).join(usage, _USE, "anti")
         return top_k(unused, ["author_id"], best_first("score", "tag"), TAGS_PER_AUTHOR)
 
     catalogue = store(
@@ -67,16 +72,24 @@ def recommend_by_factors(usage: DataFrame, authors: DataFrame, tags: DataFrame)
         lowest=F.min("band"),
         highest=F.max("band"),
     )
+    loadings = catalogue.rows.select("tag", "tag_features", F.posexplode("tag_features").alias("factor", "loading"))
+    loaded = loadings.where(F.col("loading") > 0)
+    leaders = store(top_k(loaded, ["factor"], best_first("loading", "tag"), TAGS_PER_FACTOR))
     authors = authors.select("author_id", "features")
-    likely = lookup(_likely_tags(usage, authors, catalogue), catalogue, ["id"]).join(authors, "author_id")
-    found = store(best_unused(likely.select("author_id", "tag", score))).rows
+    likely = scored(lookup(_strongest_factors(authors), leaders, ["factor"]))
+    found = store(best_unused(likely.union(scored(_spare_tags(usage, authors, catalogue))))).rows
 
     bars = found.where(F.col("rank") == TAGS_PER_AUTHOR).select("author_id", F.col("score").alias("bar"))
     lowest, highest = (F.lit(catalogue.metrics[end]).cast("bigint") for end in ("lowest", "highest"))
-    bands = F.sequence(F.greatest(_band(F.try_divide("bar", _length("features"))), lowest), highest)
-    searches = authors.where(_length("features") > 0).join(bars, "author_id").withColumn("band", F.explode(bands))
-    rivals = tiled_join(searches, catalogue.rows, ["band"]).where(score > F.col("bar"))
-    return best_unused(found.drop("rank").union(rivals.select("author_id", "tag", score)).distinct())
+    searches = (
+        _least_lengths(authors.join(bars, "author_id"), leaders)
+        .withColumn("band", F.greatest(_band(F.col("least_length")), lowest))
+        .where(F.col("band") <= highest)
+        .withColumn("band", F.explode(F.sequence("band", highest)))
+    )
+    rivals = tiled_join(store(searches).rows, catalogue.rows, ["band"])
+    winners = rivals.where(dot("features", "tag_features") > F.col("bar"))
+    return best_unused(found.drop("rank").union(scored(winners)))
 
 
 def learn_author_tag_factors(
@@ -90,20 +103,38 @@ def learn_author_tag_factors(
     return recommend_by_factors(usage, **factors)
 
 
-def _likely_tags(usage: DataFrame, authors: DataFrame, catalogue: Stored) -> DataFrame:
-    """`author_id, id`: the strongest tags of an author's strongest factors, and enough more to leave ten unused."""
-    loadings = catalogue.rows.select("id", F.posexplode("tag_features").alias("factor", "loading"))
-    # At most FACTORS * TAGS_PER_FACTOR rows, however many tags there are.
-    strongest = F.broadcast(top_k(loadings, ["factor"], best_first("loading", "id"), TAGS_PER_FACTOR))
-    by_strength = F.sort_array(F.transform("features", lambda x, i: F.struct(x, i.alias("factor"))), asc=False)
-    interests = authors.withColumn("factor", F.explode(F.slice(by_strength.factor, 1, FACTORS_PER_AUTHOR)))
+def _strongest_factors(authors: DataFrame) -> DataFrame:
+    """Each author once for every `factor` that is among their strongest, with its `strength`."""
+    factors = F.transform("features", lambda x, i: F.struct(x.cast("double").alias("strength"), i.alias("factor")))
+    return authors.select("*", F.inline(F.slice(F.sort_array(factors, asc=False), 1, FACTORS_PER_AUTHOR)))
+
+
+def _spare_tags(usage: DataFrame, authors: DataFrame, catalogue: Stored) -> DataFrame:
+    """Each author with so many arbitrary tags that ten remain even if they have used all the likely ones."""
     last_spare = F.least(F.col("count") + TAGS_PER_AUTHOR, F.lit(catalogue.count)) - 1
-    spares = usage.groupBy("author_id").count().select("author_id", F.explode(F.sequence(F.lit(0), last_spare)))
-    return interests.join(strongest, "factor").select("author_id", "id").union(spares).distinct()
+    counted = authors.join(usage.groupBy("author_id").count(), "author_id")
+    return lookup(counted.withColumn("id", F.explode(F.sequence(F.lit(0), last_spare))), catalogue, ["id"])
+
+
+def _least_lengths(authors: DataFrame, leaders: Stored) -> DataFrame:
+    """Add the `least_length` at which a tag that leads none of an author's strongest factors can beat `bar`.
+
+    In those factors it earns no more than the last leaders do. In the others, as in all together, it earns
+    at most its length times the author's. Authors for whom all tags score 0 are left out.
+    """
+    last_leaders = leaders.where(F.col("rank") == TAGS_PER_FACTOR)
+    factors = lookup(_strongest_factors(authors.where(F.array_max("features") > 0)), last_leaders, ["factor"], "left")
+    sums = factors.groupBy(authors.columns).agg(
+        F.sum(F.col("strength") * F.coalesce("loading", F.lit(0.0))).alias("earned"),
+        F.sum(F.col("strength") ** 2).alias("squares"),
+    )
+    other_length = F.sqrt(dot("features", "features") * (1 + 1e-9) - F.col("squares"))
+    least = F.greatest(F.col("bar") / _length("features"), (F.col("bar") - F.col("earned")) / other_length)
+    return sums.select(*authors.columns, least.alias("least_length"))
 
 
 def _length(vector: str) -> Column:
-    return F.sqrt(dot(vector, vector, FACTORS))
+    return F.sqrt(dot(vector, vector))
 
 
 def _band(length: Column) -> Column:

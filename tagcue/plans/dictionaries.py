@@ -48,9 +48,11 @@ def extended(dictionary: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def extend_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add newly seen tokens to a copy of the stored dictionary. Old ordinals, and so old matrices, stay valid."""
-    merged = extended(read_table(spark, data_dir, "model_dictionary"), _post_counts(read_pairs(spark, data_dir)))
+    versions = Versions(output_folder(spark, out_dir) / "extended_dictionary")
+    dictionary = versions.current_table("entries", read_table(spark, data_dir, "model_dictionary"))
+    merged = extended(dictionary, _post_counts(read_pairs(spark, data_dir)))
     entries = merged.select(*_ENTRY, "ordinal", "old_ordinal", "post_count").fillna(0, ["post_count"])
-    return Versions(output_folder(spark, out_dir) / "extended_dictionary").publish(entries=entries)["entries"]
+    return versions.publish(entries=entries)["entries"]
 
 
 def encode_post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def encode_live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when to retrain: per day and kind, how much of the live vocabulary the dictionary lacks."""
-    day, unknown = utc_day("received_at").alias("day"), F.when(F.col("ordinal").isNull(), F.col("token"))
+    day = utc_day("received_at").alias("day")
+    unknown = F.when(F.col("ordinal").isNull(), F.col("token"))
     uses = store(encode_live_messages(spark, data_dir).select(day, "kind", "record_id", unknown.alias("unknown"))).rows
     records = uses.groupBy("day", "kind", "record_id").agg(
         F.count("*").alias("uses"), F.count("unknown").alias("misses")

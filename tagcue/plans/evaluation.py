@@ -152,7 +152,8 @@ def interaction_cut_effect(spark: SparkSession, data_dir: str, limits: Sequence[
     matches = tiled_join(tags, marked.where(F.col("kind") == WORD), ["row_id"])
     both_kept = matches.withColumn("lowest", F.greatest("lowest", "item_lowest"))
     cells = posts.with_total_rows(count_at_each_limit(both_kept, ["kind", "item", "token"], "together"))
-    tokens, by = store(count_at_each_limit(marked, ["kind", "token"], "token_rows")), ["max_interactions"]
+    tokens = store(count_at_each_limit(marked, ["kind", "token"], "token_rows"))
+    by = ["max_interactions"]
     scored = score_cells(cells, tokens, by=by)
     chosen = best_indicators(scored, by=by).groupBy("item", "token").agg(F.collect_list(*by).alias("limits"))
     listed = chosen.withColumn("max_interactions", F.explode("limits"))

@@ -37,7 +37,8 @@ def compare_models_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         name: explode_tokens(cases.rows, "record_id", live_tokens(as_in_training=as_in_training))
         for name, as_in_training in CLEANINGS.items()
     }
-    clues, key = _labelled("cleaning", cleaned).withColumn("model", each_of(list(models))), ["model", "cleaning"]
+    clues = _labelled("cleaning", cleaned).withColumn("model", each_of(list(models)))
+    key = ["model", "cleaning"]
     results = one_row_each({"model": list(models), "cleaning": list(CLEANINGS)}, guessing_results(scorer, clues, key))
     total = F.lit(cases.count).cast("bigint")
     return results.select(*key, total.alias("cases"), "answered", "hits", F.try_divide("hits", total).alias("hit_rate"))

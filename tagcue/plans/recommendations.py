@@ -8,6 +8,7 @@ from tagcue.functions.text import query_words
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 from tagcue.operators.cooccurrence import Interactions, TrainingSettings
 from tagcue.operators.joins import lookup
+from tagcue.operators.model_layouts import Wanted
 from tagcue.operators.pairs import archive_pairs, explode_tokens, live_tokens
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import (
@@ -54,7 +55,7 @@ def recommend_unused_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend each live message four hashtags that it lacks, with their `overall_rank` among all."""
     scorer = Scorer(with_used_marks(_service_indicators(spark, data_dir)))
     pairs = _live_pairs(spark, data_dir)
-    scores = scorer.scores(pairs, best=TAGS_PER_MESSAGE, own_tags=USUAL_OWN_TAGS, used=F.bool_or("used"))
+    scores = scorer.scores(pairs, Wanted(best=TAGS_PER_MESSAGE, own_tags=USUAL_OWN_TAGS), used=F.bool_or("used"))
     so_far = (
         Window.partitionBy("row_id")
         .orderBy(*best_first("score", "item"))
@@ -69,7 +70,8 @@ def recommend_unused_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each live recommendation by the tokens that produced it and their `share` of its score."""
-    scorer, pairs = Scorer(_service_indicators(spark, data_dir)), store(_live_pairs(spark, data_dir)).rows
+    scorer = Scorer(_service_indicators(spark, data_dir))
+    pairs = store(_live_pairs(spark, data_dir)).rows
     best = scorer.recommend(pairs)
     return lookup(pairs.join(best, "row_id"), scorer.cells, ["kind", "token", "item"]).select(
         F.col("row_id").alias("record_id"),
@@ -116,7 +118,8 @@ def best_posts_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     All posts are scored, but few are sorted. The tenth best score of a pilot run on some posts is a bar that
     the ten best of all posts must clear, so those below it are only counted.
     """
-    scorer, pairs = _real_tag_scorer(spark, data_dir), read_pairs(spark, data_dir, MODEL_KINDS)
+    scorer = _real_tag_scorer(spark, data_dir)
+    pairs = read_pairs(spark, data_dir, MODEL_KINDS)
 
     def best(scores: DataFrame) -> DataFrame:
         return top_k(scores.select("item", "row_id", "score"), ["item"], best_first("score", "row_id"), POSTS_PER_TAG)

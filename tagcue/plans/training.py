@@ -103,7 +103,8 @@ def author_level_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and store a separate word model for every search keyword, all in one pass."""
-    posts, by = read_table(spark, data_dir, "posts"), ["search_term"]
+    posts = read_table(spark, data_dir, "posts")
+    by = ["search_term"]
     pooled = posts.groupBy("post_id", *by).agg(F.bool_or(F.size(training_tags("hashtags")) > 0).alias("tagged"))
     placeholders = pooled.where(~F.col("tagged")).select("post_id", *by, F.lit(TAG), F.lit(PLACEHOLDER))
     pairs = archive_pairs(posts, "post_id", [TAG, WORD], keep=by).union(placeholders)

@@ -16,6 +16,10 @@ STATE_STORE_SETTINGS = {
 BATCH_SIZE_SETTING = "spark.tagcue.maxBatchBytes"
 BATCH_BYTES_PER_TASK = 256 * 2**20
 
+# A task can sum this many rows in memory. Steps get more tasks to keep to it, but only so many times more.
+ROWS_PER_TASK = 1_000_000
+MOST_WIDENING = 64
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -44,9 +48,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**local, **(settings or {})})
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Number of tasks for a step that multiplies its input and so must not be sized by that input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_width(spark: SparkSession, produced_rows: float = 0) -> int:
+    """Tasks for a step that multiplies its input. Adaptive execution would size them by that input."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return configured * min(1 + int(produced_rows / (configured * ROWS_PER_TASK)), MOST_WIDENING)
 
 
 def micro_batch_limit(spark: SparkSession) -> dict[str, str]:

@@ -74,7 +74,8 @@ class Folder:
     @contextmanager
     def publishing(self, name: str) -> Iterator["Folder"]:
         """Yield a hidden folder that becomes the subfolder `name` if the block succeeds."""
-        staging, target = (self / f"_staging-{uuid.uuid4().hex}").create(), self / name
+        staging = (self / f"_staging-{uuid.uuid4().hex}").create()
+        target = self / name
         yield staging
         if target.exists() or not self._file_system.rename(staging._location, target._location):
             raise FileExistsError(f"could not publish {target.path}: is another job writing there?")
@@ -111,6 +112,10 @@ class Versions:
     def current(self) -> Folder:
         return self.version(self.current_number())
 
+    def current_table(self, name: str, initial: DataFrame) -> DataFrame:
+        """A table of the current version, in the shape of `initial`, which stands in before the first version."""
+        return (self.current() / name).read(initial.schema) if self.numbers() else initial
+
     def publishing(self) -> AbstractContextManager[Folder]:
         """Yield a folder that becomes the current version if the block succeeds."""
         return self.folder.publishing(f"version={max(self.numbers(), default=0) + 1}")

@@ -62,10 +62,12 @@ class MergedTable:
         """Merge the rows of a batch. `combined` says that they have each key once already."""
         if self.has(batch_id):
             return
-        rows, parts = rows.select(self.schema.names), self._parts()
+        rows = rows.select(self.schema.names)
+        parts = self._parts()
         snapshot_due = not parts or sum(delta.size() for delta in parts[1:]) >= parts[0].size()
         if snapshot_due and parts:
-            rows, combined = rows.unionByName(self._scan(parts)), False
+            rows = rows.unionByName(self._scan(parts))
+            combined = False
         with self.folder.publishing(f"{'snapshot' if snapshot_due else 'delta'}={batch_id}") as staging:
             staging.write(rows if combined else self.combine(rows))
 

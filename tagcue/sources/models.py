@@ -73,7 +73,8 @@ class ModelStore:
         """Make a model the current one if all its cells resolve, and return it as read back."""
         with self.versions.publishing() as staging:
             dictionary = (staging / "dictionaries").write(model.dictionary, ["kind"])
-            check, dangling = Observation(), F.col("tag_ordinal").isNull() | F.col("token_ordinal").isNull()
+            check = Observation()
+            dangling = F.col("tag_ordinal").isNull() | F.col("token_ordinal").isNull()
             cells = encode_cells(model.indicators, dictionary).observe(check, F.count_if(dangling).alias("dangling"))
             (staging / "matrices").write(cells, ["kind"])
             if check.get.get("dangling"):

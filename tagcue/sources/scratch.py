@@ -65,7 +65,8 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     )
     written = (_scratch_folder(rows.sparkSession) / uuid.uuid4().hex).write(observed)
     measured = observation.get
-    count, size = measured.pop("_count"), measured.pop("_size") or 0
+    count = measured.pop("_count")
+    size = measured.pop("_size") or 0
     # A table that is known to be empty drops out of the plans that use it.
     return Stored(written if count else written.limit(0), count, size, measured)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagcue.functions.utc import DAY_MS, MINUTE_MS, period_number
 from tagcue.kinds import MODEL_KINDS, TAG
-from tagcue.operators.joins import lookup
+from tagcue.operators.joins import lookup, rows_with_keys
 from tagcue.operators.pairs import explode_tokens, live_tokens
 from tagcue.operators.ranking import top_k
 from tagcue.operators.scoring import Scorer
@@ -158,19 +158,16 @@ class AdoptionTracker(MicroBatchJob):
         A period is as long as the horizon, so a message adopts offers of its own and the previous period.
         Earlier deliveries of the batch's messages count as changed too, as the batch may displace them.
         """
-        log, key = self.deliveries.read(), ["author", "period"]
+        log = self.deliveries.read()
+        changed = store(rows_with_keys(log, arrived.select("message_id")).select("period", "author").distinct()).rows
 
-        def deliveries_of(messages: DataFrame) -> DataFrame:
-            return lookup(log, store(messages.select("message_id").distinct()), ["message_id"], "semi")
-
-        changed = store(deliveries_of(arrived).select(key).distinct()).rows
-
-        def periods(last_offset: int) -> Stored:
+        def periods(last_offset: int) -> DataFrame:
             around = F.sequence(F.col("period") - 1, F.col("period") + last_offset)
-            return store(changed.withColumn("period", F.explode(around)).distinct())
+            return changed.withColumn("period", F.explode(around))
 
-        context = store(_first_deliveries(deliveries_of(lookup(log, periods(1), key, "semi"))))
-        return context.rows, lookup(context, periods(0), key, "semi")
+        nearby = rows_with_keys(log, periods(1)).select("message_id")
+        context = store(_first_deliveries(rows_with_keys(log, nearby))).rows
+        return context, rows_with_keys(context, periods(0))
 
 
 def stream_session_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -133,7 +133,8 @@ class MessageTable(MicroBatchJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         subjects = F.array(F.when(F.col("text").isNotNull(), F.col("message_id")), "deleted_id")
         changes = parse_feed(batch).select("*", F.posexplode(subjects).alias("role", "subject"))
-        withdrawn, posted_at = F.col("role") == 1, F.timestamp_millis("event_ms").alias("posted_at")
+        withdrawn = F.col("role") == 1
+        posted_at = F.timestamp_millis("event_ms").alias("posted_at")
         rows = changes.where(F.col("subject").isNotNull()).select(
             F.col("subject").alias("message_id"),
             (~withdrawn).cast("bigint").alias("deliveries"),

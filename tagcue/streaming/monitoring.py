@@ -109,7 +109,8 @@ class TopTags(MicroBatchJob):
         return first_uses.select("window_start", "tag").unionByName(late, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        rows, is_use = store(batch).rows, F.col("tag").isNotNull()
+        rows = store(batch).rows
+        is_use = F.col("tag").isNotNull()
         self.late.append(batch_id, rows.where(~is_use))
         self.audiences.merge(batch_id, rows.where(is_use).withColumn("authors", F.lit(1)))
 

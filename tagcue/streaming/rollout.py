@@ -38,7 +38,8 @@ class ReloadingRecommender(Recommender):
     def refresh(self) -> None:
         current = self.models.versions.current_number()
         if current != self.version:
-            self.scorer, self.version = MessageScorer(self.models.load(current), self.scorer.settings), current
+            self.scorer = MessageScorer(self.models.load(current), self.scorer.settings)
+            self.version = current
 
     def recommend(self, messages: DataFrame) -> DataFrame:
         return super().recommend(messages).withColumn("model_version", F.lit(self.version).cast("bigint"))
@@ -93,7 +94,8 @@ def run_all_stages(pages: DataFrame, feed: DataFrame, base: Folder) -> DataFrame
 
 def pages_to_live_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run end to end: collect pairs from search pages, train a model, and serve the live feed with it."""
-    pages, feed = read_table(spark, data_dir, "search_pages"), stream_table(spark, data_dir, "live_feed")
+    pages = read_table(spark, data_dir, "search_pages")
+    feed = stream_table(spark, data_dir, "live_feed")
     return run_all_stages(pages, feed, output_folder(spark, out_dir))
 
 

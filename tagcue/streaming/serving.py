@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagcue.functions.text import has_any_term, serving_line
 from tagcue.kinds import ALL_KINDS, LOCATION, MODEL_KINDS, WORD
 from tagcue.operators.joins import lookup
+from tagcue.operators.model_layouts import Wanted
 from tagcue.operators.pairs import explode_tokens, live_tokens
 from tagcue.operators.scoring import TAGS_PER_MESSAGE, USUAL_OWN_TAGS, Scorer, best_items, with_used_marks
 from tagcue.plans.archive import DEFAULT_KEYWORD
@@ -58,7 +59,8 @@ class MessageScorer:
         kinds = ALL_KINDS if LOCATION in settings.kind_weights else MODEL_KINDS
         pairs = explode_tokens(settings.tracked(messages), "record_id", live_tokens(kinds, settings.as_in_training))
         if settings.skip_used_tags:
-            scores = self.scorer.scores(pairs, settings.count, USUAL_OWN_TAGS, used=F.bool_or("used"), **further)
+            wanted = Wanted(best=settings.count, own_tags=USUAL_OWN_TAGS)
+            scores = self.scorer.scores(pairs, wanted, used=F.bool_or("used"), **further)
             best = best_items(scores.where(~F.col("used")).drop("used"), settings.count)
         else:
             best = self.scorer.recommend(pairs, settings.count, **further)

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tagcue.operators import baskets, joins, neighbours
+from tagcue.operators import baskets, joins, model_layouts, neighbours
 from tagcue.session import local_session
 from tagcue.sources.folders import Folder
 from tagcue.sources.scratch import BROADCAST_SETTING, CHECKPOINT_SETTING
@@ -59,6 +59,7 @@ def cramped_spark(spark, monkeypatch):
     monkeypatch.setattr(baskets, "BASKET_PAIRS", 40)
     monkeypatch.setattr(joins, "TILE_SIDE", 8)
     monkeypatch.setattr(joins, "SAMPLED_ROWS_PER_SALT", 20)
+    monkeypatch.setattr(model_layouts, "CELLS_PER_SHARD", 100)
     monkeypatch.setattr(neighbours, "LEADERS", 3)
     return session
 

@@ -33,13 +33,14 @@ def test_collect_train_ask_and_serve(spark, tmp_path, capsys):
     tagcue("ask", base, "Flour please")
     assert capsys.readouterr().out == "Flour please\tdough\t2.772589\n"
 
-    feed = files(tmp_path / "feed", early=f"not json\n{live_message(7, 'Keeper!')}\n")
-    tagcue("serve", feed, base)
-    tagcue("serve", files(feed, late=live_message(8, "flour")), base, "--weights", "word=2")
+    feed = files(base / "feed", early=f"not json\n{live_message(7, 'Keeper!')}\n")
+    tagcue("serve", base)
+    files(feed, late=live_message(8, "flour"))
+    tagcue("serve", base, "--weights", "word=2")
     served = spark.read.parquet(str(base / "serving/version=1/recommendations"))
     assert rows_of(served.select("tag", "score", "model_version")) == [("dough", 5.545178, 1), ("goal", 2.772589, 1)]
 
-    tagcue("serve", feed, base, "--reports", "--track", "keeper")
+    tagcue("serve", base, "--feed", feed, "--reports", "--track", "keeper")
     reports = spark.read.parquet(str(base / "reports/version=1/reports"))
     assert rows_of(reports.select("words", "recommended")) == [("keeper", "goal")]
 

@@ -5,17 +5,15 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tagcue.functions.utc import utc_day
-from tagcue.kinds import MODEL_KINDS
 from tagcue.plans import archive, associations, audits, collection, dictionaries, stored_model, training
 from tagcue.sources.folders import Versions
 from tagcue.sources.logs import MergedTable
 from tagcue.sources.models import ModelStore
 from tagcue.sources.pair_files import pair_file_versions, read_lines
-from tagcue.sources.tables import read_interactions, read_table
+from tagcue.sources.tables import read_table
 from tagcue.streaming import rollout
 from tests.expected import assert_right
-from tests.odd_rows import START, page, page_message, write_tables
+from tests.odd_rows import START, TABLES, page, page_message, write_tables
 from tests.support import rows_of
 
 
@@ -68,12 +66,31 @@ def test_applying_the_same_changes_again_leaves_the_archive_as_it_is(spark, fold
 def test_kept_and_purged_rows_add_up(spark, folder, odd_tables):
     removed = archive.apply_delete_notices(spark, odd_tables, folder.path).agg(F.sum("rows_removed")).first()[0]
     assert removed == 2
-    assert published(folder, "archive", "posts").count() + removed == read_table(spark, odd_tables, "posts").count()
+    assert published(folder, "purged_archive", "posts").count() + removed == len(TABLES["posts"])
 
 
-def test_extending_a_dictionary_again_changes_no_ordinal(spark, odd_tables):
-    once = dictionaries.extend_dictionary(spark, odd_tables).select("kind", "token", "ordinal")
-    assert rows_of(dictionaries.extended(once, once.drop("ordinal")).select(once.columns)) == rows_of(once)
+def test_later_runs_build_on_the_archives_of_earlier_ones(spark, folder, tmp_path):
+    posts = [(post_id, 1, START, START, "pizza", "", None, [], []) for post_id in (1, 2, 3)]
+    for run in (1, 2):
+        notice = (run, START, f'{{"delete": {{"status": {{"id_str": "{run}"}}}}}}')
+        fetched = (run, run, START, page(page_message(10 + run, "new")))
+        data_dir = write_tables(tmp_path / f"run{run}", posts=posts, live_feed=[notice], search_pages=[fetched])
+        archive.upsert_post_archive(spark, data_dir, folder.path)
+        archive.apply_delete_notices(spark, data_dir, folder.path)
+    assert sorted(row.post_id for row in published(folder, "archive", "posts").collect()) == [1, 2, 3, 11, 12]
+    assert rows_of(published(folder, "purged_archive", "posts")) == posts[2:]
+
+
+def test_extending_a_dictionary_again_changes_no_ordinal(spark, folder, tmp_path):
+    def ordinals_after(*tokens):
+        write_tables(tmp_path, interactions=[(1, "word", token, START) for token in tokens])
+        return dict(dictionaries.extend_dictionary(spark, str(tmp_path), folder.path)["token", "ordinal"].collect())
+
+    write_tables(tmp_path, model_dictionary=[(7, "word", "old")])
+    first = ordinals_after("old", "m", "n")
+    second = ordinals_after(*"abcxyz")
+    assert first.items() < second.items()
+    assert sorted(second.values()) == list(range(7, 16))
 
 
 def test_a_keyword_model_can_be_loaded_alone(spark, folder, odd_tables):
@@ -86,14 +103,12 @@ def test_daily_loads_are_merged_once_despite_stops_and_repeats(spark, folder, od
     def stop(*_):
         raise InterruptedError
 
-    logged = read_interactions(spark, odd_tables, MODEL_KINDS).withColumn("day", utc_day("collected_at"))
-    associations.merge_loads(logged.where(F.col("day") < datetime.date(2024, 3, 20)), folder)
+    associations.merge_daily_counts(spark, odd_tables, folder.path, last_day=datetime.date(2024, 3, 19))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(MergedTable, "merge", stop)
-        associations.merge_loads(logged.where(F.col("day") < datetime.date(2024, 3, 23)), folder)
+        associations.merge_daily_counts(spark, odd_tables, folder.path, last_day=datetime.date(2024, 3, 22))
     for _ in range(2):
-        counts = associations.merge_loads(logged, folder)
-        assert_right("merge_daily_counts", counts.withColumnRenamed("item", "tag"), odd_tables)
+        assert_right("merge_daily_counts", associations.merge_daily_counts(spark, odd_tables, folder.path), odd_tables)
 
 
 def test_the_stages_go_on_from_the_first_unfinished_one(spark, folder, odd_tables, monkeypatch):

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tagcue.operators.model_layouts import Wanted
 from tagcue.operators.scoring import Scorer, best_items, with_used_marks
 from tagcue.plans.recommendations import best_posts_per_tag
 from tagcue.sources.feed import live_messages
@@ -54,7 +55,8 @@ def test_pruning_changes_no_recommendation(spark, weights):
     logged = spark.createDataFrame(pairs, PAIR_SCHEMA)
     assert_same_rows(rows_of(scorer.recommend(logged, 3)), brute_force(cells, pairs, 3))
 
-    unused = scorer.scores(logged, best=2, own_tags=1, used=F.bool_or("used")).where(~F.col("used")).drop("used")
+    scores = scorer.scores(logged, Wanted(best=2, own_tags=1), used=F.bool_or("used"))
+    unused = scores.where(~F.col("used")).drop("used")
     assert_same_rows(rows_of(best_items(unused, 2)), brute_force(cells, pairs, 2, skip_own=True))
 
 
