@@ -3,6 +3,8 @@
 Training and serving clean text differently, and stored models depend on both ways. Training splits at
 Unicode white space, keeps underscores and drops links. Serving splits at ASCII white space, removes
 underscores and keeps links. Both remove every letter outside ASCII.
+
+The patterns use Java's named ASCII classes, which match several times faster than ranges such as A-Z.
 """
 
 from collections.abc import Sequence
@@ -23,7 +25,7 @@ def clean_token(text: Column | str) -> Column:
 
 def clean_live_word(text: Column | str) -> Column:
     """Keep ASCII letters and digits, in lower case."""
-    return F.lower(F.regexp_replace(text, r"[^A-Za-z0-9]+", ""))
+    return F.lower(F.regexp_replace(text, r"\P{Alnum}+", ""))
 
 
 def non_empty(tokens: Column | str) -> Column:
@@ -43,9 +45,8 @@ def cleaned_pieces(text: Column | str) -> Column:
 
 
 def training_words(text: Column | str) -> Column:
-    """The non-empty `cleaned_pieces`, found by cleaning the whole text at once."""
-    cleaned = F.lower(F.regexp_replace(text, r"[^\w\p{IsWhite_Space}]+", ""))
-    return F.regexp_extract_all(cleaned, F.lit(rf"\b(?!\w*{LINK_MARK})\w+"), 0)
+    """The `cleaned_pieces` of which something is left."""
+    return F.array_remove(cleaned_pieces(text), "")
 
 
 def training_tags(hashtags: Column | str) -> Column:
@@ -55,8 +56,8 @@ def training_tags(hashtags: Column | str) -> Column:
 
 def serving_words(text: Column | str) -> Column:
     """The non-empty cleaned pieces between ASCII white space."""
-    cleaned = F.lower(F.regexp_replace(text, r"[^A-Za-z0-9\s]+", ""))
-    return F.regexp_extract_all(cleaned, F.lit(r"\S+"), 0)
+    cleaned = F.lower(F.regexp_replace(text, r"[^\p{Alnum}\s]+", ""))
+    return F.array_remove(F.split(cleaned, r"\s"), "")
 
 
 def serving_tags(hashtags: Column | str) -> Column:
@@ -67,7 +68,7 @@ def serving_tags(hashtags: Column | str) -> Column:
 def serving_line(text: Column | str) -> Column:
     """The cleaned pieces of a text on one line. A piece cleaned to nothing leaves its space behind."""
     spaced = F.rtrim(F.regexp_replace(text, r"\s+", " "))
-    return F.lower(F.regexp_replace(spaced, r"[^A-Za-z0-9 ]+", ""))
+    return F.lower(F.regexp_replace(spaced, r"[^\p{Alnum}\s]+", ""))
 
 
 def query_words(text: Column | str) -> Column:

@@ -17,7 +17,7 @@ from tagcue.operators.baskets import Baskets, is_other_token
 from tagcue.operators.downsampling import MAX_INTERACTIONS, SEED, survives_cut, with_token_pairs
 from tagcue.operators.joins import lookup
 from tagcue.operators.ranking import best_first, top_k
-from tagcue.session import shuffle_width
+from tagcue.session import tasks_for
 from tagcue.sources.scratch import Stored, store
 
 # Default number of tokens that a model keeps per item and kind.
@@ -100,7 +100,7 @@ class Interactions:
         )
         cells = (
             rows.select(*self.by, F.inline("items"), "tokens")
-            .repartition(shuffle_width(rows.sparkSession, self.baskets.matches_within_baskets), "item", *self.by)
+            .repartition(tasks_for(rows.sparkSession, self.baskets.matches_within_baskets), "item", *self.by)
             .select(*self.by, "item", "item_rows", F.inline("tokens"))
             .where(is_other_token(self.primary))
             .groupBy(*self.by, "kind", "item", "token", "item_rows", "token_rows")

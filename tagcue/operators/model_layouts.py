@@ -15,7 +15,7 @@ from tagcue.functions.statistics import rounded
 from tagcue.kinds import TAG
 from tagcue.operators.joins import hot_keys, lookup
 from tagcue.operators.ranking import best_first
-from tagcue.session import shuffle_width
+from tagcue.session import tasks_for
 from tagcue.sources.scratch import Stored, store
 
 CELLS_PER_SHARD = 5_000_000
@@ -60,7 +60,7 @@ class BroadcastLayout:
         cells = self.index.rows
         vectors = store(self._vectors(pairs, row, wanted), matches=F.sum("matches"))
         matches = (
-            vectors.rows.repartition(shuffle_width(pairs.sparkSession, vectors.metrics["matches"] or 0), *row)
+            vectors.rows.repartition(tasks_for(pairs.sparkSession, vectors.metrics["matches"] or 0), *row)
             .withColumn("token_id", F.explode("token_ids"))
             .join(F.broadcast(cells.drop("item", *self.by)), "token_id")
         )
@@ -118,7 +118,7 @@ class ShardedLayout:
         return (
             lookup(salted, self.lists, self.key)
             .withColumn("lane", F.pmod("shard", "salts"))
-            .repartition(shuffle_width(pairs.sparkSession, distinct.count * self.matches_per_pair), *row, "lane")
+            .repartition(tasks_for(pairs.sparkSession, distinct.count * self.matches_per_pair), *row, "lane")
             .select(*row, "lane", "kind", "token", F.inline("cells"))
             .groupBy(*row, "lane", "item")
             .agg(*sums)

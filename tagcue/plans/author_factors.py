@@ -1,6 +1,7 @@
 """Latent factors of who uses which hashtags, and recommendations from them."""
 
 import datetime
+import math
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tagcue.sources.tables import read_table
 
 FACTORS = 32
 ALS_SETTINGS = {"rank": FACTORS, "maxIter": 6, "regParam": 0.1, "alpha": 8.0, "seed": 7}
+FEWEST_RATINGS_PER_BLOCK = 10_000
 
 # The search starts with this many strongest tags of this many strongest factors of an author.
 TAGS_PER_FACTOR = 30
@@ -47,9 +49,10 @@ def fit_factors(usage: DataFrame) -> dict[str, DataFrame]:
         nothing = F.array().cast("array<float>").alias("features")
         return {"authors": authors.rows.select("*", nothing), "tags": tags.rows.select("*", nothing)}
     rated = lookup(lookup(usage, authors.renamed(id="user"), ["author_id"]), tags.renamed(id="item"), ["tag"])
-    blocks = shuffle_width(usage.sparkSession)
+    ratings = store(rated.select("user", "item", F.log1p("posts").alias("rating")))
+    blocks = min(shuffle_width(usage.sparkSession), math.ceil(ratings.count / FEWEST_RATINGS_PER_BLOCK))
     als = ALS(implicitPrefs=True, nonnegative=True, numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
-    fitted = als.fit(store(rated.select("user", "item", F.log1p("posts").alias("rating"))).rows)
+    fitted = als.fit(ratings.rows)
     return {"authors": authors.rows.join(fitted.userFactors, "id"), "tags": tags.rows.join(fitted.itemFactors, "id")}
 
 

@@ -41,7 +41,8 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, split: datetime.datet
     test_posts = store(truth.groupBy("row_id").agg(F.count("*").alias("true_tags")))
 
     model = train_indicators(earlier, TrainingSettings(kinds=[WORD, MENTION]))
-    clues = later.where((F.col("kind") != TAG) & ~F.col("echo")).select("row_id", "kind", "token")
+    gives_away = (F.col("kind") == TAG) | (F.col("echo") & (F.col("token") != PLACEHOLDER))
+    clues = later.where(~gives_away).select("row_id", "kind", "token")
     proposed = Scorer(model.where(F.col("item") != PLACEHOLDER).drop("rank")).recommend(clues)
     usage = earlier.where(is_real_tag()).groupBy("kind", F.col("token").alias("item")).count()
     popular = top_k(usage, ["kind"], best_first("count", "item"), TAGS_PER_MESSAGE)

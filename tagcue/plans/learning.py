@@ -48,7 +48,6 @@ def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     # Most examples stem from a single cell and so are equal. They are fitted once, with their number as weight.
     examples = store(
         candidates.where(~F.col("unscored")).groupBy(*MODEL_KINDS, "label").count(),
-        examples=F.sum("count"),
         both_labels=F.min("label") < F.max("label"),
     )
     terms = []
@@ -59,8 +58,9 @@ def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         fitted = regression.fit(examples.rows.withColumn("features", array_to_vector(F.array(*MODEL_KINDS))))
         terms = [*zip(MODEL_KINDS, fitted.coefficients.tolist()), ("intercept", fitted.intercept)]
-    rows = [(term, coefficient, examples.metrics["examples"]) for term, coefficient in terms]
-    return spark.createDataFrame(rows, "term string, coefficient double, examples bigint")
+    listed = F.array(*(F.struct(F.lit(term), F.lit(coefficient)) for term, coefficient in terms))
+    total = examples.rows.agg(F.sum("count").alias("examples"))
+    return total.select(F.inline(listed.cast("array<struct<term: string, coefficient: double>>")), "examples")
 
 
 def fit_classifier(pairs: DataFrame) -> DataFrame:

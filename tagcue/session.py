@@ -1,5 +1,6 @@
 """Spark session settings. The jobs run in any session; these settings only make them faster."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,9 +17,10 @@ STATE_STORE_SETTINGS = {
 BATCH_SIZE_SETTING = "spark.tagcue.maxBatchBytes"
 BATCH_BYTES_PER_TASK = 256 * 2**20
 
-# A task can sum this many rows in memory. Steps get more tasks to keep to it, but only so many times more.
-ROWS_PER_TASK = 1_000_000
-MOST_WIDENING = 64
+# A task is worth starting for the first number of rows, and can sum the second in memory.
+FEWEST_ROWS_PER_TASK = 50_000
+MOST_ROWS_PER_TASK = 1_000_000
+MOST_WAVES = 64
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,10 +50,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**local, **(settings or {})})
 
 
-def shuffle_width(spark: SparkSession, produced_rows: float = 0) -> int:
-    """Tasks for a step that multiplies its input. Adaptive execution would size them by that input."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return configured * min(1 + int(produced_rows / (configured * ROWS_PER_TASK)), MOST_WIDENING)
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which stands for the size of the cluster."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Tasks for a step that makes `rows` out of far fewer. Adaptive execution would size it by its input."""
+    width = shuffle_width(spark)
+    waves = min(math.ceil(rows / (width * MOST_ROWS_PER_TASK)), MOST_WAVES)
+    return max(1, min(math.ceil(rows / FEWEST_ROWS_PER_TASK), waves * width))
 
 
 def micro_batch_limit(spark: SparkSession) -> dict[str, str]:

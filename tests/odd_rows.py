@@ -134,7 +134,9 @@ def _interactions(posts):
             is_lost, is_late = post_id % 23 == position, post_id % 11 == position
             logged = fetched + datetime.timedelta(days=4 * is_late)
             rows += [] if is_lost else [(post_id, kind, token, logged) for token in values]
-    return [*rows, (1, "word", None, START), (2, "location", "rome", FEED_START), (3, "tag", "Été 🍕", START)]
+    lookalikes = [(post[0], kind, "None", post[3]) for post in posts[::9] for kind in ("tag", "word")]
+    loners = [(1, "word", None, START), (2, "location", "rome", FEED_START), (3, "tag", "Été 🍕", START)]
+    return rows + lookalikes + loners
 
 
 def _pair_lines(interactions):
