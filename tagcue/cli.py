@@ -1,7 +1,10 @@
 """Recommend hashtags: collect pairs, train a model and serve a feed with it, all under one base folder."""
 
 import argparse
+import datetime
+import json
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +17,7 @@ from tagcue.plans import collection, recommendations, training
 from tagcue.session import build_session
 from tagcue.sources.feed import stream_feed_files
 from tagcue.sources.folders import Folder
-from tagcue.sources.models import ModelStore
+from tagcue.sources.models import ModelStore, write_service_model
 from tagcue.sources.pages import read_page_files
 from tagcue.sources.pair_files import pair_file_versions
 from tagcue.sources.tables import SCHEMAS
@@ -52,6 +55,12 @@ def train(args: argparse.Namespace) -> None:
     print(f"model: {ModelStore(base).versions.current().path}")
 
 
+def export(args: argparse.Namespace) -> None:
+    """Write a published model as the tables `model_cells` and `model_dictionary`, which the jobs of `run` read."""
+    spark = _session()
+    write_service_model(ModelStore(Folder(spark, args.base)).load(args.version), Folder(spark, args.data_dir))
+
+
 def ask(args: argparse.Namespace) -> None:
     """Print the best hashtags for some texts, by the current model's word indicators."""
     base = Folder(_session(), args.base)
@@ -83,9 +92,11 @@ def serve(args: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run one job on a folder of tables."""
     job = catalogue.all_jobs()[args.job]
-    if args.out and "out_dir" not in catalogue.parameters(job):
-        raise ValueError(f"{args.job} writes no files of its own; use --save to keep its result")
-    result = job(_session(), args.data_dir, **({"out_dir": args.out} if args.out else {}))
+    options = dict(args.set) | ({"out_dir": args.out} if args.out else {})
+    accepted = catalogue.parameters(job)[2:]
+    if unknown := sorted(options.keys() - set(accepted)):
+        raise ValueError(f"{args.job} has no parameter {', '.join(unknown)}; it has {', '.join(accepted) or 'none'}")
+    result = job(_session(), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -124,6 +135,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("--drop-placeholders", action="store_true", help="leave out the token None")
     add("--drop-words", nargs="+", default=(), metavar="WORD", help="stop words")
 
+    add = options_of(export)
+    add("base", help="base folder")
+    add("data_dir", help="folder of tables that has no model yet")
+    add("--version", type=_positive, help="the version to export instead of the current one")
+
     add = options_of(ask)
     add("base", help="base folder")
     add("texts", nargs="+", help="texts to find hashtags for")
@@ -146,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("job", choices=catalogue.all_jobs(), metavar="job", help="a name from `tagcue jobs`")
     add("data_dir", help="folder of input tables")
     add("--out", help="folder for what the job writes; give the same one again to resume")
+    add("--set", nargs="+", type=_parameter, default=(), metavar="NAME=VALUE", help="further parameters of the job")
     add("--save", help="write the result as Parquet to this new folder instead of showing its first rows")
 
     options_of(jobs)
@@ -171,6 +188,15 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """A value is JSON, an ISO date, an ISO time or else plain text."""
+    name, _, value = text.partition("=")
+    for parse in (json.loads, datetime.date.fromisoformat, datetime.datetime.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
 def _kind_weight(text: str) -> tuple[str, float]:
     kind, _, factor = text.partition("=")
     if kind not in ALL_KINDS:

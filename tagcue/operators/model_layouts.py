@@ -79,11 +79,9 @@ class BroadcastLayout:
         """
         place = F.col("place")
         depth = wanted.best + wanted.own_tags
-        strongest = self.index.rows.where(place <= max(depth, wanted.shortlist, 1))
-        tokens = strongest.groupBy(*self.key, "token_id", "token_cells").agg(
-            rounded(F.max(F.when(place == depth, F.col("weight")).otherwise(0.0))).alias("bar"),
-            F.collect_list(F.when(place <= wanted.shortlist, F.col("item_id"))).alias("shortlist"),
-        )
+        nth_or_last = self.index.rows.where(place == F.least(F.lit(max(depth, 1)), "token_cells"))
+        bar = F.when(place == depth, rounded(F.col("weight"))).otherwise(0.0)
+        tokens = nth_or_last.select(*self.key, "token_id", "token_cells", bar.alias("bar"))
         deep_enough = F.count_if(F.col("kind") == TAG) <= wanted.own_tags if wanted.own_tags else F.lit(True)
         parts = [
             F.collect_set("token_id").alias("token_ids"),
@@ -91,6 +89,8 @@ class BroadcastLayout:
             F.when(deep_enough, F.max("bar")).otherwise(0.0).alias("bar"),
         ]
         if wanted.shortlist:
+            strongest = self.index.rows.where(place <= wanted.shortlist).groupBy("token_id")
+            tokens = tokens.join(strongest.agg(F.collect_list("item_id").alias("shortlist")), "token_id")
             parts.append(F.flatten(F.collect_set("shortlist")).alias("shortlist"))
         return pairs.join(F.broadcast(tokens), self.key).groupBy(*row).agg(*parts)
 

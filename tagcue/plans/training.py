@@ -1,7 +1,6 @@
 """Training indicator models and putting them into service."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,15 +122,17 @@ def load_keyword_model(base: Folder, search_term: str) -> DataFrame:
 
 
 def rolling_week_indicators(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: Sequence[datetime.date] | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, only_day: datetime.date | None = None
 ) -> DataFrame:
-    """Store tag-to-tag indicators for each day, or only for `days`, from the week that ends with it.
+    """Store tag-to-tag indicators for each day, or for `only_day`, from the week that ends with it.
 
     Posts are counted once, on their first day. Only these daily counts are then added up into weeks.
     """
     logged = read_interactions(spark, data_dir, [TAG])
     post_days = store(logged.groupBy("row_id").agg(utc_day(F.min("collected_at")).alias("day")))
-    days = [day for day in distinct_days(post_days.rows) if days is None or day in days]
+    days = [day for day in distinct_days(post_days.rows) if only_day in (None, day)]
+    if only_day:
+        post_days = post_days.where(F.datediff(F.lit(only_day), "day").between(0, WINDOW_DAYS - 1))
     daily = Interactions(lookup(logged.drop("collected_at"), post_days, ["row_id"]), [TAG], by=["day"])
 
     def weekly(counts: DataFrame, value: str) -> DataFrame:

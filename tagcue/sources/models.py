@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagcue.kinds import TAG
+from tagcue.kinds import ALL_KINDS, TAG
 from tagcue.sources.folders import Folder, Versions
 from tagcue.sources.tables import read_table
 
@@ -45,6 +45,14 @@ def read_service_model(spark: SparkSession, data_dir: str) -> Model:
     )
 
 
+def write_service_model(model: Model, data_folder: Folder) -> None:
+    """Write a model as the two tables that `read_service_model` reads. They must not exist yet."""
+    across_kinds = F.col("ordinal") * len(ALL_KINDS) + F.array_position(F.lit(list(ALL_KINDS)), F.col("kind"))
+    dictionary = model.dictionary.select(across_kinds.alias("ordinal"), "kind", "token")
+    dictionary.write.parquet((data_folder / "model_dictionary.parquet").path)
+    encode_cells(model.indicators, dictionary).drop("kind").write.parquet((data_folder / "model_cells.parquet").path)
+
+
 def decode_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add `item`, `kind` and `token` to cells; null where the dictionary lacks the ordinal.
 

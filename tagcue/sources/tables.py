@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagcue.kinds import ALL_KINDS
 from tagcue.session import micro_batch_limit
+from tagcue.sources.folders import Folder
 
 SCHEMAS = {
     "search_pages": "page_id bigint, run_id bigint, fetched_at timestamp, response string",
@@ -25,10 +26,14 @@ SCHEMAS = {
     "part": "p_partkey bigint, p_name string",
 }
 
+# The tables whose texts cost far more to parse than to move, and the stored bytes that keep one core busy.
+TEXT_TABLES = ("search_pages", "posts", "live_feed")
+TEXT_BYTES_PER_TASK = 256 * 2**10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _on_all_cores(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
@@ -40,7 +45,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: b
     options = {} if whole_backlog else micro_batch_limit(spark)
     # The file source takes a folder or a pattern; a pattern also matches a table that is a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return _on_all_cores(spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern), data_dir, name)
 
 
 def read_interactions(spark: SparkSession, data_dir: str, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
@@ -55,3 +60,12 @@ def read_interactions(spark: SparkSession, data_dir: str, kinds: Sequence[str] =
 def read_pairs(spark: SparkSession, data_dir: str, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
     """`read_interactions` without the time of logging: `row_id, kind, token`."""
     return read_interactions(spark, data_dir, kinds).drop("collected_at")
+
+
+def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a text table that is too small to have a row group for each core. Larger ones are left alone."""
+    if name not in TEXT_TABLES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = Folder(rows.sparkSession, f"{data_dir}/{name}.parquet").size() // TEXT_BYTES_PER_TASK
+    return rows.repartition(cores) if 1 < tasks < 2 * cores else rows

@@ -174,11 +174,11 @@ def stream_recommend_tags(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_recommend_tracked(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, terms: Sequence[str] = (DEFAULT_KEYWORD,)
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = DEFAULT_KEYWORD
 ) -> DataFrame:
     """Recommend four hashtags for just the live messages about the keyword that the model was trained for."""
     folder = run_folder(output_folder(spark, out_dir), "serving_tracked")
-    job = Recommender(folder, read_service_model(spark, data_dir), ServingSettings(track=terms))
+    job = Recommender(folder, read_service_model(spark, data_dir), ServingSettings(track=[keyword]))
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 

@@ -36,6 +36,7 @@ def pytest_pyfunc_call(pyfuncitem):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.master": "local[8, 2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "2",

@@ -9,7 +9,7 @@ from tagcue.cli import main
 from tagcue.sources.folders import Folder
 from tagcue.sources.pair_files import pair_file_versions, read_lines
 from tests.expected import assert_right
-from tests.odd_rows import live_message, page, page_message
+from tests.odd_rows import FIRST_ID, live_message, page, page_message, write_tables
 from tests.support import rows_of
 
 
@@ -55,11 +55,13 @@ def test_collecting_replaces_or_adds_and_can_stop_at_a_cap(spark, tmp_path):
     assert [tag_lines_after(), tag_lines_after("--append"), tag_lines_after("--max-messages", 1000)] == [3, 6, 2]
 
 
-def test_training_from_plain_pair_files(spark, tmp_path, capsys):
+def test_a_model_trained_from_plain_pair_files_can_serve_the_table_jobs(spark, tmp_path):
     pairs = files(tmp_path / "pairs", **{"user-ht.csv": "1,a\n2,b\n", "user-words.csv": "1,x\n2,y\n2,\n"})
+    data_dir = write_tables(tmp_path / "tables", word_queries=[(5, "y")])
     tagcue("train", tmp_path / "base", "--pairs", pairs, "--max-interactions", 0)
-    tagcue("ask", tmp_path / "base", "y")
-    assert capsys.readouterr().out.endswith("y\tb\t2.772589\n")
+    tagcue("export", tmp_path / "base", data_dir)
+    tagcue("run", "recommend_for_text", data_dir, "--save", tmp_path / "result")
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(5, "b", 2.772589, 1)]
 
 
 def test_running_a_job_by_name(spark, tmp_path, odd_tables):
@@ -68,6 +70,14 @@ def test_running_a_job_by_name(spark, tmp_path, odd_tables):
     assert (tmp_path / "out/messages/version=1/unreadable_pages").is_dir()
 
 
+def test_a_job_takes_its_own_parameters_only(spark, odd_tables, capsys):
+    tagcue("run", "search_posts_by_keyword", odd_tables, "--set", "keyword=W600")
+    assert f"|{FIRST_ID + 900}|   1| false|" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        tagcue("run", "search_posts_by_keyword", odd_tables, "--set", "split=2024-03-25T00:00Z")
+    assert "no parameter split; it has keyword" in capsys.readouterr().err
+
+
 def test_a_missing_model_is_reported_plainly(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         tagcue("ask", tmp_path, "pizza")

@@ -12,9 +12,9 @@ from tagcue.sources.models import ModelStore
 from tagcue.sources.pair_files import pair_file_versions, read_lines
 from tagcue.sources.tables import read_table
 from tagcue.streaming import rollout
-from tests.expected import assert_right
+from tests.expected import STATEMENTS, assert_right
 from tests.odd_rows import START, TABLES, page, page_message, write_tables
-from tests.support import rows_of
+from tests.support import assert_same_rows, query, rows_of
 
 
 def published(folder, output, table):
@@ -99,6 +99,13 @@ def test_a_keyword_model_can_be_loaded_alone(spark, folder, odd_tables):
         assert [] != rows_of(training.load_keyword_model(folder, term)) == [row for row in models if row[0] == term]
 
 
+def test_one_day_of_the_rolling_models_can_be_rebuilt_alone(spark, folder, odd_tables):
+    day = datetime.date(2024, 3, 24)
+    expected = [row for row in query(odd_tables, STATEMENTS["rolling_week_indicators"]) if row[0] == day]
+    assert expected
+    assert_same_rows(rows_of(training.rolling_week_indicators(spark, odd_tables, folder.path, day)), expected)
+
+
 def test_daily_loads_are_merged_once_despite_stops_and_repeats(spark, folder, odd_tables, monkeypatch):
     def stop(*_):
         raise InterruptedError

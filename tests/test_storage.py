@@ -6,6 +6,7 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tagcue.sources.folders import Versions
@@ -77,6 +78,17 @@ def test_scratch_lies_in_the_shared_folder_and_a_block_frees_only_its_own(spark)
     assert lasting.exists() and not fleeting.exists()
 
 
+def test_a_task_that_fails_half_way_is_stored_and_measured_once(spark):
+    def fail_at_first(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+            yield batch
+
+    stored = store(spark.range(100_000, numPartitions=2).mapInArrow(fail_at_first, "id bigint"), total=F.sum("id"))
+    assert (stored.count, stored.rows.count(), stored.metrics["total"]) == (100_000, 100_000, sum(range(100_000)))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
