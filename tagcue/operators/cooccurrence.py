@@ -130,7 +130,10 @@ def score_cells(cells: DataFrame, tokens: Stored, primary: str = TAG, by: Sequen
     items = tokens.rows.where(F.col("kind") == primary).select(
         *by, F.col("token").alias("item"), F.col("token_rows").alias("item_rows")
     )
-    return _with_statistics(lookup(lookup(cells, tokens.part(items), [*by, "item"]), tokens, [*by, "kind", "token"]))
+    # Most tokens occur once. Leaving them out keeps the table small enough to broadcast for longer.
+    repeated = tokens.part(tokens.rows.where(F.col("token_rows") > 1))
+    counted = lookup(lookup(cells, tokens.part(items), [*by, "item"]), repeated, [*by, "kind", "token"], "left")
+    return _with_statistics(counted.fillna(1, ["token_rows"]))
 
 
 def best_indicators(associations: DataFrame, limit: int = MAX_INDICATORS, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tagcue.functions.text import without_hashtags
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
-from tagcue.operators.joins import lookup
 from tagcue.operators.scoring import Scorer, with_used_marks
 from tagcue.sources.scratch import Stored, store
 
@@ -28,11 +27,9 @@ def with_tag_echoes(pairs: DataFrame) -> DataFrame:
     return distinct.select("row_id", "kind", "token", (F.col(f"is_{TAG}") & (F.col("kind") == WORD)).alias("echo"))
 
 
-def split_by_time(interactions: DataFrame, split: datetime.datetime) -> tuple[Stored, Stored]:
-    """The rows and their pairs `with_tag_echoes`, marked `training` if the row was logged before `split`."""
-    rows = store(interactions.groupBy("row_id").agg((F.min("collected_at") < split).alias("training")))
-    pairs = with_tag_echoes(interactions.where(F.col("kind").isin(*MODEL_KINDS)))
-    return rows, store(lookup(pairs, rows, ["row_id"]))
+def split_by_time(interactions: DataFrame, split: datetime.datetime) -> Stored:
+    """`row_id, training`: each row, and whether any of it was logged before `split`."""
+    return store(interactions.groupBy("row_id").agg((F.min("collected_at") < split).alias("training")))
 
 
 def guessing_cases(messages: DataFrame) -> DataFrame:
@@ -51,3 +48,11 @@ def guessing_results(scorer: Scorer, pairs: DataFrame, by: Sequence[str]) -> Dat
     proposals = scorer.recommend(pairs, hit=F.bool_or("used"))
     answers = proposals.groupBy("row_id", *by).agg(F.bool_or("hit").alias("hit"))
     return answers.groupBy(*by).agg(F.count("*").alias("answered"), F.count_if("hit").alias("hits"))
+
+
+def with_hit_rate(results: DataFrame, cases: int) -> DataFrame:
+    """Complete `answered, hits` of variants that were all tried on the same number of cases."""
+    total = F.lit(cases).cast("bigint")
+    variant = results.drop("answered", "hits").columns
+    rate = F.try_divide("hits", total).alias("hit_rate")
+    return results.select(*variant, total.alias("cases"), "answered", "hits", rate)

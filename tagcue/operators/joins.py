@@ -14,7 +14,7 @@ TILE_SIDE = 512
 
 
 def lookup(facts: DataFrame | Stored, table: Stored, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join distinct `facts` to a table with few rows per key: inner, left, semi or anti.
+    """Join `facts` to a table with few rows per key: inner, left, semi or anti.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the keys
     that are frequent among the facts salted.
@@ -69,8 +69,8 @@ def hot_keys(facts: Stored, on: Sequence[str]) -> DataFrame:
 
 def _salted_join(facts: Stored, table: DataFrame, on: list[str], how: str) -> DataFrame:
     hot = hot_keys(facts, on).withColumnRenamed("salts", "_salts")
-    columns = facts.rows.columns
-    scattered = facts.rows.join(hot, on, "left").select(*columns, _one_of("_salts", columns).alias("_salt"))
+    salt = _one_of("_salts", [*facts.rows.columns, F.spark_partition_id()])
+    scattered = facts.rows.join(hot, on, "left").select(*facts.rows.columns, salt.alias("_salt"))
     copied = table.join(hot, on, "left").select(*table.columns, _each_of("_salts").alias("_salt"))
     return scattered.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -93,8 +93,8 @@ def _place_in_tiles(rows: DataFrame, grids: Stored, on: list[str], own: str, oth
     )
 
 
-def _one_of(parts: str, columns: Sequence[str]) -> Column:
-    """A part number chosen by the row's content, so that a repeated task chooses the same."""
+def _one_of(parts: str, columns: Sequence[Column | str]) -> Column:
+    """A part number chosen by hash and not by chance, so that a repeated task chooses the same."""
     return F.coalesce(F.pmod(F.xxhash64(*columns), parts), F.lit(0))
 
 

@@ -1,77 +1,54 @@
-"""How good the recommendations are, and what each ingredient and limit of the model contributes."""
+"""How good the recommendations are, what each kind of token contributes, and which tags they favour."""
 
 import datetime
-from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcue.functions.statistics import rounded
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
-from tagcue.operators.cooccurrence import (
-    Interactions,
-    TrainingSettings,
-    best_indicators,
-    score_cells,
-    train_indicators,
-)
-from tagcue.operators.downsampling import survives_cut, with_token_pairs
-from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time
+from tagcue.operators.cooccurrence import TrainingSettings, train_indicators
+from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time, with_hit_rate, with_tag_echoes
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.pairs import is_real_tag
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import TAGS_PER_MESSAGE, Scorer, with_used_marks
-from tagcue.operators.variants import each_of, one_row_each
+from tagcue.operators.variants import one_row_each
 from tagcue.sources.models import read_service_model
-from tagcue.sources.scratch import store
+from tagcue.sources.scratch import Stored, store
 from tagcue.sources.tables import read_interactions, read_pairs
 
-INDICATOR_LIMITS = (5, 10, 25, 50, 100)
-INTERACTION_LIMITS = (100, 500, 2500)
-UNLIMITED = 2**63 - 1
+KIND_MIXES = {"+".join(mix): mix for size in (1, 2, 3) for mix in combinations(MODEL_KINDS, size)}
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, split: datetime.datetime = DEFAULT_SPLIT) -> DataFrame:
     """Predict the hidden hashtags of later posts from earlier ones, by indicators and by popularity."""
-    _, pairs = split_by_time(read_interactions(spark, data_dir), split)
-    earlier = pairs.rows.where("training")
-    later = pairs.rows.where(~F.col("training"))
-    truth = later.where(is_real_tag()).select("row_id", F.col("token").alias("item"))
+    posts = split_by_time(read_interactions(spark, data_dir), split)
+    pairs = store(lookup(read_pairs(spark, data_dir, MODEL_KINDS), posts, ["row_id"])).rows
+    earlier = pairs.where("training")
+    later = store(with_tag_echoes(pairs.where(~F.col("training"))))
+    truth = later.rows.where(is_real_tag()).select("row_id", F.col("token").alias("item"))
     test_posts = store(truth.groupBy("row_id").agg(F.count("*").alias("true_tags")))
 
     model = train_indicators(earlier, TrainingSettings(kinds=[WORD, MENTION]))
     gives_away = (F.col("kind") == TAG) | (F.col("echo") & (F.col("token") != PLACEHOLDER))
-    clues = later.where(~gives_away).select("row_id", "kind", "token")
+    clues = lookup(later.where(~gives_away), test_posts, ["row_id"], "semi").drop("echo")
     proposed = Scorer(model.where(F.col("item") != PLACEHOLDER).drop("rank")).recommend(clues)
-    usage = earlier.where(is_real_tag()).groupBy("kind", F.col("token").alias("item")).count()
-    popular = top_k(usage, ["kind"], best_first("count", "item"), TAGS_PER_MESSAGE)
+    by_indicators = _quality("indicators", truth.join(proposed, ["row_id", "item"]), test_posts)
 
-    def summary(method: str, true_proposals: DataFrame) -> DataFrame:
-        def mean(value: Column) -> Column:
-            return F.try_divide(F.coalesce(F.sum(value), F.lit(0.0)), F.lit(test_posts.count))
-
-        hits = true_proposals.groupBy("row_id").agg(F.count("*").alias("hits"), F.min("rank").alias("best"))
-        return hits.join(test_posts.rows, "row_id").agg(
-            F.lit(method).alias("method"),
-            F.lit(test_posts.count).cast("bigint").alias("test_posts"),
-            F.count("*").alias("hit_posts"),
-            mean(F.col("hits") / TAGS_PER_MESSAGE).alias("precision"),
-            mean(F.col("hits") / F.col("true_tags")).alias("recall"),
-            mean(1 / F.col("best")).alias("reciprocal_rank"),
-        )
-
-    by_indicators = summary("indicators", truth.join(proposed, ["row_id", "item"]))
-    return by_indicators.unionByName(summary("popular", truth.join(F.broadcast(popular), "item")))
+    tags = earlier.where(is_real_tag()).groupBy("kind", F.col("token").alias("item"))
+    usage = tags.agg(F.count_distinct("row_id").alias("posts"))
+    popular = top_k(usage, ["kind"], best_first("posts", "item"), TAGS_PER_MESSAGE)
+    return by_indicators.unionByName(_quality("popular", truth.join(F.broadcast(popular), "item"), test_posts))
 
 
 def kind_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide each hashtag of each post in turn, and count how often each mix of kinds finds it again.
 
     All seven mixes share one scoring pass, and nothing is sorted: the hidden tag is proposed exactly if
-    its score is positive and fewer than four tags beat it.
+    its score is positive and fewer than four rivals beat it.
     """
-    mixes = {"+".join(mix): mix for size in (1, 2, 3) for mix in combinations(MODEL_KINDS, size)}
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     scorer = Scorer(with_used_marks(indicators.where(F.col("item") != PLACEHOLDER)))
     pairs = read_pairs(spark, data_dir, MODEL_KINDS)
@@ -81,88 +58,22 @@ def kind_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     stays_visible = (F.col("kind") == MENTION) | (F.col("token") != F.col("item"))
     clues = tiled_join(cases.rows, known.rows, ["row_id"]).where(stays_visible)
 
-    by_kind = {kind: F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0.0)) for kind in MODEL_KINDS}
     hidden_scores = (
         lookup(clues, scorer.cells, [*scorer.key, "item"])
         .groupBy("case", F.col("item").alias("hidden"))
-        .agg(*(total.alias(f"hidden_{kind}") for kind, total in by_kind.items()))
+        .agg(*(total.alias(name) for name, total in _sums_by_kind("hidden").items()))
     )
-    rival_sums = {f"rival_{kind}": total for kind, total in by_kind.items()}
-    rivals = scorer.scores(clues.select("case", "kind", "token"), used=F.bool_or("used"), **rival_sums)
-
-    def outcome(name: str) -> Column:
-        rival, own = (rounded(sum(F.col(side + kind) for kind in mixes[name])) for side in ("rival_", "hidden_"))
-        beaten_by = F.count_if((rival > own) | ((rival == own) & (F.col("item") < F.col("hidden"))))
-        return F.struct(
-            F.lit(name).alias("kinds"),
-            (F.max(rival) > 0).alias("answered"),
-            ((F.max(own) > 0) & (beaten_by < TAGS_PER_MESSAGE)).alias("hit"),
-        )
-
-    contests = rivals.where(~F.col("used")).join(hidden_scores.hint("shuffle_hash"), "case", "left")
-    outcomes = contests.groupBy("case").agg(F.array(*map(outcome, mixes)).alias("outcomes"))
+    rivals = scorer.scores(clues.select("case", "kind", "token"), used=F.bool_or("used"), **_sums_by_kind("rival"))
     counts = (
-        outcomes.select(F.inline("outcomes"))
+        rivals.where(~F.col("used"))
+        .join(hidden_scores.hint("shuffle_hash"), "case", "left")
+        .groupBy("case")
+        .agg(F.array(*map(_outcome, KIND_MIXES)).alias("outcomes"))
+        .select(F.inline("outcomes"))
         .groupBy("kinds")
         .agg(F.count_if("answered").alias("answered"), F.count_if("hit").alias("hits"))
     )
-    total = F.lit(cases.count).cast("bigint")
-    return one_row_each({"kinds": list(mixes)}, counts).select(
-        "kinds", total.alias("cases"), "answered", "hits", F.try_divide("hits", total).alias("hit_rate")
-    )
-
-
-def indicator_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[int] = INDICATOR_LIMITS) -> DataFrame:
-    """Show how far the model can be trimmed: its size, and the recommendations that stay, at each limit."""
-    indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
-    longest_row = indicators.groupBy("item", "kind").count().agg(F.max("count")).first()[0]
-    whole = max(*limits, longest_row or 0)
-    each_limit = each_of(sorted({*limits, whole}))
-    ranked = top_k(indicators, ["item", "kind"], best_first("weight", "token"), whole)
-    trimmed = ranked.withColumn("max_indicators", each_limit).where(F.col("rank") <= F.col("max_indicators"))
-    scorer = Scorer(trimmed.drop("rank"), by=["max_indicators"])
-    best = scorer.recommend(read_pairs(spark, data_dir, MODEL_KINDS).withColumn("max_indicators", each_limit))
-    usual_rank = F.max(F.when(F.col("max_indicators") == whole, F.col("rank")))
-    compared = best.withColumn("usual_rank", usual_rank.over(Window.partitionBy("row_id", "item")))
-    changes = compared.groupBy("max_indicators").agg(
-        F.count("*").alias("recommendations"),
-        F.count("usual_rank").alias("retained"),
-        F.count_if((F.col("rank") == 1) & (F.col("usual_rank") == 1)).alias("same_first"),
-    )
-    sizes = scorer.cells.rows.groupBy("max_indicators").agg(F.count("*").alias("cell_count"))
-    return one_row_each({"max_indicators": limits}, sizes, changes)
-
-
-def interaction_cut_effect(spark: SparkSession, data_dir: str, limits: Sequence[int] = INTERACTION_LIMITS) -> DataFrame:
-    """Show what down-sampling costs: how many word indicators of the full data survive at each limit.
-
-    A pair that survives one limit survives all higher ones. So each pair is marked with the lowest limit
-    that keeps it, and a single join counts the cells of all limits.
-    """
-    posts = Interactions(read_pairs(spark, data_dir), [WORD])
-    lowest = F.coalesce(*(F.when(survives_cut(limit), limit) for limit in sorted(limits)), F.lit(UNLIMITED))
-    counted = with_token_pairs(posts.baskets.pairs().where("has_item"), posts.tokens, above=min(limits))
-    marked = store(counted.select("row_id", "kind", "token", lowest.alias("lowest"))).rows
-
-    def count_at_each_limit(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-        by_lowest = rows.groupBy(*key, "lowest").count().withColumn("max_interactions", each_of([*limits, UNLIMITED]))
-        kept = by_lowest.where(F.col("lowest") <= F.col("max_interactions"))
-        return kept.groupBy("max_interactions", *key).agg(F.sum("count").alias(name))
-
-    tags = marked.where(F.col("kind") == TAG).drop("kind").toDF("row_id", "item", "item_lowest")
-    matches = tiled_join(tags, marked.where(F.col("kind") == WORD), ["row_id"])
-    both_kept = matches.withColumn("lowest", F.greatest("lowest", "item_lowest"))
-    cells = posts.with_total_rows(count_at_each_limit(both_kept, ["kind", "item", "token"], "together"))
-    tokens = store(count_at_each_limit(marked, ["kind", "token"], "token_rows"))
-    by = ["max_interactions"]
-    scored = score_cells(cells, tokens, by=by)
-    chosen = best_indicators(scored, by=by).groupBy("item", "token").agg(F.collect_list(*by).alias("limits"))
-    listed = chosen.withColumn("max_interactions", F.explode("limits"))
-    survival = listed.groupBy(by).agg(
-        F.count("*").alias("indicators"), F.count_if(F.array_contains("limits", UNLIMITED)).alias("retained")
-    )
-    sizes = tokens.rows.groupBy(by).agg(F.sum("token_rows").alias("kept_pairs"))
-    return one_row_each({"max_interactions": limits}, sizes, survival)
+    return with_hit_rate(one_row_each({"kinds": list(KIND_MIXES)}, counts), cases.count)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,3 +90,39 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = read_pairs(spark, data_dir, [TAG]).groupBy(tag).agg(F.count_distinct("row_id").alias("used_posts"))
     listed = model.dictionary.where(F.col("kind") == TAG).select(tag, F.lit(True).alias("in_dictionary"))
     return listed.join(usage, "tag", "full").join(exposure, "tag", "left").fillna(0).fillna(False)
+
+
+def _quality(method: str, true_proposals: DataFrame, test_posts: Stored) -> DataFrame:
+    """One row with a method's means over all test posts, including those for which it got nothing right."""
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.coalesce(F.sum(value), F.lit(0.0)), F.lit(test_posts.count))
+
+    hits = true_proposals.groupBy("row_id").agg(F.count("*").alias("hits"), F.min("rank").alias("best"))
+    return hits.join(test_posts.rows, "row_id").agg(
+        F.lit(method).alias("method"),
+        F.lit(test_posts.count).cast("bigint").alias("test_posts"),
+        F.count("*").alias("hit_posts"),
+        mean(F.col("hits") / TAGS_PER_MESSAGE).alias("precision"),
+        mean(F.col("hits") / F.col("true_tags")).alias("recall"),
+        mean(1 / F.col("best")).alias("reciprocal_rank"),
+    )
+
+
+def _sums_by_kind(side: str) -> dict[str, Column]:
+    """Aggregates: the weights of each kind, not rounded, since they are yet to be added up."""
+    return {
+        f"{side}_{kind}": F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0.0)) for kind in MODEL_KINDS
+    }
+
+
+def _outcome(mix: str) -> Column:
+    """Aggregate over a case's rivals: whether a mix of kinds proposes anything, and whether the hidden tag."""
+    rival = rounded(sum(F.col(f"rival_{kind}") for kind in KIND_MIXES[mix]))
+    hidden = rounded(sum(F.col(f"hidden_{kind}") for kind in KIND_MIXES[mix]))
+    beaten_by = F.count_if((rival > hidden) | ((rival == hidden) & (F.col("item") < F.col("hidden"))))
+    return F.struct(
+        F.lit(mix).alias("kinds"),
+        (F.max(rival) > 0).alias("answered"),
+        ((F.max(hidden) > 0) & (beaten_by < TAGS_PER_MESSAGE)).alias("hit"),
+    )

@@ -37,10 +37,9 @@ def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     scorer = Scorer(with_used_marks(indicators.where(F.col("item") != PLACEHOLDER)))
-    pairs = with_tag_echoes(read_pairs(spark, data_dir, MODEL_KINDS)).where(~F.col("echo")).drop("echo")
     tagged = store(read_pairs(spark, data_dir).where(is_real_tag()).select("row_id").distinct())
     candidates = scorer.scores(
-        lookup(pairs, tagged, ["row_id"], "semi"),
+        lookup(_pairs_without_echoes(spark, data_dir), tagged, ["row_id"], "semi"),
         label=F.bool_or("used").cast("double"),
         unscored=F.bool_and("used"),
         **{kind: weight_sum(F.col("kind") == kind) / SCORE_SCALE for kind in MODEL_KINDS},
@@ -50,14 +49,7 @@ def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         candidates.where(~F.col("unscored")).groupBy(*MODEL_KINDS, "label").count(),
         both_labels=F.min("label") < F.max("label"),
     )
-    terms = []
-    if examples.metrics["both_labels"]:
-        # MLlib's penalty is half of `regParam` times the squared coefficients.
-        regression = LogisticRegression(
-            weightCol="count", regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-12, maxIter=500
-        )
-        fitted = regression.fit(examples.rows.withColumn("features", array_to_vector(F.array(*MODEL_KINDS))))
-        terms = [*zip(MODEL_KINDS, fitted.coefficients.tolist()), ("intercept", fitted.intercept)]
+    terms = _regression_terms(examples.rows) if examples.metrics["both_labels"] else []
     listed = F.array(*(F.struct(F.lit(term), F.lit(coefficient)) for term, coefficient in terms))
     total = examples.rows.agg(F.sum("count").alias("examples"))
     return total.select(F.inline(listed.cast("array<struct<term: string, coefficient: double>>")), "examples")
@@ -88,8 +80,8 @@ def learn_tag_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime.datetime = DEFAULT_SPLIT
 ) -> DataFrame:
     """Train and store a supervised model on the posts before `split`; predict four hashtags for the others."""
-    posts, pairs = split_by_time(read_interactions(spark, data_dir), split)
-    usable = pairs.rows.where(~F.col("echo"))
+    posts = split_by_time(read_interactions(spark, data_dir), split)
+    usable = store(lookup(_pairs_without_echoes(spark, data_dir), posts, ["row_id"])).rows
     classifiers = Versions(output_folder(spark, out_dir) / "classifier")
     weights = classifiers.publish(weights=fit_classifier(usable.where("training")))["weights"]
     is_new = ~F.col("training")
@@ -98,3 +90,17 @@ def learn_tag_classifier(
     scores = Scorer(weights).scores(clues.union(biases), chance=rounded(F.sum("weight") + F.max("prior"), 9))
     best = top_k(scores.drop("score"), ["row_id"], best_first("chance", "item"), TAGS_PER_MESSAGE)
     return best.toDF("post_id", "tag", "score", "rank")
+
+
+def _pairs_without_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_tag_echoes(read_pairs(spark, data_dir, MODEL_KINDS)).where(~F.col("echo")).drop("echo")
+
+
+def _regression_terms(examples: DataFrame) -> list[tuple[str, float]]:
+    """The coefficient of each kind, and the intercept."""
+    # MLlib's penalty is half of `regParam` times the squared coefficients.
+    regression = LogisticRegression(
+        weightCol="count", regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-12, maxIter=500
+    )
+    fitted = regression.fit(examples.withColumn("features", array_to_vector(F.array(*MODEL_KINDS))))
+    return [*zip(MODEL_KINDS, fitted.coefficients.tolist()), ("intercept", fitted.intercept)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagcue.kinds import MENTION, WORD
 from tagcue.operators.cooccurrence import TrainingSettings, train_indicators
-from tagcue.operators.holdout import blind_to_tags, guessing_cases, guessing_results
+from tagcue.operators.holdout import blind_to_tags, guessing_cases, guessing_results, with_hit_rate
 from tagcue.operators.pairs import explode_tokens, live_tokens
 from tagcue.operators.scoring import Scorer
 from tagcue.operators.variants import each_of, one_row_each
@@ -38,10 +38,8 @@ def compare_models_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, as_in_training in CLEANINGS.items()
     }
     clues = _labelled("cleaning", cleaned).withColumn("model", each_of(list(models)))
-    key = ["model", "cleaning"]
-    results = one_row_each({"model": list(models), "cleaning": list(CLEANINGS)}, guessing_results(scorer, clues, key))
-    total = F.lit(cases.count).cast("bigint")
-    return results.select(*key, total.alias("cases"), "answered", "hits", F.try_divide("hits", total).alias("hit_rate"))
+    variants = {"model": list(models), "cleaning": list(CLEANINGS)}
+    return with_hit_rate(one_row_each(variants, guessing_results(scorer, clues, list(variants))), cases.count)
 
 
 def _labelled(column: str, tables: dict[str, DataFrame]) -> DataFrame:

@@ -21,6 +21,7 @@ from tagcue.sources.scratch import output_folder, store
 from tagcue.sources.tables import stream_table
 from tagcue.streaming.job import MicroBatchJob
 
+# The dashed line above and below each report.
 REPORT_RULE = "-" * 57
 
 

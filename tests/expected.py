@@ -7,6 +7,7 @@ from tagcue.plans import (
     collection_sql,
     dictionaries_sql,
     evaluation_sql,
+    limits_sql,
     model_choice_sql,
     networks_sql,
     recommendations_sql,
@@ -57,8 +58,8 @@ STATEMENTS = {
     "best_posts_per_tag": recommendations_sql.FITTING_POSTS,
     "holdout_evaluation": evaluation_sql.HOLDOUT_QUALITY,
     "kind_ablation": evaluation_sql.HITS_BY_KINDS,
-    "indicator_limit_sweep": evaluation_sql.TRIMMED_MODEL_CHANGES,
-    "interaction_cut_effect": evaluation_sql.CUT_SURVIVORS,
+    "indicator_limit_sweep": limits_sql.TRIMMED_MODEL_CHANGES,
+    "interaction_cut_effect": limits_sql.CUT_SURVIVORS,
     "recommendation_exposure": evaluation_sql.TAG_EXPOSURE,
     "compare_models_on_feed": model_choice_sql.GUESSES_BY_MODEL,
     "tag_families": networks_sql.FAMILIES,

@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tagcue.operators import model_layouts
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.ranking import best_first, top_k
+from tagcue.operators.scoring import Scorer
+from tagcue.session import MOST_WAVES, tasks_for
 from tagcue.sources.feed import live_messages
-from tagcue.sources.scratch import BROADCAST_SETTING, store
+from tagcue.sources.scratch import BROADCAST_SETTING, Stored, store
 from tagcue.sources.tables import read_pairs, read_table
 from tests.support import plan_of, rows_of
 
@@ -48,12 +51,32 @@ def test_a_lookup_in_a_large_table_spreads_a_hot_key(wide_spark):
         assert rows_of(lookup(facts, table, ["key"], how)) == rows_of(facts.rows.join(table.rows, "key", how))
 
 
+def test_a_lookup_spreads_identical_rows_too(wide_spark):
+    wide_spark.conf.set(BROADCAST_SETTING, 0)
+    copies = Stored(wide_spark.range(30_000, numPartitions=60).select(F.lit(0).alias("key")), 30_000)
+    assert busiest_task_share(lookup(copies, store(wide_spark.range(9).toDF("key")), ["key"])) < 6 / TASKS
+
+
+def test_a_large_model_spreads_the_matches_of_a_hot_row(wide_spark, monkeypatch):
+    monkeypatch.setattr(model_layouts, "CELLS_PER_SHARD", 200)
+    monkeypatch.setattr(model_layouts, "tasks_for", lambda spark, rows: TASKS)
+    wide_spark.conf.set(BROADCAST_SETTING, 0)
+    pairs = skewed(wide_spark, 9000, "token").withColumnRenamed("key", "row_id").withColumn("kind", F.lit("word"))
+    cells = pairs.select("kind", F.col("token").alias("item"), "token", F.lit(1.0).alias("weight"))
+    assert busiest_task_share(Scorer(cells).scores(pairs)) < 3 / TASKS
+
+
 def test_a_tiled_join_spreads_the_matches_of_a_hot_key(wide_spark):
     joined = tiled_join(skewed(wide_spark, 9000, "left_id"), skewed(wide_spark, 9000, "right_id"), ["key"])
     assert joined.count() == 3000**2 + 6000
     assert busiest_task_share(joined) < 5 / TASKS
 
 
+def test_tasks_follow_the_work(wide_spark):
+    expected = {0: 1, 2e5: 4, 3e7: TASKS, 9e7: 3 * TASKS, 1e15: MOST_WAVES * TASKS}
+    assert {rows: tasks_for(wide_spark, rows) for rows in expected} == expected
+
+
 def test_a_ranking_is_cut_short_before_its_shuffle(wide_spark):
     plan = plan_of(top_k(skewed(wide_spark, 100, "score"), ["key"], best_first("score", "key"), 4))
     assert "row_number(), 4, Partial" in plan
