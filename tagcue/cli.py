@@ -2,6 +2,7 @@
 
 import argparse
 import datetime
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -104,7 +105,10 @@ def run(args: argparse.Namespace) -> None:
 
 
 def jobs(args: argparse.Namespace) -> None:
-    """List the jobs that `run` knows."""
+    """List the jobs that `run` knows, or describe one in full."""
+    if args.job:
+        print(inspect.getdoc(catalogue.all_jobs()[args.job]))
+        return
     for name, job in catalogue.all_jobs().items():
         print(f"{name:32}{catalogue.summary(job)}")
 
@@ -165,7 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--set", nargs="+", type=_parameter, default=(), metavar="NAME=VALUE", help="further parameters of the job")
     add("--save", help="write the result as Parquet to this new folder instead of showing its first rows")
 
-    options_of(jobs)
+    add = options_of(jobs)
+    add("job", nargs="?", choices=catalogue.all_jobs(), metavar="job", help="the job to describe")
     return parser
 
 

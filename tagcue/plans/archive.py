@@ -28,7 +28,11 @@ _VERSION_ORDER = [
 
 
 def search_posts_by_keyword(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    """Find the posts that have a keyword as a whole word (`hits` times at most) or as a hashtag (`tagged`)."""
+    """Select the archived posts about one keyword, as the search that feeds training does.
+
+    Reads `posts`. Returns each post that has the keyword as a whole word or as a hashtag (`tagged`), in any case
+    and any of its fetches. `hits` is the most occurrences in one fetch.
+    """
     keyword = keyword.lower()
     rows = read_table(spark, data_dir, "posts").select(
         "post_id",
@@ -66,7 +70,11 @@ def upsert_posts(posts: DataFrame, pages: DataFrame, archive: Versions) -> DataF
 
 
 def upsert_post_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge search pages into a copy of the archive; returns each post as 'inserted', 'updated' or 'kept'."""
+    """Merge newly fetched search pages into a copy of the archive that has each post once.
+
+    Reads `posts` and `search_pages`. The latest fetch of a post wins as a whole. Returns each post's winning
+    `fetched_at, body, author_location`, and whether it was 'inserted', 'updated' or 'kept'.
+    """
     merged = upsert_posts(
         read_table(spark, data_dir, "posts"),
         read_table(spark, data_dir, "search_pages"),
@@ -92,7 +100,11 @@ def purge_deleted(posts: DataFrame, feed: DataFrame, archive: Versions) -> DataF
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the archive without the posts that their authors deleted; returns what each notice removed."""
+    """Write the archive without the posts that their authors deleted, so that no later model learns from them.
+
+    Reads `posts` and `live_feed`. Returns each deleted `post_id` with its `notices`, `first_notice_at` and
+    `rows_removed`.
+    """
     return purge_deleted(
         read_table(spark, data_dir, "posts"),
         read_table(spark, data_dir, "live_feed"),

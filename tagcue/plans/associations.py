@@ -29,7 +29,11 @@ TREND_BASELINE_DAYS = 7
 
 
 def interaction_cut(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin very long posts and very common tokens to about 500 pairs each; returns the pairs kept."""
+    """Thin very long posts and very common tokens to about 500 pairs each; returns the pairs kept.
+
+    Reads `interactions`. Each kind is cut on its own. Returns `kind, post_id, token`, with the pairs that the
+    post and the token had before the cut.
+    """
     pairs = Baskets(read_pairs(spark, data_dir), ALL_KINDS).pairs()
     tokens = store(pairs.rows.groupBy("kind", "token").agg(F.count("*").alias("token_rows")))
     kept = with_token_pairs(pairs, tokens).where(survives_cut())
@@ -39,7 +43,11 @@ def interaction_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every two hashtags that share a post their 2x2 table and log-likelihood ratio."""
+    """Give every two hashtags that share a post their 2x2 table and log-likelihood ratio.
+
+    Reads `interactions`, without a cut. Returns both orders of `tag, other_tag`, with the tagged posts that have
+    both (`k11`), only the first (`k12`), only the second (`k21`) and neither (`k22`).
+    """
     together = F.col("together")
     tag_posts = F.col("item_rows")
     other_posts = F.col("token_rows")
@@ -56,7 +64,11 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every hashtag with every word and mention it meets, telling attraction from avoidance."""
+    """Score every hashtag with every word and mention it meets, telling attraction from avoidance.
+
+    Reads the tagged posts of `interactions`, without a cut. Returns `kind, tag, token`, the posts that have both
+    and each, the `llr`, and whether the token `attracts` the tag.
+    """
     cells = Interactions(read_pairs(spark, data_dir), [WORD, MENTION]).associations()
     return cells.select(
         "kind",
@@ -99,6 +111,9 @@ def merge_daily_counts(
     """Keep stored co-occurrence counts current by merging each day's new pairs; returns all counts.
 
     A day is merged once. While a day is still being collected, give the day before it as `last_day`.
+
+    Reads `interactions`. Returns `kind, tag, token, together`, with the first and last UTC day on which the count
+    grew. A post counts once, on the day by which both pairs have arrived.
     """
     logged = read_interactions(spark, data_dir, MODEL_KINDS).withColumn("day", utc_day("collected_at"))
     counts = merge_loads(logged.where(F.col("day") <= last_day), output_folder(spark, out_dir) / "daily_counts")
@@ -106,7 +121,11 @@ def merge_daily_counts(
 
 
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each hashtag's ten nearest in meaning: those that the same words point to, by cosine."""
+    """Find each hashtag's ten nearest in meaning: those that the same words point to, by cosine.
+
+    Reads `interactions`. A tag's vector holds the llr of the words that it significantly attracts, so synonyms
+    are found even if they never share a post. Returns `tag, other_tag, similarity, shared_words, rank`.
+    """
     posts = Interactions(without_placeholder_tag(read_pairs(spark, data_dir)), [WORD])
     vectors = significant(posts.associations()).select("item", "token", "llr")
     nearest = cosine_neighbours(vectors.toDF("item", "feature", "value"), SIMILAR_TAGS)
@@ -114,7 +133,11 @@ def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's ten hashtags that rose most surprisingly against the week before."""
+    """Find each day's ten hashtags that rose most surprisingly against the week before.
+
+    Reads `posts`; a post belongs to the UTC day on which it was first posted. Returns `day, tag`, its posts on
+    that day and in the seven days before, and the `llr` and `rank` of the rise in its share.
+    """
     posts = read_table(spark, data_dir, "posts")
     first_posted = posts.groupBy(F.col("post_id").alias("row_id")).agg(utc_day(F.min("posted_at")).alias("day"))
     post_days = store(first_posted.dropna())

@@ -46,14 +46,23 @@ def audit_lines(lines: DataFrame, reports: Versions) -> DataFrame:
 
 
 def audit_pair_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count malformed lines, repeats, placeholders and ids that the tag file lacks, per pair file."""
+    """Count malformed lines, repeats, placeholders and ids that the tag file lacks, per pair file.
+
+    Reads `pair_lines` and writes the rejected lines with their reason. Returns per file its lines by number of
+    fields, its distinct pairs and ids, and the ids with a placeholder (`none_ids`) or without a tag line
+    (`orphan_ids`).
+    """
     base = output_folder(spark, out_dir)
     pair_folder = restore_pair_files(read_table(spark, data_dir, "pair_lines"), base)
     return audit_lines(read_lines(pair_folder), Versions(base / "pair_audit"))
 
 
 def audit_refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show paging that goes nowhere: the messages that each readable page adds to its run and overall."""
+    """Show paging that goes nowhere: the messages that each readable page adds to its run and overall.
+
+    Reads `search_pages` in order of fetching. Returns per page its distinct messages (`post_count`), those that
+    are `new_in_run` and `new_overall`, and whether it merely `repeats_previous`.
+    """
     order = ["fetched_at", "page_id"]
     parsed = parse_pages(read_table(spark, data_dir, "search_pages")).where(F.col("problem").isNull())
     ids = F.sort_array(F.array_distinct(F.array_compact(F.transform("messages.id", bare_id))))
@@ -79,7 +88,11 @@ def audit_refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenizer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the words and tags that training and serving clean differently, and so miss their indicators."""
+    """List the words and tags that training and serving clean differently, and so miss their indicators.
+
+    Reads `posts`. Returns `kind, train_token, live_token` wherever the two differ, with the posts affected. A
+    token that a cleaning discards is the empty text.
+    """
     raw = {WORD: F.split("body", r"\s+"), TAG: F.col("hashtags")}
     pieces = explode_tokens(read_table(spark, data_dir, "posts"), "post_id", raw)
     is_word = F.col("kind") == WORD
@@ -95,7 +108,11 @@ def tokenizer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interaction_matrix_shape(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each kind's binary post-by-token matrix; returns its size, repeats, and heavy rows and columns."""
+    """Write each kind's binary post-by-token matrix; returns its size, repeats, and heavy rows and columns.
+
+    Reads `interactions`. Returns one row per kind. Heavy posts and tokens are those that the interaction cut
+    would thin, and `outside_primary` counts the posts that training skips for lack of a tag.
+    """
     distinct = read_pairs(spark, data_dir).groupBy("row_id", "kind", "token").agg(F.count("*").alias("copies"))
     matrices = Versions(output_folder(spark, out_dir) / "interaction_matrix")
     cells = matrices.publish(["kind"], cells=distinct)["cells"]

@@ -98,7 +98,10 @@ def recommend_by_factors(usage: DataFrame, authors: DataFrame, tags: DataFrame)
 def learn_author_tag_factors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime.datetime = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Learn and store latent factors of who used which hashtags before `split`; recommend ten new ones each."""
+    """Learn and store latent factors of who used which hashtags before `split`; recommend ten new ones each.
+
+    Reads `posts`. Returns `author_id, tag, score, rank` for the authors that used a tag before `split`.
+    """
     posts = read_table(spark, data_dir, "posts").where(F.col("posted_at") < split)
     uses = archive_pairs(posts, "author_id", [TAG], keep=["post_id"]).groupBy("row_id", "token")
     usage = store(uses.agg(F.count_distinct("post_id")).toDF("author_id", "tag", "posts")).rows

@@ -34,13 +34,21 @@ def add_pages(pages: DataFrame, pair_folder: Folder) -> None:
 
 
 def collect_pair_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn search pages into the four pair files; returns each distinct line with its number of copies."""
+    """Turn search pages into the four pair files that training reads, in place of the earlier ones.
+
+    Reads `search_pages`. A message that lacks a field gives only the kinds before it: location, words, tags,
+    mentions. Returns each distinct `file_name, line` with its number of `copies`.
+    """
     pair_folder = collect(read_table(spark, data_dir, "search_pages"), output_folder(spark, out_dir))
     return read_lines(pair_folder).groupBy("file_name", "line").agg(F.count("*").alias("copies"))
 
 
 def flatten_search_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write search pages as a typed table with one row per entry; returns it with list lengths for lists."""
+    """Write search pages as a typed table with one row per entry, so that later jobs need not parse JSON.
+
+    Reads `search_pages` and sets unreadable pages aside. Returns each `page_id, position` with the message's
+    fields as they were sent, and the lengths of its tag and mention lists.
+    """
     parsed = store(parse_pages(read_table(spark, data_dir, "search_pages"))).rows
     written = Versions(output_folder(spark, out_dir) / "messages").publish(
         messages=page_messages(parsed), unreadable_pages=unreadable_pages(parsed)
@@ -86,7 +94,11 @@ def taken_pages(pages: DataFrame, max_messages: int = MAX_MESSAGES_PER_RUN) -> D
 
 
 def collect_capped_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the messages that the paging rule lets each run take; returns why and where each run stopped."""
+    """Write the messages that the paging rule lets each run take; returns why and where each run stopped.
+
+    Reads `search_pages`; see `apply_paging_rule`. Returns per run the `stop_reason`, `pages_taken` and
+    `pages_left`, and the `entries` and distinct messages (`post_count`) on the pages taken.
+    """
     pages = read_table(spark, data_dir, "search_pages")
     reachable = store(apply_paging_rule(pages)).rows
     written = Versions(output_folder(spark, out_dir) / "capped_runs").publish(

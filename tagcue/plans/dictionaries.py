@@ -27,7 +27,10 @@ def dictionary_size(entries: Stored) -> Column:
 
 
 def token_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number the tokens of each kind from 0 and store these dictionaries, with each token's post count."""
+    """Number the tokens of each kind from 0 and store these dictionaries, with each token's post count.
+
+    Reads `interactions`. Returns the entries as stored: `kind, token, ordinal, post_count, dictionary_size`.
+    """
     tokens = store_with_kind_sizes(_post_counts(read_pairs(spark, data_dir)))
     entries = with_ordinals(tokens.rows).select(*_ENTRY, "ordinal", "post_count", dictionary_size(tokens))
     return Versions(output_folder(spark, out_dir) / "dictionaries").publish(["kind"], entries=entries)["entries"]
@@ -47,7 +50,11 @@ def extended(dictionary: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def extend_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add newly seen tokens to a copy of the stored dictionary. Old ordinals, and so old matrices, stay valid."""
+    """Add newly seen tokens to a copy of the stored dictionary. Old ordinals, and so old matrices, stay valid.
+
+    Reads `interactions`, and `model_dictionary` unless an earlier run has left its copy. Returns all entries with
+    their `post_count`; the new ones have no `old_ordinal`.
+    """
     versions = Versions(output_folder(spark, out_dir) / "extended_dictionary")
     dictionary = versions.current_table("entries", read_table(spark, data_dir, "model_dictionary"))
     merged = extended(dictionary, _post_counts(read_pairs(spark, data_dir)))
@@ -56,7 +63,11 @@ def extend_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def encode_post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each post as one sparse one-hot vector per kind, which the dictionary's size bounds."""
+    """Encode each post as one sparse one-hot vector per kind, which the dictionary's size bounds.
+
+    Reads `interactions` and `model_dictionary`. Returns per post and kind the known `ordinals` as ascending text,
+    how many tokens were known and unknown, and the vector's length, `dictionary_size`.
+    """
     dictionary = store_with_kind_sizes(read_table(spark, data_dir, "model_dictionary"))
     encoded = lookup(read_pairs(spark, data_dir).distinct(), dictionary, _ENTRY, "left")
     return encoded.groupBy(F.col("row_id").alias("post_id"), "kind").agg(
@@ -68,7 +79,10 @@ def encode_post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what serving sees of each live message: its distinct tokens, with the `ordinal` of the known ones."""
+    """Show what serving sees of each live message: its distinct tokens, with the `ordinal` of the known ones.
+
+    Reads `live_feed` and `model_dictionary`. Returns `record_id, received_at, kind, token, ordinal`.
+    """
     dictionary = store(read_table(spark, data_dir, "model_dictionary"))
     messages = live_messages(read_table(spark, data_dir, "live_feed"))
     pairs = explode_tokens(messages, "record_id", live_tokens(), keep=["received_at"])
@@ -77,7 +91,11 @@ def encode_live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell when to retrain: per day and kind, how much of the live vocabulary the dictionary lacks."""
+    """Tell when to retrain: per day and kind, how much of the live vocabulary the dictionary lacks.
+
+    Reads `live_feed` and `model_dictionary`. Returns per UTC day of arrival and kind all uses and unknown uses,
+    the distinct unknown tokens, and the records with such tokens, of which `blind_records` have no known one.
+    """
     day = utc_day("received_at").alias("day")
     unknown = F.when(F.col("ordinal").isNull(), F.col("token"))
     uses = store(encode_live_messages(spark, data_dir).select(day, "kind", "record_id", unknown.alias("unknown"))).rows

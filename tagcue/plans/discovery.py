@@ -24,7 +24,11 @@ MAX_WORD_SHARE = 0.03
 
 
 def learn_tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compress each hashtag's row of word counts into 16 numbers, for similarity search and as features."""
+    """Compress each hashtag's row of word counts into 16 numbers, for similarity search and as features.
+
+    Reads `interactions`. Rows hold ln(1 + shared posts) and have length 1. Returns the matrix's leading left
+    singular vectors as `tag, dimension, value`.
+    """
     cells = Interactions(without_placeholder_tag(read_pairs(spark, data_dir)), [WORD]).cell_counts()
     entries = _unit_rows(cells.select("item", "token", F.log1p("together")))
     coordinates = leading_directions(entries, VECTOR_DIMENSIONS).select("row", F.posexplode("vector"))
@@ -35,6 +39,8 @@ def learn_post_topics(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Learn and store 20 topics from words alone, so that untagged posts can be grouped with tagged ones.
 
     A post without any telling word is given topic 0.
+
+    Reads `interactions`, without the words that spell a post's tags. Returns `post_id, topic, word_count`.
     """
     pairs = with_tag_echoes(read_pairs(spark, data_dir, [TAG, WORD]))
     inputs = pairs.where((F.col("kind") == WORD) & ~F.col("echo"))
@@ -50,7 +56,11 @@ def learn_post_topics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def learn_author_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cluster authors into 20 segments by the hashtags they use, and store the centres to place new ones."""
+    """Cluster authors into 20 segments by the hashtags they use, and store the centres to place new ones.
+
+    Reads `posts`; an author is the unit vector of their distinct tags. Returns `author_id, segment`, the squared
+    `distance` to its centre, and `tag_count`.
+    """
     tags = archive_pairs(read_table(spark, data_dir, "posts"), "author_id", [TAG]).distinct()
     entries = _unit_rows(tags.select("row_id", "token", F.lit(1.0)))
     members, centres = k_means(entries, SEGMENTS)

@@ -39,7 +39,11 @@ CALIBRATION_POSTS = 2000
 
 
 def approx_heavy_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tokens with 0.2% of a kind's rows or more, as candidates for stop words. Shuffles only sketches."""
+    """Find the tokens with 0.2% of a kind's rows or more, as candidates for stop words. Shuffles only sketches.
+
+    Reads `interactions`, repeats included. Returns `kind, token, estimate, kind_rows`. An estimate is off by less
+    than 0.05% of `kind_rows`, and no token under 0.1% is reported.
+    """
     # Sketches are merged in two levels, so that no task receives one from every input split.
     rows = read_pairs(spark, data_dir).withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
     groups = rows.groupBy("kind", "group").agg(
@@ -57,6 +61,8 @@ def approx_interaction_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
     Counts that add up to n have fewer than sqrt(2n) different values. Their histogram is therefore as
     small as a sketch would be, and has no error.
+
+    Reads `interactions`. Returns `kind, side, permille, estimate, population`, where `side` is 'post' or 'token'.
     """
     pairs = read_pairs(spark, data_dir).distinct()
 
@@ -77,7 +83,10 @@ def approx_interaction_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_dictionary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each dictionary's size per day, per week and so far, by merging one sketch per kind and day."""
+    """Estimate each dictionary's size per day, per week and so far, by merging one sketch per kind and day.
+
+    Reads `interactions`. Returns `kind, day, day_tokens, week_tokens, total_tokens`, each within about 1%.
+    """
     daily = read_interactions(spark, data_dir).groupBy("kind", utc_day("collected_at").alias("day"))
     sketches = daily.agg(F.hll_sketch_agg(F.xxhash64("token"), HLL_PRECISION).alias("sketch"))
 
@@ -99,6 +108,8 @@ def approx_cross_counts(spark: SparkSession, data_dir: str, sampled_posts: int =
 
     Cells are counted on a sample of whole posts. A cell is no heavier than its tag or its word, so light
     tags and words are left out before the join.
+
+    Reads `interactions`. Returns `tag, word`, an `estimate` within 20%, and the exact `tag_posts`.
     """
     tags = store(read_pairs(spark, data_dir, [TAG]).distinct()).rows
     posts = tags.select("row_id").distinct().count()
@@ -115,7 +126,11 @@ def approx_cross_counts(spark: SparkSession, data_dir: str, sampled_posts: int =
 
 
 def approx_tag_audience_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each hashtag five whose authors overlap with its own most, or within a tenth of that."""
+    """Find for each hashtag five whose authors overlap with its own most, or within a tenth of that.
+
+    Reads `posts`; tags need five authors to take part. Returns `tag, other_tag`, the Jaccard similarity of their
+    audiences as `estimate`, and `rank`.
+    """
     uses = archive_pairs(read_table(spark, data_dir, "posts"), "author_id", [TAG])
     audiences = uses.select("token", "row_id").distinct().toDF("item", "feature")
     nearest = jaccard_neighbours(audiences, AUDIENCE_NEIGHBOURS, MIN_AUDIENCE, AUDIENCE_TOLERANCE)
@@ -127,6 +142,8 @@ def approx_recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the few tags that each of a post's tokens points to most are scored, and those exactly. How few will
     do is measured on a sample of posts first. A model too large to broadcast is applied in full.
+
+    Reads `interactions` and the model tables. Returns `post_id, tag, score, rank`.
     """
     scorer = Scorer(read_service_model(spark, data_dir).of_kinds(MODEL_KINDS))
     pairs = read_pairs(spark, data_dir, MODEL_KINDS)

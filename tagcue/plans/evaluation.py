@@ -23,7 +23,12 @@ KIND_MIXES = {"+".join(mix): mix for size in (1, 2, 3) for mix in combinations(M
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str, split: datetime.datetime = DEFAULT_SPLIT) -> DataFrame:
-    """Predict the hidden hashtags of later posts from earlier ones, by indicators and by popularity."""
+    """Predict the hidden hashtags of later posts from earlier ones, by indicators and by popularity.
+
+    Reads `interactions`. Posts first logged before `split` train; later ones with a real tag are tested, without
+    their tags and the words that spell them. Returns per `method` the posts tested and hit, and the mean
+    `precision`, `recall` and `reciprocal_rank` of four proposals.
+    """
     posts = split_by_time(read_interactions(spark, data_dir), split)
     pairs = store(lookup(read_pairs(spark, data_dir, MODEL_KINDS), posts, ["row_id"])).rows
     earlier = pairs.where("training")
@@ -48,6 +53,9 @@ def kind_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All seven mixes share one scoring pass, and nothing is sorted: the hidden tag is proposed exactly if
     its score is positive and fewer than four rivals beat it.
+
+    Reads `interactions` and the model tables. The word that spells the hidden tag is hidden too, and the post's
+    other tags are no rivals. Returns `kinds, cases, answered, hits, hit_rate`.
     """
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     scorer = Scorer(with_used_marks(indicators.where(F.col("item") != PLACEHOLDER)))
@@ -77,7 +85,11 @@ def kind_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check coverage and popularity bias: how often each hashtag is recommended and how often it is used."""
+    """Check coverage and popularity bias: how often each hashtag is recommended and how often it is used.
+
+    Reads `interactions` and the model tables. Returns every known or used `tag` with the posts that use it, that
+    are recommended it, that get it first, and that get it without having it (`novel_posts`).
+    """
     model = read_service_model(spark, data_dir)
     scorer = Scorer(with_used_marks(model.of_kinds(MODEL_KINDS)))
     best = scorer.recommend(read_pairs(spark, data_dir, MODEL_KINDS), used=F.bool_or("used"))

@@ -34,6 +34,9 @@ def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit by logistic regression how much tag, word and mention scores should count, in place of equally.
 
     An example is a tagged post and any tag that the model scores for it; it is true if the post has the tag.
+
+    Reads `interactions` and the model tables. Returns the `coefficient` of each kind and of the intercept, with
+    the number of `examples`; nothing if they are all true or all false.
     """
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     scorer = Scorer(with_used_marks(indicators.where(F.col("item") != PLACEHOLDER)))
@@ -79,7 +82,11 @@ def fit_classifier(pairs: DataFrame) -> DataFrame:
 def learn_tag_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime.datetime = DEFAULT_SPLIT
 ) -> DataFrame:
-    """Train and store a supervised model on the posts before `split`; predict four hashtags for the others."""
+    """Train and store a supervised model on the posts before `split`; predict four hashtags for the others.
+
+    Reads `interactions`; see `fit_classifier`. Predictions come from the stored copy. Returns `post_id, tag,
+    score, rank`.
+    """
     posts = split_by_time(read_interactions(spark, data_dir), split)
     usable = store(lookup(_pairs_without_echoes(spark, data_dir), posts, ["row_id"])).rows
     classifiers = Versions(output_folder(spark, out_dir) / "classifier")

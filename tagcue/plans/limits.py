@@ -25,6 +25,9 @@ def indicator_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[i
     """Show how far the model can be trimmed: its size, and the recommendations that stay, at each limit.
 
     The whole model is the one with a limit that trims nothing. All models are scored in one pass.
+
+    Reads `interactions` and the model tables. Returns per limit the cells kept, the `recommendations` made, those
+    `retained` from the whole model, and the posts whose best tag stays the same.
     """
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     longest_row = indicators.groupBy("item", "kind").count().agg(F.max("count")).first()[0]
@@ -51,6 +54,9 @@ def interaction_cut_effect(spark: SparkSession, data_dir: str, limits: Sequence[
 
     A pair that survives one limit survives all higher ones. So each pair is marked with the `lowest` limit
     that keeps it, and a single join counts the cells of all limits.
+
+    Reads `interactions`. Returns per limit the `kept_pairs`, the `indicators` found, and how many of them are
+    `retained` from training without a cut.
     """
     posts = Interactions(read_pairs(spark, data_dir), [WORD])
     lowest = F.coalesce(*(F.when(survives_cut(limit), limit) for limit in sorted(limits)), F.lit(UNLIMITED))

@@ -25,6 +25,9 @@ def compare_models_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether retraining, or cleaning live texts as training does, would guess more real hashtags.
 
     The stored model and one trained on the pair lines guess the hidden tags of the same live messages.
+
+    Reads `live_feed`, `pair_lines` and the model tables. Returns `model, cleaning, cases, answered, hits,
+    hit_rate`.
     """
     pairs = to_pairs(read_table(spark, data_dir, "pair_lines"))
     models = {

@@ -24,7 +24,11 @@ INFLUENCE_ITERATIONS = 20
 
 
 def tag_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group hashtags that are among each other's three best, so that a subject is not offered four times."""
+    """Group hashtags that are among each other's three best, so that a subject is not offered four times.
+
+    Reads `interactions`. Only significant attractions link tags, and links chain. Returns each `tag` with its
+    `family`, named after its least member, and the `family_size`.
+    """
     tags = _tagged_posts(spark, data_dir)
     choices = best_indicators(significant(tags.associations()), FAMILY_LINKS)
     ends = F.sort_array(F.array("item", "token")).alias("ends")
@@ -36,7 +40,11 @@ def tag_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the hashtags into broad subjects by letting associated tags vote on labels ten times."""
+    """Split the hashtags into broad subjects by letting associated tags vote on labels ten times.
+
+    Reads `interactions`. A tag's significant associates have one vote per shared post. Returns `tag, community,
+    community_size`.
+    """
     tags = _tagged_posts(spark, data_dir)
     edges = _edges(significant(tags.associations()))
     members = _with_group_facts(graphs.propagate_labels(_nodes(tags), edges, VOTING_ITERATIONS))
@@ -44,7 +52,10 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest keywords to track by following each tag's five best associates out from the tracked terms."""
+    """Suggest keywords to track by following each tag's five best associates out from the tracked terms.
+
+    Reads `interactions` and `track_terms`. Returns each reachable `tag` with the `hops` from its nearest `seed`.
+    """
     tags = _tagged_posts(spark, data_dir)
     edges = _edges(best_indicators(significant(tags.associations()), EXPANSION_LINKS))
     seeds = _nodes(tags).join(_tracked(spark, data_dir), "node", "semi")
@@ -52,7 +63,11 @@ def keyword_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_tags_by_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ten directly or indirectly related hashtags per tracked tag, by a random walk with restart."""
+    """Find ten directly or indirectly related hashtags per tracked tag, by a random walk with restart.
+
+    Reads `interactions` and `track_terms`. The walk follows shared posts and is computed exactly, not simulated.
+    Returns `seed, tag`, the `probability` of being there after ten steps, and its `rank`.
+    """
     edges = _edges(_tagged_posts(spark, data_dir).cell_counts())
     walkers = graphs.walk_with_restart(_tracked(spark, data_dir), edges, WALK_STEPS, RESTART_PROBABILITY)
     others = walkers.where(F.col("node") != F.col("seed")).select(
@@ -62,7 +77,11 @@ def related_tags_by_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank accounts by PageRank over who mentions whom, to choose whom to suggest or follow."""
+    """Rank accounts by PageRank over who mentions whom, to choose whom to suggest or follow.
+
+    Reads `posts`; a link weighs as much as the distinct posts that make it. Returns every account with its
+    `influence` after 20 iterations, which adds up to 1, and how many accounts it is `mentioned_by`.
+    """
     posts = read_table(spark, data_dir, "posts")
     mentions = posts.select("post_id", F.col("author_id").alias("source"), F.explode("mention_ids").alias("target"))
     links = mentions.where(F.col("source") != F.col("target")).groupBy("source", "target")

@@ -39,12 +39,20 @@ def answer_queries(queries: DataFrame, model: Model, count: int = TAGS_PER_QUERY
 
 
 def recommend_for_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer free-text queries with the ten best hashtags by the stored word indicators."""
+    """Answer free-text queries with the ten best hashtags by the stored word indicators.
+
+    Reads `word_queries` and the model tables. A query is only lower-cased and split at spaces. Returns `query_id,
+    tag, score, rank`.
+    """
     return answer_queries(read_table(spark, data_dir, "word_queries"), read_service_model(spark, data_dir))
 
 
 def score_posts_by_kind(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store four hashtags for every collected post, with what its tags, words and mentions each add."""
+    """Store four hashtags for every collected post, with what its tags, words and mentions each add.
+
+    Reads `interactions` and the model tables. Returns `post_id, tag`, the three parts, their sum `score`, and
+    `rank`.
+    """
     parts = {f"{kind}_score": weight_sum(F.col("kind") == kind) for kind in MODEL_KINDS}
     best = Scorer(_service_indicators(spark, data_dir)).recommend(read_pairs(spark, data_dir, MODEL_KINDS), **parts)
     rows = best.select(F.col("row_id").alias("post_id"), F.col("item").alias("tag"), *parts, "score", "rank")
@@ -52,7 +60,11 @@ def score_posts_by_kind(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def recommend_unused_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend each live message four hashtags that it lacks, with their `overall_rank` among all."""
+    """Recommend each live message four hashtags that it does not have yet.
+
+    Reads `live_feed` and the model tables. Returns `record_id, tag, score, rank`, and the `overall_rank` that the
+    tag has if the message's own tags count too.
+    """
     scorer = Scorer(with_used_marks(_service_indicators(spark, data_dir)))
     pairs = _live_pairs(spark, data_dir)
     scores = scorer.scores(pairs, Wanted(best=TAGS_PER_MESSAGE, own_tags=USUAL_OWN_TAGS), used=F.bool_or("used"))
@@ -69,7 +81,10 @@ def recommend_unused_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each live recommendation by the tokens that produced it and their `share` of its score."""
+    """Explain each live recommendation by the tokens that produced it and their `share` of its score.
+
+    Reads `live_feed` and the model tables. Returns `record_id, tag, kind, token, weight, share`.
+    """
     scorer = Scorer(_service_indicators(spark, data_dir))
     pairs = store(_live_pairs(spark, data_dir)).rows
     best = scorer.recommend(pairs)
@@ -91,7 +106,10 @@ def fill_in_missing_items(pairs: DataFrame, settings: TrainingSettings) -> DataF
 
 
 def backfill_untagged_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train on the archive's tagged posts, and store proposed hashtags for its untagged ones."""
+    """Train on the archive's tagged posts, and store proposed hashtags for its untagged ones.
+
+    Reads `posts` and trains with the interaction cut, without placeholders. Returns `post_id, tag, score, rank`.
+    """
     pairs = archive_pairs(read_table(spark, data_dir, "posts"), "post_id")
     best = fill_in_missing_items(pairs, TrainingSettings(kinds=[WORD, MENTION]))
     proposals = Versions(output_folder(spark, out_dir) / "proposed_tags")
@@ -99,14 +117,22 @@ def backfill_untagged_posts(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def recommend_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train with accounts in the role of hashtags, and suggest whom to mention in posts that name nobody."""
+    """Train with accounts in the role of hashtags, and suggest whom to mention in posts that name nobody.
+
+    Reads `interactions` without placeholders; tags and words are the indicators. Returns `post_id, account,
+    score, rank`.
+    """
     pairs = read_pairs(spark, data_dir, MODEL_KINDS).where(F.col("token") != PLACEHOLDER)
     best = fill_in_missing_items(pairs, TrainingSettings(primary=MENTION, kinds=[TAG, WORD]))
     return best.toDF("post_id", "account", "score", "rank")
 
 
 def recommend_tags_to_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend each author ten hashtags that they have never used, from all that they wrote."""
+    """Recommend each author ten hashtags that they have never used, from all that they wrote.
+
+    Reads `posts` and the model tables. A token counts once however often the author used it, and the placeholder
+    is never offered. Returns `author_id, tag, score, rank`.
+    """
     pairs = archive_pairs(read_table(spark, data_dir, "posts"), "author_id")
     best = best_items(_scores_of_new_tags(_real_tag_scorer(spark, data_dir), pairs), TAGS_PER_AUTHOR)
     return best.toDF("author_id", "tag", "score", "rank")
@@ -117,6 +143,8 @@ def best_posts_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All posts are scored, but few are sorted. The tenth best score of a pilot run on some posts is a bar that
     the ten best of all posts must clear, so those below it are only counted.
+
+    Reads `interactions` and the model tables. Returns `tag, post_id, score, rank, candidates`.
     """
     scorer = _real_tag_scorer(spark, data_dir)
     pairs = read_pairs(spark, data_dir, MODEL_KINDS)

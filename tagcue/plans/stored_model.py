@@ -13,7 +13,11 @@ from tagcue.sources.tables import read_table
 
 
 def load_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode the stored cells and rank each tag's; those that do not fit the dictionary are set aside."""
+    """Decode the stored cells and rank each tag's; those that do not fit the dictionary are set aside.
+
+    Reads the model tables. Returns every cell with its `kind, tag, token` and a `status` of 'ok', 'unknown_tag'
+    or 'unknown_token'. Only sound cells have a `rank`.
+    """
     cells = decode_cells(read_table(spark, data_dir, "model_cells"), read_table(spark, data_dir, "model_dictionary"))
     status = F.when(F.col("item").isNull(), "unknown_tag").when(F.col("token").isNull(), "unknown_token")
     decoded = cells.select(
@@ -33,7 +37,11 @@ def load_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def export_model_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the model as one sparse row of 'token:weight' entries per tag and kind, empty rows included."""
+    """Export the model as one sparse row of 'token:weight' entries per tag and kind, empty rows included.
+
+    Reads the model tables and writes one folder per kind. Returns `kind, tag, entries, cell_count` and the row's
+    length, `dictionary_size`. Entries are in order of token.
+    """
     model = read_service_model(spark, data_dir)
     dictionary = store_with_kind_sizes(model.dictionary)
     entry = F.struct("token", F.format_string("%s:%.6f", "token", F.abs("weight")).alias("text"))

@@ -50,7 +50,11 @@ def train(base: Folder, settings: TrainingSettings = TrainingSettings(), pair_fo
 
 
 def build_indicator_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find and store each hashtag's 100 most telling tags, words and mentions, from the pair files."""
+    """Find and store each hashtag's 100 most telling tags, words and mentions, from the pair files.
+
+    Restores `pair_lines` as pair files under the base folder and runs `train` on them, with the interaction cut.
+    Returns the published model as read back: `kind, tag, token, llr, rank`.
+    """
     base = output_folder(spark, out_dir)
     restore_pair_files(read_table(spark, data_dir, "pair_lines"), base)
     return _ranked(train(base)).toDF("kind", "tag", "token", "llr", "rank")
@@ -71,7 +75,11 @@ def compare_models(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def refresh_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Retrain and publish a new version; returns each indicator as 'added', 'removed', 'changed' or 'same'."""
+    """Retrain, publish the result as a new version, and report how it differs from the model in service.
+
+    Reads `pair_lines` and the model tables. Returns each `kind, tag, token` of either model with both weights, as
+    'added', 'removed', 'changed' or 'same'.
+    """
     old = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     pairs = to_pairs(read_table(spark, data_dir, "pair_lines"))
     new = ModelStore(output_folder(spark, out_dir)).publish(fit_model(pairs))
@@ -79,14 +87,21 @@ def refresh_stored_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def location_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the fourth matrix: the author locations that point to each hashtag."""
+    """Build and store the fourth matrix: the author locations that point to each hashtag.
+
+    Reads `interactions` and trains with the interaction cut. Returns `tag, location, llr, rank`.
+    """
     fitted = fit_model(read_pairs(spark, data_dir), TrainingSettings(kinds=[LOCATION]))
     model = ModelStore(output_folder(spark, out_dir) / "locations").publish(fitted)
     return _ranked(model).drop("kind").toDF("tag", "location", "llr", "rank")
 
 
 def stop_word_free_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train word indicators on all pairs but stop words, repost marks, placeholders and avoidances."""
+    """Train word indicators on all pairs but stop words, repost marks, placeholders and avoidances.
+
+    Reads `interactions`, without a cut. A stop word is one that more than 5% of the tagged posts have. Returns
+    `tag, word, together, llr, rank`.
+    """
     posts = Interactions(without_placeholder_tag(read_pairs(spark, data_dir)), [WORD])
     too_common = F.col("token_rows") * 100 > F.col("total_rows") * STOP_WORD_PERCENT
     telling = posts.associations().where(F.col("attracts") & ~too_common & (F.col("token") != REPOST_MARK))
@@ -95,13 +110,21 @@ def stop_word_free_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_level_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train with the author as the row: what else do the people who use a hashtag write?"""
+    """Train with the author as the row: what else do the people who use a hashtag write?
+
+    Reads `posts`, pools them per author and trains with the interaction cut. Returns `kind, tag, token, llr,
+    rank` for tags and words.
+    """
     pairs = archive_pairs(read_table(spark, data_dir, "posts"), "author_id", [TAG, WORD])
     return train_indicators(pairs, TrainingSettings(kinds=[TAG, WORD])).toDF("kind", "tag", "token", "llr", "rank")
 
 
 def keyword_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and store a separate word model for every search keyword, all in one pass."""
+    """Train and store a separate word model for every search keyword, all in one pass.
+
+    Reads `posts`, without a cut; untagged posts get the placeholder tag. Returns `search_term, tag, word, llr,
+    rank`. `load_keyword_model` reads one model back.
+    """
     posts = read_table(spark, data_dir, "posts")
     by = ["search_term"]
     pooled = posts.groupBy("post_id", *by).agg(F.bool_or(F.size(training_tags("hashtags")) > 0).alias("tagged"))
@@ -127,6 +150,8 @@ def rolling_week_indicators(
     """Store tag-to-tag indicators for each day, or for `only_day`, from the week that ends with it.
 
     Posts are counted once, on their first day. Only these daily counts are then added up into weeks.
+
+    Reads `interactions`, without a cut. Returns `day, tag, other_tag, together, llr, rank`.
     """
     logged = read_interactions(spark, data_dir, [TAG])
     post_days = store(logged.groupBy("row_id").agg(utc_day(F.min("collected_at")).alias("day")))
@@ -150,7 +175,11 @@ def rolling_week_indicators(
 
 
 def order_basket_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on other interaction data: the products and suppliers that go with each product in orders."""
+    """Train on other interaction data: the products and suppliers that go with each product in orders.
+
+    Reads `lineitem` and `part`, with orders as rows and product names as items, without a cut. Returns `kind,
+    product, token, llr, rank`.
+    """
     names = store(read_table(spark, data_dir, "part").toDF("l_partkey", "name"))
     lines = lookup(read_table(spark, data_dir, "lineitem"), names, ["l_partkey"], "left")
     tokens = {"product": F.array("name"), "supplier": F.array(F.col("l_suppkey").cast("string"))}

@@ -85,10 +85,10 @@ class Folder:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.read.schema(fields).parquet(self.path).select(*fields.names)
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write rows as Parquet into a new or empty folder, and return them as read back from it."""
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> "Folder":
+        """Add rows to the folder as Parquet."""
         rows.write.mode("append").partitionBy(*partition_by).parquet(self.path)
-        return self.read(rows.schema)
+        return self
 
 
 @dataclass(frozen=True)
@@ -124,6 +124,6 @@ class Versions:
         """Publish named tables together as one version, and return them as read back from it."""
         with self.publishing() as staging:
             for name, rows in tables.items():
-                rows.write.partitionBy(*partition_by).parquet((staging / name).path)
+                (staging / name).write(rows, partition_by)
         current = self.current()
         return {name: (current / name).read(rows.schema) for name, rows in tables.items()}

@@ -80,7 +80,7 @@ class ModelStore:
     def publish(self, model: Model) -> Model:
         """Make a model the current one if all its cells resolve, and return it as read back."""
         with self.versions.publishing() as staging:
-            dictionary = (staging / "dictionaries").write(model.dictionary, ["kind"])
+            dictionary = (staging / "dictionaries").write(model.dictionary, ["kind"]).read(DICTIONARY_SCHEMA)
             check = Observation()
             dangling = F.col("tag_ordinal").isNull() | F.col("token_ordinal").isNull()
             cells = encode_cells(model.indicators, dictionary).observe(check, F.count_if(dangling).alias("dangling"))

@@ -56,14 +56,14 @@ class Stored:
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write rows to scratch space. `metrics` are aggregates to compute in the same pass."""
     observation = Observation()
-    row_size = sum(_size(F.col(field.name), field.dataType) for field in rows.schema)
+    row_size = sum(_size(F.col(column.name), column.dataType) for column in rows.schema)
     observed = rows.observe(
         observation,
         F.count("*").alias("_count"),
         F.sum(row_size).alias("_size"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    written = (_scratch_folder(rows.sparkSession) / uuid.uuid4().hex).write(observed)
+    written = (_scratch_folder(rows.sparkSession) / uuid.uuid4().hex).write(observed).read(rows.schema)
     measured = observation.get
     count = measured.pop("_count")
     size = measured.pop("_size") or 0
@@ -111,7 +111,7 @@ def _size(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
-        content = sum(_size(value[field.name], field.dataType) for field in data_type)
+        content = sum(_size(value[member.name], member.dataType) for member in data_type)
     elif isinstance(data_type, ArrayType):
         content = F.aggregate(value, slot, lambda total, item: total + _size(item, data_type.elementType))
     else:

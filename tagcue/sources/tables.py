@@ -33,7 +33,8 @@ TEXT_BYTES_PER_TASK = 256 * 2**10
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return _on_all_cores(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"), data_dir, name)
+    table = _locate(spark, data_dir, name)
+    return _on_all_cores(spark.read.schema(SCHEMAS[name]).parquet(table.path), table, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
@@ -42,10 +43,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: b
     Files that are waiting may hold their rows in any order. A job that needs its batches in order of arrival
     therefore takes the `whole_backlog` as one batch.
     """
+    table = _locate(spark, data_dir, name)
     options = {} if whole_backlog else micro_batch_limit(spark)
     # The file source takes a folder or a pattern; a pattern also matches a table that is a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return _on_all_cores(spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern), data_dir, name)
+    return _on_all_cores(spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern), table, name)
 
 
 def read_interactions(spark: SparkSession, data_dir: str, kinds: Sequence[str] = ALL_KINDS) -> DataFrame:
@@ -62,10 +64,17 @@ def read_pairs(spark: SparkSession, data_dir: str, kinds: Sequence[str] = ALL_KI
     return read_interactions(spark, data_dir, kinds).drop("collected_at")
 
 
-def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    table = Folder(spark, str(data_dir)) / f"{name}.parquet"
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table at {table.path}")
+    return table
+
+
+def _on_all_cores(rows: DataFrame, table: Folder, name: str) -> DataFrame:
     """Deal out a text table that is too small to have a row group for each core. Larger ones are left alone."""
     if name not in TEXT_TABLES:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = Folder(rows.sparkSession, f"{data_dir}/{name}.parquet").size() // TEXT_BYTES_PER_TASK
+    tasks = table.size() // TEXT_BYTES_PER_TASK
     return rows.repartition(cores) if 1 < tasks < 2 * cores else rows

@@ -55,17 +55,25 @@ def json_object(text: str) -> str:
 
 
 def llr(both: str, first: str, second: str, total: str) -> str:
-    """Twice the sum of observed * ln(observed / expected) over a 2x2 table."""
+    """Twice the sum of observed * ln(observed / expected) over a 2x2 table.
+
+    Where that ratio is near 1, its logarithm is taken as 2 * atanh((o - e) / (o + e)), which keeps all digits.
+    """
+
+    def term(seen: str, row: str, column: str) -> str:
+        observed = f"(({seen})::DOUBLE * {total})"
+        expected = f"(({row})::DOUBLE * ({column}))"
+        gap = f"({observed} - {expected}) / ({observed} + {expected})"
+        logarithm = f"CASE WHEN abs({gap}) < 0.5 THEN 2 * atanh({gap}) ELSE ln({observed} / {expected}) END"
+        return f"CASE WHEN {seen} > 0 THEN ({seen}) * {logarithm} ELSE 0 END"
+
     cells = [
         (both, first, second),
         (f"{first} - {both}", first, f"{total} - {second}"),
         (f"{second} - {both}", f"{total} - {first}", second),
         (f"{total} - {first} - {second} + {both}", f"{total} - {first}", f"{total} - {second}"),
     ]
-    terms = " + ".join(
-        f"CASE WHEN {seen} > 0 THEN ({seen}) * ln(({seen})::DOUBLE * {total} / ({row}) / ({column})) ELSE 0 END"
-        for seen, row, column in cells
-    )
+    terms = " + ".join(term(*cell) for cell in cells)
     return f"round(greatest(2 * ({terms}), 0), 6)"
 
 

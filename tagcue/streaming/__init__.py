@@ -1,4 +1,6 @@
 """Structured Streaming jobs. Each is a `StreamJob`, plus a function that replays a table through it.
 
+The function takes the files that have landed since its last call with the same `out_dir`, and returns all
+output so far. To keep a job running instead, call its `start` with an interval.
 A module `x_sql` restates the final results of module `x` in DuckDB SQL, as an independent check.
 """

@@ -171,13 +171,22 @@ class AdoptionTracker(MicroBatchJob):
 
 
 def stream_session_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recommend four hashtags from all that an author wrote in one burst of activity."""
+    """Recommend four hashtags from all that an author wrote in one burst of activity.
+
+    Streams `live_feed` and reads the model tables. A pause of 30 minutes in event time ends a session. Returns
+    each session's `author`, start, end and distinct messages, with `tag, score, rank`; open sessions are
+    included.
+    """
     job = SessionRecommender(output_folder(spark, out_dir) / "sessions", read_service_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
 def stream_tag_adoption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Find the recommended hashtags that an author took up within a day, and in which message."""
+    """Find the recommended hashtags that an author took up within a day, and in which message.
+
+    Streams `live_feed` and reads the model tables; only a message's first delivery counts. Returns the
+    `message_id` that was recommended a `tag` it lacked, the message it was first `adopted_in`, and `delay_ms`.
+    """
     job = AdoptionTracker(output_folder(spark, out_dir) / "adoption", read_service_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 

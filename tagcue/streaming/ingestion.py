@@ -178,30 +178,49 @@ class TagLearner(MicroBatchJob):
 
 
 def stream_collect_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collect continuously: merge the pairs of search pages, as they land, into an interaction table."""
+    """Collect continuously: merge the pairs of search pages, as they land, into an interaction table.
+
+    Streams `search_pages`, with the cleaning of `collect_pair_files`. Returns each `message_id, kind, token` with
+    its first and last fetch and the number of pages that had it.
+    """
     job = InteractionCollector(output_folder(spark, out_dir) / "collected")
     return job.catch_up(stream_table(spark, data_dir, "search_pages"))
 
 
 def stream_track_terms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Filter the live feed by tracked keywords and route each message to every term that it matches."""
+    """Filter the live feed by tracked keywords and route each message to every term that it matches.
+
+    Streams `live_feed` and reads `track_terms`. Returns `record_id, term_id, message_id`.
+    """
     job = TermRouter(output_folder(spark, out_dir) / "tracked", read_table(spark, data_dir, "track_terms"))
     return job.catch_up(stream_table(spark, data_dir, "live_feed")).select("record_id", "term_id", "message_id")
 
 
 def stream_harvest_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn live messages into pair files, so that the next model learns from the feed."""
+    """Turn live messages into pair files, so that the next model learns from the feed.
+
+    Streams `live_feed`, with the collector's cleaning and placeholders. Returns each `message_id, kind, token`
+    with its `first_received_at`.
+    """
     job = PairHarvester(output_folder(spark, out_dir) / "harvest")
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
 def stream_message_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a table of current live messages: each once despite redelivery, and none that was deleted."""
+    """Keep a table of current live messages: each once despite redelivery, and none that was deleted.
+
+    Streams `live_feed`. Returns `message_id, record_id, author, posted_at, text` of each first delivery, and the
+    number of `deliveries`.
+    """
     job = MessageTable(output_folder(spark, out_dir) / "live_messages")
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
 def stream_tag_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn tag-to-tag indicators continuously from the live feed instead of in a batch run."""
+    """Learn tag-to-tag indicators continuously from the live feed instead of in a batch run.
+
+    Streams `live_feed`. Deliveries of one message pool their tags, and untagged messages count towards the total.
+    Returns each tag's 100 best as `tag, other_tag, together, llr, rank`.
+    """
     job = TagLearner(output_folder(spark, out_dir) / "live_tag_counts")
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))

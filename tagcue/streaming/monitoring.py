@@ -174,7 +174,11 @@ class UnknownTagAlerts(MicroBatchJob):
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report per hour how many live records are messages, notices, blank or malformed, and how late."""
+    """Report per hour how many live records are messages, notices, blank or malformed, and how late.
+
+    Streams `live_feed`. A 'partial' message lacks its list of hashtags or of mentions. Returns per UTC hour of
+    arrival and `category` the `record_count`, and for messages the `max_delay_ms` since their event time.
+    """
     job = FeedHealth(output_folder(spark, out_dir) / "feed_health")
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
@@ -182,19 +186,31 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_top_tags(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, memory: str | None = None
 ) -> DataFrame:
-    """Track the ten hashtags with most authors in six-hour windows, as a fallback recommendation."""
+    """Track the ten hashtags with most authors in six-hour windows, as a fallback recommendation.
+
+    Streams `live_feed`. A window starts every hour, and records more than an hour late are set aside. Returns
+    `window_start, tag, authors, rank`, open windows included.
+    """
     job = TopTags(output_folder(spark, out_dir) / "top_tags", memory)
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
 def stream_hit_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monitor hour by hour whether the stored model guesses the hashtags that authors really used."""
+    """Monitor hour by hour whether the stored model guesses the hashtags that authors really used.
+
+    Streams `live_feed` and reads the model tables. Returns per UTC hour of arrival the tagged messages (`cases`),
+    those `answered`, the `hits` among four proposals, and the `hit_rate`.
+    """
     job = HitRate(output_folder(spark, out_dir) / "hit_rate", read_service_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
 def stream_unknown_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raise one alert for each hashtag that catches on but that the stored model cannot recommend."""
+    """Raise one alert for each hashtag that catches on but that the stored model cannot recommend.
+
+    Streams `live_feed` and reads `model_dictionary`. Returns each such `tag` with the arrival of its first author
+    (`first_seen_at`) and of its third (`alert_at`).
+    """
     dictionary = read_table(spark, data_dir, "model_dictionary")
     job = UnknownTagAlerts(output_folder(spark, out_dir) / "unknown_tags", dictionary)
     return job.catch_up(stream_table(spark, data_dir, "live_feed", whole_backlog=True))

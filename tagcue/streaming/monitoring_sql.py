@@ -24,7 +24,7 @@ SELECT {utc_hour("received_at")} AS hour_start,
             WHEN (j ->> '$.limit') IS NOT NULL THEN 'limit'
             ELSE 'other' END AS category,
        count(*) AS record_count,
-       max(epoch_us(received_at) // 1000 - event_ms) FILTER (text IS NOT NULL) AS max_delay_ms
+       max(floor(epoch_us(received_at) / 1000)::BIGINT - event_ms) FILTER (text IS NOT NULL) AS max_delay_ms
 FROM records GROUP BY ALL
 """
 

@@ -93,13 +93,21 @@ def run_all_stages(pages: DataFrame, feed: DataFrame, base: Folder) -> DataFrame
 
 
 def pages_to_live_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run end to end: collect pairs from search pages, train a model, and serve the live feed with it."""
+    """Run end to end: collect pairs from search pages, train a model, and serve the live feed with it.
+
+    Reads `search_pages` and streams `live_feed`. A second run goes on from the first unfinished stage. Returns
+    `record_id, tag, score, rank`.
+    """
     pages = read_table(spark, data_dir, "search_pages")
     feed = stream_table(spark, data_dir, "live_feed")
     return run_all_stages(pages, feed, output_folder(spark, out_dir))
 
 
 def stream_daily_model_swap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Serve the live feed with a model that is retrained each midnight on the day before."""
+    """Serve the live feed with a model that is retrained each midnight on the day before.
+
+    Streams `live_feed`. A message gets nothing if the day before its arrival had no messages. Returns `record_id,
+    tag, model_day, score, rank`.
+    """
     job = DailyRecommender(output_folder(spark, out_dir) / "daily_serving")
     return job.catch_up(stream_table(spark, data_dir, "live_feed", whole_backlog=True))

@@ -169,7 +169,11 @@ def run_folder(base: Folder, name: str, fresh: bool = False) -> Folder:
 
 
 def stream_recommend_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every live message against the stored model and recommend its four best hashtags."""
+    """Score every live message against the stored model and recommend its four best hashtags.
+
+    Streams `live_feed` and reads the model tables. Records that are no messages are skipped, and redeliveries are
+    scored again. Returns `record_id, tag, score, rank`.
+    """
     job = Recommender(run_folder(output_folder(spark, out_dir), "serving"), read_service_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
@@ -177,14 +181,20 @@ def stream_recommend_tags(spark: SparkSession, data_dir: str, out_dir: str | Non
 def stream_recommend_tracked(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = DEFAULT_KEYWORD
 ) -> DataFrame:
-    """Recommend four hashtags for just the live messages about the keyword that the model was trained for."""
+    """Recommend four hashtags for just the live messages about the keyword that the model was trained for.
+
+    Like `stream_recommend_tags`, for the messages that have every word of `keyword`.
+    """
     folder = run_folder(output_folder(spark, out_dir), "serving_tracked")
     job = Recommender(folder, read_service_model(spark, data_dir), ServingSettings(track=[keyword]))
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
 def recommend_with_place(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recommend four hashtags per live message from its words, tags, mentions and place."""
+    """Recommend four hashtags per live message from its words, tags, mentions and place.
+
+    Like `stream_recommend_tags`, with the location matrix added. Its part of each score is `place_score`.
+    """
     folder = run_folder(output_folder(spark, out_dir), "serving_with_place")
     job = PlaceRecommender(folder, read_service_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
@@ -193,6 +203,10 @@ def recommend_with_place(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_message_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fresh: bool = False
 ) -> DataFrame:
-    """Write a text report per live record: its words, known words, used tags and recommended tags."""
+    """Write a text report per live record: its words, known words, used tags and recommended tags.
+
+    Streams `live_feed` and reads the model tables. `fresh` starts over and replaces the earlier reports. Returns
+    each record's `report` and its parts; the report of a record that is no message is empty.
+    """
     job = Reporter(run_folder(output_folder(spark, out_dir), "reports", fresh), read_service_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))

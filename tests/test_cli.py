@@ -78,10 +78,14 @@ def test_a_job_takes_its_own_parameters_only(spark, odd_tables, capsys):
     assert "no parameter split; it has keyword" in capsys.readouterr().err
 
 
-def test_a_missing_model_is_reported_plainly(spark, tmp_path, capsys):
-    with pytest.raises(SystemExit):
-        tagcue("ask", tmp_path, "pizza")
-    assert "nothing has been published" in capsys.readouterr().err
+def test_missing_input_is_reported_plainly(spark, tmp_path, capsys):
+    for command in (["ask", tmp_path, "pizza"], ["run", "trending_tags", tmp_path]):
+        with pytest.raises(SystemExit):
+            tagcue(*command)
+    assert capsys.readouterr().err.splitlines() == [
+        f"tagcue: nothing has been published in {tmp_path}/model",
+        f"tagcue: there is no table at {tmp_path}/posts.parquet",
+    ]
 
 
 def test_every_job_is_listed_and_documented(capsys):
