@@ -14,6 +14,7 @@ from tagcue.kinds import TAG
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.sources.scratch import Stored, store
 
+# A row with more pairs than this, repeats included, is split.
 BASKET_PAIRS = 4096
 
 
@@ -51,10 +52,14 @@ class Baskets:
         return self._rows.select(*self.key, self._has_item().alias("has_item"))
 
     def pairs(self) -> Stored:
-        """The distinct pairs, with whether their row `has_item` and its `row_pairs` in their kind."""
+        """The distinct pairs, with `has_item` of their row, its `row_pairs` in their kind, and `spells_item`.
+
+        That tells whether the token is spelled like an item of its row. Such twins are never split apart.
+        """
         baskets = self._whole if self._split is None else self._whole.unionByName(self._split)
-        marked = baskets.withColumn("has_item", self._has_item())
-        return Stored(self._unpack(marked, self.kinds, "has_item"), self.pair_count)
+        pairs = self._unpack(baskets.withColumn("has_item", self._has_item()), self.kinds, "has_item", self.primary)
+        marked = pairs.withColumn("spells_item", F.array_contains(self.primary, F.col("token")))
+        return Stored(marked.drop(self.primary), self.pair_count)
 
     def matches(self, kinds: Sequence[str]) -> DataFrame:
         """`*by, row_id, item, kind, token`: the pairs of some kinds, once for each other item of their row."""

@@ -83,13 +83,18 @@ class Interactions:
         """The `cell_counts` with `item_rows, token_rows, total_rows, llr, attracts`."""
         return score_cells(self.with_total_rows(self.cell_counts()), self.tokens, self.primary, self.by)
 
+    def pairs_to_cut(self, limit: int) -> DataFrame:
+        """The pairs of the rows with an item, with the counts that `survives_cut` needs from `limit` upward."""
+        pairs = self.baskets.pairs().where("has_item").select(*self.by, "row_id", "kind", "token", "row_pairs")
+        return with_token_pairs(pairs, self.tokens, self.by, above=limit)
+
     def associations_after_cut(self, limit: int, seed: int = SEED) -> DataFrame:
         """The `associations` of the pairs that survive the interaction cut. `total_rows` stays what it was.
 
         The cut leaves no hot row, token or item. So counts can travel with the pairs and need no lookup, and
         each item's row of A'B can be counted, scored and ranked in one task without shuffling any cell.
         """
-        pairs = with_token_pairs(self.baskets.pairs().where("has_item"), self.tokens, self.by, above=limit)
+        pairs = self.pairs_to_cut(limit)
         same_token = Window.partitionBy("token", "kind", *self.by)
         kept = pairs.where(survives_cut(limit, seed)).withColumn("token_rows", F.count("*").over(same_token))
         item = F.struct(F.col("token").alias("item"), F.col("token_rows").alias("item_rows"))

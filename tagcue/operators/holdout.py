@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcue.functions.text import without_hashtags
-from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
+from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, WORD
+from tagcue.operators.baskets import Baskets
 from tagcue.operators.scoring import Scorer, with_used_marks
 from tagcue.sources.scratch import Stored, store
 
@@ -15,16 +16,13 @@ from tagcue.sources.scratch import Stored, store
 DEFAULT_SPLIT = datetime.datetime(2024, 3, 25, tzinfo=datetime.UTC)
 
 
-def with_tag_echoes(pairs: DataFrame) -> DataFrame:
-    """The distinct tags, words and mentions, with `echo` set on words spelled like a tag of their row.
+def without_tag_echoes(pairs: DataFrame, keep: Sequence[str] = ()) -> Stored:
+    """The distinct tags, words and mentions, without the words spelled like a tag of their row, but for `keep`.
 
     A hashtag stands in the text too, so a model that saw these words would just read the answer.
     """
-    present = {kind: F.bool_or(F.col("kind") == kind).alias(f"is_{kind}") for kind in MODEL_KINDS}
-    spellings = pairs.groupBy("row_id", "token").agg(*present.values())
-    kinds = F.array(*(F.when(F.col(f"is_{kind}"), kind) for kind in MODEL_KINDS))
-    distinct = spellings.withColumn("kind", F.explode(kinds)).where(F.col("kind").isNotNull())
-    return distinct.select("row_id", "kind", "token", (F.col(f"is_{TAG}") & (F.col("kind") == WORD)).alias("echo"))
+    echo = (F.col("kind") == WORD) & F.col("spells_item") & ~F.col("token").isin(list(keep))
+    return Baskets(pairs, MODEL_KINDS).pairs().where(~echo).select("row_id", "kind", "token")
 
 
 def split_by_time(interactions: DataFrame, split: datetime.datetime) -> Stored:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tagcue.session import shuffle_width
 from tagcue.sources.scratch import Stored, store
 
+# Hot keys are found in a sample, and are split until each part is about a quarter of a task's fair share.
 SAMPLED_ROWS_PER_TASK = 400
 SAMPLED_ROWS_PER_SALT = 100
+
 TILE_SIDE = 512
 
 
@@ -76,9 +78,11 @@ def _salted_join(facts: Stored, table: DataFrame, on: list[str], how: str) -> Da
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """The keys to tile. An empty side counts as one row, since the other side is shuffled all the same."""
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     sizes = sides.groupBy(*on).agg(
-        F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
+        F.greatest(F.count_if("is_left"), F.lit(1)).alias("left"),
+        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right"),
     )
     return sizes.where(F.col("left").cast("double") * F.col("right") > TILE_SIDE**2).select(
         *on, *(F.ceil(F.col(side) / TILE_SIDE).alias(f"{side}_tiles") for side in ("left", "right"))

@@ -18,6 +18,7 @@ from tagcue.operators.ranking import best_first
 from tagcue.session import tasks_for
 from tagcue.sources.scratch import Stored, store
 
+# This bounds both the length of a token's list and the matches that a hot row has in one shard.
 CELLS_PER_SHARD = 5_000_000
 
 

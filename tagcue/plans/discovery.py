@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagcue.kinds import TAG, WORD
 from tagcue.operators.cooccurrence import Interactions
 from tagcue.operators.factorisation import k_means, leading_directions, topic_mixture
-from tagcue.operators.holdout import with_tag_echoes
+from tagcue.operators.holdout import without_tag_echoes
 from tagcue.operators.joins import lookup
 from tagcue.operators.pairs import archive_pairs, without_placeholder_tag
 from tagcue.sources.folders import Versions
@@ -42,13 +42,13 @@ def learn_post_topics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Reads `interactions`, without the words that spell a post's tags. Returns `post_id, topic, word_count`.
     """
-    pairs = with_tag_echoes(read_pairs(spark, data_dir, [TAG, WORD]))
-    inputs = pairs.where((F.col("kind") == WORD) & ~F.col("echo"))
-    words = store(inputs.select("row_id", "token", F.lit(1.0)).toDF("row", "column", "value"))
+    pairs = without_tag_echoes(read_pairs(spark, data_dir, [TAG, WORD]))
+    words = pairs.where(F.col("kind") == WORD).select("row_id", "token").renamed(row_id="row", token="column")
     posts = store(words.rows.groupBy("row").agg(F.count("*").alias("word_count")))
     telling = F.col("count").between(MIN_WORD_POSTS, MAX_WORD_SHARE * posts.count)
-    vocabulary = words.part(words.rows.groupBy("column").count().where(telling))
-    topics, weights = topic_mixture(store(lookup(words, vocabulary, ["column"], "semi")), TOPICS, TOPIC_ITERATIONS)
+    vocabulary = store(words.rows.groupBy("column").count().where(telling))
+    entries = store(lookup(words, vocabulary, ["column"], "semi").withColumn("value", F.lit(1.0)))
+    topics, weights = topic_mixture(entries, TOPICS, TOPIC_ITERATIONS)
     Versions(output_folder(spark, out_dir) / "topics").publish(
         words=weights.select("column", F.posexplode("vector")).toDF("word", "topic", "weight")
     )

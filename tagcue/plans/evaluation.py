@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagcue.functions.statistics import rounded
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 from tagcue.operators.cooccurrence import TrainingSettings, train_indicators
-from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time, with_hit_rate, with_tag_echoes
+from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time, with_hit_rate, without_tag_echoes
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.pairs import is_real_tag
 from tagcue.operators.ranking import best_first, top_k
@@ -32,13 +32,12 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, split: datetime.datet
     posts = split_by_time(read_interactions(spark, data_dir), split)
     pairs = store(lookup(read_pairs(spark, data_dir, MODEL_KINDS), posts, ["row_id"])).rows
     earlier = pairs.where("training")
-    later = store(with_tag_echoes(pairs.where(~F.col("training"))))
+    later = without_tag_echoes(pairs.where(~F.col("training")), keep=[PLACEHOLDER])
     truth = later.rows.where(is_real_tag()).select("row_id", F.col("token").alias("item"))
     test_posts = store(truth.groupBy("row_id").agg(F.count("*").alias("true_tags")))
 
     model = train_indicators(earlier, TrainingSettings(kinds=[WORD, MENTION]))
-    gives_away = (F.col("kind") == TAG) | (F.col("echo") & (F.col("token") != PLACEHOLDER))
-    clues = lookup(later.where(~gives_away), test_posts, ["row_id"], "semi").drop("echo")
+    clues = lookup(later.where(F.col("kind") != TAG), test_posts, ["row_id"], "semi")
     proposed = Scorer(model.where(F.col("item") != PLACEHOLDER).drop("rank")).recommend(clues)
     by_indicators = _quality("indicators", truth.join(proposed, ["row_id", "item"]), test_posts)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagcue.functions.statistics import rounded
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 from tagcue.operators.cooccurrence import Interactions
-from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time, with_tag_echoes
+from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time, without_tag_echoes
 from tagcue.operators.joins import lookup
 from tagcue.operators.pairs import is_real_tag, without_placeholder_tag
 from tagcue.operators.ranking import best_first, top_k
@@ -41,8 +41,9 @@ def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     scorer = Scorer(with_used_marks(indicators.where(F.col("item") != PLACEHOLDER)))
     tagged = store(read_pairs(spark, data_dir).where(is_real_tag()).select("row_id").distinct())
+    pairs = without_tag_echoes(read_pairs(spark, data_dir))
     candidates = scorer.scores(
-        lookup(_pairs_without_echoes(spark, data_dir), tagged, ["row_id"], "semi"),
+        lookup(pairs, tagged, ["row_id"], "semi"),
         label=F.bool_or("used").cast("double"),
         unscored=F.bool_and("used"),
         **{kind: weight_sum(F.col("kind") == kind) / SCORE_SCALE for kind in MODEL_KINDS},
@@ -88,7 +89,7 @@ def learn_tag_classifier(
     score, rank`.
     """
     posts = split_by_time(read_interactions(spark, data_dir), split)
-    usable = store(lookup(_pairs_without_echoes(spark, data_dir), posts, ["row_id"])).rows
+    usable = store(lookup(without_tag_echoes(read_pairs(spark, data_dir)), posts, ["row_id"])).rows
     classifiers = Versions(output_folder(spark, out_dir) / "classifier")
     weights = classifiers.publish(weights=fit_classifier(usable.where("training")))["weights"]
     is_new = ~F.col("training")
@@ -99,10 +100,6 @@ def learn_tag_classifier(
     return best.toDF("post_id", "tag", "score", "rank")
 
 
-def _pairs_without_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_tag_echoes(read_pairs(spark, data_dir, MODEL_KINDS)).where(~F.col("echo")).drop("echo")
-
-
 def _regression_terms(examples: DataFrame) -> list[tuple[str, float]]:
     """The coefficient of each kind, and the intercept."""
     # MLlib's penalty is half of `regParam` times the squared coefficients.

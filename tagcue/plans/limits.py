@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagcue.kinds import MODEL_KINDS, TAG, WORD
 from tagcue.operators.cooccurrence import Interactions, best_indicators, score_cells
-from tagcue.operators.downsampling import survives_cut, with_token_pairs
+from tagcue.operators.downsampling import survives_cut
 from tagcue.operators.joins import tiled_join
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import Scorer
@@ -60,7 +60,7 @@ def interaction_cut_effect(spark: SparkSession, data_dir: str, limits: Sequence[
     """
     posts = Interactions(read_pairs(spark, data_dir), [WORD])
     lowest = F.coalesce(*(F.when(survives_cut(limit), limit) for limit in sorted(limits)), F.lit(UNLIMITED))
-    counted = with_token_pairs(posts.baskets.pairs().where("has_item"), posts.tokens, above=min(limits))
+    counted = posts.pairs_to_cut(min(limits))
     marked = store(counted.select("row_id", "kind", "token", lowest.alias("lowest"))).rows
     tokens = store(_count_at_each_limit(marked, limits, ["kind", "token"], "token_rows"))
     sizes = tokens.rows.groupBy("max_interactions").agg(F.sum("token_rows").alias("kept_pairs"))

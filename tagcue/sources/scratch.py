@@ -45,6 +45,9 @@ class Stored:
     def renamed(self, **names: str) -> "Stored":
         return replace(self, rows=self.rows.withColumnsRenamed(names))
 
+    def select(self, *names: str) -> "Stored":
+        return replace(self, rows=self.rows.select(*names))
+
     def where(self, condition: Column | str) -> "Stored":
         return replace(self, rows=self.rows.where(condition))
 
@@ -113,7 +116,17 @@ def _size(value: Column, data_type: DataType) -> Column:
     elif isinstance(data_type, StructType):
         content = sum(_size(value[member.name], member.dataType) for member in data_type)
     elif isinstance(data_type, ArrayType):
-        content = F.aggregate(value, slot, lambda total, item: total + _size(item, data_type.elementType))
+        content = _elements_size(value, data_type.elementType)
     else:
         return slot
     return slot + F.coalesce(content, F.lit(0))
+
+
+def _elements_size(values: Column, element_type: DataType) -> Column:
+    """Flat lists are measured without a lambda, which Spark would interpret for every element."""
+    slots = F.array_size(values).cast("bigint") * 8
+    if isinstance(element_type, StringType):
+        return slots + F.octet_length(F.concat_ws("", values))
+    if isinstance(element_type, StructType | ArrayType):
+        return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, item: total + _size(item, element_type))
+    return slots

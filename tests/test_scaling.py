@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tagcue.operators import model_layouts
+from tagcue.operators import joins, model_layouts
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import Scorer
@@ -72,6 +72,20 @@ def test_a_tiled_join_spreads_the_matches_of_a_hot_key(wide_spark):
     assert busiest_task_share(joined) < 5 / TASKS
 
 
+def test_a_hot_key_without_partners_is_spread_before_the_join(wide_spark, monkeypatch):
+    left, right = skewed(wide_spark, 9000, "left_id"), wide_spark.range(1, 100).toDF("key")
+    repartition, shuffled = type(left).repartition, []
+
+    def recording_repartition(rows, *arguments):
+        shuffled.append(repartition(rows, *arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(joins, "TILE_SIDE", 16)
+    monkeypatch.setattr(type(left), "repartition", recording_repartition)
+    assert tiled_join(left, right, ["key"]).count() == 66
+    assert busiest_task_share(shuffled[0]) < 3 / TASKS
+
+
 def test_tasks_follow_the_work(wide_spark):
     expected = {0: 1, 2e5: 4, 3e7: TASKS, 9e7: 3 * TASKS, 1e15: MOST_WAVES * TASKS}
     assert {rows: tasks_for(wide_spark, rows) for rows in expected} == expected
