@@ -19,8 +19,9 @@ from tagcue.sources.folders import Versions
 from tagcue.sources.scratch import Stored, output_folder, store
 from tagcue.sources.tables import read_table
 
+# Most authors use few tags, so the factors need strong regularisation. Near `alpha` it would flatten them to 0.
 FACTORS = 32
-ALS_SETTINGS = {"rank": FACTORS, "maxIter": 6, "regParam": 0.1, "alpha": 8.0, "seed": 7}
+ALS_SETTINGS = {"rank": FACTORS, "maxIter": 6, "regParam": 2.0, "alpha": 8.0, "seed": 7}
 FEWEST_RATINGS_PER_BLOCK = 10_000
 
 # The search starts with this many strongest tags of this many strongest factors of an author.
