@@ -24,7 +24,7 @@ def lookup(facts: DataFrame | Stored, table: Stored, on: Sequence[str], how: str
     if table.broadcastable:
         rows = facts.rows if isinstance(facts, Stored) else facts
         return rows.join(F.broadcast(table.rows), list(on), how)
-    return _salted_join(facts if isinstance(facts, Stored) else store(facts), table.rows, list(on), how)
+    return salted_join(facts if isinstance(facts, Stored) else store(facts), table.rows, list(on), how)
 
 
 def rows_with_keys(log: DataFrame, keys: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def hot_keys(facts: Stored, on: Sequence[str]) -> DataFrame:
     return F.broadcast(store(salts.where(F.col("salts") > 1)).rows)
 
 
-def _salted_join(facts: Stored, table: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(facts: Stored, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """`lookup` by shuffle, for a table that is known to grow with the facts."""
     hot = hot_keys(facts, on).withColumnRenamed("salts", "_salts")
     salt = _one_of("_salts", [*facts.rows.columns, F.spark_partition_id()])
     scattered = facts.rows.join(hot, on, "left").select(*facts.rows.columns, salt.alias("_salt"))

@@ -6,7 +6,7 @@ so readers see all of it or none of it, and replacing output means publishing a
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
     @cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -80,6 +84,13 @@ class Folder:
         if target.exists() or not self._file_system.rename(staging._location, target._location):
             raise FileExistsError(f"could not publish {target.path}: is another job writing there?")
 
+    def put(self, name: str, content: bytes) -> str:
+        """Add one small file that does not exist yet, and return its full path."""
+        location = self._file_system.makeQualified((self / name)._location)
+        with closing(self._file_system.create(location, False)) as stream:
+            stream.write(content)
+        return location.toString()
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet table in the folder, with its columns in the order of `schema`."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

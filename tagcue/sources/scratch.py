@@ -59,7 +59,7 @@ class Stored:
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write rows to scratch space. `metrics` are aggregates to compute in the same pass."""
     observation = Observation()
-    row_size = sum(_size(F.col(column.name), column.dataType) for column in rows.schema)
+    row_size = sum(_size(F.col(f"`{column.name.replace('`', '``')}`"), column.dataType) for column in rows.schema)
     observed = rows.observe(
         observation,
         F.count("*").alias("_count"),
