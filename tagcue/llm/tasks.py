@@ -1,0 +1,133 @@
+"""Running Python inside Spark tasks, on Arrow batches and in bounded memory."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+from typing import Any
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
+
+from tagcue.session import shuffle_width
+from tagcue.sources.scratch import shared_folder
+
+# Rows that are Python objects at one time. The rest of a batch stays in Arrow's compact form.
+ROWS_AT_ONCE = 256
+
+
+class Memo(dict):
+    """The results of a function of words, in bounded memory.
+
+    Very long words are not kept. When it is full the newest quarter goes, since frequent words come early.
+    """
+
+    def __init__(self, function: Callable, capacity: int = 600_000, longest: int = 64):
+        self.function, self.capacity, self.longest = function, capacity, longest
+
+    def __missing__(self, word):
+        result = self.function(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.capacity:
+                for _ in range(self.capacity // 4 + 1):
+                    self.popitem()
+            self[word] = result
+        return result
+
+
+def utf8(text: Column | str) -> Column:
+    """A text as bytes. A null text is an empty one."""
+    return F.coalesce(text, F.lit("")).cast("binary")
+
+
+def row_function(spark: SparkSession, function: Callable[..., Any], returns: str) -> Callable[..., Column]:
+    """A column function that calls `function` once for each row.
+
+    The function is broadcast with the model it is bound to, so a worker loads it once for all its tasks.
+    The caller answers for the model's size.
+    """
+    _ship_package(spark.sparkContext)
+    shared = spark.sparkContext.broadcast(function)
+    result_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(result_type)
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        results = [pa.array([], arrow_type)]
+        for start in range(0, len(columns[0]), ROWS_AT_ONCE):
+            values = (column.slice(start, ROWS_AT_ONCE).to_pylist() for column in columns)
+            results.append(pa.array(list(map(shared.value, *values)), arrow_type))
+        return pa.concat_arrays(results)
+
+    # The mark only keeps the optimiser from copying the call into a filter on its result.
+    return F.arrow_udf(on_batch, result_type).asNondeterministic()
+
+
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each partition, as tuples, through a function that yields batches as dictionaries of columns."""
+    _ship_package(rows.sparkSession.sparkContext)
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(_tuples(batches)):
+            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+
+    return rows.mapInArrow(on_partition, schema)
+
+
+def map_blocks(
+    rows: DataFrame, by: Sequence[str], function: Callable[[list[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Turn each block of rows, in the order of their columns, into result rows. The caller bounds the blocks.
+
+    Many blocks share one Arrow batch, so millions of tiny ones cost little.
+    """
+    block_of = itemgetter(*map(rows.columns.index, by))
+    names = DataType.fromDDL(schema).names
+
+    def on_partition(partition: Iterator[tuple]) -> Iterator[dict]:
+        results = (result for _, block in groupby(partition, block_of) for result in function(list(block)))
+        for batch in chunks(results, lambda _: 1, 16 * ROWS_AT_ONCE):
+            yield dict(zip(names, zip(*batch)))
+
+    dealt = rows.repartition(shuffle_width(rows.sparkSession), *by)
+    return map_rows(dealt.sortWithinPartitions(*dict.fromkeys([*by, *rows.columns])), on_partition, schema)
+
+
+def chunks(items: Iterable, size_of: Callable[[Any], int], size: int) -> Iterator[list]:
+    """Consecutive items in lists, each of which ends as soon as it has reached a size."""
+    chunk, filled = [], 0
+    for item in items:
+        chunk.append(item)
+        filled += size_of(item)
+        if filled >= size:
+            yield chunk
+            chunk, filled = [], 0
+    if chunk:
+        yield chunk
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns))
+
+
+@cache
+def _ship_package(context: SparkContext) -> None:
+    """Send this library to the executors by way of the shared folder, so that it need not be installed there."""
+    package = Path(__file__).parent.parent
+    if not package.is_dir():
+        return  # It was imported from an archive, which spark-submit has sent already.
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = shared_folder(SparkSession.active()).kept_until_exit("tagcue-code")
+    context.addPyFile(folder.put(f"{folder.name}.zip", content.getvalue()))
