@@ -1,23 +1,20 @@
 """Helpers for comparing jobs with SQL and with expected rows."""
 
-import glob
 import io
 import math
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 
-from tagcue.sources.tables import SCHEMAS
-
 
 def connect(data_dir):
     """An in-process DuckDB with a view for each table in a folder."""
     database = duckdb.connect()
     database.sql("SET timezone = 'UTC'")
-    for name in SCHEMAS:
-        files = glob.glob(f"{data_dir}/{name}.parquet/*.parquet") or glob.glob(f"{data_dir}/{name}.parquet")
-        if files:
-            database.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files})")
+    for table in Path(data_dir).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        database.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 
