@@ -12,10 +12,10 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagcue.llm.corpus import sized, unused_name, with_fields
+from tagcue.llm.corpus import sized, unused_name, utf8, with_fields
 from tagcue.llm.suffix_automaton import SuffixAutomaton
-from tagcue.llm.tasks import row_function, utf8
 from tagcue.sources.scratch import store
+from tagcue.tasks import row_function
 
 # Lower-cases A-Z and blanks the ASCII characters that are no letter or digit. Byte positions stay as they are.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()

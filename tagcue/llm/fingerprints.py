@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcue.llm.hashing import hashes
-from tagcue.llm.tasks import row_function
+from tagcue.tasks import row_function
 
 # A signature has 2^8 one-byte slots. The standard error of a likeness is then 0.03 at most.
 SLOT_BITS = 8

@@ -14,10 +14,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagcue.llm.corpus import utf8
 from tagcue.llm.hashing import hashes, run_hashes
 from tagcue.llm.ordering import with_rank
-from tagcue.llm.tasks import chunks, map_rows, row_function, utf8
 from tagcue.sources.scratch import store
+from tagcue.tasks import chunks, map_rows, row_function
 
 # The models have 2^18 counts each, however large the corpus.
 BUCKET_BITS = 18

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tagcue.llm.corpus import unused_name, with_fields
 from tagcue.llm.hashing import counted
-from tagcue.llm.tasks import chunks, map_rows, row_function
 from tagcue.operators.ranking import best_first, top_k
+from tagcue.tasks import chunks, map_rows, row_function
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 500

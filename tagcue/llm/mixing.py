@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tagcue.llm import cube
 from tagcue.llm.corpus import row_key, sized, unused_name
 from tagcue.llm.ordering import with_rank
-from tagcue.llm.tasks import map_blocks
 from tagcue.operators.joins import lookup
 from tagcue.sources.scratch import Stored, store
+from tagcue.tasks import map_blocks
 
 BLOCK_UNITS = 256
 

@@ -19,12 +19,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagcue.llm.corpus import row_key, sized, unused_name
+from tagcue.llm.corpus import row_key, sized, unused_name, utf8
 from tagcue.llm.minhash import Similarity, confirmed_roots
-from tagcue.llm.tasks import map_blocks, row_function, utf8
 from tagcue.operators.graphs import connected_components
 from tagcue.operators.joins import lookup, salted_join
 from tagcue.sources.scratch import Stored, store
+from tagcue.tasks import map_blocks, row_function
 
 # A block holds about this many shingles, and each text counts as some more, so that it has at most 512 texts.
 BLOCK_SHINGLES = 2**19

@@ -14,7 +14,8 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tagcue.llm.tasks import Memo, row_function
+from tagcue.llm.memo import Memo
+from tagcue.tasks import row_function
 
 # How unigram tokenizers write a space, and how far below the worst piece they score an unknown character.
 SPACE = "▁"

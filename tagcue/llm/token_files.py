@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagcue.llm import grammar
+from tagcue.llm.corpus import utf8
 from tagcue.llm.grammar import Grammar
-from tagcue.llm.tasks import Memo, chunks, map_rows, utf8
+from tagcue.llm.memo import Memo
 from tagcue.sources.folders import Folder, Versions
+from tagcue.tasks import chunks, map_rows
 
 ID = np.dtype("<u4")
 SHARDS_PER_FILE = 16
