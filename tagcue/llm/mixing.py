@@ -21,7 +21,8 @@ from tagcue.operators.joins import lookup
 from tagcue.sources.scratch import Stored, store
 from tagcue.tasks import map_blocks
 
-BLOCK_UNITS = 256
+# Enough documents to make up for one that is a hundred times as long as is usual.
+BLOCK_UNITS = 1024
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _UNITS = (
