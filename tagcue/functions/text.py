@@ -92,6 +92,11 @@ def bare_id(qualified_id: Column | str) -> Column:
     return F.substring_index(qualified_id, ":", -1)
 
 
+def id_order(message_id: str) -> Column:
+    """A number to sort and search a table by, which keeps ids that were issued together near each other."""
+    return F.coalesce(F.col(message_id).try_cast("bigint"), F.xxhash64(message_id))
+
+
 def id_number(text: Column) -> Column:
     """An id of 1 to 18 ASCII digits as an exact integer; null for any other text."""
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))

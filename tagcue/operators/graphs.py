@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagcue.operators.joins import lookup
 from tagcue.session import shuffle_width
-from tagcue.sources.scratch import Stored, store
+from tagcue.sources.scratch import Generations, Stored, store
 
 
 def with_shares(edges: Stored) -> DataFrame:
@@ -47,16 +47,18 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
     own = neighbours.groupBy("target").agg(F.max("weight").alias("weight"))
     voters = store(neighbours.unionByName(own.withColumn("source", F.col("target"))))
     ballots = voters.rows.withColumn("label", F.col("source"))
+    generations = Generations(edges.sparkSession)
     for _ in range(iterations):
         votes = ballots.groupBy("target", "label").agg(
             F.sum("weight").alias("votes"), F.bool_or(F.col("source") == F.col("target")).alias("held")
         )
         winner = F.min(F.struct(-F.col("votes"), "label", "held")).alias("winner")
         winners = votes.groupBy(F.col("target").alias("node")).agg(winner)
-        labels = store(winners.select("node", "winner.label", "winner.held"), changed=F.count_if(~F.col("held")))
-        if not labels.metrics["changed"]:
-            break
-        ballots = lookup(voters, labels.renamed(node="source"), ["source"])
+        with generations.next():
+            labels = store(winners.select("node", "winner.label", "winner.held"), changed=F.count_if(~F.col("held")))
+            if not labels.metrics["changed"]:
+                break
+            ballots = lookup(voters, labels.renamed(node="source"), ["source"])
     return nodes.join(labels.rows, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
@@ -65,13 +67,15 @@ def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     links = store(edges.select("source", "target"))
     hops = 0
     candidates = seeds.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("seed"))
+    generations = Generations(edges.sparkSession)
     while True:
         nearest = candidates.groupBy("node").agg(F.min(F.struct("hops", "seed")).alias("nearest"))
-        reached = store(nearest.select("node", "nearest.*"), frontier=F.count_if(F.col("hops") == hops))
-        if not reached.metrics["frontier"]:
-            return reached.rows
-        frontier = reached.part(reached.rows.where(F.col("hops") == hops)).renamed(node="source")
-        steps = lookup(links, frontier, ["source"]).select("target", F.col("hops") + 1, "seed")
+        with generations.next():
+            reached = store(nearest.select("node", "nearest.*"), frontier=F.count_if(F.col("hops") == hops))
+            if not reached.metrics["frontier"]:
+                return reached.rows
+            frontier = reached.part(reached.rows.where(F.col("hops") == hops)).renamed(node="source")
+            steps = lookup(links, frontier, ["source"]).select("target", F.col("hops") + 1, "seed")
         candidates = reached.rows.union(steps)
         hops = hops + 1
 
@@ -89,12 +93,14 @@ def walk_with_restart(seeds: DataFrame, edges: DataFrame, steps: int, restart: f
         return starts.rows.select(F.col("node").alias("seed"), "node", F.lit(probability).alias("probability"))
 
     walkers = starts.part(at_seed(1.0))
+    generations = Generations(edges.sparkSession)
     for _ in range(steps):
         moved = lookup(moves, walkers.renamed(node="source"), ["source"]).select(
             "seed", "target", (1 - restart) * F.col("probability") * F.col("share")
         )
         arrivals = at_seed(restart).union(moved).groupBy("seed", "node")
-        walkers = store(arrivals.agg(F.sum("probability").alias("probability")))
+        with generations.next():
+            walkers = store(arrivals.agg(F.sum("probability").alias("probability")))
     return walkers.rows
 
 
@@ -107,16 +113,18 @@ def page_rank(nodes: DataFrame, edges: Stored, iterations: int, damping: float)
     size = max(roster.count, 1)
     values = roster.part(roster.rows.select("node", F.lit(1 / size).alias("value")))
     unsent = roster.metrics["idle"] / size
+    generations = Generations(nodes.sparkSession)
     for _ in range(iterations):
         sent = lookup(moves, values.renamed(node="source"), ["source"]).select(
             F.col("target").alias("node"), (damping * F.col("value") * F.col("share")).alias("value")
         )
         granted = roster.rows.withColumn("value", F.lit((1 - damping + damping * unsent) / size))
         received = granted.unionByName(sent, allowMissingColumns=True).groupBy("node")
-        values = store(
-            received.agg(F.sum("value").alias("value"), F.max("sends").alias("sends")),
-            unsent=F.sum(F.when(idle, F.col("value"))),
-        )
+        with generations.next():
+            values = store(
+                received.agg(F.sum("value").alias("value"), F.max("sends").alias("sends")),
+                unsent=F.sum(F.when(idle, F.col("value"))),
+            )
         unsent = values.metrics["unsent"] or 0.0
     return values.rows.select("node", "value")
 

@@ -28,14 +28,27 @@ def lookup(facts: DataFrame | Stored, table: Stored, on: Sequence[str], how: str
 
 
 def rows_with_keys(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a long log that have one of some keys.
+    """The rows of a long log that have one of some keys, whose first column is a number.
 
-    The range of the first key column goes into the scan. If it grows with time, as ids do, old files are skipped.
+    If the log is sorted by that column, or it grows with time, only the rows near the keys are read.
     """
-    leading = F.col(keys.columns[0])
-    wanted = store(keys.distinct(), least=F.min(leading), greatest=F.max(leading))
-    in_range = leading.between(F.lit(wanted.metrics["least"]), F.lit(wanted.metrics["greatest"]))
-    return lookup(log.where(in_range), wanted, keys.columns, "semi")
+    wanted = store(keys.distinct())
+    leading = keys.columns[0]
+    return lookup(log.where(near_any(wanted.rows, leading, leading, leading)), wanted, keys.columns, "semi")
+
+
+def near_any(wanted: DataFrame, number: str, low: str, high: str, margin: int = 0) -> Column:
+    """A condition for a scan that holds at least where `low` to `high` comes within `margin` of a wanted `number`.
+
+    It is a few ranges, which are narrower near the median. So an outlier, such as a very late record, gets a range
+    of its own and does not pull in all that lies between it and the rest.
+    """
+    offset = F.col(number).cast("double") - wanted.agg(F.percentile_approx(number, 0.5)).scalar()
+    # At most two rings for each bit of the offset, on either side.
+    ring = F.signum(offset) * F.ceil(2 * F.log2(F.abs(offset) + 1))
+    rings = wanted.groupBy(ring).agg(F.min(number), F.max(number)).collect()
+    ranges = [f"{high} >= {least - margin} AND {low} <= {greatest + margin}" for _, least, greatest in sorted(rings)]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], largest: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Output folders on any Hadoop file system.
 
-Output is never overwritten or deleted. It is written under a hidden name and renamed when it is complete,
+Output is never overwritten. It is written under a hidden name and renamed when it is complete,
 so readers see all of it or none of it, and replacing output means publishing a higher version.
 """
 
@@ -73,15 +73,22 @@ class Folder:
         try:
             yield folder
         finally:
-            self._file_system.delete(folder._location, True)
+            folder.discard()
+
+    def discard(self) -> None:
+        """Remove a folder. Only for one that the caller has made itself in this run."""
+        self._file_system.delete(self._location, True)
 
     @contextmanager
     def publishing(self, name: str) -> Iterator["Folder"]:
         """Yield a hidden folder that becomes the subfolder `name` if the block succeeds."""
         staging = (self / f"_staging-{uuid.uuid4().hex}").create()
-        target = self / name
         yield staging
-        if target.exists() or not self._file_system.rename(staging._location, target._location):
+        staging.publish_as(self / name)
+
+    def publish_as(self, target: "Folder") -> None:
+        """Rename finished output to a name that is not taken."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
             raise FileExistsError(f"could not publish {target.path}: is another job writing there?")
 
     def put(self, name: str, content: bytes) -> str:

@@ -4,6 +4,7 @@ A batch is published once: adding a number that is already there does nothing. T
 at-least-once delivery of a restarted job into exactly-once output.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from tagcue.sources.folders import Folder
 
+PARTS_PER_COMPACTION = 8
+
+# A search in a sorted table reads at least one Parquet page, so its pages are short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
+
 
 def publish_once(folder: Folder, batch_id: int, write: Callable[[Folder], object]) -> Folder:
     """Have `write` fill the subfolder of a batch unless an earlier attempt did, and return that subfolder."""
@@ -35,57 +41,91 @@ class BatchLog:
         written = publish_once(self.folder, batch_id, lambda folder: folder.write(rows, self.partition_by))
         return written.read(self.schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
-        if before is None:
-            return self.folder.read(self.schema)
+    def latest(self) -> int:
+        """The number of the last batch, or -1."""
+        return max(self.folder.numbers_of("batch"), default=-1)
+
+    def read(self, before: float = math.inf, after: int = -1) -> DataFrame:
+        """The rows of all batches, or of those between two."""
         numbered = self.folder.read(StructType(list(self.schema)).add("batch", "long"))
-        return numbered.where(numbered.batch < before).drop("batch")
+        return numbered.where((numbered.batch > after) & (numbered.batch < before)).drop("batch")
 
 
 class MergedTable:
     """A keyed table into which batches are merged by `combine`, an aggregation whose output is valid input.
 
-    A batch is stored as a delta, which readers combine with the last snapshot. A new snapshot is written
-    once the deltas outweigh the old one, so the cost of a merge follows the batch and not the table.
+    Each batch is a part of its own, but every 8th takes in the seven before it, every 64th the 63 before it, and so
+    on. So both the number of parts and the times that a row is rewritten grow only logarithmically. A table that is
+    searched by a column should be `sorted_by` it, which lets a scan skip all but the rows near the wanted ones.
+
+    Parts that were taken in are removed once no replay can need them, if this object wrote them. Those of
+    earlier runs are never read again, and `superseded` lists them.
     """
 
-    def __init__(self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame], sorted_by: str | None = None
+    ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.combine = combine
+        self.sorted_by = sorted_by
+        self._written: set[Folder] = set()
 
-    def has(self, batch_id: int) -> bool:
-        return any((self.folder / f"{part}={batch_id}").exists() for part in ("snapshot", "delta"))
+    def latest(self) -> int:
+        """The number of the last batch that was merged, or -1."""
+        return max(self.folder.numbers_of("batch"), default=-1)
 
     def merge(self, batch_id: int, rows: DataFrame, combined: bool = False) -> None:
         """Merge the rows of a batch. `combined` says that they have each key once already."""
-        if self.has(batch_id):
+        if batch_id <= self.latest():
             return
+        for part in self._written.intersection(self.superseded()):
+            part.discard()
+            self._written.remove(part)
         rows = rows.select(self.schema.names)
-        parts = self._parts()
-        snapshot_due = not parts or sum(delta.size() for delta in parts[1:]) >= parts[0].size()
-        if snapshot_due and parts:
-            rows = rows.unionByName(self._scan(parts))
-            combined = False
-        with self.folder.publishing(f"{'snapshot' if snapshot_due else 'delta'}={batch_id}") as staging:
-            staging.write(rows if combined else self.combine(rows))
+        taken_in = [number for number in self._current() if number >= _first_in(batch_id)]
+        if taken_in or not combined:
+            rows = self.combine(rows.unionByName(self._scan(taken_in)))
+        if self.sorted_by:
+            order = dict.fromkeys([self.sorted_by, *self.schema.names])
+            rows = (rows.repartitionByRange(*order) if taken_in else rows).sortWithinPartitions(self.sorted_by)
+        with self.folder.publishing(f"batch={batch_id}") as staging:
+            rows.write.mode("append").options(**_SHORT_PAGES if self.sorted_by else {}).parquet(staging.path)
+        self._written.add(self._part(batch_id))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._parts()
-        return self.combine(self._scan(parts)).select(self.schema.names) if parts[1:] else self._scan(parts)
-
-    def uncombined(self, before: int) -> DataFrame:
-        """Snapshot and deltas as they were before a batch, for callers that filter before they combine."""
-        return self._scan(self._parts(before))
-
-    def _parts(self, before: float = float("inf")) -> list[Folder]:
-        snapshots = [number for number in self.folder.numbers_of("snapshot") if number < before]
-        if not snapshots:
-            return []
-        deltas = [number for number in self.folder.numbers_of("delta") if snapshots[-1] < number < before]
-        return [self.folder / f"snapshot={snapshots[-1]}", *(self.folder / f"delta={n}" for n in deltas)]
-
-    def _scan(self, parts: Sequence[Folder]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        current = self._current()
+        return self.combine(self._scan(current)).select(self.schema.names) if current[1:] else self._scan(current)
+
+    def uncombined(self, before: float = math.inf) -> DataFrame:
+        """The parts as they were before a batch, for callers that filter before they combine."""
+        return self._scan(self._current(before))
+
+    def superseded(self) -> list[Folder]:
+        """The parts that later ones have taken in."""
+        current = self._current()
+        return [self._part(number) for number in self.folder.numbers_of("batch") if number not in current]
+
+    def _current(self, before: float = math.inf) -> list[int]:
+        current = []
+        for number in reversed(self.folder.numbers_of("batch")):
+            if number < before:
+                current.append(number)
+                before = _first_in(number)
+        return current
+
+    def _part(self, number: int) -> Folder:
+        return self.folder / f"batch={number}"
+
+    def _scan(self, numbers: Sequence[int]) -> DataFrame:
+        rows = self.folder.spark.read.schema(self.schema).parquet(*(self._part(number).path for number in numbers))
+        return rows if numbers else rows.limit(0)
+
+
+def _first_in(part: int) -> int:
+    """The first batch that a part holds."""
+    span = 1
+    while (part + 1) % (span * PARTS_PER_COMPACTION) == 0:
+        span *= PARTS_PER_COMPACTION
+    return part + 1 - span

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagcue.kinds import ALL_KINDS, TAG
+from tagcue.operators.joins import lookup
 from tagcue.sources.folders import Folder, Versions
+from tagcue.sources.scratch import Stored, store
 from tagcue.sources.tables import read_table
 
 DICTIONARY_SCHEMA = "kind string, token string, ordinal bigint"
@@ -59,16 +61,15 @@ def decode_cells(cells: DataFrame, dictionary: DataFrame) -> DataFrame:
     Cells that name their kind are numbered within it. The others are numbered across all kinds.
     """
     key = ["kind", "token_ordinal"] if "kind" in cells.columns else ["token_ordinal"]
-    return cells.join(_tags(dictionary), "tag_ordinal", "left").join(_tokens(dictionary), key, "left")
+    tags, tokens = _lookup_tables(dictionary)
+    return lookup(lookup(cells, tags, ["tag_ordinal"], "left"), tokens, key, "left")
 
 
 def encode_cells(indicators: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Indicators as cells of ordinals; null where the dictionary lacks the text."""
-    return (
-        indicators.join(_tags(dictionary), "item", "left")
-        .join(_tokens(dictionary), ["kind", "token"], "left")
-        .select("kind", "tag_ordinal", "token_ordinal", "weight")
-    )
+    tags, tokens = _lookup_tables(dictionary)
+    cells = lookup(lookup(indicators, tags, ["item"], "left"), tokens, ["kind", "token"], "left")
+    return cells.select("kind", "tag_ordinal", "token_ordinal", "weight")
 
 
 class ModelStore:
@@ -129,10 +130,8 @@ class DailyModels:
         }
 
 
-def _tags(dictionary: DataFrame) -> DataFrame:
-    tags = dictionary.where(F.col("kind") == TAG)
-    return tags.select(F.col("token").alias("item"), F.col("ordinal").alias("tag_ordinal"))
-
-
-def _tokens(dictionary: DataFrame) -> DataFrame:
-    return dictionary.select("kind", "token", F.col("ordinal").alias("token_ordinal"))
+def _lookup_tables(dictionary: DataFrame) -> tuple[Stored, Stored]:
+    """The entries that a cell's tag and its token can name, measured, since one token may be in every tag's row."""
+    entries = store(dictionary.select("kind", "token", "ordinal"))
+    tags = entries.where(F.col("kind") == TAG).select("token", "ordinal")
+    return tags.renamed(token="item", ordinal="tag_ordinal"), entries.renamed(ordinal="token_ordinal")

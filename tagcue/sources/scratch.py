@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tagcue.sources.folders import Folder
 
@@ -23,7 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.tagcue.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# This application's scratch folder in each shared folder, and that of the innermost `short_lived_scratch`.
+# This application's scratch folder in each shared folder, and that of the innermost block with its own.
 _application_scratch: dict[str, str] = {}
 _block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
@@ -77,12 +77,26 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Free what is stored inside the block when it ends. Anything else stays until the application ends."""
-    with _scratch_folder(spark).temporary() as folder:
-        outer = _block_scratch.set(folder.path)
-        try:
+    with _scratch_folder(spark).temporary() as folder, _storing_in(folder):
+        yield
+
+
+class Generations:
+    """Scratch space for something that is replaced again and again, such as the state of an iteration."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._current: Folder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """What is stored inside the block replaces what was stored inside the one before, which is freed after it."""
+        folder = (_scratch_folder(self._spark) / uuid.uuid4().hex).create()
+        with _storing_in(folder):
             yield
-        finally:
-            _block_scratch.reset(outer)
+        previous, self._current = self._current, folder
+        if previous:
+            previous.discard()
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
@@ -91,27 +105,42 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that all executors share. Only a single-machine session may go without naming one."""
+    """The folder that all executors share.
+
+    Only a single-machine session may go without naming one. It gets a stand-in that goes away with the application.
+    """
     path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tagcue-"))
-        path = spark.sparkContext.getCheckpointDir()
+        return _own_folder_in(Folder(spark, f"file://{tempfile.gettempdir()}"))
     return Folder(spark, path)
 
 
+@contextmanager
+def _storing_in(folder: Folder) -> Iterator[None]:
+    outer = _block_scratch.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(outer)
+
+
 def _scratch_folder(spark: SparkSession) -> Folder:
-    shared = shared_folder(spark)
-    if shared.path not in _application_scratch:
-        _application_scratch[shared.path] = shared.kept_until_exit("tagcue-scratch").path
-    return Folder(spark, _block_scratch.get() or _application_scratch[shared.path])
+    block = _block_scratch.get()
+    return Folder(spark, block) if block else _own_folder_in(shared_folder(spark))
+
+
+def _own_folder_in(parent: Folder) -> Folder:
+    if parent.path not in _application_scratch:
+        _application_scratch[parent.path] = parent.kept_until_exit("tagcue-scratch").path
+    return Folder(parent.spark, _application_scratch[parent.path])
 
 
 def _size(value: Column, data_type: DataType) -> Column:
     """Bytes that a value takes in memory: eight for its slot, plus whatever has variable length."""
     slot = F.lit(8).cast("bigint")
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     elif isinstance(data_type, StructType):
         content = sum(_size(value[member.name], member.dataType) for member in data_type)

@@ -9,10 +9,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tagcue.sources import logs
 from tagcue.sources.folders import Versions
 from tagcue.sources.logs import BatchLog, MergedTable
 from tagcue.sources.models import DICTIONARY_SCHEMA, DailyModels, Model, ModelStore
-from tagcue.sources.scratch import CHECKPOINT_SETTING, shared_folder, short_lived_scratch, store
+from tagcue.sources.scratch import CHECKPOINT_SETTING, Generations, shared_folder, short_lived_scratch, store
 from tests.support import rows_of
 
 
@@ -40,12 +41,31 @@ def test_a_repeated_batch_is_logged_once(spark, folder):
     assert rows_of(log.read(before=2)) == [(0,), (1,)]
 
 
+def counter_table(folder):
+    return MergedTable(folder, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+
 def test_a_merged_table_counts_each_batch_once_and_seldom_rewrites_itself(spark, folder):
-    table = MergedTable(folder, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    table = counter_table(folder)
     for batch_id, size in [(0, 5000), (1, 2), (1, 2), (2, 2), (3, 9000), (4, 1)]:
         table.merge(batch_id, spark.range(size).withColumn("n", F.lit(1)))
     assert rows_of(table.read().groupBy("n").count()) == [(1, 4000), (2, 4998), (4, 1), (5, 1)]
-    assert folder.numbers_of("snapshot") == [0, 4]
+    assert table.superseded() == []
+
+
+def test_a_merged_table_retires_only_its_own_parts_and_none_that_a_replay_needs(spark, folder, monkeypatch):
+    def merge(table, *batches):
+        for batch_id in batches:
+            table.merge(batch_id, spark.range(1).withColumn("n", F.lit(1)))
+
+    monkeypatch.setattr(logs, "PARTS_PER_COMPACTION", 2)
+    merge(counter_table(folder), 0)
+    table = counter_table(folder)
+    merge(table, 1, 2, 3)
+    assert rows_of(table.uncombined(before=3)) == [(0, 1), (0, 2)]
+    merge(table, 4)
+    assert (folder.numbers_of("batch"), table.superseded()) == ([0, 3, 4], [folder / "batch=0"])
+    assert rows_of(table.read()) == [(0, 5)]
 
 
 def test_a_model_comes_back_as_stored_unless_its_dictionary_lacks_a_token(spark, folder):
@@ -67,10 +87,20 @@ def test_publishing_a_day_again_replaces_only_that_day(spark, folder):
     assert rows_of(models.load(days)) == [(first, "old"), (second, "new")]
 
 
-def test_scratch_lies_in_the_shared_folder_and_a_block_frees_only_its_own(spark):
-    def file_of(stored):
-        return Path(urlparse(stored.rows.inputFiles()[0]).path)
+def file_of(stored):
+    return Path(urlparse(stored.rows.inputFiles()[0]).path)
+
+
+def test_each_generation_frees_the_one_that_it_was_made_from(spark):
+    generations, state, files = Generations(spark), store(spark.range(3)), []
+    for _ in range(3):
+        with generations.next():
+            state = store(state.rows.withColumn("id", F.col("id") + 1))
+        files.append(file_of(state))
+    assert [file.exists() for file in files] == [False, False, True] and rows_of(state.rows) == [(3,), (4,), (5,)]
 
+
+def test_scratch_lies_in_the_shared_folder_and_a_block_frees_only_its_own(spark):
     lasting = file_of(store(spark.range(3)))
     with short_lived_scratch(spark):
         fleeting = file_of(store(spark.range(3)))
