@@ -19,7 +19,7 @@ from tagcue.session import build_session
 from tagcue.sources.feed import stream_feed_files
 from tagcue.sources.folders import Folder
 from tagcue.sources.models import ModelStore, write_service_model
-from tagcue.sources.pages import read_page_files
+from tagcue.sources.pages import ENTITIES_FIELD, read_page_files
 from tagcue.sources.pair_files import pair_file_versions
 from tagcue.sources.tables import SCHEMAS
 from tagcue.streaming.rollout import ReloadingRecommender
@@ -32,12 +32,8 @@ def collect(args: argparse.Namespace) -> None:
     pages = read_page_files(base.spark, args.pages)
     if args.max_messages:
         pages = collection.taken_pages(pages, args.max_messages)
-    if args.append:
-        pair_folder = pair_file_versions(base).current()
-        collection.add_pages(pages, pair_folder)
-    else:
-        pair_folder = collection.collect(pages, base)
-    print(f"pair files: {pair_folder.path}")
+    collection.collect(pages, base, args.entities_field, args.append)
+    print(f"pair files: {pair_file_versions(base).current().path}")
 
 
 def train(args: argparse.Namespace) -> None:
@@ -126,6 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("pages", help="folder of responses, one per file; each subfolder is a run")
     add("base", help="base folder")
     add("--append", action="store_true", help="add to the current pair files instead of replacing them")
+    add("--entities-field", default=ENTITIES_FIELD, help="the field of a message with its hashtags and mentions")
     add("--max-messages", type=_positive, help="apply the paging rule: end a run after so many messages")
 
     add = options_of(train)

@@ -1,7 +1,10 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing, and reading values only as the type that they have."""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -14,16 +17,51 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, schema: str
     """Add `text` parsed as the struct `schema`; null unless it is exactly one well-formed JSON object.
 
     Unknown fields are ignored, but a known field with a value of another shape makes the text malformed.
+    Declare a field as `variant` to accept any value.
 
     On its own `from_json` ignores whatever follows the first value and keeps the readable start of a
-    cut-off text. Parsing the text as the first of two list elements makes it account for every character.
-    The result goes through `inline` so that filters on it are not pushed down as further parses.
+    cut-off text. So the text is parsed as a list element between two marks that it cannot know, and both must be
+    found. The result goes through `inline` so that filters on it are not pushed down as further parses.
     """
-    framed = F.concat(F.lit('{"_values":['), text, F.lit(",null]}"))
-    parsed = F.from_json(framed, f"_values array<{schema}>, _unparsed string", _STRICT)
-    whole = F.col("_unparsed").isNull() & (F.size("_values") == 2)
+    mark = uuid.uuid4().hex
+    framed = F.concat(F.lit(f'{{"_values":[{{"_mark":"{mark}"}},'), text, F.lit(f',{{"_mark":"{mark}"}}]}}'))
+    element = StructType.fromDDL(schema).add("_mark", StringType())
+    frame = StructType().add("_values", ArrayType(element)).add("_unparsed", StringType())
+    parsed = F.from_json(framed, frame, _STRICT)
+    first, value, last = (F.get("_values", place) for place in range(3))
+    whole = F.isnull("_unparsed") & (F.size("_values") == 3) & (first["_mark"] == mark) & (last["_mark"] == mark)
     return (
         rows.select("*", F.inline(F.array(parsed)))
-        .withColumn(name, F.when(whole, F.get("_values", 0)))
+        .withColumn(name, F.when(whole, value.dropFields("_mark")))
         .drop("_values", "_unparsed")
     )
+
+
+def member(value: Column, name: str) -> Column:
+    """A field of a variant; null if it is absent or the value is no object."""
+    return F.try_variant_get(value, f'$["{name}"]', "variant")
+
+
+def is_given(value: Column) -> Column:
+    """Whether a variant is neither absent nor JSON's null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def as_object(value: Column) -> Column:
+    """An empty struct if a variant is an object, and else null."""
+    return value.try_cast("struct<>")
+
+
+def as_list(value: Column) -> Column:
+    """The elements of a variant that is a list, and else null."""
+    return value.try_cast("array<variant>")
+
+
+def as_text(value: Column) -> Column:
+    """A variant that is a string, and else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def as_integer(value: Column) -> Column:
+    """A variant that is a 64-bit integer, and else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

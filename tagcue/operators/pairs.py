@@ -10,6 +10,7 @@ from tagcue.kinds import LOCATION, MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 
 # The collector takes a message's kinds in this order and stops at the first for which input is missing.
 COLLECTION_ORDER = (LOCATION, WORD, TAG, MENTION)
+MISTYPED = "mistyped"
 
 
 def explode_tokens(
@@ -32,15 +33,20 @@ def live_tokens(kinds: Sequence[str] = MODEL_KINDS, as_in_training: bool = False
     return {kind: F.array_distinct(tokens[kind]) for kind in kinds}
 
 
-def archive_pairs(
-    posts: DataFrame, row_id: str, kinds: Sequence[str] = MODEL_KINDS, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The pairs of the archived posts that have a `row_id`, cleaned for training, repeats included."""
-    tokens = {
+def archive_tokens() -> dict[str, Column]:
+    """The tokens of an archived post, cleaned for training, by kind."""
+    return {
         TAG: text.training_tags("hashtags"),
         WORD: text.training_words("body"),
         MENTION: text.non_empty(F.col("mention_ids").cast("array<string>")),
     }
+
+
+def archive_pairs(
+    posts: DataFrame, row_id: str, kinds: Sequence[str] = MODEL_KINDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs of the archived posts that have a `row_id`, cleaned for training, repeats included."""
+    tokens = archive_tokens()
     identified = posts.where(F.col(row_id).isNotNull())
     return explode_tokens(identified, row_id, {kind: tokens[kind] for kind in kinds}, keep)
 
@@ -59,12 +65,10 @@ def with_collection_stop(messages: DataFrame) -> DataFrame:
         (TAG, "hashtags missing or incomplete", incomplete("hashtags")),
         (MENTION, "mentions missing or incomplete", incomplete("mention_ids")),
     ]
-    return messages.withColumns(
-        {
-            "stopped_at": F.coalesce(*(F.when(failed, kind) for kind, _, failed in checks)),
-            "reason": F.coalesce(*(F.when(failed, reason) for _, reason, failed in checks)),
-        }
-    )
+    stopped_at = F.coalesce(*(F.when(failed, kind) for kind, _, failed in checks))
+    lack = F.coalesce(*(F.when(failed, reason) for _, reason, failed in checks))
+    reason = F.when(stopped_at == F.col("mistyped"), MISTYPED).otherwise(lack)
+    return messages.withColumns({"stopped_at": stopped_at, "reason": reason})
 
 
 def stopped_messages(messages: DataFrame) -> DataFrame:
@@ -73,8 +77,8 @@ def stopped_messages(messages: DataFrame) -> DataFrame:
     return stopped.select("page_id", "position", "message_id", "stopped_at", "reason")
 
 
-def collected_pairs(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The pairs of page messages, with repeats, placeholders and words that were cleaned to nothing."""
+def collected_tokens() -> dict[str, Column]:
+    """The tokens of a message `with_collection_stop`, by kind; null for the kinds that the collector does not reach."""
     tokens = {
         LOCATION: text.or_placeholder(text.non_empty(F.array(text.clean_token("author_location")))),
         WORD: text.cleaned_pieces("body"),
@@ -82,11 +86,15 @@ def collected_pairs(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         MENTION: text.or_placeholder(F.col("mention_ids").cast("array<string>")),
     }
     stop = F.col("stopped_at")
-    reached = {
+    return {
         kind: F.when(stop.isNull() | ~stop.isin(*COLLECTION_ORDER[: stage + 1]), tokens[kind])
         for stage, kind in enumerate(COLLECTION_ORDER)
     }
-    return explode_tokens(with_collection_stop(messages), "message_id", reached, keep)
+
+
+def collected_pairs(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The pairs of page messages, with repeats, placeholders and words that were cleaned to nothing."""
+    return explode_tokens(with_collection_stop(messages), "message_id", collected_tokens(), keep)
 
 
 def is_real_tag() -> Column:

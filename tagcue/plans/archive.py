@@ -43,8 +43,11 @@ def search_posts_by_keyword(spark: SparkSession, data_dir: str, keyword: str = D
     return posts.where((F.col("hits") > 0) | F.col("tagged"))
 
 
-def upsert_posts(posts: DataFrame, pages: DataFrame, archive: Versions) -> DataFrame:
-    """Publish the latest version of each post in the archive, `posts` or `pages`; return them with an `action`."""
+def upsert_posts(posts: DataFrame, pages: DataFrame, archive: Versions, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Publish the latest version of each post in the archive, `posts` or `pages`; return them with an `action`.
+
+    Pages do not say what was searched for. A version from them keeps the archived `search_term`, or gets `keyword`.
+    """
     known = posts.unionByName(archive.current_table("posts", posts.limit(0)))
     parsed = store(parse_pages(pages)).rows
     messages = page_messages(parsed).withColumn("post_id", id_number(F.col("message_id")))
@@ -53,11 +56,13 @@ def upsert_posts(posts: DataFrame, pages: DataFrame, archive: Versions) -> DataF
         messages.where(usable), allowMissingColumns=True
     )
     latest = versions.groupBy("post_id").agg(
-        F.max(F.struct(*_VERSION_ORDER)).alias("winner"), F.max("archived_at").alias("archived_at")
+        F.max(F.struct(*_VERSION_ORDER)).alias("winner"), F.max(F.struct("archived_at", "search_term")).alias("old")
     )
+    search_term = F.coalesce("winner.search_term", "old.search_term", F.lit(keyword))
+    latest = latest.withColumn("winner", F.col("winner").withField("search_term", search_term))
     action = (
-        F.when(F.col("archived_at").isNull(), "inserted")
-        .when(F.col("winner.fetched_at") > F.col("archived_at"), "updated")
+        F.when(F.col("old.archived_at").isNull(), "inserted")
+        .when(F.col("winner.fetched_at") > F.col("old.archived_at"), "updated")
         .otherwise("kept")
     )
     merged = store(latest.select("post_id", "winner.*", action.alias("action"))).rows
@@ -69,7 +74,9 @@ def upsert_posts(posts: DataFrame, pages: DataFrame, archive: Versions) -> DataF
     return merged
 
 
-def upsert_post_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_post_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = DEFAULT_KEYWORD
+) -> DataFrame:
     """Merge newly fetched search pages into a copy of the archive that has each post once.
 
     Reads `posts` and `search_pages`. The latest fetch of a post wins as a whole. Returns each post's winning
@@ -79,6 +86,7 @@ def upsert_post_archive(spark: SparkSession, data_dir: str, out_dir: str | None
         read_table(spark, data_dir, "posts"),
         read_table(spark, data_dir, "search_pages"),
         Versions(output_folder(spark, out_dir) / "archive"),
+        keyword,
     )
     return merged.select("post_id", "fetched_at", "body", "author_location", "action")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagcue.functions.text import LINK_MARK, bare_id, clean_live_word, clean_token
+from tagcue.functions.text import LINK_MARK, clean_live_word, clean_token
 from tagcue.functions.utc import MINUTE_MS, period_number
 from tagcue.kinds import PLACEHOLDER, TAG, WORD
 from tagcue.operators.downsampling import MAX_INTERACTIONS
@@ -65,7 +65,7 @@ def audit_refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     order = ["fetched_at", "page_id"]
     parsed = parse_pages(read_table(spark, data_dir, "search_pages")).where(F.col("problem").isNull())
-    ids = F.sort_array(F.array_distinct(F.array_compact(F.transform("messages.id", bare_id))))
+    ids = F.sort_array(F.array_distinct(F.array_compact("messages.message_id")))
     pages = store(parsed.select("run_id", *order, ids.alias("ids"))).rows
 
     sightings = pages.select("run_id", F.struct(*order).alias("page"), F.explode("ids").alias("message_id"))

@@ -1,12 +1,14 @@
 """Collection: from raw search pages to messages and pair files."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagcue.operators.pairs import collected_pairs, stopped_messages
+from tagcue.operators.pairs import MISTYPED, collected_pairs, collected_tokens, stopped_messages, with_collection_stop
 from tagcue.operators.ranking import top_k
 from tagcue.sources.folders import Folder, Versions
-from tagcue.sources.pages import page_messages, parse_pages, unreadable_pages
+from tagcue.sources.pages import ENTITIES_FIELD, page_messages, parse_pages, unreadable_pages
 from tagcue.sources.pair_files import append_lines, pair_file_versions, read_lines, to_lines
 from tagcue.sources.scratch import output_folder, store
 from tagcue.sources.tables import read_table
@@ -16,31 +18,43 @@ PAGE_SIZE = 500
 MAX_MESSAGES_PER_RUN = 50_000
 
 
-def collect(pages: DataFrame, base: Folder) -> Folder:
-    """Publish the pairs of some pages as the current pair files under `base`, and return their folder."""
-    versions = pair_file_versions(base)
-    with versions.publishing() as staging:
-        add_pages(pages, staging)
-    return versions.current()
-
+def collect(pages: DataFrame, base: Folder, entities_field: str = ENTITIES_FIELD, append: bool = False) -> DataFrame:
+    """Publish the pairs of some pages as the current pair files under `base`, or `append` them to those.
 
-def add_pages(pages: DataFrame, pair_folder: Folder) -> None:
-    """Add the pairs of some pages to the files in a folder, and set aside what cannot be used in full."""
-    parsed = store(parse_pages(pages)).rows
+    Either happens wholly or not at all. What cannot be used in full is set aside beside the files. Returns an
+    account of every entry: `page_id, position, message_id`, the `stages` it completed of four, its `line_count`,
+    and as `reason` for a stop whether a value was 'missing' or 'mistyped'.
+    """
+    versions = pair_file_versions(base)
+    parsed = store(parse_pages(pages, entities_field)).rows
     messages = page_messages(parsed)
-    append_lines(to_lines(collected_pairs(messages)), pair_folder)
-    (pair_folder / "unreadable_pages").write(unreadable_pages(parsed))
-    (pair_folder / "stopped_messages").write(stopped_messages(messages))
+    with _next_addition(versions.current()) if append else versions.publishing() as staging:
+        append_lines(to_lines(collected_pairs(messages)), staging)
+        (staging / "unreadable_pages").write(unreadable_pages(parsed))
+        (staging / "stopped_messages").write(stopped_messages(messages))
+    lines = F.array_compact(F.array(*map(F.array_size, collected_tokens().values())))
+    return with_collection_stop(messages).withColumn("lines", lines).select(
+        "page_id",
+        "position",
+        "message_id",
+        F.size("lines").cast("bigint").alias("stages"),
+        F.aggregate("lines", F.lit(0).cast("bigint"), lambda total, more: total + more).alias("line_count"),
+        F.when(F.col("reason") != MISTYPED, "missing").otherwise(F.col("reason")).alias("reason"),
+    )
 
 
-def collect_pair_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def collect_pair_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, entities_field: str = ENTITIES_FIELD
+) -> DataFrame:
     """Turn search pages into the four pair files that training reads, in place of the earlier ones.
 
-    Reads `search_pages`. A message that lacks a field gives only the kinds before it: location, words, tags,
-    mentions. Returns each distinct `file_name, line` with its number of `copies`.
+    Reads `search_pages`. A message that lacks a field, or has it with another type, gives only the kinds before
+    it: location, words, tags, mentions. Returns each distinct `file_name, line` with its number of `copies`.
     """
-    pair_folder = collect(read_table(spark, data_dir, "search_pages"), output_folder(spark, out_dir))
-    return read_lines(pair_folder).groupBy("file_name", "line").agg(F.count("*").alias("copies"))
+    base = output_folder(spark, out_dir)
+    collect(read_table(spark, data_dir, "search_pages"), base, entities_field)
+    lines = read_lines(pair_file_versions(base).current())
+    return lines.groupBy("file_name", "line").agg(F.count("*").alias("copies"))
 
 
 def flatten_search_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,3 +124,7 @@ def collect_capped_runs(spark: SparkSession, data_dir: str, out_dir: str | None
     runs = stops.join(pages.groupBy("run_id").count(), "run_id").join(contents, "run_id", "left").fillna(0)
     pages_left = (F.col("count") - F.col("pages_taken")).alias("pages_left")
     return runs.select("run_id", "stop_reason", "pages_taken", pages_left, "entries", "post_count")
+
+
+def _next_addition(pair_folder: Folder) -> AbstractContextManager[Folder]:
+    return pair_folder.publishing(f"batch={max(pair_folder.numbers_of('batch'), default=0) + 1}")

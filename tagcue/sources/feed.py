@@ -24,15 +24,13 @@ PAYLOAD_SCHEMA = """struct<
 def stream_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Feed records from text files that land in a folder, one payload per line.
 
-    A record is identified by its file and line, and was received when its file was written. To number the
-    lines each file is read in one piece, so the receiver should start a new file every few megabytes.
+    A record is identified by its file and its text, so a line that a file repeats is the same record. It was
+    received when its file was written. Files of any size are split over tasks.
     """
-    files = spark.readStream.options(**micro_batch_limit(spark)).text(path, wholetext=True)
-    payloads = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return files.select(F.col("_metadata").alias("file"), F.posexplode(payloads)).select(
-        F.xxhash64("file.file_path", "pos").alias("record_id"),
-        F.col("file.file_modification_time").alias("received_at"),
-        F.col("col").alias("payload"),
+    return spark.readStream.options(**micro_batch_limit(spark)).text(path).select(
+        F.xxhash64("_metadata.file_path", "value").alias("record_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"),
     )
 
 

@@ -1,21 +1,28 @@
-"""Responses of the search service: pages of messages, as JSON texts."""
+"""Responses of the search service: pages of messages, as JSON texts of this shape.
 
-from pyspark.sql import DataFrame, SparkSession
+    {tweets: [{message: {id: string, postedTime: string, body: string,
+                         actor: {id: bigint, location: {displayName: string}},
+                         entities: {hashtags: [{text: string}], user_mentions: [{id: bigint}]}}}],
+     related: {next: string}}
+
+Entries are typed one by one, so a value of another type affects only its own message.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcue.functions.json_text import with_json_object
+from tagcue.functions.json_text import as_integer, as_list, as_object, as_text, is_given, member, with_json_object
 from tagcue.functions.text import bare_id
+from tagcue.kinds import LOCATION, MENTION, TAG, WORD
+
+# The field of a message that holds its hashtags and mentions, unless the caller names another.
+ENTITIES_FIELD = "entities"
 
-RESPONSE_SCHEMA = """struct<
-    tweets: array<struct<message: struct<
-        id: string,
-        postedTime: string,
-        body: string,
-        actor: struct<id: bigint, location: struct<displayName: string>>,
-        entities: struct<hashtags: array<struct<text: string>>, user_mentions: array<struct<id: bigint>>>
-    >>>,
-    related: struct<next: string>
->"""
+Reader = Callable[[Column], Column]
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +36,7 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, entities_field: str = ENTITIES_FIELD) -> DataFrame:
     """Add each page's `messages` and `has_next`.
 
     An unreadable page has no list of messages but a `problem`, and only such a page keeps its `response`.
@@ -37,15 +44,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("response").isNull(), "no response")
         .when(F.col("page").isNull(), "not a JSON object")
-        .when(F.col("page.tweets").isNull(), "no list of messages")
+        .when(F.col("messages").isNull(), "no list of messages")
     )
-    parsed = {
-        "messages": F.col("page.tweets.message"),
-        "has_next": F.col("page.related.next").isNotNull(),
+    parsed = with_json_object(pages, "page", "response", "tweets variant, related variant").withColumn(
+        "messages", F.transform(as_list(F.col("page.tweets")), lambda entry: _message(entry, entities_field))
+    )
+    judged = {
+        "has_next": is_given(member(F.col("page.related"), "next")),
         "problem": problem,
         "response": F.when(problem.isNotNull(), F.col("response")),
     }
-    return with_json_object(pages, "page", "response", RESPONSE_SCHEMA).withColumns(parsed).drop("page")
+    return parsed.withColumns(judged).drop("page")
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
@@ -56,18 +65,48 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
 
 
 def page_messages(parsed: DataFrame) -> DataFrame:
-    """One flat row per entry of each readable page. Whatever the entry lacks is null."""
+    """One flat row per entry of each readable page.
+
+    Whatever the entry lacks, or has as a value of another type, is null. `mistyped` names the first kind of token
+    that needs a value of the latter sort.
+    """
     page = ["page_id", "run_id", "fetched_at"]
-    return parsed.select(*page, F.posexplode("messages").alias("position", "message")).select(
-        *page,
-        F.col("position").cast("bigint"),
-        bare_id("message.id").alias("message_id"),
-        F.col("message.postedTime").try_cast("timestamp").alias("posted_at"),
-        F.col("message.actor").isNotNull().alias("has_author"),
-        F.col("message.actor.id").alias("author_id"),
-        F.col("message.actor.location").isNotNull().alias("has_location"),
-        F.col("message.actor.location.displayName").alias("author_location"),
-        F.col("message.body").alias("body"),
-        F.col("message.entities.hashtags.text").alias("hashtags"),
-        F.col("message.entities.user_mentions.id").alias("mention_ids"),
+    entries = parsed.select(*page, F.posexplode("messages").alias("position", "message"))
+    return entries.select(*page, F.col("position").cast("bigint"), "message.*")
+
+
+def _message(entry: Column, entities_field: str) -> Column:
+    message = member(entry, "message")
+    message_id, body, actor, entities = (member(message, name) for name in ("id", "body", "actor", entities_field))
+    location = member(actor, "location")
+    place = member(location, "displayName")
+    hashtags, mentions = member(entities, "hashtags"), member(entities, "user_mentions")
+    mistyped = (
+        F.when(_fails(as_object, entry, message, actor, location) | _fails(as_text, message_id, place), LOCATION)
+        .when(_fails(as_text, body), WORD)
+        .when(_fails(as_object, entities) | _any_fails(hashtags, "text", as_text), TAG)
+        .when(_any_fails(mentions, "id", as_integer), MENTION)
     )
+    return F.struct(
+        bare_id(as_text(message_id)).alias("message_id"),
+        as_text(member(message, "postedTime")).try_cast("timestamp").alias("posted_at"),
+        as_object(actor).isNotNull().alias("has_author"),
+        as_integer(member(actor, "id")).alias("author_id"),
+        is_given(location).alias("has_location"),
+        as_text(place).alias("author_location"),
+        as_text(body).alias("body"),
+        F.transform(as_list(hashtags), lambda tag: as_text(member(tag, "text"))).alias("hashtags"),
+        F.transform(as_list(mentions), lambda mention: as_integer(member(mention, "id"))).alias("mention_ids"),
+        mistyped.alias("mistyped"),
+    )
+
+
+def _fails(read: Reader, *values: Column) -> Column:
+    """Whether one of some values is there but has another type."""
+    return reduce(or_, (is_given(value) & read(value).isNull() for value in values))
+
+
+def _any_fails(objects: Column, name: str, read: Reader) -> Column:
+    """`_fails` for a list of objects and one field of each."""
+    inside = F.exists(as_list(objects), lambda item: _fails(as_object, item) | _fails(read, member(item, name)))
+    return _fails(as_list, objects) | inside

@@ -70,6 +70,7 @@ def test_only_one_whole_json_object_is_parsed(spark):
     sound = ['{"a": "x"}', ' {"a": "x", "unknown": [{}]}\n', '{"a": "\\u0078", "b": null}']
     not_objects = [None, "", "null", "7", '"x"', '[{"a": "x"}]']
     broken = ['{"a": "x"', '{"a": "x"}}', '{"a": "x"},{}', '{"a": "x",}', "{'a': 'x'}", '{"a": "x", "n": NaN}']
+    broken += ['{"a": "x"},{"a": "y"}]}', '{"a": "x"},null]} junk', '{"a": "x"},{}],"b":[{}', '{}],"_values":[{},{}']
     wrong_shape = ['{"a": "x", "b": ""}']
     texts = spark.createDataFrame([[value] for value in sound + not_objects + broken + wrong_shape], "text string")
     parsed = with_json_object(texts, "json", "text", "struct<a: string, b: struct<c: string>>").dropna()
