@@ -1,6 +1,6 @@
 """Sparse binary matrices, packed by row.
 
-One shuffle removes repeats and brings the tokens of a row together in a basket. After that a row's size and
+A shuffle removes repeats and brings the tokens of a row together in a basket. After that a row's size and
 its combinations of items and tokens are known without a join. A row too long for one basket, such as a bot
 among authors, is split over many by the hash of its tokens, so no task ever holds an unbounded row.
 """
@@ -21,35 +21,44 @@ BASKET_PAIRS = 4096
 class Baskets:
     """The distinct pairs `*by, row_id, kind, token` of some kinds. Tokens of the `primary` kind are items.
 
-    The pairs are read twice: once to find the long rows and once to pack them.
+    The pairs are read twice: once to count them by row, which finds the long rows, and once to pack them. Each row
+    also keeps the `least` value of some further columns, and all that is derived from the row carries it.
     """
 
-    def __init__(self, pairs: DataFrame, kinds: Sequence[str], primary: str = TAG, by: Sequence[str] = ()):
+    def __init__(
+        self,
+        pairs: DataFrame,
+        kinds: Sequence[str],
+        primary: str = TAG,
+        by: Sequence[str] = (),
+        least: Sequence[str] = (),
+    ):
+        self.least = list(least)
         self.primary = primary
         self.kinds = list(dict.fromkeys([primary, *kinds]))
         self.key = [*by, "row_id"]
-        packed = self._pack(pairs.select(*self.key, "kind", "token").where(F.col("kind").isin(self.kinds)))
+        packed = self._pack(pairs.select(*self.key, *least, "kind", "token").where(F.col("kind").isin(self.kinds)))
         self.pair_count = packed.metrics["pairs"] or 0
         self.matches_within_baskets = packed.metrics["matches"] or 0
         self.rows_with_items = packed.metrics["rows_with_items"]
 
         sizes = {f"{kind}_pairs": F.size(kind).cast("bigint") for kind in self.kinds}
         self._whole = packed.rows.where(F.col("part").isNull()).withColumns(sizes)
-        self._rows = self._whole.select(*self.key, *sizes)
+        self._rows = self._whole.select(*self.key, *least, *sizes)
         self._split = None
         if packed.metrics["parts"]:
             parts = packed.rows.where(F.col("part").isNotNull())
+            sums = (F.sum(size).alias(name) for name, size in sizes.items())
             totals = store(
-                parts.groupBy(self.key).agg(*(F.sum(size).alias(name) for name, size in sizes.items())),
-                rows_with_items=F.count_if(self._has_item()),
+                parts.groupBy(self.key).agg(*self._minima(), *sums), rows_with_items=F.count_if(self._has_item())
             )
             self.rows_with_items += totals.metrics["rows_with_items"]
             self._rows = self._rows.union(totals.rows)
-            self._split = lookup(parts, totals, self.key)
+            self._split = lookup(parts.drop(*least), totals, self.key)
 
     def rows(self) -> DataFrame:
         """`*by, row_id, has_item`, each row once."""
-        return self._rows.select(*self.key, self._has_item().alias("has_item"))
+        return self._rows.select(*self.key, *self.least, self._has_item().alias("has_item"))
 
     def pairs(self) -> Stored:
         """The distinct pairs, with `has_item` of their row, its `row_pairs` in their kind, and `spells_item`.
@@ -61,14 +70,22 @@ class Baskets:
         marked = pairs.withColumn("spells_item", F.array_contains(self.primary, F.col("token")))
         return Stored(marked.drop(self.primary), self.pair_count)
 
-    def matches(self, kinds: Sequence[str]) -> DataFrame:
-        """`*by, row_id, item, kind, token`: the pairs of some kinds, once for each other item of their row."""
-        item = F.explode(self.primary)
-        matches = self._unpack(self._whole.withColumn("item", item), kinds, "item")
+    def matches(self, kinds: Sequence[str], without: Stored | None = None) -> DataFrame:
+        """`*by, row_id, item, kind, token`: the pairs of some kinds, once for each other item of their row.
+
+        Pairs whose `kind, token` is in the table `without` are left out before they are multiplied.
+        """
+
+        def pairs_of(baskets: DataFrame, *keep: str) -> DataFrame:
+            pairs = self._unpack(baskets, kinds, *keep).drop("row_pairs")
+            return lookup(Stored(pairs, self.pair_count), without, ["kind", "token"], "anti") if without else pairs
+
+        item = F.explode(self.primary).alias("item")
+        matches = pairs_of(self._whole, self.primary).select("*", item).drop(self.primary)
         if self._split is not None:
-            items = self._split.select(*self.key, item.alias("item"))
-            matches = matches.unionByName(tiled_join(items, self._unpack(self._split, kinds), self.key))
-        return matches.where(is_other_token(self.primary)).drop("row_pairs")
+            items = self._split.select(*self.key, item)
+            matches = matches.unionByName(tiled_join(items, pairs_of(self._split), self.key))
+        return matches.where(is_other_token(self.primary))
 
     def _pack(self, pairs: DataFrame) -> Stored:
         """One list of tokens per kind for each row and `part`, which is null unless the row is split."""
@@ -77,8 +94,9 @@ class Baskets:
         part = F.pmod(F.xxhash64("token"), "parts").alias("part")
         lists = [F.collect_set(F.when(F.col("kind") == kind, F.col("token"))).alias(kind) for kind in self.kinds]
         size = sum(map(F.size, self.kinds)).cast("bigint")
+        baskets = lookup(pairs, long_rows, self.key, "left").groupBy(*reversed(self.key), part)
         return store(
-            lookup(pairs, long_rows, self.key, "left").groupBy(*reversed(self.key), part).agg(*lists),
+            baskets.agg(*self._minima(), *lists),
             pairs=F.sum(size),
             matches=F.sum(size * F.size(self.primary)),
             parts=F.count("part"),
@@ -90,8 +108,12 @@ class Baskets:
             F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("tokens"), F.col(f"{kind}_pairs").alias("row_pairs"))
             for kind in kinds
         ]
-        by_kind = baskets.select(*self.key, *keep, F.inline(F.array(*lists)))
-        return by_kind.select(*self.key, *keep, "kind", F.explode("tokens").alias("token"), "row_pairs")
+        row = [*self.key, *self.least, *keep]
+        by_kind = baskets.select(*row, F.inline(F.array(*lists)))
+        return by_kind.select(*row, "kind", F.explode("tokens").alias("token"), "row_pairs")
+
+    def _minima(self) -> list[Column]:
+        return [F.min(name).alias(name) for name in self.least]
 
     def _has_item(self) -> Column:
         return F.col(f"{self.primary}_pairs") > 0

@@ -74,14 +74,14 @@ class Interactions:
         totals = self.baskets.rows().groupBy(self.by).agg(F.count_if("has_item").alias("total_rows"))
         return lookup(table, self.tokens.part(totals), self.by)
 
-    def cell_counts(self) -> DataFrame:
-        """`*by, kind, item, token, together` for every item and token that share a row."""
-        cells = self.baskets.matches(self.kinds).groupBy(*self.by, "kind", "item", "token")
+    def cell_counts(self, without: Stored | None = None) -> DataFrame:
+        """`*by, kind, item, token, together` for every item and token that share a row, `without` some tokens."""
+        cells = self.baskets.matches(self.kinds, without).groupBy(*self.by, "kind", "item", "token")
         return cells.agg(F.count("*").alias("together"))
 
-    def associations(self) -> DataFrame:
+    def associations(self, without: Stored | None = None) -> DataFrame:
         """The `cell_counts` with `item_rows, token_rows, total_rows, llr, attracts`."""
-        return score_cells(self.with_total_rows(self.cell_counts()), self.tokens, self.primary, self.by)
+        return score_cells(self.with_total_rows(self.cell_counts(without)), self.tokens, self.primary, self.by)
 
     def pairs_to_cut(self, limit: int) -> DataFrame:
         """The pairs of the rows with an item, with the counts that `survives_cut` needs from `limit` upward."""

@@ -4,14 +4,16 @@ MLlib's SVD, k-means and topic models keep a dense array over all columns in one
 of columns, which are words or tags, grows with the data, so the models are tables like the data itself.
 """
 
+import itertools
+import logging
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcue.operators.matrices import SparseMatrix, constant, for_each_index, orthonormalised, position_of
-from tagcue.sources.scratch import Stored, store
+from tagcue.sources.scratch import Generations, Stored, store
 
 SPARE_DIRECTIONS = 8
 WORD_SMOOTHING = 0.1
@@ -20,6 +22,8 @@ WORD_SMOOTHING = 0.1
 UNSETTLED_SHARE = 0.03
 UNSETTLED_DISTANCE = 0.0005
 
+_log = logging.getLogger(__name__)
+
 
 def leading_directions(entries: Stored, dimensions: int) -> DataFrame:
     """`row, vector`: the leading left singular vectors, fewer than `dimensions` if the rank is lower.
@@ -29,11 +33,13 @@ def leading_directions(entries: Stored, dimensions: int) -> DataFrame:
     width = dimensions + SPARE_DIRECTIONS
     noise = for_each_index("xxhash64(row, {i}) / 9.3e18", width).alias("vector")
     basis = store(entries.rows.select("row").distinct().select("row", noise))
+    generations = Generations(entries.rows.sparkSession)
     for _ in range(max(3, round(math.log10(basis.count))) if basis.count else 0):
-        matrix = SparseMatrix(entries, width)
-        image = store(matrix.times(store(matrix.transposed_times(basis))))
-        directions, width = orthonormalised(image, width)
-        basis = image.part(directions)
+        with generations.next():
+            matrix = SparseMatrix(entries, width)
+            image = store(matrix.times(store(matrix.transposed_times(basis))))
+            directions, width = orthonormalised(image, width)
+            basis = image.part(directions)
     return basis.rows.withColumn("vector", F.slice("vector", 1, dimensions))
 
 
@@ -43,33 +49,15 @@ def k_means(entries: Stored, clusters: int) -> tuple[DataFrame, DataFrame]:
     The heaviest columns found the clusters: a row starts with the lightest of them that it has. Lloyd's
     iterations follow. The distances are squared, and are to the exact means of the returned clusters.
     """
-    matrix = SparseMatrix(entries, clusters)
     masses = entries.rows.groupBy("column").agg(F.sum(F.col("value") ** 2).alias("mass"))
     founders = [row.column for row in masses.orderBy(F.desc("mass"), "column").head(clusters)]
     founder = F.greatest(position_of(F.lit(founders), F.col("column")), F.lit(0)) if founders else F.lit(0)
-    sizes = for_each_index("count_if(nearest = {i})", clusters)
-    norms = for_each_index("coalesce(sum(pow(vector[{i}], 2)), 0)", clusters)
-    state = store(entries.rows.groupBy("row").agg(F.max(founder).alias("nearest")), sizes=sizes)
-    while True:
-        size = constant(np.array(state.metrics["sizes"]))
-        members = state.rows.select("row", F.col("nearest").alias("cluster"), size[F.col("nearest")].alias("size"))
-        shares = members.select("row", for_each_index("if(cluster = {i}, 1 / size, 0)", clusters).alias("vector"))
-        centres = store(matrix.transposed_times(store(shares)), norms=norms)
-        # An empty cluster has no centre. No unit vector is as far from a real centre as this stand-in.
-        offsets = constant(np.where(state.metrics["sizes"], 1 + np.array(centres.metrics["norms"]), 5.0))
-        distances = F.zip_with(offsets, "vector", lambda offset, product: F.greatest(offset - 2 * product, F.lit(0.0)))
-        measured = matrix.times(centres).join(members, "row").withColumn("distances", distances)
-        state = store(
-            measured.select(
-                "row",
-                "cluster",
-                F.col("distances")[F.col("cluster")].alias("distance"),
-                F.array_min("distances").alias("least"),
-                position_of(F.col("distances"), F.array_min("distances")).alias("nearest"),
-            ),
-            sizes=sizes,
-            unsettled=F.count_if(F.col("distance") - F.col("least") > UNSETTLED_DISTANCE),
-        )
+    state = store(entries.rows.groupBy("row").agg(F.max(founder).alias("nearest")), sizes=_cluster_sizes(clusters))
+    generations = Generations(entries.rows.sparkSession)
+    for iteration in itertools.count(1):
+        with generations.next():
+            state, centres = _lloyd_step(SparseMatrix(entries, clusters), state)
+        _log.info("k-means iteration %d: %d of %d rows would move", iteration, state.metrics["unsettled"], state.count)
         if state.metrics["unsettled"] <= UNSETTLED_SHARE * state.count:
             return state.rows.select("row", "cluster", "distance"), centres.rows
 
@@ -81,20 +69,49 @@ def topic_mixture(entries: Stored, topics: int, iterations: int) -> tuple[DataFr
     """
     matrix = SparseMatrix(entries, topics)
     at_random = for_each_index(f"sum(if(pmod(xxhash64(row), {topics}) = {{i}}, value, 0))", topics)
-    expected = entries.rows.groupBy("column").agg(at_random.alias("vector"))
-    for iteration in range(1, iterations + 1):
-        counts = store(expected, totals=for_each_index("coalesce(sum(vector[{i}]), 0)", topics))
-        totals = constant(np.array(counts.metrics["totals"]) + WORD_SMOOTHING * counts.count)
-        log_weights = counts.rows.withColumn(
-            "vector", F.zip_with("vector", totals, lambda count, total: F.log((count + WORD_SMOOTHING) / total))
-        )
-        fits = matrix.times(counts.part(log_weights))
-        if iteration < iterations:
-            expected = matrix.transposed_times(store(_softmax(fits, topics)))
+    generations, fits = Generations(entries.rows.sparkSession), None
+    for _ in range(iterations):
+        with generations.next():
+            if fits is None:
+                expected = entries.rows.groupBy("column").agg(at_random.alias("vector"))
+            else:
+                expected = matrix.transposed_times(store(_softmax(fits, topics)))
+            counts = store(expected, totals=for_each_index("coalesce(sum(vector[{i}]), 0)", topics))
+            totals = constant(np.array(counts.metrics["totals"]) + WORD_SMOOTHING * counts.count)
+            log_weights = counts.rows.withColumn(
+                "vector", F.zip_with("vector", totals, lambda count, total: F.log((count + WORD_SMOOTHING) / total))
+            )
+            fits = matrix.times(counts.part(log_weights))
     likeliest = position_of(F.col("vector"), F.array_max("vector")).alias("topic")
     return fits.select("row", likeliest), log_weights.withColumn("vector", F.transform("vector", F.exp))
 
 
+def _lloyd_step(matrix: SparseMatrix, state: Stored) -> tuple[Stored, Stored]:
+    """Put each row into its `nearest` cluster. Returns the rows, measured against the new centres, and these."""
+    size = constant(np.array(state.metrics["sizes"]))
+    members = state.rows.select("row", F.col("nearest").alias("cluster"), size[F.col("nearest")].alias("size"))
+    shares = members.select("row", for_each_index("if(cluster = {i}, 1 / size, 0)", matrix.width).alias("vector"))
+    norms = for_each_index("coalesce(sum(pow(vector[{i}], 2)), 0)", matrix.width)
+    centres = store(matrix.transposed_times(store(shares)), norms=norms)
+    # An empty cluster has no centre. No unit vector is as far from a real centre as this stand-in.
+    offsets = constant(np.where(state.metrics["sizes"], 1 + np.array(centres.metrics["norms"]), 5.0))
+    distances = F.zip_with(offsets, "vector", lambda offset, product: F.greatest(offset - 2 * product, F.lit(0.0)))
+    measured = matrix.times(centres).join(members, "row").withColumn("distances", distances)
+    rows = measured.select(
+        "row",
+        "cluster",
+        F.col("distances")[F.col("cluster")].alias("distance"),
+        F.array_min("distances").alias("least"),
+        position_of(F.col("distances"), F.array_min("distances")).alias("nearest"),
+    )
+    unsettled = F.count_if(F.col("distance") - F.col("least") > UNSETTLED_DISTANCE)
+    return store(rows, sizes=_cluster_sizes(matrix.width), unsettled=unsettled), centres
+
+
+def _cluster_sizes(clusters: int) -> Column:
+    return for_each_index("count_if(nearest = {i})", clusters)
+
+
 def _softmax(rows: DataFrame, width: int) -> DataFrame:
     odds = rows.withColumn("peak", F.array_max("vector")).select(
         "row", for_each_index("exp(vector[{i}] - peak)", width).alias("odds")

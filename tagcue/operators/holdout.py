@@ -3,31 +3,35 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcue.functions.text import without_hashtags
-from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, WORD
+from tagcue.kinds import ALL_KINDS, MENTION, MODEL_KINDS, PLACEHOLDER, WORD
 from tagcue.operators.baskets import Baskets
 from tagcue.operators.scoring import Scorer, with_used_marks
-from tagcue.sources.scratch import Stored, store
+from tagcue.sources.scratch import Stored
 
 # Posts first collected before this instant train a model; later ones test it.
 DEFAULT_SPLIT = datetime.datetime(2024, 3, 25, tzinfo=datetime.UTC)
 
 
-def without_tag_echoes(pairs: DataFrame, keep: Sequence[str] = ()) -> Stored:
-    """The distinct tags, words and mentions, without the words spelled like a tag of their row, but for `keep`.
+def is_tag_echo() -> Column:
+    """Whether one of `Baskets.pairs` is a word spelled like a tag of its row.
 
     A hashtag stands in the text too, so a model that saw these words would just read the answer.
     """
-    echo = (F.col("kind") == WORD) & F.col("spells_item") & ~F.col("token").isin(list(keep))
-    return Baskets(pairs, MODEL_KINDS).pairs().where(~echo).select("row_id", "kind", "token")
+    return (F.col("kind") == WORD) & F.col("spells_item")
 
 
-def split_by_time(interactions: DataFrame, split: datetime.datetime) -> Stored:
-    """`row_id, training`: each row, and whether any of it was logged before `split`."""
-    return store(interactions.groupBy("row_id").agg((F.min("collected_at") < split).alias("training")))
+def without_tag_echoes(pairs: DataFrame) -> Stored:
+    """The distinct tags, words and mentions, without the words spelled like a tag of their row."""
+    return Baskets(pairs, MODEL_KINDS).pairs().where(~is_tag_echo()).select("row_id", "kind", "token")
+
+
+def dated_posts(interactions: DataFrame) -> Baskets:
+    """The logged posts, each with the time `collected_at` at which its first pair of any kind was logged."""
+    return Baskets(interactions, ALL_KINDS, least=["collected_at"])
 
 
 def guessing_cases(messages: DataFrame) -> DataFrame:

@@ -57,15 +57,19 @@ def position_of(vector: Column, value: Column) -> Column:
     return F.array_position(vector, value) - 1
 
 
+def gram_matrix(vectors: Stored, width: int) -> np.ndarray:
+    """The dot products of all columns of a tall matrix with each other."""
+    by_index = vectors.rows.select("vector", F.posexplode("vector")).groupBy("pos")
+    gram_rows = by_index.agg(for_each_index("sum(col * vector[{i}])", width).alias("sums")).orderBy("pos")
+    return np.array([row.sums for row in gram_rows.head(width)])
+
+
 def orthonormalised(vectors: Stored, width: int) -> tuple[DataFrame, int]:
     """An orthonormal basis of the columns of a tall matrix, strongest direction first, and its width.
 
     Directions that are numerically zero are dropped, so the width is the matrix's rank.
     """
-    by_index = vectors.rows.select("vector", F.posexplode("vector")).groupBy("pos")
-    gram_rows = by_index.agg(for_each_index("sum(col * vector[{i}])", width).alias("sums")).orderBy("pos")
-    gram = np.array([row.sums for row in gram_rows.head(width)])
-    strengths, directions = np.linalg.eigh(gram)
+    strengths, directions = np.linalg.eigh(gram_matrix(vectors, width))
     kept = np.flatnonzero(strengths > strengths[-1] * 1e-12)[::-1]
     mixing = constant((directions[:, kept] / np.sqrt(strengths[kept])).T)
     return vectors.rows.withColumn("vector", F.transform(mixing, lambda weights: dot("vector", weights))), len(kept)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagcue.functions.statistics import rounded
 from tagcue.kinds import TAG
 from tagcue.operators.joins import hot_keys, lookup
+from tagcue.operators.matrices import for_each_index
 from tagcue.operators.ranking import best_first
 from tagcue.session import tasks_for
 from tagcue.sources.scratch import Stored, store
@@ -21,19 +22,21 @@ from tagcue.sources.scratch import Stored, store
 # This bounds both the length of a token's list and the matches that a hot row has in one shard.
 CELLS_PER_SHARD = 5_000_000
 
+# The depths at which a row may stop reading its tokens' lists, and what rounding can make of a score.
+HEAD_DEPTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 512, 2048, 2**31 - 1)
+ROUNDING = 2e-6
+
 
 @dataclass(frozen=True)
 class Wanted:
     """Which of a row's items the caller needs, so that others may be left out. By default, all.
 
     `best` asks for that many of the highest scores. `own_tags` is how many of the row's own tags the caller
-    usually passes over first; a row with more gets all its items. `shortlist` asks only for items that one of
-    the row's tokens has among that many strongest.
+    usually passes over first; a row with more gets all its items.
     """
 
     best: int = 0
     own_tags: int = 0
-    shortlist: int = 0
 
 
 class BroadcastLayout:
@@ -65,16 +68,76 @@ class BroadcastLayout:
             .withColumn("token_id", F.explode("token_ids"))
             .join(F.broadcast(cells.drop("item", *self.by)), "token_id")
         )
-        if wanted.shortlist:
-            matches = matches.where(F.array_contains("shortlist", F.col("item_id")))
         summed = matches.groupBy(*row, "item_id").agg(*sums, F.max("bar").alias("bar"))
         if wanted.best and not self.index.metrics["negative_weights"]:
             summed = summed.where(F.col("score") >= F.col("bar"))
-        names = cells.where(F.col("cell_id") == F.col("item_id")).select("item_id", "item")
-        return summed.join(F.broadcast(names), "item_id")
+        return self._named(summed)
+
+    def sum_up_contenders(self, pairs: DataFrame, row: Sequence[str], count: int) -> DataFrame:
+        """The `score` of at least each row's `count` best items, if no weight is negative.
+
+        The heads of a row's lists name its candidates and bound their scores (Turtle and Flood 1995). Only those that
+        can still be among the best look up their cells in the tails.
+        """
+        cells = self.index.rows
+        heads = store(self._heads(pairs, row, count), matches=F.sum("matches"))
+        dealt = heads.rows.repartition(tasks_for(pairs.sparkSession, heads.metrics["matches"] or 0), *row)
+        lists = dealt.select(*row, "depth", "slack", "bar", F.inline("tokens"))
+        places = lists.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("depth", "token_cells"))))
+        partial = places.join(F.broadcast(cells["token_id", "place", "item_id", "weight"]), ["token_id", "place"])
+        most = F.sum(F.col("weight") - F.col("rest")) + F.max("slack") + ROUNDING
+        candidates = partial.groupBy(*row, "item_id").agg(
+            F.sum("weight").alias("least"), most.alias("most"), F.max("bar").alias("bar")
+        )
+        by_least = Window.partitionBy(*row).orderBy(F.desc("least"))
+        to_reach = F.nth_value("least", count).over(by_least.rowsBetween(Window.unboundedPreceding, 0))
+        ranked = candidates.where("most >= bar").withColumn("to_reach", to_reach)
+        contenders = ranked.where("to_reach IS NULL OR most >= to_reach").select(*row, "item_id", "least")
+
+        probes = contenders.join(lists.where("token_cells > depth").hint("merge"), list(row), "left")
+        tails = F.broadcast(cells["token_id", "item_id", "place", "weight"])
+        beyond = F.sum(F.when(F.col("place") > F.col("depth"), F.col("weight")).otherwise(0.0))
+        completed = probes.join(tails, ["token_id", "item_id"], "left").groupBy(*row, "item_id")
+        return self._named(completed.agg(rounded(F.max("least") + beyond).alias("score")))
+
+    def _named(self, sums: DataFrame) -> DataFrame:
+        names = self.index.rows.where(F.col("cell_id") == F.col("item_id")).select("item_id", "item")
+        return sums.join(F.broadcast(names), "item_id")
+
+    def _heads(self, pairs: DataFrame, row: Sequence[str], count: int) -> DataFrame:
+        """Per row: the least `depth` at which the `slack`, all that its lists hold further down, misses the `bar`.
+
+        Each of its `tokens` comes with its `rest`, the weight that follows at that depth.
+        """
+
+        def weight_at(place: int) -> Column:
+            return F.max(F.when(F.col("place") == place, F.col("weight")).otherwise(0.0))
+
+        tokens = self.index.rows.groupBy(*self.key, "token_id", "token_cells").agg(
+            weight_at(count).alias("bar"), F.array(*(weight_at(depth + 1) for depth in HEAD_DEPTHS)).alias("rests")
+        )
+        # A repeated pair adds to the slack again, which only makes the row read deeper.
+        rows = pairs.join(F.broadcast(tokens), self.key).groupBy(*row).agg(
+            F.collect_set(F.struct("token_id", "token_cells", "rests")).alias("tokens"),
+            F.max("bar").alias("bar"),
+            for_each_index("sum(rests[{i}])", len(HEAD_DEPTHS)).alias("slacks"),
+        )
+        step = F.col("step")
+        too_shallow = F.size(F.filter("slacks", lambda slack: (slack > 0) & (slack + ROUNDING >= F.col("bar"))))
+        depth = F.lit(list(HEAD_DEPTHS))[step]
+        at_depth = F.transform("tokens", lambda token: token.withField("rest", token.rests[step]).dropFields("rests"))
+        matches = F.aggregate("tokens.token_cells", F.lit(0.0), lambda total, cells: total + F.least(cells, depth))
+        return rows.withColumn("step", too_shallow).select(
+            *row,
+            "bar",
+            depth.alias("depth"),
+            F.col("slacks")[step].alias("slack"),
+            at_depth.alias("tokens"),
+            matches.alias("matches"),
+        )
 
     def _vectors(self, pairs: DataFrame, row: Sequence[str], wanted: Wanted) -> DataFrame:
-        """Per row: its known `token_ids`, about how many `matches` they have, a `bar` and any `shortlist`.
+        """Per row: its known `token_ids`, about how many `matches` they have, and a `bar`.
 
         The n strongest items of any one token score at least its n-th weight. So must the row's n best.
         """
@@ -89,10 +152,6 @@ class BroadcastLayout:
             (F.size(F.collect_set("token_id")) * F.avg("token_cells")).alias("matches"),
             F.when(deep_enough, F.max("bar")).otherwise(0.0).alias("bar"),
         ]
-        if wanted.shortlist:
-            strongest = self.index.rows.where(place <= wanted.shortlist).groupBy("token_id")
-            tokens = tokens.join(strongest.agg(F.collect_list("item_id").alias("shortlist")), "token_id")
-            parts.append(F.flatten(F.collect_set("shortlist")).alias("shortlist"))
         return pairs.join(F.broadcast(tokens), self.key).groupBy(*row).agg(*parts)
 
 

@@ -1,92 +1,157 @@
-"""Nearest neighbours of sparse non-negative vectors, found through the features that they share.
+"""Nearest neighbours of sparse non-negative vectors and of sets.
 
-Matching everyone who has a feature with everyone else is quadratic for a common feature. So an item first
-meets only each feature's `LEADERS` strongest holders. What the other holders could add is then bounded, as
-in the threshold algorithm (Fagin, Lotem and Naor 2003), and is computed only where it could change a result.
+Matching everyone who has a feature with everyone else is quadratic for a common feature. So an item meets only a few
+holders of each feature: the strongest ones, or those that its minimum hashes put next to it.
 """
 
-from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagcue.functions.statistics import rounded
 from tagcue.operators.joins import lookup, tiled_join
+from tagcue.operators.matrices import for_each_index
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.sources.scratch import Stored, store
 
+# Cosine: the strongest holders of a feature that an item meets at first, and by how much that grows each time.
 LEADERS = 512
+DEEPENING = 4
+RANKING_SALTS = 16
 
-# From the dot product of two vectors and their sizes. It rises with the first and not with the last.
-Similarity = Callable[[Column, Column, Column], Column]
-
-_PAIR = ["item", "size", "other", "other_size"]
+# Jaccard: the orders in which items are lined up, the neighbours in each, and the longest line for one task.
+BANDS = 128
+NEIGHBOURS_PER_BAND = 2
+ITEMS_PER_TILE = 4096
 
 
 def cosine_neighbours(vectors: DataFrame, count: int) -> DataFrame:
-    """From `item, feature, value`: each item's exact nearest as `item, other, similarity, shared, rank`."""
-    entries = store(vectors)
-    norms = entries.part(entries.rows.groupBy("item").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("size")))
-    unit = lookup(entries, norms, ["item"]).withColumn("value", F.col("value") / F.col("size"))
-    return _nearest(store(unit), count, lambda product, size, other_size: rounded(product), tolerance=0.0)
-
-
-def jaccard_neighbours(members: DataFrame, count: int, min_size: int = 1, tolerance: float = 0.0) -> DataFrame:
-    """Like `cosine_neighbours`, for distinct `item, feature` and the items with `min_size` features.
+    """From `item, feature, value`: each item's exact nearest as `item, other, similarity, shared, rank`.
 
-    Similarities are exact. An item may be passed over for one that is at most `tolerance` less similar,
-    relatively, which spares the search among the many ties of a common feature.
+    This is the threshold algorithm (Fagin, Lotem and Naor 2003). An item meets the strongest holders of its
+    features, and goes further down their lists only while someone it has not met could still be among its nearest.
+    """
+    entries = store(vectors)
+    norms = entries.part(entries.rows.groupBy("item").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm")))
+    unit_value = (F.col("value") / F.col("norm")).alias("value")
+    seekers = store(lookup(entries, norms, ["item"]).select("item", "feature", unit_value))
+    holders = seekers.renamed(item="other", value="other_value")
+    settled, carried, depth = [], [], LEADERS
+    while True:
+        ranked = store(_strongest(holders.rows, depth + 1), crowded=F.count_if(F.col("rank") > depth))
+        leaders = ranked.rows.where(F.col("rank") <= depth).drop("rank")
+        overlaps = _add_up([_products(tiled_join(seekers.rows, leaders, ["feature"])), *carried])
+        if not ranked.metrics["crowded"]:
+            return _most_similar(reduce(DataFrame.union, settled, overlaps), count)
+
+        found = store(overlaps)
+        holders, edges = _behind(holders, ranked.where(F.col("rank") > depth))
+        seekers = store(lookup(seekers, edges, ["feature"]))
+        bounds = store(_bounds(seekers.rows, found.rows, count), open=F.count_if("open"))
+        seekers = seekers.select("item", "feature", "value")
+        judged = lookup(found, bounds, ["item"], "left").fillna({"open": False})
+        closed = judged.where(~F.col("open"))
+        contenders = closed.where(rounded(F.col("product") + F.col("slack")) >= F.col("to_beat"))
+        unmatched = tiled_join(seekers.rows, contenders.select("item", "other"), ["item"])
+        settled.append(_add_up([closed, _products(lookup(unmatched, holders, ["other", "feature"]))]))
+        if not bounds.metrics["open"]:
+            return _most_similar(reduce(DataFrame.union, settled), count)
+        seekers = store(lookup(seekers, bounds.where("open"), ["item"], "semi"))
+        carried, depth = [judged.where("open")], depth * DEEPENING
+
+
+def jaccard_neighbours(members: DataFrame, count: int, min_size: int = 1) -> DataFrame:
+    """From distinct `item, feature`: near items with `min_size` features, as `item, other, similarity, rank`.
+
+    Candidates come from MinHash, as in an LSH forest (Bawa, Condie and Ganesan 2005). In each band the items with
+    the same minimum hash are lined up by the next one, and meet their neighbours in that line. A near item can be
+    missed, but the similarities of the candidates are exact.
     """
-
-    def jaccard(common: Column, size: Column, other_size: Column) -> Column:
-        return common / (size + F.greatest(other_size, common) - common)
-
     entries = store(members)
-    sizes = entries.rows.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sets = lookup(entries, entries.part(sizes), ["item"]).withColumn("value", F.lit(1.0))
-    return _nearest(store(sets), count, jaccard, tolerance)
-
-
-def _nearest(entries: Stored, count: int, similarity: Similarity, tolerance: float) -> DataFrame:
-    def best(overlaps: DataFrame) -> DataFrame:
-        score = similarity(F.col("product"), F.col("size"), F.col("other_size")).alias("similarity")
-        scored = overlaps.select("item", "other", score, "shared")
-        return top_k(scored, ["item"], best_first("similarity", "other"), count)
-
-    holders = entries.rows.withColumnsRenamed({"item": "other", "value": "other_value", "size": "other_size"})
-    is_leader = F.col("rank") <= LEADERS
-    strongest = top_k(holders, ["feature"], [F.desc("other_value"), "other_size", "other"], LEADERS + 1)
-    ranked = store(strongest, crowded=F.count_if(~is_leader))
-    leaders = ranked.rows.where(is_leader).drop("rank")
-    if not ranked.metrics["crowded"]:
-        return best(_add_up(_products(tiled_join(entries.rows, leaders, ["feature"], LEADERS**2))))
-
-    found = store(_add_up(_products(tiled_join(entries.rows, leaders, ["feature"]))))
-    next_in_line = ranked.part(ranked.rows.where(~is_leader).select("feature", "other_value", "other_size"))
-    followers = store(lookup(holders, next_in_line, ["feature"], "semi").join(leaders, ["feature", "other"], "anti"))
-    crowded = store(lookup(entries, next_in_line, ["feature"])).rows
-
-    to_beat = best(found.rows).where(F.col("rank") == count).select("item", F.col("similarity").alias("to_beat"))
-    unseen = crowded.groupBy("item", "size").agg(
-        F.sum(F.col("value") * F.col("other_value")).alias("slack"), F.min("other_size").alias("least_size")
+    signature = for_each_index("min(xxhash64(feature, {i}))", BANDS + 2).alias("signature")
+    signed = entries.rows.groupBy("item").agg(F.count("*").alias("size"), signature)
+    candidates = store(_lined_up(store(signed.where(F.col("size") >= min_size))))
+    probes = tiled_join(candidates.rows, entries.rows, ["item"])
+    common = lookup(probes, entries.renamed(item="other"), ["other", "feature"], "semi")
+    similarity = (F.col("count") / (F.col("sizes") - F.col("count"))).alias("similarity")
+    both_ways = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
+    scored = common.groupBy("item", "other", "sizes").count().select(F.inline(both_ways), similarity)
+    return top_k(scored, ["item"], best_first("similarity", "other"), count)
+
+
+def _lined_up(items: Stored) -> DataFrame:
+    """Each candidate pair once: the smaller `item`, the `other`, and the sum of their `sizes`."""
+    band = F.col("band")
+    bands = items.rows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))).select(
+        F.struct("size", "item").alias("member"),
+        F.xxhash64(band, F.col("signature")[band]).alias("bucket"),
+        F.slice("signature", band + 2, 2).alias("following"),
     )
-    best_stranger = similarity(F.col("slack"), F.col("size"), F.col("least_size"))
-    stranger_may_win = (best_stranger * (1 - tolerance) >= F.col("to_beat")).alias("open")
-    contests = unseen.join(to_beat, "item", "left").fillna(0.0)
-    bounds = store(contests.select("item", "slack", "to_beat", stranger_may_win))
-
-    own = crowded.select("item", "size", "feature", "value")
-    may_win = similarity(F.col("product") + F.col("slack"), F.col("size"), F.col("other_size")) >= F.col("to_beat")
-    contenders = lookup(found, bounds, ["item"]).where(~F.col("open") & may_win).select("item", "other")
-    completed = tiled_join(own, contenders, ["item"]).join(followers.rows, ["other", "feature"])
-    searched = tiled_join(lookup(own, bounds, ["item"]).where("open"), followers.rows, ["feature"])
-    return best(_add_up(found.rows.union(_products(completed)).union(_products(searched))))
+    tiles = bands.groupBy("bucket").agg(F.ceil(F.count("*") / ITEMS_PER_TILE).alias("tiles")).where("tiles > 1")
+    placed = lookup(Stored(bands, BANDS * items.count), store(tiles), ["bucket"], "left")
+    # Items with equal sets stand in another order in each band, so that each meets enough of the others.
+    order = ["following", F.xxhash64("bucket", "member")]
+    line = Window.partitionBy("bucket", F.pmod(F.xxhash64("following"), "tiles")).orderBy(*order)
+    ahead = F.array(*(F.lead("member", step + 1).over(line) for step in range(NEIGHBOURS_PER_BAND)))
+    met = placed.withColumn("ahead", ahead).select("member", F.explode(F.array_compact("ahead")).alias("partner"))
+    smaller, larger = F.least("member", "partner"), F.greatest("member", "partner")
+    pairs = met.select(smaller["item"], larger["item"], smaller["size"] + larger["size"])
+    return pairs.toDF("item", "other", "sizes").distinct()
+
+
+def _strongest(holders: DataFrame, depth: int) -> DataFrame:
+    """Each feature's first holders. Deep lists are ranked in two steps, so that no task sorts a whole feature."""
+    order = best_first("other_value", "other")
+    if depth > LEADERS + 1:
+        salted = holders.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(RANKING_SALTS)))
+        holders = top_k(salted, ["feature", "salt"], order, depth).select(holders.columns)
+    return top_k(holders, ["feature"], order, depth)
+
+
+def _behind(holders: Stored, next_in_line: Stored) -> tuple[Stored, Stored]:
+    """The holders that have not been met, and per feature the first of them and the next `lower_value`."""
+    firsts = next_in_line.select("feature", "other", "other_value").renamed(other="next", other_value="next_value")
+    is_lower = F.col("other_value") < F.col("next_value")
+    is_tied = (F.col("other_value") == F.col("next_value")) & (F.col("other") >= F.col("next"))
+    behind = store(lookup(holders, firsts, ["feature"]).where(is_lower | is_tied))
+    lower_value = F.max(F.when(is_lower, F.col("other_value")).otherwise(0.0)).alias("lower_value")
+    edges = behind.rows.groupBy("feature", "next", "next_value").agg(lower_value)
+    return behind.select(*holders.rows.columns), store(edges)
+
+
+def _bounds(seekers: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """Per item: the `slack` that unmet holders could add, the similarity `to_beat`, and whether a stranger could.
+
+    Only a stranger tied with the next in line on every list gets the whole slack, and then its name must win too.
+    """
+    unseen = seekers.groupBy("item").agg(
+        F.sum(F.col("value") * F.col("next_value")).alias("slack"),
+        F.min(F.col("value") * (F.col("next_value") - F.col("lower_value"))).alias("step"),
+        F.max("next").alias("first_tied"),
+        F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
+    )
+    last = _most_similar(found, count).where(F.col("rank") == count).withColumnRenamed("similarity", "to_beat")
+    to_beat, slack = F.col("to_beat"), rounded(F.col("slack"))
+    may_win = (
+        (slack > to_beat)
+        | ((slack == to_beat) & (F.col("first_tied") < F.col("other")))
+        | (rounded(F.col("slack") - F.col("step")) >= to_beat)
+    )
+    is_open = to_beat.isNull() | (may_win & (rounded(F.col("length")) >= to_beat))
+    return unseen.join(last, "item", "left").select("item", "slack", "to_beat", is_open.alias("open"))
 
 
 def _products(matches: DataFrame) -> DataFrame:
     product = (F.col("value") * F.col("other_value")).alias("product")
-    return matches.where(F.col("item") != F.col("other")).select(*_PAIR, product, F.lit(1).alias("shared"))
+    return matches.where(F.col("item") != F.col("other")).select("item", "other", product, F.lit(1).alias("shared"))
+
+
+def _add_up(parts: list[DataFrame]) -> DataFrame:
+    products = reduce(DataFrame.union, (part.select("item", "other", "product", "shared") for part in parts))
+    return products.groupBy("item", "other").agg(F.sum("product").alias("product"), F.sum("shared").alias("shared"))
 
 
-def _add_up(products: DataFrame) -> DataFrame:
-    return products.groupBy(*_PAIR).agg(F.sum("product").alias("product"), F.sum("shared").alias("shared"))
+def _most_similar(overlaps: DataFrame, count: int) -> DataFrame:
+    scored = overlaps.select("item", "other", rounded(F.col("product")).alias("similarity"), "shared")
+    return top_k(scored, ["item"], best_first("similarity", "other"), count)

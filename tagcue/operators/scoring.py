@@ -39,19 +39,16 @@ class Scorer:
         sums = [weight_sum().alias("score"), *(value.alias(name) for name, value in further.items())]
         return self._layout.sum_up(pairs, row, sums, wanted).select(*row, "item", "score", *further)
 
-    def recommend(
-        self, pairs: DataFrame, count: int = TAGS_PER_MESSAGE, shortlist: int = 0, **further: Column
-    ) -> DataFrame:
-        """The `best_items` of each row. They are exact unless they come from a `shortlist`, as in `Wanted`."""
-        scores = self.scores(pairs, Wanted(best=count, shortlist=shortlist), **further)
-        return best_items(scores, count, row_columns(pairs))
-
-    def sufficient_shortlist(self, pairs: DataFrame, recall: float, count: int = TAGS_PER_MESSAGE) -> int:
-        """The shortest `shortlist` that keeps a share of these rows' recommendations; 0 if none applies."""
-        if not isinstance(self._layout, BroadcastLayout):
-            return 0
-        exact = self.recommend(pairs, count, first_place=F.min("place"))
-        return exact.agg(F.ceil(F.percentile("first_place", recall))).first()[0] or 0
+    def recommend(self, pairs: DataFrame, count: int = TAGS_PER_MESSAGE, **further: Column) -> DataFrame:
+        """The `best_items` of each row."""
+        return best_items(self.scores(pairs, Wanted(best=count), **further), count, row_columns(pairs))
+
+    def recommend_from_heads(self, pairs: DataFrame, count: int = TAGS_PER_MESSAGE) -> DataFrame:
+        """The same rows as `recommend`, from fewer matches. That pays where tokens point to very many items."""
+        row = row_columns(pairs)
+        if isinstance(self._layout, ShardedLayout) or self._layout.index.metrics["negative_weights"]:
+            return self.recommend(pairs, count)
+        return best_items(self._layout.sum_up_contenders(pairs, row, count).select(*row, "item", "score"), count, row)
 
 
 def row_columns(pairs: DataFrame) -> list[str]:

@@ -1,36 +1,38 @@
 """Latent factors of who uses which hashtags, and recommendations from them."""
 
 import datetime
-import math
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcue.kinds import TAG
 from tagcue.operators.holdout import DEFAULT_SPLIT
 from tagcue.operators.joins import lookup, tiled_join
-from tagcue.operators.matrices import dot
+from tagcue.operators.least_squares import alternate
+from tagcue.operators.matrices import dot, for_each_index
 from tagcue.operators.pairs import archive_pairs
 from tagcue.operators.ranking import best_first, top_k, with_ordinals
 from tagcue.plans.recommendations import TAGS_PER_AUTHOR
-from tagcue.session import shuffle_width
 from tagcue.sources.folders import Versions
 from tagcue.sources.scratch import Stored, output_folder, store
 from tagcue.sources.tables import read_table
 
-# Most authors use few tags, so the factors need strong regularisation. Near `alpha` it would flatten them to 0.
+# Most authors use few tags, so the factors need a strong ridge. Near the confidence it would flatten them to 0.
 FACTORS = 32
-ALS_SETTINGS = {"rank": FACTORS, "maxIter": 6, "regParam": 2.0, "alpha": 8.0, "seed": 7}
-FEWEST_RATINGS_PER_BLOCK = 10_000
+ITERATIONS = 6
+RIDGE = 2.0
+CONFIDENCE = 8.0
 
 # The search starts with this many strongest tags of this many strongest factors of an author.
 TAGS_PER_FACTOR = 30
 FACTORS_PER_AUTHOR = 4
 
-# Tags are grouped into bands in which the lengths of their vectors differ by at most this ratio.
+# Tags are grouped by their strongest factors, and into bands in which lengths differ by at most this ratio.
+FACTORS_PER_TAG = 3
 BAND_RATIO = 1.25
 
+SPARES_PER_ROW = 1024
+
 _USE = ["author_id", "tag"]
 
 
@@ -47,21 +49,19 @@ def fit_factors(usage: DataFrame) -> dict[str, DataFrame]:
     authors = numbered("author_id")
     tags = numbered("tag")
     if not authors.count:
-        nothing = F.array().cast("array<float>").alias("features")
+        nothing = F.array().cast("array<double>").alias("features")
         return {"authors": authors.rows.select("*", nothing), "tags": tags.rows.select("*", nothing)}
-    rated = lookup(lookup(usage, authors.renamed(id="user"), ["author_id"]), tags.renamed(id="item"), ["tag"])
-    ratings = store(rated.select("user", "item", F.log1p("posts").alias("rating")))
-    blocks = min(shuffle_width(usage.sparkSession), math.ceil(ratings.count / FEWEST_RATINGS_PER_BLOCK))
-    als = ALS(implicitPrefs=True, nonnegative=True, numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
-    fitted = als.fit(ratings.rows)
-    return {"authors": authors.rows.join(fitted.userFactors, "id"), "tags": tags.rows.join(fitted.itemFactors, "id")}
+    rated = lookup(lookup(usage, authors.renamed(id="row"), ["author_id"]), tags.renamed(id="column"), ["tag"])
+    ratings = store(rated.select("row", "column", (CONFIDENCE * F.log1p("posts")).alias("value")))
+    of_authors, of_tags = (side.toDF("id", "features") for side in alternate(ratings, FACTORS, RIDGE, ITERATIONS))
+    return {"authors": authors.rows.join(of_authors, "id"), "tags": tags.rows.join(of_tags, "id")}
 
 
 def recommend_by_factors(usage: DataFrame, authors: DataFrame, tags: DataFrame) -> DataFrame:
     """Each author's ten unused tags with the greatest dot product of `features`, without trying all tags.
 
-    The strongest tags of an author's strongest factors set a bar. Any other tag needs a long vector to clear
-    it (Teflioudi, Gemulla and Mykytiuk 2015), and the many rare tags have short ones.
+    The strongest tags of an author's strongest factors set a bar. The others are grouped by direction and length,
+    ever more finely, and an author enters only the groups in which a tag could clear the bar.
     """
 
     def scored(candidates: DataFrame) -> DataFrame:
@@ -71,11 +71,9 @@ def recommend_by_factors(usage: DataFrame, authors: DataFrame, tags: DataFrame)
         unused = scores.groupBy(_USE).agg(F.max("score").alias("score")).join(usage, _USE, "anti")
         return top_k(unused, ["author_id"], best_first("score", "tag"), TAGS_PER_AUTHOR)
 
-    catalogue = store(
-        tags.select("id", "tag", F.col("features").alias("tag_features"), _band(_length("features")).alias("band")),
-        lowest=F.min("band"),
-        highest=F.max("band"),
-    )
+    directions = _by_strength().factor.cast("array<bigint>")
+    path = F.array_insert(F.slice(directions, 1, FACTORS_PER_TAG), 2, F.floor(F.log(BAND_RATIO, _length("features"))))
+    catalogue = store(tags.select("id", "tag", F.col("features").alias("tag_features"), path.alias("path")))
     loadings = catalogue.rows.select("tag", "tag_features", F.posexplode("tag_features").alias("factor", "loading"))
     loaded = loadings.where(F.col("loading") > 0)
     leaders = store(top_k(loaded, ["factor"], best_first("loading", "tag"), TAGS_PER_FACTOR))
@@ -84,14 +82,8 @@ def recommend_by_factors(usage: DataFrame, authors: DataFrame, tags: DataFrame)
     found = store(best_unused(likely.union(scored(_spare_tags(usage, authors, catalogue))))).rows
 
     bars = found.where(F.col("rank") == TAGS_PER_AUTHOR).select("author_id", F.col("score").alias("bar"))
-    lowest, highest = (F.lit(catalogue.metrics[end]).cast("bigint") for end in ("lowest", "highest"))
-    searches = (
-        _least_lengths(authors.join(bars, "author_id"), leaders)
-        .withColumn("band", F.greatest(_band(F.col("least_length")), lowest))
-        .where(F.col("band") <= highest)
-        .withColumn("band", F.explode(F.sequence("band", highest)))
-    )
-    rivals = tiled_join(store(searches).rows, catalogue.rows, ["band"])
+    leaves = catalogue.rows.withColumn("group", _group_at(FACTORS_PER_TAG + 1))
+    rivals = tiled_join(_promising_groups(authors.join(bars, "author_id"), catalogue), leaves, ["group"])
     winners = rivals.where(dot("features", "tag_features") > F.col("bar"))
     return best_unused(found.drop("rank").union(scored(winners)))
 
@@ -110,40 +102,44 @@ def learn_author_tag_factors(
     return recommend_by_factors(usage, **factors)
 
 
+def _by_strength() -> Column:
+    factors = F.transform("features", lambda x, i: F.struct(x.cast("double").alias("strength"), i.alias("factor")))
+    return F.sort_array(factors, asc=False)
+
+
 def _strongest_factors(authors: DataFrame) -> DataFrame:
     """Each author once for every `factor` that is among their strongest, with its `strength`."""
-    factors = F.transform("features", lambda x, i: F.struct(x.cast("double").alias("strength"), i.alias("factor")))
-    return authors.select("*", F.inline(F.slice(F.sort_array(factors, asc=False), 1, FACTORS_PER_AUTHOR)))
+    return authors.select("*", F.inline(F.slice(_by_strength(), 1, FACTORS_PER_AUTHOR)))
 
 
 def _spare_tags(usage: DataFrame, authors: DataFrame, catalogue: Stored) -> DataFrame:
     """Each author with so many arbitrary tags that ten remain even if they have used all the likely ones."""
-    last_spare = F.least(F.col("count") + TAGS_PER_AUTHOR, F.lit(catalogue.count)) - 1
+    last = F.least(F.col("count") + TAGS_PER_AUTHOR, F.lit(catalogue.count)) - 1
     counted = authors.join(usage.groupBy("author_id").count(), "author_id")
-    return lookup(counted.withColumn("id", F.explode(F.sequence(F.lit(0), last_spare))), catalogue, ["id"])
+    runs = counted.withColumn("id", F.explode(F.sequence(F.lit(0), last, F.lit(SPARES_PER_ROW))))
+    ids = F.explode(F.sequence("id", F.least(F.col("id") + SPARES_PER_ROW - 1, last)))
+    return lookup(runs.repartition("author_id", "id").withColumn("id", ids), catalogue, ["id"])
 
 
-def _least_lengths(authors: DataFrame, leaders: Stored) -> DataFrame:
-    """Add the `least_length` at which a tag that leads none of an author's strongest factors can beat `bar`.
+def _promising_groups(authors: DataFrame, catalogue: Stored) -> DataFrame:
+    """Each author once for every finest `group` of tags that may hold one with a score above their `bar`.
 
-    In those factors it earns no more than the last leaders do. In the others, as in all together, it earns
-    at most its length times the author's. Authors for whom all tags score 0 are left out.
+    No tag of a group scores more than the group's greatest loadings would, or than its greatest length allows.
     """
-    last_leaders = leaders.where(F.col("rank") == TAGS_PER_FACTOR)
-    factors = lookup(_strongest_factors(authors.where(F.array_max("features") > 0)), last_leaders, ["factor"], "left")
-    sums = factors.groupBy(authors.columns).agg(
-        F.sum(F.col("strength") * F.coalesce("loading", F.lit(0.0))).alias("earned"),
-        F.sum(F.col("strength") ** 2).alias("squares"),
-    )
-    other_length = F.sqrt(dot("features", "features") * (1 + 1e-9) - F.col("squares"))
-    least = F.greatest(F.col("bar") / _length("features"), (F.col("bar") - F.col("earned")) / other_length)
-    return sums.select(*authors.columns, least.alias("least_length"))
+    searches = authors.withColumns({"length": _length("features"), "group": F.lit("")})
+    ceiling = for_each_index("max(tag_features[{i}])", FACTORS).alias("ceiling")
+    for depth in range(FACTORS_PER_TAG + 1):
+        finer = catalogue.rows.groupBy(_group_at(depth).alias("group"), _group_at(depth + 1).alias("subgroup"))
+        bounds = store(finer.agg(ceiling, F.max(_length("tag_features")).alias("longest")))
+        may_clear = (F.col("length") * F.col("longest") > F.col("bar")) & (dot("features", "ceiling") > F.col("bar"))
+        entered = lookup(searches, bounds, ["group"]).where(may_clear)
+        searches = entered.withColumn("group", F.col("subgroup")).select(searches.columns)
+    return store(searches).rows
 
 
-def _length(vector: str) -> Column:
-    return F.sqrt(dot(vector, vector))
+def _group_at(depth: int) -> Column:
+    return F.array_join(F.slice("path", 1, depth).cast("array<string>"), " ", "none")
 
 
-def _band(length: Column) -> Column:
-    """Null for a length of 0."""
-    return F.floor(F.log(BAND_RATIO, length))
+def _length(vector: str) -> Column:
+    return F.sqrt(dot(vector, vector))

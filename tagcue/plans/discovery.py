@@ -18,9 +18,9 @@ SEGMENTS = 20
 TOPICS = 20
 TOPIC_ITERATIONS = 6
 
-# A word tells topics apart if it is in a few posts at least, and in no more than a small share of them.
-MIN_WORD_POSTS = 4
-MAX_WORD_SHARE = 0.03
+# A word tells topics apart best if it is in more than a few posts, and in less than a small share of them.
+FEW_POSTS = 4
+SMALL_SHARE = 0.03
 
 
 def learn_tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +38,19 @@ def learn_tag_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_post_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and store 20 topics from words alone, so that untagged posts can be grouped with tagged ones.
 
-    A post without any telling word is given topic 0.
+    Every word counts, but rare and common ones for less. The most telling word of each post counts fully.
 
     Reads `interactions`, without the words that spell a post's tags. Returns `post_id, topic, word_count`.
     """
     pairs = without_tag_echoes(read_pairs(spark, data_dir, [TAG, WORD]))
     words = pairs.where(F.col("kind") == WORD).select("row_id", "token").renamed(row_id="row", token="column")
     posts = store(words.rows.groupBy("row").agg(F.count("*").alias("word_count")))
-    telling = F.col("count").between(MIN_WORD_POSTS, MAX_WORD_SHARE * posts.count)
-    vocabulary = store(words.rows.groupBy("column").count().where(telling))
-    entries = store(lookup(words, vocabulary, ["column"], "semi").withColumn("value", F.lit(1.0)))
+    rarity, commonness = FEW_POSTS / F.count("*"), F.count("*") / (SMALL_SHARE * max(posts.count, 1))
+    worths = store(words.rows.groupBy("column").agg((1 / ((1 + rarity**2) * (1 + commonness**2))).alias("worth")))
+    weighed = store(lookup(words, worths, ["column"]))
+    most = store(weighed.rows.groupBy("row").agg(F.max("worth").alias("most")))
+    value = (F.col("worth") / F.col("most")).alias("value")
+    entries = store(lookup(weighed, most, ["row"]).select("row", "column", value))
     topics, weights = topic_mixture(entries, TOPICS, TOPIC_ITERATIONS)
     Versions(output_folder(spark, out_dir) / "topics").publish(
         words=weights.select("column", F.posexplode("vector")).toDF("word", "topic", "weight")

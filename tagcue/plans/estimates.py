@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagcue.functions.statistics import in_row_sample
 from tagcue.functions.utc import utc_day
 from tagcue.kinds import MODEL_KINDS, TAG, WORD
+from tagcue.operators.cooccurrence import Interactions
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.neighbours import jaccard_neighbours
 from tagcue.operators.pairs import archive_pairs
@@ -21,9 +21,6 @@ REPORTED_SHARE = 0.0015
 TRACKED_TOKENS = 4000
 SKETCH_GROUPS = 256
 
-# With this many posts a cell at 0.1% has 2,000 in the sample, so an error of 20% is nine deviations away.
-SAMPLED_POSTS = 2_000_000
-
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 HLL_PRECISION = 14
 
@@ -31,11 +28,6 @@ QUANTILE_PERMILLES = (500, 900, 990, 999)
 
 MIN_AUDIENCE = 5
 AUDIENCE_NEIGHBOURS = 5
-AUDIENCE_TOLERANCE = 0.1
-
-# Shortlists are sized for this recall on this many posts, which is five deviations above the 90% promised.
-TARGET_RECALL = 0.93
-CALIBRATION_POSTS = 2000
 
 
 def approx_heavy_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,51 +95,42 @@ def approx_dictionary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_cross_counts(spark: SparkSession, data_dir: str, sampled_posts: int = SAMPLED_POSTS) -> DataFrame:
-    """Estimate the cells of the hashtag-by-word matrix that hold 0.2% of the tagged posts or more.
+def approx_cross_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cells of the hashtag-by-word matrix that hold 0.2% of the tagged posts or more.
 
-    Cells are counted on a sample of whole posts. A cell is no heavier than its tag or its word, so light
-    tags and words are left out before the join.
+    A cell is no heavier than its tag or its word, so light tags and words are left out before the join. All posts
+    are counted.
 
-    Reads `interactions`. Returns `tag, word`, an `estimate` within 20%, and the exact `tag_posts`.
+    Reads `interactions`. Returns `tag, word`, the cell's posts as `estimate`, and the `tag_posts`.
     """
-    tags = store(read_pairs(spark, data_dir, [TAG]).distinct()).rows
-    posts = tags.select("row_id").distinct().count()
-    rate = min(1.0, sampled_posts / max(posts, 1))
-    is_heavy = F.col("count") >= REPORTED_SHARE * posts * rate
-    sample = store(read_pairs(spark, data_dir, [TAG, WORD]).where(in_row_sample(rate)).distinct())
-    heavy_tokens = store(sample.rows.groupBy("kind", "token").count().where(is_heavy))
-    heavy = lookup(sample, heavy_tokens, ["kind", "token"], "semi")
-    sides = (heavy.where(F.col("kind") == kind).select("row_id", F.col("token").alias(kind)) for kind in (TAG, WORD))
-    cells = tiled_join(*sides, ["row_id"]).groupBy(TAG, WORD).count().where(is_heavy)
-    tag_posts = tags.groupBy(F.col("token").alias(TAG)).agg(F.count("*").alias("tag_posts"))
-    estimate = F.round(F.col("count") / rate).cast("bigint").alias("estimate")
-    return cells.join(tag_posts, TAG).select(TAG, WORD, estimate, "tag_posts")
+    posts = Interactions(read_pairs(spark, data_dir), [WORD])
+    least = REPORTED_SHARE * posts.baskets.rows_with_items
+    heavy_tokens = store(posts.tokens.rows.where(F.col("token_rows") >= least))
+    heavy = lookup(posts.baskets.pairs().where("has_item"), heavy_tokens, ["kind", "token"])
+    tags = heavy.where(F.col("kind") == TAG).select("row_id", "token", "token_rows").toDF("row_id", TAG, "tag_posts")
+    words = heavy.where(F.col("kind") == WORD).select("row_id", F.col("token").alias(WORD))
+    cells = tiled_join(tags, words, ["row_id"]).groupBy(TAG, WORD, "tag_posts").agg(F.count("*").alias("estimate"))
+    return cells.where(F.col("estimate") >= least).select(TAG, WORD, "estimate", "tag_posts")
 
 
 def approx_tag_audience_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each hashtag five whose authors overlap with its own most, or within a tenth of that.
+    """Find for each hashtag about the five whose authors overlap with its own most, from MinHash candidates.
 
-    Reads `posts`; tags need five authors to take part. Returns `tag, other_tag`, the Jaccard similarity of their
-    audiences as `estimate`, and `rank`.
+    Reads `posts`; tags need five authors to take part. Returns `tag, other_tag`, the exact Jaccard similarity of
+    their audiences as `estimate`, and `rank`.
     """
     uses = archive_pairs(read_table(spark, data_dir, "posts"), "author_id", [TAG])
     audiences = uses.select("token", "row_id").distinct().toDF("item", "feature")
-    nearest = jaccard_neighbours(audiences, AUDIENCE_NEIGHBOURS, MIN_AUDIENCE, AUDIENCE_TOLERANCE)
-    return nearest.drop("shared").toDF("tag", "other_tag", "estimate", "rank")
+    return jaccard_neighbours(audiences, AUDIENCE_NEIGHBOURS, MIN_AUDIENCE).toDF("tag", "other_tag", "estimate", "rank")
 
 
 def approx_recommend_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend four hashtags per post more cheaply, missing under a tenth of the exact recommendations.
+    """Recommend four hashtags per post from only the strongest cells of its tokens.
 
-    Only the few tags that each of a post's tokens points to most are scored, and those exactly. How few will
-    do is measured on a sample of posts first. A model too large to broadcast is applied in full.
+    Each post reads its tokens' lists just deep enough that no tag further down could be among its four best. Only
+    the tags that may still be are then scored in full, so nothing is lost.
 
     Reads `interactions` and the model tables. Returns `post_id, tag, score, rank`.
     """
     scorer = Scorer(read_service_model(spark, data_dir).of_kinds(MODEL_KINDS))
-    pairs = read_pairs(spark, data_dir, MODEL_KINDS)
-    posts = pairs.agg(F.approx_count_distinct("row_id")).first()[0]
-    sample = pairs.where(in_row_sample(CALIBRATION_POSTS / max(posts, 1)))
-    best = scorer.recommend(pairs, shortlist=scorer.sufficient_shortlist(sample, TARGET_RECALL))
-    return best.toDF("post_id", "tag", "score", "rank")
+    return scorer.recommend_from_heads(read_pairs(spark, data_dir, MODEL_KINDS)).toDF("post_id", "tag", "score", "rank")

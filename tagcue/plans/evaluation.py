@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagcue.functions.statistics import rounded
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 from tagcue.operators.cooccurrence import TrainingSettings, train_indicators
-from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time, with_hit_rate, without_tag_echoes
+from tagcue.operators.holdout import DEFAULT_SPLIT, dated_posts, is_tag_echo, with_hit_rate
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.pairs import is_real_tag
 from tagcue.operators.ranking import best_first, top_k
@@ -29,10 +29,11 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, split: datetime.datet
     their tags and the words that spell them. Returns per `method` the posts tested and hit, and the mean
     `precision`, `recall` and `reciprocal_rank` of four proposals.
     """
-    posts = split_by_time(read_interactions(spark, data_dir), split)
-    pairs = store(lookup(read_pairs(spark, data_dir, MODEL_KINDS), posts, ["row_id"])).rows
-    earlier = pairs.where("training")
-    later = without_tag_echoes(pairs.where(~F.col("training")), keep=[PLACEHOLDER])
+    pairs = dated_posts(read_interactions(spark, data_dir)).pairs().where(F.col("kind").isin(*MODEL_KINDS))
+    is_earlier = F.col("collected_at") < split
+    is_visible = ~is_tag_echo() | (F.col("token") == PLACEHOLDER)
+    earlier = pairs.rows.where(is_earlier)
+    later = pairs.where(~is_earlier & is_visible).select("row_id", "kind", "token")
     truth = later.rows.where(is_real_tag()).select("row_id", F.col("token").alias("item"))
     test_posts = store(truth.groupBy("row_id").agg(F.count("*").alias("true_tags")))
 

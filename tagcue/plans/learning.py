@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagcue.functions.statistics import rounded
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 from tagcue.operators.cooccurrence import Interactions
-from tagcue.operators.holdout import DEFAULT_SPLIT, split_by_time, without_tag_echoes
+from tagcue.operators.holdout import DEFAULT_SPLIT, dated_posts, is_tag_echo, without_tag_echoes
 from tagcue.operators.joins import lookup
 from tagcue.operators.pairs import is_real_tag, without_placeholder_tag
 from tagcue.operators.ranking import best_first, top_k
@@ -24,9 +24,9 @@ from tagcue.sources.tables import read_interactions, read_pairs
 SCORE_SCALE = 100
 RIDGE_PENALTY = 0.00001
 
-# Classifier: imaginary posts that make rare tokens cautious, and the tags that a token may speak for.
+# Classifier: imaginary posts that make rare tokens cautious, and the L1 penalty on every weight.
 PRIOR_POSTS = 5
-TAGS_PER_TOKEN = 20
+L1_PENALTY = 0.005
 _BIAS = "bias"
 
 
@@ -59,17 +59,20 @@ def learn_kind_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return total.select(F.inline(listed.cast("array<struct<term: string, coefficient: double>>")), "examples")
 
 
-def fit_classifier(pairs: DataFrame) -> DataFrame:
+def fit_classifier(pairs: DataFrame, sparsity: float = L1_PENALTY) -> DataFrame:
     """A sparse linear model `kind, token, item, weight, prior` of a post's tags given its words and mentions.
 
     A tag scores its `prior`, its share of all posts, plus by how much each token of the post raises that
     share. A bias token, which every post has, names the most common tags, so no post goes without.
+
+    `sparsity` is an L1 penalty: it lowers every rise by that much, and those that it uses up are zero.
     """
     posts = Interactions(without_placeholder_tag(pairs), [WORD, MENTION])
     prior = F.col("item_rows") / F.col("total_rows")
     rise = (F.col("together") - F.col("token_rows") * prior) / (F.col("token_rows") + PRIOR_POSTS)
-    rises = posts.associations().select("kind", "token", "item", rise.alias("weight"), prior.alias("prior"))
-    weights = top_k(rises.where(F.col("weight") > 0), ["token", "kind"], best_first("weight", "item"), TAGS_PER_TOKEN)
+    weight = (rise - sparsity).alias("weight")
+    rises = posts.associations().select("kind", "token", "item", weight, prior.alias("prior"))
+    weights = rises.where(F.col("weight") > 0)
     priors = posts.with_total_rows(posts.tokens.rows.where(F.col("kind") == TAG)).select(
         F.lit(_BIAS).alias("kind"),
         F.lit("").alias("token"),
@@ -77,24 +80,28 @@ def fit_classifier(pairs: DataFrame) -> DataFrame:
         F.lit(0.0).alias("weight"),
         (F.col("token_rows") / F.col("total_rows")).alias("prior"),
     )
-    return weights.drop("rank").unionByName(priors.orderBy(*best_first("prior", "item")).limit(TAGS_PER_MESSAGE))
+    return weights.unionByName(priors.orderBy(*best_first("prior", "item")).limit(TAGS_PER_MESSAGE))
 
 
 def learn_tag_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: datetime.datetime = DEFAULT_SPLIT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    split: datetime.datetime = DEFAULT_SPLIT,
+    sparsity: float = L1_PENALTY,
 ) -> DataFrame:
     """Train and store a supervised model on the posts before `split`; predict four hashtags for the others.
 
     Reads `interactions`; see `fit_classifier`. Predictions come from the stored copy. Returns `post_id, tag,
     score, rank`.
     """
-    posts = split_by_time(read_interactions(spark, data_dir), split)
-    usable = store(lookup(without_tag_echoes(read_pairs(spark, data_dir)), posts, ["row_id"])).rows
+    posts = dated_posts(read_interactions(spark, data_dir))
+    usable = posts.pairs().rows.where(~is_tag_echo())
+    is_new = F.col("collected_at") >= split
     classifiers = Versions(output_folder(spark, out_dir) / "classifier")
-    weights = classifiers.publish(weights=fit_classifier(usable.where("training")))["weights"]
-    is_new = ~F.col("training")
+    weights = classifiers.publish(weights=fit_classifier(usable.where(~is_new), sparsity))["weights"]
     clues = usable.where(is_new).select("row_id", "kind", "token")
-    biases = posts.rows.where(is_new).select("row_id", F.lit(_BIAS), F.lit(""))
+    biases = posts.rows().where(is_new).select("row_id", F.lit(_BIAS), F.lit(""))
     scores = Scorer(weights).scores(clues.union(biases), chance=rounded(F.sum("weight") + F.max("prior"), 9))
     best = top_k(scores.drop("score"), ["row_id"], best_first("chance", "item"), TAGS_PER_MESSAGE)
     return best.toDF("post_id", "tag", "score", "rank")

@@ -10,7 +10,7 @@ from tagcue.operators.cooccurrence import Interactions, best_indicators, score_c
 from tagcue.operators.downsampling import survives_cut
 from tagcue.operators.joins import tiled_join
 from tagcue.operators.ranking import best_first, top_k
-from tagcue.operators.scoring import Scorer
+from tagcue.operators.scoring import Scorer, best_items, weight_sum
 from tagcue.operators.variants import each_of, one_row_each
 from tagcue.sources.models import read_service_model
 from tagcue.sources.scratch import store
@@ -24,7 +24,7 @@ UNLIMITED = 2**63 - 1
 def indicator_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[int] = INDICATOR_LIMITS) -> DataFrame:
     """Show how far the model can be trimmed: its size, and the recommendations that stay, at each limit.
 
-    The whole model is the one with a limit that trims nothing. All models are scored in one pass.
+    The whole model is the one with a limit that trims nothing. One join serves all models, with a sum for each.
 
     Reads `interactions` and the model tables. Returns per limit the cells kept, the `recommendations` made, those
     `retained` from the whole model, and the posts whose best tag stays the same.
@@ -32,13 +32,14 @@ def indicator_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[i
     indicators = read_service_model(spark, data_dir).of_kinds(MODEL_KINDS)
     longest_row = indicators.groupBy("item", "kind").count().agg(F.max("count")).first()[0]
     whole = max(*limits, longest_row or 0)
-    each_limit = each_of(sorted({*limits, whole}))
-    ranked = top_k(indicators, ["item", "kind"], best_first("weight", "token"), whole)
-    trimmed = ranked.withColumn("max_indicators", each_limit).where(F.col("rank") <= F.col("max_indicators"))
-    scorer = Scorer(trimmed.drop("rank"), by=["max_indicators"])
-    sizes = scorer.cells.rows.groupBy("max_indicators").agg(F.count("*").alias("cell_count"))
-
-    best = scorer.recommend(read_pairs(spark, data_dir, MODEL_KINDS).withColumn("max_indicators", each_limit))
+    scorer = Scorer(top_k(indicators, ["item", "kind"], best_first("weight", "token"), whole))
+    by_rank = scorer.cells.rows.groupBy("rank").count().withColumn("max_indicators", each_of(sorted({*limits})))
+    sizes = by_rank.where("rank <= max_indicators").groupBy("max_indicators").agg(F.sum("count").alias("cell_count"))
+
+    sums = (part for limit in {*limits, whole} for part in (F.lit(limit), weight_sum(F.col("rank") <= limit)))
+    scores = scorer.scores(read_pairs(spark, data_dir, MODEL_KINDS), by_limit=F.create_map(*sums))
+    trimmed = scores.select("row_id", "item", F.explode("by_limit").alias("max_indicators", "score"))
+    best = best_items(trimmed.where(F.col("score") > 0), row=["row_id", "max_indicators"])
     usual_rank = F.max(F.when(F.col("max_indicators") == whole, F.col("rank")))
     compared = best.withColumn("usual_rank", usual_rank.over(Window.partitionBy("row_id", "item")))
     changes = compared.groupBy("max_indicators").agg(

@@ -103,8 +103,9 @@ def stop_word_free_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     `tag, word, together, llr, rank`.
     """
     posts = Interactions(without_placeholder_tag(read_pairs(spark, data_dir)), [WORD])
-    too_common = F.col("token_rows") * 100 > F.col("total_rows") * STOP_WORD_PERCENT
-    telling = posts.associations().where(F.col("attracts") & ~too_common & (F.col("token") != REPOST_MARK))
+    too_common = F.col("token_rows") * 100 > posts.baskets.rows_with_items * STOP_WORD_PERCENT
+    stop_words = posts.tokens.part(posts.tokens.rows.where(too_common | (F.col("token") == REPOST_MARK)))
+    telling = posts.associations(without=stop_words).where("attracts")
     best = best_indicators(telling).select("item", "token", "together", "llr", "rank")
     return best.withColumnsRenamed({"item": "tag", "token": "word"})
 

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tagcue.operators import baskets, joins, model_layouts, neighbours
+from tagcue.operators import baskets, joins, least_squares, model_layouts, neighbours
 from tagcue.session import local_session
 from tagcue.sources.folders import Folder
 from tagcue.sources.scratch import BROADCAST_SETTING, CHECKPOINT_SETTING
@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[8, 2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "5000",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
@@ -60,8 +62,10 @@ def cramped_spark(spark, monkeypatch):
     monkeypatch.setattr(baskets, "BASKET_PAIRS", 40)
     monkeypatch.setattr(joins, "TILE_SIDE", 8)
     monkeypatch.setattr(joins, "SAMPLED_ROWS_PER_SALT", 20)
+    monkeypatch.setattr(least_squares, "RATINGS_PER_PART", 8)
     monkeypatch.setattr(model_layouts, "CELLS_PER_SHARD", 100)
     monkeypatch.setattr(neighbours, "LEADERS", 3)
+    monkeypatch.setattr(neighbours, "ITEMS_PER_TILE", 8)
     return session
 
 

@@ -1,15 +1,19 @@
 """What must hold for the jobs to scale: balanced tasks, checked broadcasts and pruned scans."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tagcue.operators import joins, model_layouts
+from tagcue.kinds import MODEL_KINDS
+from tagcue.operators import joins, model_layouts, neighbours
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import Scorer
+from tagcue.plans import author_factors, evaluation, learning, limits, training
 from tagcue.session import MOST_WAVES, tasks_for
-from tagcue.sources.feed import live_messages
-from tagcue.sources.scratch import BROADCAST_SETTING, Stored, store
+from tagcue.sources.feed import live_messages, stream_feed_files
+from tagcue.sources.folders import Folder
+from tagcue.sources.scratch import BROADCAST_SETTING, Stored, _storing_in, store
 from tagcue.sources.tables import read_pairs, read_table
 from tests.support import plan_of, rows_of
 
@@ -105,3 +109,82 @@ def test_kinds_and_columns_are_chosen_in_the_scan(spark, small_tables):
 def test_a_payload_is_parsed_once(spark, small_tables):
     messages = live_messages(read_table(spark, small_tables, "live_feed"), "author", "event_ms")
     assert plan_of(messages).count("_values\":[") == 1
+
+
+def test_a_large_feed_file_is_split_over_tasks(wide_spark, tmp_path):
+    (tmp_path / "feed").write_text("".join(f'{{"text": "{number}"}}\n' for number in range(1000)))
+    wide_spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    shares = []
+    writer = stream_feed_files(wide_spark, str(tmp_path)).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: shares.append(busiest_task_share(batch))).start().awaitTermination()
+    assert max(shares) < 0.2
+
+
+def counted_matches(monkeypatch, module):
+    """A list that receives the number of rows of each tiled join that a module makes."""
+
+    def counting(*arguments):
+        joined = tiled_join(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    counts = []
+    monkeypatch.setattr(module, "tiled_join", counting)
+    return counts
+
+
+@pytest.mark.parametrize("strength", ["1 + id / 4000", "1 + id % 3"])
+def test_a_word_that_all_tags_share_makes_a_fixed_number_of_candidates_each(spark, monkeypatch, strength):
+    monkeypatch.setattr(neighbours, "LEADERS", 16)
+    matches = counted_matches(monkeypatch, neighbours)
+    vectors = spark.range(4000).selectExpr("id", f"stack(2, -1L, double({strength}), id, 1D)")
+    assert neighbours.cosine_neighbours(vectors.toDF("item", "feature", "value"), 10).count() == 40_000
+    # A tag meets itself, and each leader once in the list and at most once more to complete its score.
+    assert sum(matches) <= (1 + 2 * 16) * 4000
+
+
+def test_an_author_of_all_tags_makes_a_fixed_number_of_candidates_each(spark, monkeypatch):
+    matches = counted_matches(monkeypatch, neighbours)
+    for tags in (1000, 4000):
+        audiences = spark.range(tags).selectExpr("id", "explode(array_append(sequence(4 * id, 4 * id + 3), -1))")
+        assert neighbours.jaccard_neighbours(audiences.toDF("item", "feature"), 5).count() == 5 * tags
+    assert matches[1] < 4.4 * matches[0]
+
+
+def test_authors_meet_few_tags_even_if_all_vectors_are_equally_long(spark, monkeypatch):
+    def vectors(name, count):
+        loadings = "transform(sequence(0, 31), i -> if(i = id % 32, cos(id % 7 / 9), 0) + if(i = id % 31, 0.2, 0))"
+        return spark.range(count).selectExpr(f"string(id) AS {name}", "id", f"{loadings} AS features")
+
+    matches = counted_matches(monkeypatch, author_factors)
+    usage = spark.range(200).selectExpr("string(id) AS author_id", "'0' AS tag")
+    assert author_factors.recommend_by_factors(usage, vectors("author_id", 200), vectors("tag", 4000)).count() == 2000
+    assert sum(matches) < 0.02 * 200 * 4000
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("job", [evaluation.holdout_evaluation, learning.learn_tag_classifier])
+def test_splitting_by_time_makes_no_copy_of_the_log(spark, small_tables, tmp_path_factory, job):
+    session, scratch = spark.newSession(), tmp_path_factory.mktemp(job.__name__)
+    session.conf.set(BROADCAST_SETTING, 0)
+    with _storing_in(Folder(session, str(scratch))):
+        job(session, small_tables).count()
+    tables = [pq.read_table(path) for path in scratch.iterdir()]
+    pair_tables = [table.num_rows for table in tables if {"row_id", "token"} <= set(table.column_names)]
+    assert max(pair_tables) < read_pairs(spark, small_tables).count() / 3
+
+
+def test_a_limit_sweep_reads_each_interaction_once(spark, small_tables, monkeypatch):
+    def recording(scorer, pairs, *arguments, **sums):
+        scored.append(pairs.count())
+        return scores(scorer, pairs, *arguments, **sums)
+
+    scores, scored = Scorer.scores, []
+    monkeypatch.setattr(Scorer, "scores", recording)
+    limits.indicator_limit_sweep(spark, small_tables)
+    assert scored == [read_pairs(spark, small_tables, MODEL_KINDS).count()]
+
+
+def test_stop_words_are_dropped_before_they_meet_the_tags(spark, small_tables):
+    steps = plan_of(training.stop_word_free_indicators(spark, small_tables))
+    assert steps.index("Join type: LeftAnti") < steps.index("explode(tag")

@@ -6,13 +6,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tagcue.operators import model_layouts
 from tagcue.operators.model_layouts import Wanted
 from tagcue.operators.scoring import Scorer, best_items, with_used_marks
+from tagcue.plans.estimates import approx_recommend_tags
 from tagcue.plans.recommendations import best_posts_per_tag
 from tagcue.sources.feed import live_messages
 from tagcue.sources.models import Model
-from tagcue.sources.tables import SCHEMAS
+from tagcue.sources.scratch import BROADCAST_SETTING
+from tagcue.sources.tables import SCHEMAS, read_table
 from tagcue.streaming.serving import MessageScorer, ServingSettings
+from tests import guarantees
 from tests.expected import assert_right
 from tests.odd_rows import feed_time, live_message
 from tests.support import assert_same_rows, rows_of
@@ -54,18 +58,35 @@ def test_pruning_changes_no_recommendation(spark, weights):
     scorer = Scorer(with_used_marks(spark.createDataFrame(cells, CELL_SCHEMA)))
     logged = spark.createDataFrame(pairs, PAIR_SCHEMA)
     assert_same_rows(rows_of(scorer.recommend(logged, 3)), brute_force(cells, pairs, 3))
+    plain = Scorer(spark.createDataFrame(cells, CELL_SCHEMA))
+    assert_same_rows(rows_of(plain.recommend_from_heads(logged, 3)), brute_force(cells, pairs, 3))
 
     scores = scorer.scores(logged, Wanted(best=2, own_tags=1), used=F.bool_or("used"))
     unused = scores.where(~F.col("used")).drop("used")
     assert_same_rows(rows_of(best_items(unused, 2)), brute_force(cells, pairs, 2, skip_own=True))
 
 
-def test_a_calibrated_shortlist_keeps_its_share_of_exact_recommendations(spark):
-    cells, pairs = model_and_pairs([1.7**power for power in range(20)])
+def test_reading_only_the_heads_of_long_lists_makes_few_matches(spark, monkeypatch):
+    matches, chance = [], random.Random(2)
+    monkeypatch.setattr(model_layouts, "tasks_for", lambda spark, rows: matches.append(rows) or 1)
+    items = [f"i{number}" for number in range(400)]
+    cells = [("word", item, name, 99 / n) for name in NAMES for n, item in enumerate(chance.sample(items, 300), 1)]
+    pairs = [(row, "word", name) for row in range(40) for name in chance.sample(NAMES, 3)]
     scorer, logged = Scorer(spark.createDataFrame(cells, CELL_SCHEMA)), spark.createDataFrame(pairs, PAIR_SCHEMA)
-    exact = {row[:3] for row in brute_force(cells, pairs, 4)}
-    found = rows_of(scorer.recommend(logged, shortlist=scorer.sufficient_shortlist(logged, 0.6)))
-    assert 0.6 <= len(exact & {row[:3] for row in found}) / len(exact) < 1
+    assert_same_rows(rows_of(scorer.recommend_from_heads(logged)), rows_of(scorer.recommend(logged)))
+    assert matches[0] < matches[1] / 10
+
+
+def test_cheap_recommendations_ignore_unknown_posts_and_the_broadcast_limit(spark, small_tables, tmp_path):
+    for name in ("model_cells", "model_dictionary"):
+        read_table(spark, small_tables, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    unknown = spark.range(100_000).select("id", F.lit("word"), F.lit("unheard_of"), F.lit(feed_time(0)))
+    logged = read_table(spark, small_tables, "interactions").withColumn("post_id", F.col("post_id") + 4)
+    logged.union(unknown).write.parquet(str(tmp_path / "interactions.parquet"))
+    rows, shuffling = rows_of(approx_recommend_tags(spark, str(tmp_path))), spark.newSession()
+    guarantees.approx_recommend_tags(rows, tmp_path)
+    shuffling.conf.set(BROADCAST_SETTING, 0)
+    assert_same_rows(rows_of(approx_recommend_tags(shuffling, str(tmp_path))), rows)
 
 
 def test_the_bar_from_a_pilot_run_changes_no_best_post(spark, tables):
