@@ -5,68 +5,82 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagcue.functions.text import id_order
 from tagcue.kinds import TAG
 from tagcue.operators.baskets import is_other_token
 from tagcue.operators.joins import rows_with_keys, tiled_join
 from tagcue.sources.folders import Folder
-from tagcue.sources.logs import BatchLog, MergedTable
+from tagcue.sources.logs import MergedTable
 from tagcue.sources.scratch import store
 
-_PAIR = ["row_id", "kind", "token"]
+_PAIR = ["id_order", "row_id", "kind", "token"]
 _CELL = ["kind", "item", "token"]
 
 
+class SeenPairs:
+    """Each distinct `row_id, kind, token` with the time at which it was `first_seen`, sorted by row.
+
+    A batch reads only the earlier pairs of its own rows.
+    """
+
+    def __init__(self, folder: Folder, row_type: str, time_type: str):
+        schema = f"id_order bigint, row_id {row_type}, kind string, token string, first_seen {time_type}"
+        self.table = MergedTable(folder, schema, _earliest, sorted_by="id_order")
+
+    def add(self, batch_id: int, pairs: DataFrame) -> DataFrame:
+        """Merge a batch, and return all pairs of its rows with their time `before` it and whether that `changed`."""
+        arrived = store(_earliest(pairs.withColumn("id_order", id_order("row_id")))).rows
+        rows = arrived.withColumn("before", F.when(F.lit(False), F.col("first_seen")))
+        if batch_id:
+            known = rows_with_keys(self.table.uncombined(before=batch_id), arrived.select("id_order", "row_id"))
+            both = rows.unionByName(known.withColumn("before", F.col("first_seen"))).groupBy(_PAIR)
+            rows = store(both.agg(F.min("first_seen").alias("first_seen"), F.min("before").alias("before"))).rows
+        rows = rows.withColumn("changed", ~F.col("first_seen").eqNullSafe(F.col("before")))
+        self.table.merge(batch_id, rows.where("changed"), combined=True)
+        return rows
+
+
 class RunningCounts:
-    """For each tag and token, the rows that have both, and the first and last `day` that added one.
+    """For each tag and token, the rows that have both, by the day on which the later of the two was first seen.
 
-    A row's pairs may come in any number of batches and any number of times. A log of the pairs seen so
-    far tells which are new; only those are matched, with each other and with their row's earlier pairs.
+    A row's pairs may come in any number of batches, any number of times and in any order of days. Only those that
+    are new, or earlier than was known, are matched with the others of their row.
     """
 
     def __init__(self, folder: Folder, kinds: Sequence[str], row_type: str):
         self.kinds = kinds
-        self.pairs = BatchLog(folder / "pairs", f"row_id {row_type}, kind string, token string, day date")
+        self.pairs = SeenPairs(folder / "pairs", row_type, "date")
         self.cells = MergedTable(
-            folder / "cells",
-            "kind string, item string, token string, together bigint, first_day date, last_day date",
-            _add_cells,
+            folder / "cells", "kind string, item string, token string, day date, together bigint", _add_cells
         )
 
     def add(self, batch_id: int, pairs: DataFrame) -> DataFrame:
         """Count a batch of `row_id, kind, token, day`, and return those of its pairs that were new."""
-        arrived = pairs.groupBy(*_PAIR).agg(F.min("day").alias("day"))
-        if batch_id == 0:
-            new = self.pairs.append(batch_id, arrived)
-            known = new.limit(0)
-        else:
-            batch = store(arrived).rows
-            known = store(rows_with_keys(self.pairs.read(before=batch_id), batch.select("row_id"))).rows
-            new = self.pairs.append(batch_id, batch.join(known, _PAIR, "anti"))
-        self.cells.merge(batch_id, self._increments(new, known))
-        return new
-
-    def _increments(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        """New tags meet all tokens of their row, and known tags meet the new ones."""
-
-        def labelled(for_new_tags: DataFrame, for_known_tags: DataFrame) -> DataFrame:
-            return for_new_tags.withColumn("tag_is_new", F.lit(True)).unionByName(
-                for_known_tags.withColumn("tag_is_new", F.lit(False))
-            )
-
-        tags = labelled(new, known).where(F.col("kind") == TAG)
-        items = tags.select("row_id", "tag_is_new", F.col("token").alias("item"), F.col("day").alias("item_day"))
-        tokens = labelled(new.unionByName(known), new).where(F.col("kind").isin(*self.kinds))
-        day = F.greatest("day", "item_day")
-        return (
-            tiled_join(items, tokens, ["row_id", "tag_is_new"])
-            .where(is_other_token(TAG))
-            .select(*_CELL, F.lit(1).cast("bigint").alias("together"), day.alias("first_day"), day.alias("last_day"))
-        )
+        rows = self.pairs.add(batch_id, pairs.withColumnRenamed("day", "first_seen"))
+        self.cells.merge(batch_id, self._increments(rows))
+        return rows.where(F.isnull("before"))
+
+    def read(self) -> DataFrame:
+        """`kind, item, token, together`, with the first and last day on which that count grew."""
+        days = self.cells.read().groupBy(_CELL)
+        return days.agg(F.sum("together"), F.min("day"), F.max("day")).toDF(*_CELL, "together", "first_day", "last_day")
+
+    def _increments(self, rows: DataFrame) -> DataFrame:
+        """Changed tags meet all tokens of their row, and the others the changed ones. An old match is taken back."""
+        items = rows.where(F.col("kind") == TAG).select("row_id", "changed", "token", "first_seen", "before")
+        items = items.toDF("row_id", "item_changed", "item", "item_seen", "item_before")
+        partners = F.when(F.col("changed"), F.lit([True, False])).otherwise(F.lit([True]))
+        tokens = rows.where(F.col("kind").isin(*self.kinds)).withColumn("item_changed", F.explode(partners))
+        now = F.struct(F.greatest("first_seen", "item_seen").alias("day"), F.lit(1).alias("together"))
+        before = F.struct(F.greatest("before", "item_before").alias("day"), F.lit(-1).alias("together"))
+        changes = F.when(F.isnull("before") | F.isnull("item_before"), F.array(now)).otherwise(F.array(now, before))
+        matches = tiled_join(items, tokens, ["row_id", "item_changed"]).where(is_other_token(TAG))
+        return matches.select(*_CELL, F.inline(changes))
+
+
+def _earliest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(_PAIR).agg(F.min("first_seen").alias("first_seen"))
 
 
 def _add_cells(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*_CELL).agg(
-        F.sum("together").alias("together"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
+    return cells.groupBy(*_CELL, "day").agg(F.sum("together").alias("together")).where(F.col("together") != 0)

@@ -19,7 +19,8 @@ from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.running_counts import RunningCounts
 from tagcue.operators.timelines import distinct_days, trailing_sum
 from tagcue.sources.folders import Folder
-from tagcue.sources.scratch import output_folder, store
+from tagcue.sources.logs import BatchLog
+from tagcue.sources.scratch import output_folder, short_lived_scratch, store
 from tagcue.sources.tables import read_interactions, read_pairs, read_table
 
 LOADS_PER_COMMIT = 14
@@ -83,26 +84,26 @@ def cross_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_loads(pairs: DataFrame, folder: Folder, loads_per_commit: int = LOADS_PER_COMMIT) -> DataFrame:
-    """Merge those daily loads of `row_id, kind, token, collected_at, day` that a folder's counts still lack.
+    """Merge those daily loads of `row_id, kind, token, collected_at, day` that are new or have grown.
 
-    A daily run finds one such load; a run that catches up commits several at a time. Each commit is first
-    noted in a ledger with its days, so a run that was stopped finishes the same commit before it goes on.
+    A daily run finds one or two; a run that catches up commits several at a time. Each commit is first noted in a
+    ledger with its days and their numbers of rows, so a run that was stopped finishes it before it goes on.
     """
     counts = RunningCounts(folder, MODEL_KINDS, "bigint")
-    ledger = folder / "ledger"
-    commits = [
-        [datetime.date.fromisoformat(day) for day in (ledger / f"commit={number}").values_of("day")]
-        for number in ledger.numbers_of("commit")
-    ]
-    pending = sorted(set(distinct_days(pairs)).difference(*commits))
-    for number, days in enumerate([*commits, *batched(pending, loads_per_commit)]):
-        if number >= len(commits):
-            with ledger.publishing(f"commit={number}") as entry:
-                for day in days:
-                    (entry / f"day={day}").create()
-        if not counts.cells.has(number):
-            counts.add(number, pairs.where(on_utc_days("collected_at", days)))
-    return counts.cells.read()
+    ledger = BatchLog(folder / "ledger", "day date, count bigint")
+
+    def finish(commit: int) -> None:
+        if commit > counts.cells.latest():
+            days = distinct_days(ledger.read(after=commit - 1))
+            with short_lived_scratch(folder.spark):
+                counts.add(commit, pairs.where(on_utc_days("collected_at", days)))
+
+    finish(ledger.latest())
+    pending = store(pairs.groupBy("day").count().subtract(ledger.read())).rows
+    for commit, days in enumerate(batched(distinct_days(pending), loads_per_commit), ledger.latest() + 1):
+        ledger.append(commit, pending.where(F.col("day").isin(*days)))
+        finish(commit)
+    return counts.read()
 
 
 def merge_daily_counts(
@@ -110,7 +111,7 @@ def merge_daily_counts(
 ) -> DataFrame:
     """Keep stored co-occurrence counts current by merging each day's new pairs; returns all counts.
 
-    A day is merged once. While a day is still being collected, give the day before it as `last_day`.
+    A day that has gained rows since it was merged is merged again, which counts only what is new.
 
     Reads `interactions`. Returns `kind, tag, token, together`, with the first and last UTC day on which the count
     grew. A post counts once, on the day by which both pairs have arrived.

@@ -37,14 +37,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _on_all_cores(spark.read.schema(SCHEMAS[name]).parquet(table.path), table, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
-    """An input table as a stream of its files.
-
-    Files that are waiting may hold their rows in any order. A job that needs its batches in order of arrival
-    therefore takes the `whole_backlog` as one batch.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its files, in micro-batches of bounded size."""
     table = _locate(spark, data_dir, name)
-    options = {} if whole_backlog else micro_batch_limit(spark)
+    options = micro_batch_limit(spark)
     # The file source takes a folder or a pattern; a pattern also matches a table that is a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return _on_all_cores(spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern), table, name)

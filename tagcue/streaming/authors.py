@@ -10,16 +10,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagcue.functions.text import id_order
 from tagcue.functions.utc import DAY_MS, MINUTE_MS, period_number
 from tagcue.kinds import MODEL_KINDS, TAG
-from tagcue.operators.joins import lookup, rows_with_keys
+from tagcue.operators.joins import lookup, near_any, rows_with_keys
 from tagcue.operators.pairs import explode_tokens, live_tokens
 from tagcue.operators.ranking import top_k
 from tagcue.operators.scoring import Scorer
 from tagcue.operators.timelines import with_previous
 from tagcue.sources.feed import live_messages
 from tagcue.sources.folders import Folder
-from tagcue.sources.logs import BatchLog, MergedTable
+from tagcue.sources.logs import MergedTable
 from tagcue.sources.models import Model, read_service_model
 from tagcue.sources.scratch import Stored, output_folder, store
 from tagcue.sources.tables import stream_table
@@ -34,34 +35,51 @@ _SESSION = ["author", "start_ms", "end_ms"]
 
 
 class SessionRecommender(MicroBatchJob):
-    """Keeps the best tags of each session: messages of one author less than 30 minutes apart."""
+    """Keeps the best tags of each session: messages of one author less than 30 minutes apart.
+
+    A session carries those of its tokens that the model knows. So it is scored again without reading its earlier
+    messages, even if it never ends.
+    """
 
     def __init__(self, folder: Folder, model: Model):
         super().__init__(folder)
         self.scorer = Scorer(model.of_kinds(MODEL_KINDS))
-        token_lists = ", ".join(f"{kind} array<string>" for kind in MODEL_KINDS)
-        self.messages = BatchLog(
-            folder / "messages", f"author string, slot bigint, event_ms bigint, message_id string, {token_lists}"
+        self.known = store(self.scorer.cells.rows.select("kind", "token").distinct())
+        self.messages = MergedTable(
+            folder / "messages", "author string, slot bigint, message_id string", lambda rows: rows.distinct()
         )
         self.sessions = MergedTable(
             folder / "sessions",
-            "author string, start_ms bigint, end_ms bigint, revision bigint, message_count bigint, "
+            "author string, start_ms bigint, end_ms bigint, revision bigint, "
+            "tokens array<struct<kind: string, token: string>>, "
             "best array<struct<tag: string, score: double, rank: bigint>>",
             _latest_revision("author", "start_ms"),
+            sorted_by="end_ms",
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, records: DataFrame) -> DataFrame:
         slot = period_number(F.col("event_ms"), SESSION_GAP_MS)
-        tokenised = live_messages(batch, *_REQUIRED).withColumns({"slot": slot, **live_tokens()})
-        stretches = self._touched_stretches(self.messages.append(batch_id, tokenised), batch_id)
+        tokenised = live_messages(records, *_REQUIRED).withColumns({"slot": slot, **live_tokens()})
+        return tokenised.select(*_REQUIRED, "slot", *MODEL_KINDS)
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = store(batch)
+        self.messages.merge(batch_id, arrived.rows)
+        stretches = self._touched_stretches(arrived.rows, batch_id)
         # A stored session that is now part of one that starts earlier is replaced by a row without tags.
-        absorbed = stretches.rows.where(~F.col("is_new") & (F.col("from_ms") != F.col("start_ms")))
+        absorbed = stretches.rows.where(F.isnull("slot") & (F.col("from_ms") != F.col("start_ms")))
         retired = absorbed.groupBy("author", F.col("from_ms").alias("start_ms")).agg(F.max("to_ms").alias("end_ms"))
-        revised = self._score_sessions(stretches).unionByName(retired, allowMissingColumns=True)
+        revised = self._score_sessions(arrived, stretches).unionByName(retired, allowMissingColumns=True)
         self.sessions.merge(batch_id, revised.withColumn("revision", F.lit(batch_id).cast("bigint")), combined=True)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().select("*", F.inline("best")).select(
+        sessions = store(self.sessions.read().where(F.isnotnull("best")).select(*_SESSION, "best")).rows
+        # A session has a message in every slot that it spans, and no slot is shared by two sessions.
+        spanned = F.sequence(*(period_number(F.col(end), SESSION_GAP_MS) for end in ("start_ms", "end_ms")))
+        slots = store(sessions.select(*_SESSION, F.explode(spanned).alias("slot")))
+        members = lookup(self.messages.uncombined(), slots, ["author", "slot"])
+        sizes = members.groupBy(_SESSION).agg(F.count_distinct("message_id").alias("message_count"))
+        return sessions.join(sizes, _SESSION).select("*", F.inline("best")).select(
             "author",
             F.timestamp_millis("start_ms").alias("session_start"),
             "tag",
@@ -72,20 +90,17 @@ class SessionRecommender(MicroBatchJob):
         )
 
     def _touched_stretches(self, arrived: DataFrame, batch_id: int) -> Stored:
-        """New and stored stretches `from_ms, to_ms` of activity, with the session that each is now part of.
+        """Stretches `from_ms, to_ms` of activity, with the session that each is now part of.
 
-        Messages in the same half hour are one stretch, so the calendar bounds the rows of even the busiest
-        author. Outdated revisions of a session lie within the current one and do no harm.
+        New messages in the same half-hour `slot` are one stretch, so the calendar bounds the rows of even the busiest
+        author. The others are stored sessions, whose outdated revisions lie within the current one and do no harm.
         """
-        slots = arrived.groupBy("author", "slot").agg(
+        new = arrived.groupBy("author", "slot").agg(
             F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms")
         )
-        new = store(slots.drop("slot"), first=F.min("from_ms"), last=F.max("to_ms"))
-        nearby = self.sessions.uncombined(before=batch_id).where(
-            (F.col("end_ms") + SESSION_GAP_MS > F.lit(new.metrics["first"]))
-            & (F.col("start_ms") - SESSION_GAP_MS < F.lit(new.metrics["last"]))
-        )
-        stretches = new.rows.withColumn("is_new", F.lit(True)).union(nearby.select(*_SESSION, F.lit(False)))
+        is_near = near_any(arrived, "event_ms", "start_ms", "end_ms", SESSION_GAP_MS)
+        nearby = self.sessions.uncombined(before=batch_id).where(is_near).select(*_SESSION, "tokens")
+        stretches = new.unionByName(nearby.toDF("author", "from_ms", "to_ms", "tokens"), allowMissingColumns=True)
 
         timeline = Window.partitionBy("author").orderBy("from_ms")
         active_until = F.max("to_ms").over(timeline.rangeBetween(Window.unboundedPreceding, -1))
@@ -94,33 +109,44 @@ class SessionRecommender(MicroBatchJob):
         grouped = (
             stretches.withColumn("opening", opening)
             .withColumn("start_ms", F.max("opening").over(timeline))
-            .withColumns({"end_ms": F.max("to_ms").over(session), "touched": F.bool_or("is_new").over(session)})
+            .withColumns({"end_ms": F.max("to_ms").over(session), "new_slots": F.count("slot").over(session)})
         )
-        return store(grouped.where("touched"), first=F.min("start_ms"), last=F.max("end_ms"))
-
-    def _score_sessions(self, stretches: Stored) -> DataFrame:
-        # A session has a message in every slot that it spans, and no slot is shared by two sessions.
-        spanned = F.sequence(*(period_number(F.col(end), SESSION_GAP_MS) for end in ("start_ms", "end_ms")))
-        slots = store(stretches.rows.select(_SESSION).distinct().withColumn("slot", F.explode(spanned)))
-        in_range = F.col("event_ms").between(F.lit(stretches.metrics["first"]), F.lit(stretches.metrics["last"]))
-        members = lookup(self.messages.read().where(in_range), slots, ["author", "slot"])
-        pairs = explode_tokens(members, "author", {kind: F.col(kind) for kind in MODEL_KINDS}, ["start_ms"])
-        best = self.scorer.recommend(pairs).groupBy(F.col("row_id").alias("author"), "start_ms")
+        return store(grouped.where(F.col("new_slots") > 0))
+
+    def _score_sessions(self, arrived: Stored, stretches: Stored) -> DataFrame:
+        slots = stretches.part(stretches.rows.select(*_SESSION, "slot").dropna())
+        members = lookup(arrived, slots, ["author", "slot"])
+        new = explode_tokens(members, "author", {kind: F.col(kind) for kind in MODEL_KINDS}, _SESSION[1:])
+        known = lookup(new.withColumnRenamed("row_id", "author"), self.known, ["kind", "token"], "semi")
+        pairs = known.unionByName(stretches.rows.select(*_SESSION, F.inline("tokens")))
+        sessions = store(pairs.groupBy(_SESSION).agg(F.collect_set(F.struct("kind", "token")).alias("tokens"))).rows
+        best = self.scorer.recommend(sessions.select(*_SESSION, F.inline("tokens"))).groupBy(_SESSION)
         tags = best.agg(F.collect_list(F.struct(F.col("item").alias("tag"), "score", "rank")).alias("best"))
-        sizes = members.groupBy(_SESSION).agg(F.count_distinct("message_id").alias("message_count"))
-        return sizes.join(tags, ["author", "start_ms"], "left")
+        return stretches.rows.select(_SESSION).distinct().join(sessions, _SESSION, "left").join(tags, _SESSION, "left")
 
 
 class AdoptionTracker(MicroBatchJob):
-    """Keeps, for each message, the tags recommended for it that its author used within the next day."""
+    """Keeps, for each message, the tags recommended for it that its author used within the next day.
+
+    Deliveries are stored by day of their event, and the first of each message also by id. So a batch reads only
+    the days around its own messages, however long the job has run.
+    """
 
     def __init__(self, folder: Folder, model: Model):
         super().__init__(folder)
         self.scorer = MessageScorer(model)
-        self.deliveries = BatchLog(
+        self.deliveries = MergedTable(
             folder / "deliveries",
             "message_id string, received_at timestamp, record_id bigint, author string, period bigint, "
             "event_ms bigint, used array<string>, offered array<string>",
+            lambda rows: rows,
+            sorted_by="period",
+        )
+        self.firsts = MergedTable(
+            folder / "first_deliveries",
+            "id_order bigint, message_id string, received_at timestamp, record_id bigint, author string, period bigint",
+            _first_deliveries,
+            sorted_by="id_order",
         )
         self.adoptions = MergedTable(
             folder / "adoptions",
@@ -130,8 +156,10 @@ class AdoptionTracker(MicroBatchJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.deliveries.append(batch_id, self._score_deliveries(batch))
-        context, stale = (arrived, arrived) if batch_id == 0 else self._affected_by(arrived)
+        arrived = store(self._score_deliveries(batch).select("id_order", *self.deliveries.schema.names)).rows
+        self.deliveries.merge(batch_id, arrived, combined=True)
+        self.firsts.merge(batch_id, arrived, combined=True)
+        context, stale = (arrived, arrived) if batch_id == 0 else self._affected_by(arrived, batch_id)
         adopted = _adoptions(offers=stale, uses=context).groupBy("message_id")
         found = adopted.agg(F.collect_list(F.struct("tag", "adopted_in", "delay_ms")).alias("adopted"))
         revised = stale.select("message_id", F.lit(batch_id).cast("bigint").alias("revision"))
@@ -146,28 +174,33 @@ class AdoptionTracker(MicroBatchJob):
         used = live_tokens([TAG])[TAG]
         return messages.join(best, "record_id", "left").withColumns(
             {
+                "id_order": id_order("message_id"),
                 "period": period_number(F.col("event_ms"), ADOPTION_HORIZON_MS),
                 "used": used,
                 "offered": F.array_except("best", used),
             }
         )
 
-    def _affected_by(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _affected_by(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The messages that may adopt a stale offer, and those whose offers a batch may have made stale.
 
         A period is as long as the horizon, so a message adopts offers of its own and the previous period.
         Earlier deliveries of the batch's messages count as changed too, as the batch may displace them.
         """
-        log = self.deliveries.read()
-        changed = store(rows_with_keys(log, arrived.select("message_id")).select("period", "author").distinct()).rows
+        firsts = self.firsts.uncombined(before=batch_id).unionByName(arrived.select(self.firsts.schema.names))
+
+        def versions_of(messages: DataFrame) -> DataFrame:
+            ids = messages.select(id_order("message_id").alias("id_order"), "message_id")
+            return rows_with_keys(firsts, ids)
 
         def periods(last_offset: int) -> DataFrame:
             around = F.sequence(F.col("period") - 1, F.col("period") + last_offset)
             return changed.withColumn("period", F.explode(around))
 
-        nearby = rows_with_keys(log, periods(1)).select("message_id")
-        context = store(_first_deliveries(rows_with_keys(log, nearby))).rows
-        return context, rows_with_keys(context, periods(0))
+        changed = store(versions_of(arrived).select("period", "author").distinct()).rows
+        nearby = store(rows_with_keys(self.deliveries.read(), periods(1))).rows
+        context = store(nearby.join(_first_deliveries(versions_of(nearby)), ["message_id", "record_id"], "semi"))
+        return context.rows, lookup(context, store(periods(0).distinct()), changed.columns, "semi")
 
 
 def stream_session_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

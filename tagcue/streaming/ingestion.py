@@ -9,7 +9,7 @@ from tagcue.functions.utc import utc_day
 from tagcue.kinds import ALL_KINDS, TAG, WORD
 from tagcue.operators.cooccurrence import best_indicators, score_cells
 from tagcue.operators.pairs import collected_pairs, explode_tokens, live_tokens, stopped_messages
-from tagcue.operators.running_counts import RunningCounts
+from tagcue.operators.running_counts import RunningCounts, SeenPairs
 from tagcue.sources.feed import live_messages, parse_feed
 from tagcue.sources.folders import Folder
 from tagcue.sources.logs import MergedTable, publish_once
@@ -18,7 +18,6 @@ from tagcue.sources.pair_files import append_lines, to_lines
 from tagcue.sources.scratch import output_folder, store
 from tagcue.sources.tables import read_table, stream_table
 from tagcue.streaming.job import MicroBatchJob, StreamJob
-from tagcue.streaming.state import sightings
 
 _PAIR = ["message_id", "kind", "token"]
 
@@ -83,32 +82,24 @@ class TermRouter(StreamJob):
 class PairHarvester(MicroBatchJob):
     """Adds the pairs of live messages, each once, to pair files that training can read from `pairs`.
 
-    Spark's state store remembers the pairs, so no batch has to read what earlier ones wrote.
+    Only a message that is delivered again has earlier pairs to look up.
     """
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.arrivals = MergedTable(
-            folder / "arrivals",
-            "message_id string, kind string, token string, first_received_at timestamp",
-            lambda rows: rows.groupBy(*_PAIR).agg(F.min("first_received_at").alias("first_received_at")),
-        )
+        self.seen = SeenPairs(folder / "seen", "string", "timestamp")
 
     def prepare(self, records: DataFrame) -> DataFrame:
         cleaned = live_tokens(ALL_KINDS, as_in_training=True)
         tokens = {kind: values if kind == WORD else or_placeholder(values) for kind, values in cleaned.items()}
-        pairs = explode_tokens(live_messages(records, "message_id"), "message_id", tokens, ["received_at"])
-        return sightings(pairs, ["row_id", "kind", "token"], F.min("received_at").alias("first_received_at"))
+        return explode_tokens(live_messages(records, "message_id"), "message_id", tokens, ["received_at"])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = store(batch).rows
-        self.arrivals.merge(batch_id, touched.withColumnRenamed("row_id", "message_id"), combined=True)
-        publish_once(self.folder / "pairs", batch_id, lambda to: append_lines(to_lines(touched.where("is_new")), to))
+        new = self.seen.add(batch_id, batch.withColumnRenamed("received_at", "first_seen")).where(F.isnull("before"))
+        publish_once(self.folder / "pairs", batch_id, lambda to: append_lines(to_lines(new), to))
 
     def result(self) -> DataFrame:
-        return self.arrivals.read()
+        return self.seen.table.read().drop("id_order").toDF(*_PAIR, "first_received_at")
 
 
 class MessageTable(MicroBatchJob):
@@ -172,7 +163,7 @@ class TagLearner(MicroBatchJob):
     def result(self) -> DataFrame:
         messages = F.sum(F.when(F.col("kind") == self._MESSAGE, F.col("token_rows")))
         counts = store(self.token_counts.read(), messages=messages)
-        cells = self.counts.cells.read().withColumn("total_rows", F.lit(counts.metrics["messages"]))
+        cells = self.counts.read().withColumn("total_rows", F.lit(counts.metrics["messages"]))
         best = best_indicators(score_cells(cells, counts))
         return best.select(F.col("item").alias("tag"), F.col("token").alias("other_tag"), "together", "llr", "rank")
 

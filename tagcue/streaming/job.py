@@ -5,7 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagcue.session import STATE_STORE_SETTINGS, default_settings
 from tagcue.sources.folders import Folder
 from tagcue.sources.scratch import short_lived_scratch
 
@@ -28,8 +27,7 @@ class StreamJob(ABC):
         """Process a micro-batch every `interval`, such as '10 seconds'; without one, catch up and stop."""
         writer = self.writer(records).option("checkpointLocation", (self.folder / "checkpoint").path)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(records.sparkSession, STATE_STORE_SETTINGS):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, records: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the output so far."""
@@ -40,10 +38,8 @@ class StreamJob(ABC):
 class MicroBatchJob(StreamJob):
     """A job that runs batch operators on each micro-batch, as ranking and merging require."""
 
-    output_mode = "append"
-
     def prepare(self, records: DataFrame) -> DataFrame:
-        """The part of the job that runs in the streaming query itself, with any state that Spark keeps."""
+        """The part of the job that runs in the streaming query itself."""
         return records
 
     @abstractmethod
@@ -54,9 +50,41 @@ class MicroBatchJob(StreamJob):
         """Before each micro-batch, renew whatever is to outlive it. What `absorb` stores does not."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return self.prepare(records).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        return self.prepare(records).writeStream.foreachBatch(self._run_batch)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.refresh()
         with short_lived_scratch(self.folder.spark):
             self.absorb(batch, batch_id)
+
+
+class SettlingJob(MicroBatchJob):
+    """A job with a second step that must see the whole backlog, such as one that goes by order of arrival.
+
+    Files that are waiting may hold their rows in any order. They are absorbed in bounded batches, each of which is
+    kept, and settled once all are in. A job that keeps running then settles after every further batch.
+    """
+
+    _caught_up = False
+
+    @abstractmethod
+    def settle(self) -> None:
+        """Bring the output up to what has been absorbed. It may be called again with nothing new."""
+
+    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Like `StreamJob.start`, but it returns only when the backlog is settled."""
+        self._caught_up = False
+        backlog = super().start(records)
+        backlog.awaitTermination()
+        self._caught_up = True
+        self._settle_if_caught_up()
+        return super().start(records, interval) if interval else backlog
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super()._run_batch(batch, batch_id)
+        self._settle_if_caught_up()
+
+    def _settle_if_caught_up(self) -> None:
+        if self._caught_up:
+            with short_lived_scratch(self.folder.spark):
+                self.settle()

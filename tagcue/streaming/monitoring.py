@@ -1,13 +1,15 @@
 """Watching the live feed and the model that serves it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcue.functions.text import serving_tags, training_tags
-from tagcue.functions.utc import HOUR_MS, utc_hour
+from tagcue.functions.utc import HOUR_MS, period_number, utc_hour
 from tagcue.kinds import TAG
 from tagcue.operators.holdout import blind_to_tags, guessing_cases, guessing_results
-from tagcue.operators.joins import lookup
+from tagcue.operators.joins import lookup, near_any
 from tagcue.operators.pairs import explode_tokens, live_tokens
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import Scorer
@@ -17,15 +19,15 @@ from tagcue.sources.logs import BatchLog, MergedTable
 from tagcue.sources.models import Model, read_service_model
 from tagcue.sources.scratch import output_folder, store
 from tagcue.sources.tables import SCHEMAS, read_table, stream_table
-from tagcue.streaming.job import MicroBatchJob
-from tagcue.streaming.state import sightings
+from tagcue.streaming.job import MicroBatchJob, SettlingJob
 
 TOP_TAGS = 10
-TOP_TAG_WINDOW = "6 hours"
-TOP_TAG_SLIDE = "1 hour"
+WINDOW_HOURS = 6
 MAX_DELAY_MS = HOUR_MS
 ALERT_AUTHORS = 3
 
+_log = logging.getLogger(__name__)
+
 
 class FeedHealth(MicroBatchJob):
     """Counts records per hour and category, and copies malformed ones to the table `quarantine`."""
@@ -74,17 +76,16 @@ class FeedHealth(MicroBatchJob):
 class TopTags(MicroBatchJob):
     """Counts the authors of each tag in sliding event-time windows, and copies late records to `late`.
 
-    Lateness is judged by a record's own two clocks, so it does not depend on batches. Spark's state store
-    lets each author through once per tag and window. `memory`, such as '1 day', is how long after their
-    arrival it remembers them. It bounds the state, but needs batches in order of arrival.
+    Lateness is judged by a record's own two clocks, so it does not depend on batches. A batch reads only the stored
+    uses of the hours that share a window with its own, to tell which of its authors a window has counted already.
     """
 
-    output_mode = "update"
-
-    def __init__(self, folder: Folder, memory: str | None = None):
+    def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.memory = memory
         self.late = BatchLog(folder / "late", SCHEMAS["live_feed"])
+        self.uses = MergedTable(
+            folder / "uses", "hour bigint, tag string, author string", lambda rows: rows.distinct(), sorted_by="hour"
+        )
         self.audiences = MergedTable(
             folder / "audiences",
             "window_start timestamp, tag string, authors bigint",
@@ -92,27 +93,22 @@ class TopTags(MicroBatchJob):
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        messages = live_messages(records, "event_ms", "author")
         is_late = F.unix_micros("received_at") > (F.col("event_ms") + MAX_DELAY_MS) * 1000
-        window = F.window(F.timestamp_millis("event_ms"), TOP_TAG_WINDOW, TOP_TAG_SLIDE)
-        uses = (
-            messages.where(~is_late)
-            .withColumn("tag", F.explode(serving_tags("hashtags")))
-            .select(window.start.alias("window_start"), "tag", "author", "received_at")
+        return live_messages(records, "event_ms", "author").select(
+            F.when(is_late, F.struct(records.columns)).alias("late"),
+            period_number(F.col("event_ms"), HOUR_MS).alias("hour"),
+            serving_tags("hashtags").alias("tags"),
+            "author",
         )
-        key = ["window_start", "tag", "author"]
-        if self.memory:
-            first_uses = uses.withWatermark("received_at", self.memory).dropDuplicatesWithinWatermark(key)
-        else:
-            first_uses = sightings(uses, key).where("is_new")
-        late = messages.where(is_late).select(records.columns)
-        return first_uses.select("window_start", "tag").unionByName(late, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rows = store(batch).rows
-        is_use = F.col("tag").isNotNull()
-        self.late.append(batch_id, rows.where(~is_use))
-        self.audiences.merge(batch_id, rows.where(is_use).withColumn("authors", F.lit(1)))
+        self.late.append(batch_id, rows.where(F.isnotnull("late")).select("late.*"))
+        uses = rows.where(F.isnull("late")).select("hour", F.explode("tags").alias("tag"), "author")
+        self.uses.merge(batch_id, uses)
+        known = self.uses.uncombined(before=batch_id).where(near_any(uses, "hour", "hour", "hour", WINDOW_HOURS - 1))
+        newcomers = _in_windows(uses).join(_in_windows(known), ["window_start", "tag", "author"], "anti")
+        self.audiences.merge(batch_id, newcomers.withColumn("authors", F.lit(1)))
 
     def result(self) -> DataFrame:
         return top_k(self.audiences.read(), ["window_start"], best_first("authors", "tag"), TOP_TAGS)
@@ -146,28 +142,37 @@ class HitRate(MicroBatchJob):
         return self.hours.read().withColumn("hit_rate", F.col("hits") / F.col("cases"))
 
 
-class UnknownTagAlerts(MicroBatchJob):
+class UnknownTagAlerts(SettlingJob):
     """Alerts once for each tag outside the dictionary that three authors have used.
 
-    Only the three earliest authors of a tag are kept. Batches must come in order of arrival, since an
-    alert is never taken back.
+    Only the three earliest authors of a tag are kept. An alert is never taken back: if a file lands so late that
+    it changes the times of one, the new times go to the table `corrections`.
     """
 
     def __init__(self, folder: Folder, dictionary: DataFrame):
         super().__init__(folder)
         self.known = store(dictionary.where(F.col("kind") == TAG).select(F.col("token").alias("tag")))
         self.pioneers = MergedTable(folder / "pioneers", "tag string, author string, used_at timestamp", _pioneers)
-        self.alerts = BatchLog(folder / "alerts", "tag string, first_seen_at timestamp, alert_at timestamp")
+        self.alerts, self.corrections = (
+            BatchLog(folder / name, "tag string, first_seen_at timestamp, alert_at timestamp")
+            for name in ("alerts", "corrections")
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         uses = live_messages(batch, "author").select(
             F.explode(training_tags("hashtags")).alias("tag"), "author", F.col("received_at").alias("used_at")
         )
-        arrived = store(lookup(_pioneers(uses), self.known, ["tag"], "anti"))
-        earlier = _pioneers(lookup(self.pioneers.uncombined(before=batch_id), arrived, ["tag"], "semi"))
-        now = _pioneers(earlier.unionByName(arrived.rows))
-        self.alerts.append(batch_id, _alerts(now).join(_alerts(earlier), "tag", "anti"))
-        self.pioneers.merge(batch_id, arrived.rows, combined=True)
+        self.pioneers.merge(batch_id, lookup(_pioneers(uses), self.known, ["tag"], "anti"), combined=True)
+
+    def settle(self) -> None:
+        batch_id = self.pioneers.latest()
+        if batch_id == self.corrections.latest():
+            return
+        raised = self.alerts.read(before=batch_id)
+        news = store(_alerts(self.pioneers.read()).subtract(raised.union(self.corrections.read()))).rows
+        self.alerts.append(batch_id, news.join(raised, "tag", "anti"))
+        if corrected := self.corrections.append(batch_id, news.join(raised, "tag", "semi")).count():
+            _log.warning("late records changed the times of %d alerts; see %s", corrected, self.corrections.folder.path)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -183,15 +188,13 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
-def stream_top_tags(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, memory: str | None = None
-) -> DataFrame:
+def stream_top_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track the ten hashtags with most authors in six-hour windows, as a fallback recommendation.
 
     Streams `live_feed`. A window starts every hour, and records more than an hour late are set aside. Returns
     `window_start, tag, authors, rank`, open windows included.
     """
-    job = TopTags(output_folder(spark, out_dir) / "top_tags", memory)
+    job = TopTags(output_folder(spark, out_dir) / "top_tags")
     return job.catch_up(stream_table(spark, data_dir, "live_feed"))
 
 
@@ -213,7 +216,13 @@ def stream_unknown_tags(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     dictionary = read_table(spark, data_dir, "model_dictionary")
     job = UnknownTagAlerts(output_folder(spark, out_dir) / "unknown_tags", dictionary)
-    return job.catch_up(stream_table(spark, data_dir, "live_feed", whole_backlog=True))
+    return job.catch_up(stream_table(spark, data_dir, "live_feed"))
+
+
+def _in_windows(uses: DataFrame) -> DataFrame:
+    """Each `tag, author` once for every window that holds one of its uses."""
+    windows = uses.withColumn("hour", F.explode(F.sequence(F.col("hour") - (WINDOW_HOURS - 1), "hour")))
+    return windows.select(F.timestamp_millis(F.col("hour") * HOUR_MS).alias("window_start"), "tag", "author").distinct()
 
 
 def _pioneers(uses: DataFrame) -> DataFrame:
@@ -225,4 +234,4 @@ def _alerts(pioneers: DataFrame) -> DataFrame:
     tags = pioneers.groupBy("tag").agg(
         F.min("used_at").alias("first_seen_at"), F.max("used_at").alias("alert_at"), F.count("*").alias("authors")
     )
-    return tags.where(F.col("authors") == ALERT_AUTHORS)
+    return tags.where(F.col("authors") == ALERT_AUTHORS).drop("authors")

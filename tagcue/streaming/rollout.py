@@ -1,6 +1,8 @@
 """Getting freshly trained models into service: once, whenever one is published, or every midnight."""
 
 import datetime
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +13,20 @@ from tagcue.kinds import MODEL_KINDS, TAG
 from tagcue.operators.cooccurrence import train_indicators
 from tagcue.operators.pairs import explode_tokens, live_tokens
 from tagcue.operators.scoring import Scorer
-from tagcue.operators.timelines import distinct_days
 from tagcue.plans.collection import collect
 from tagcue.plans.training import train
 from tagcue.sources.feed import live_messages
 from tagcue.sources.folders import Folder
-from tagcue.sources.logs import BatchLog
+from tagcue.sources.logs import BatchLog, publish_once
 from tagcue.sources.models import DailyModels, ModelStore
 from tagcue.sources.pair_files import pair_file_versions
-from tagcue.sources.scratch import output_folder
+from tagcue.sources.scratch import Generations, output_folder, short_lived_scratch, store
 from tagcue.sources.tables import read_table, stream_table
-from tagcue.streaming.job import MicroBatchJob
+from tagcue.streaming.job import SettlingJob
 from tagcue.streaming.serving import MessageScorer, Recommender, ServingSettings, run_folder
 
+_log = logging.getLogger(__name__)
+
 
 class ReloadingRecommender(Recommender):
     """A `Recommender` that looks for a newly published model before each micro-batch."""
@@ -33,54 +36,80 @@ class ReloadingRecommender(Recommender):
     def __init__(self, folder: Folder, models: ModelStore, settings: ServingSettings = ServingSettings()):
         self.models = models
         self.version = models.versions.current_number()
-        super().__init__(folder, models.load(self.version), settings)
+        self._loaded = Generations(folder.spark)
+        with self._loaded.next():
+            super().__init__(folder, models.load(self.version), settings)
 
     def refresh(self) -> None:
         current = self.models.versions.current_number()
         if current != self.version:
-            self.scorer = MessageScorer(self.models.load(current), self.scorer.settings)
+            with self._loaded.next():
+                self.scorer = MessageScorer(self.models.load(current), self.scorer.settings)
             self.version = current
 
     def recommend(self, messages: DataFrame) -> DataFrame:
         return super().recommend(messages).withColumn("model_version", F.lit(self.version).cast("bigint"))
 
 
-class DailyRecommender(MicroBatchJob):
-    """Scores each message with a model of the UTC day before. Batches must come in order of arrival.
+class DailyRecommender(SettlingJob):
+    """Scores each message with a model of the UTC day before, going through the days in order.
 
-    A day is over, and is trained on, when the first message of a later day comes in.
+    A day is closed, and its model published as a version of its own, once a message of a later day is in. A record
+    that lands after that is still scored but teaches no model, and is listed in the table `late`.
     """
 
+    _RECOMMENDATIONS = "record_id bigint, tag string, model_day date, score double, rank bigint"
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         token_lists = ", ".join(f"{kind} array<string>" for kind in MODEL_KINDS)
         self.messages = BatchLog(folder / "messages", f"record_id bigint, {token_lists}, day date", ["day"])
         self.models = DailyModels(folder / "models", "day date, kind string, item string, token string, weight double")
-        self.recommendations = BatchLog(
-            folder / "recommendations", "record_id bigint, tag string, model_day date, score double, rank bigint"
-        )
+        self.served = (folder / "recommendations").create()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         tokenised = live_messages(batch).withColumns({"day": utc_day("received_at"), **live_tokens()})
-        arrived = self.messages.append(batch_id, tokenised)
-        self._train_finished_days()
-        days_before = [day - datetime.timedelta(days=1) for day in distinct_days(arrived)]
-        tokens = {kind: F.col(kind) for kind in MODEL_KINDS}
-        pairs = explode_tokens(arrived.withColumn("day", F.date_sub("day", 1)), "record_id", tokens, ["day"])
-        best = Scorer(self.models.load(days_before), by=["day"]).recommend(pairs)
-        names = {"row_id": "record_id", "item": "tag", "day": "model_day"}
-        self.recommendations.append(batch_id, best.withColumnsRenamed(names))
+        self.messages.append(batch_id, tokenised)
+
+    def settle(self) -> None:
+        days = sorted(set(map(datetime.date.fromisoformat, self.messages.folder.values_of("batch=*/day"))))
+        trained = self.models.days()
+        due = [day for day in days[:-1] if day not in trained]
+        indicators = store(self._train(due)).rows if due else None
+        last_served = max(self.served.values_of("day"), default="")
+        for day in days:
+            with short_lived_scratch(self.folder.spark):
+                self._serve(day, closed=day in trained or day.isoformat() < last_served)
+            if day in due:
+                self.models.publish(indicators.where(F.col("day") == day), [day])
 
     def result(self) -> DataFrame:
-        return self.recommendations.read()
-
-    def _train_finished_days(self) -> None:
-        seen = sorted({datetime.date.fromisoformat(day) for day in self.messages.folder.values_of("batch=*/day")})
-        due = sorted(set(seen[:-1]) - self.models.days())
-        if due:
-            tokens = {kind: F.col(kind) for kind in MODEL_KINDS} | {TAG: or_placeholder(F.col(TAG))}
-            pairs = explode_tokens(self.messages.read().where(F.col("day").isin(due)), "record_id", tokens, ["day"])
-            self.models.publish(train_indicators(pairs, by=["day"]), due)
+        return self.served.read(self._RECOMMENDATIONS)
+
+    def late(self) -> DataFrame:
+        """`record_id, day` of the messages that landed after their day was closed."""
+        return (self.folder / "late").create().read("record_id bigint, day date")
+
+    def _train(self, days: list[datetime.date]) -> DataFrame:
+        lessons = self.messages.read().where(F.col("day").isin(days)).withColumn(TAG, or_placeholder(F.col(TAG)))
+        return train_indicators(_pairs_of(lessons, ["day"]), by=["day"])
+
+    def _serve(self, day: datetime.date, closed: bool) -> None:
+        """Score a day's messages from the batches after the last one that its output is named for."""
+        name = f"day={day}"
+        done = max((self.served / name).numbers_of("batch"), default=-1)
+        batches = (path.split("/")[-2] for path in self.messages.folder.glob(f"batch=*/{name}"))
+        newest = max(int(batch.removeprefix("batch=")) for batch in batches)
+        if newest == done:
+            return
+        waiting = self.messages.read(after=done).where(F.col("day") == day)
+        if closed:
+            late = publish_once(self.folder / "late" / name, newest, lambda to: to.write(waiting.select("record_id")))
+            _log.warning("records landed after %s was closed and are not in its model; see %s", day, late.path)
+        model_day = day - datetime.timedelta(days=1)
+        best = Scorer(self.models.load([model_day]).drop("day")).recommend(_pairs_of(waiting))
+        rows = best.withColumnsRenamed({"row_id": "record_id", "item": "tag"}).withColumn("model_day", F.lit(model_day))
+        publish_once(self.served / name, newest, lambda to: to.write(rows))
 
 
 def run_all_stages(pages: DataFrame, feed: DataFrame, base: Folder) -> DataFrame:
@@ -110,4 +139,8 @@ def stream_daily_model_swap(spark: SparkSession, data_dir: str, out_dir: str | N
     tag, model_day, score, rank`.
     """
     job = DailyRecommender(output_folder(spark, out_dir) / "daily_serving")
-    return job.catch_up(stream_table(spark, data_dir, "live_feed", whole_backlog=True))
+    return job.catch_up(stream_table(spark, data_dir, "live_feed"))
+
+
+def _pairs_of(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return explode_tokens(messages, "record_id", {kind: F.col(kind) for kind in MODEL_KINDS}, keep)

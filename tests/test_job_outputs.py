@@ -5,9 +5,9 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tagcue.plans import archive, associations, audits, collection, dictionaries, stored_model, training
+from tagcue.operators.running_counts import RunningCounts
+from tagcue.plans import archive, associations, audits, collection, dictionaries, discovery, stored_model, training
 from tagcue.sources.folders import Versions
-from tagcue.sources.logs import MergedTable
 from tagcue.sources.models import ModelStore
 from tagcue.sources.pair_files import pair_file_versions, read_lines
 from tagcue.sources.tables import read_table
@@ -37,6 +37,59 @@ def test_collection_writes_pair_lines_and_sets_aside_the_rest(spark, folder, tmp
     assert rows_of(published(folder, "pairs", "unreadable_pages")) == [(2, 1, START, "not a JSON object", "<html>")]
 
 
+def test_a_value_of_another_type_stops_only_its_own_message(spark, folder, tmp_path):
+    whole = page_message(1, "hot oven", ["Dough"], mentions=[9], place="Rome")
+    lists = whole.pop("entities")
+    cases = [
+        ({"actor": {"id": "hidden"}, "postedTime": [], "entities": 5}, 4, 5, None),
+        ({"id": 1}, 0, 0, "mistyped"),
+        ({"id": None, "actor": "x"}, 0, 0, "mistyped"),
+        ({"actor": {"location": []}}, 0, 0, "mistyped"),
+        ({"actor": {"location": {"displayName": True}}}, 0, 0, "mistyped"),
+        ({"actor": None, "body": 0}, 0, 0, "missing"),
+        ({"body": 0}, 1, 1, "mistyped"),
+        ({"lists": []}, 2, 3, "mistyped"),
+        ({"lists": lists | {"hashtags": [None, {"text": 7}]}}, 2, 3, "mistyped"),
+        ({"lists": lists | {"hashtags": ["dough"]}}, 2, 3, "mistyped"),
+        ({"lists": {"hashtags": [{}], "user_mentions": {}}}, 2, 3, "missing"),
+        ({"lists": lists | {"user_mentions": [{"id": "9"}]}}, 3, 4, "mistyped"),
+    ]
+    response = page(*(whole | {"lists": lists} | change for change, *_ in cases))
+    pages = read_table(spark, write_tables(tmp_path, search_pages=[(1, 1, START, response)]), "search_pages")
+    account = collection.collect(pages, folder, entities_field="lists")["position", "stages", "line_count", "reason"]
+    assert_same_rows(rows_of(account), [(position, *case[1:]) for position, case in enumerate(cases)])
+    assert read_lines(pair_file_versions(folder).current()).count() == sum(lines for _, _, lines, _ in cases)
+
+
+def test_an_addition_that_stops_midway_adds_nothing(spark, folder, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    data_dir = write_tables(tmp_path, search_pages=[(1, 1, START, page(page_message(1, "hi")))])
+    pages = read_table(spark, data_dir, "search_pages")
+    collection.collect(pages, folder)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(collection, "stopped_messages", stop)
+        collection.collect(pages, folder, append=True)
+    collection.collect(pages, folder, append=True)
+    assert read_lines(pair_file_versions(folder).current(), ["word"]).count() == 2
+
+
+def test_an_upserted_post_keeps_its_search_term_or_gets_the_keyword(spark, folder, tmp_path):
+    fetched = (1, 1, START + datetime.timedelta(days=1), page(page_message(1, "new"), page_message(2, "new")))
+    write_tables(tmp_path, posts=[(1, 1, START, START, "tea", "old", None, [], [])], search_pages=[fetched])
+    archive.upsert_post_archive(spark, str(tmp_path), folder.path, keyword="cake")
+    assert rows_of(published(folder, "archive", "posts")["search_term", "body"]) == [("cake", "new"), ("tea", "new")]
+
+
+def test_posts_with_common_words_only_get_topics_too(spark, folder, tmp_path):
+    words = [(post, "word", f"s{post % 5}w{word}", START) for post in range(6000) for word in range(4)]
+    topics = discovery.learn_post_topics(spark, write_tables(tmp_path, interactions=words), folder.path)
+    by_subject = rows_of(topics.select(F.col("post_id") % 5, "topic").distinct())
+    assert len(by_subject) == len({topic for _, topic in by_subject}) == 5
+    assert published(folder, "topics", "words").count() == 20 * discovery.TOPICS
+
+
 def test_rejected_lines_are_written_with_their_reason(spark, folder, tmp_path):
     lines = [("user-ht.csv", line) for line in ("1,a", "1,", "1,a,b")]
     audits.audit_pair_files(spark, write_tables(tmp_path, pair_lines=lines), folder.path)
@@ -112,12 +165,22 @@ def test_daily_loads_are_merged_once_despite_stops_and_repeats(spark, folder, od
 
     associations.merge_daily_counts(spark, odd_tables, folder.path, last_day=datetime.date(2024, 3, 19))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MergedTable, "merge", stop)
+        patch.setattr(RunningCounts, "_increments", stop)
         associations.merge_daily_counts(spark, odd_tables, folder.path, last_day=datetime.date(2024, 3, 22))
     for _ in range(2):
         assert_right("merge_daily_counts", associations.merge_daily_counts(spark, odd_tables, folder.path), odd_tables)
 
 
+def test_days_that_grow_after_their_merge_equal_a_fresh_count(spark, folder, tmp_path):
+    def merged_after(*pairs):
+        logged = [(post, kind, token, START + datetime.timedelta(days=day)) for day, post, kind, token in pairs]
+        return associations.merge_daily_counts(spark, write_tables(tmp_path, interactions=logged), folder.path)
+
+    merged_after((1, 1, "tag", "a"), (3, 1, "word", "x"), (3, 2, "tag", "a"), (3, 2, "word", "y"))
+    counts = merged_after((3, 3, "tag", "a"), (3, 3, "word", "y"), (1, 1, "word", "x"), (0, 2, "tag", "b"))
+    assert assert_right("merge_daily_counts", counts, tmp_path) == 5
+
+
 def test_the_stages_go_on_from_the_first_unfinished_one(spark, folder, odd_tables, monkeypatch):
     def stop(*_):
         raise InterruptedError
