@@ -12,9 +12,10 @@ from tagcue.plans import (
     networks_sql,
     recommendations_sql,
     stored_model_sql,
+    tag_usage_sql,
     training_sql,
 )
-from tagcue.streaming import authors_sql, ingestion_sql, monitoring_sql, rollout_sql, serving_sql
+from tagcue.streaming import authors_sql, ingestion_sql, monitoring_sql, rollout_sql, serving_sql, unlearning_sql
 from tests import guarantees
 from tests.support import assert_matches_sql, rows_of
 
@@ -40,6 +41,9 @@ STATEMENTS = {
     "merge_daily_counts": associations_sql.DATED_COUNTS,
     "similar_tags": associations_sql.NEAREST_TAGS,
     "trending_tags": associations_sql.RISING_TAGS,
+    "mine_tag_rules": tag_usage_sql.TAG_RULES,
+    "build_tag_completions": tag_usage_sql.TAG_COMPLETIONS,
+    "audit_captured_indicators": tag_usage_sql.CAPTURED_ASSOCIATIONS,
     "build_indicator_model": training_sql.PAIR_FILE_INDICATORS,
     "refresh_stored_model": training_sql.MODEL_CHANGES,
     "location_indicators": training_sql.LOCATION_INDICATORS,
@@ -84,6 +88,7 @@ STATEMENTS = {
     "stream_unknown_tags": monitoring_sql.UNKNOWN_TAG_ALERTS,
     "stream_session_recommendations": authors_sql.SESSION_TAGS,
     "stream_tag_adoption": authors_sql.ADOPTED_TAGS,
+    "stream_unlearn_deleted_posts": unlearning_sql.REMAINING_INDICATORS,
 }
 
 

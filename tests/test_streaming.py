@@ -7,16 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tagcue.catalogue import all_jobs
+from tagcue.plans.training import fit_model
 from tagcue.session import BATCH_SIZE_SETTING
+from tagcue.sources import logs
 from tagcue.sources.folders import Folder, Versions
-from tagcue.sources.models import DICTIONARY_SCHEMA, Model, ModelStore
+from tagcue.sources.models import DICTIONARY_SCHEMA, Model, ModelStore, read_service_model
 from tagcue.sources.pair_files import read_lines, to_pairs
-from tagcue.sources.tables import stream_table
-from tagcue.streaming import authors, monitoring, serving
-from tagcue.streaming.rollout import ReloadingRecommender
+from tagcue.sources.tables import read_table, stream_table
+from tagcue.sql_parts import FEED, MODEL, best, filed_pairs, scores, trained
+from tagcue.streaming import authors, monitoring, serving, unlearning
+from tagcue.streaming.rollout import DailyRecommender, ReloadingRecommender
 from tests.expected import assert_right
-from tests.odd_rows import TABLES, feed_time, live_message, write_tables
-from tests.support import rows_of
+from tests.odd_rows import START, TABLES, feed_time, live_message, write_tables
+from tests.support import assert_matches_sql, rows_of
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__.startswith("tagcue.streaming")}
 NEED_ORDER = {"stream_daily_model_swap", "stream_unknown_tags"}
@@ -25,24 +28,25 @@ ONE_CELL = {"model_dictionary": [(0, "tag", "oven"), (1, "word", "pizza")], "mod
 
 @pytest.fixture
 def crashes(monkeypatch):
-    """Make micro-batch 1 of every stream crash after each output that it publishes."""
+    """Make micro-batch 1 of every stream compact its tables, and crash after each output that it publishes."""
     publishing = Folder.publishing
 
     @contextmanager
     def crashing(folder, name):
         with publishing(folder, name) as staging:
             yield staging
-        if name in ("batch=1", "delta=1", "snapshot=1"):
+        if name == "batch=1":
             raise InterruptedError("crash for the test")
 
     monkeypatch.setattr(Folder, "publishing", crashing)
+    monkeypatch.setattr(logs, "PARTS_PER_COMPACTION", 2)
 
 
 def run_until_done(job, *arguments):
     while True:
         try:
             return job(*arguments)
-        except StreamingQueryException as failure:
+        except (StreamingQueryException, InterruptedError) as failure:
             assert "crash for the test" in str(failure)
 
 
@@ -90,6 +94,84 @@ def test_a_running_scorer_picks_up_a_published_model(spark, folder, tmp_path):
     assert rows_of(job.result()) == [(1, "old", 1.0, 1, 1), (2, "new", 1.0, 1, 2), (3, "new", 1.0, 1, 2)]
 
 
+def test_a_reload_from_the_stored_to_a_retrained_model_frees_the_former(spark, folder, odd_tables, tmp_path):
+    def serve(records):
+        return job.catch_up(stream_table(spark, write_tables(tmp_path, live_feed=records), "live_feed"))
+
+    models = ModelStore(folder)
+    models.publish(read_service_model(spark, odd_tables))
+    job = ReloadingRecommender(folder / "serving", models)
+    loaded = Folder(spark, job.scorer.scorer.cells.rows.inputFiles()[0])
+    serve(TABLES["live_feed"][:100])
+    models.publish(fit_model(to_pairs(read_table(spark, odd_tables, "pair_lines"))))
+    statement = f"""
+        WITH {MODEL}, {FEED}, {trained("fresh", filed_pairs("pair_lines"), cut=500)}
+        SELECT row_id AS record_id, item AS tag, score, rank, 1::BIGINT AS model_version
+        FROM {best(scores("live WHERE row_id < 100"))}
+        UNION ALL SELECT *, 2 FROM {best(scores("live WHERE row_id >= 100", "fresh"))}"""
+    assert_matches_sql(serve(TABLES["live_feed"][100:]), statement, odd_tables)
+    assert not loaded.exists()
+
+
+def unordered_backlog(spark, data_dir):
+    """A stream that takes the odd feed as three micro-batches in no order."""
+    session, records = spark.newSession(), TABLES["live_feed"]
+    session.conf.set(BATCH_SIZE_SETTING, 1)
+    for third in range(3):
+        write_tables(data_dir, live_feed=records[third::3])
+    return stream_table(session, str(data_dir), "live_feed")
+
+
+def test_daily_models_take_a_backlog_in_any_order_and_report_records_for_closed_days(spark, folder, tmp_path):
+    job, feed = DailyRecommender(folder), unordered_backlog(spark, tmp_path)
+    assert_right("stream_daily_model_swap", job.catch_up(feed), tmp_path)
+    days = sorted({str(received_at.date()) for _, received_at, _ in TABLES["live_feed"]})
+    versions = map(job.models.versions.version, job.models.versions.numbers())
+    assert [version.values_of("model") for version in versions] == [[day] for day in days[:-1]]
+    assert (job.messages.latest(), rows_of(job.late())) == (2, [])
+    write_tables(tmp_path, live_feed=[(9000, feed_time(200), live_message(9000, "flour yeast keeper"))])
+    assert job.catch_up(feed).where("record_id = 9000").count() > 0
+    assert rows_of(job.late()) == [(9000, feed_time(200).date())]
+
+
+def test_alerts_take_a_backlog_in_any_order_and_late_records_correct_them(spark, folder, odd_tables, tmp_path):
+    job = monitoring.UnknownTagAlerts(folder, read_table(spark, odd_tables, "model_dictionary"))
+    feed = unordered_backlog(spark, tmp_path)
+    assert_right("stream_unknown_tags", job.catch_up(feed), odd_tables)
+    assert (job.pioneers.latest(), rows_of(job.corrections.read())) == (2, [])
+    write_tables(tmp_path, live_feed=[(9000, feed_time(-99), live_message(9000, "", ["league"], author=9000))])
+    assert_right("stream_unknown_tags", job.catch_up(feed), odd_tables)
+    assert rows_of(job.corrections.read().drop("alert_at")) == [("league", feed_time(-99))]
+
+
+def test_a_job_that_keeps_running_settles_after_each_batch(spark, folder, odd_tables, tmp_path):
+    def land(*authors):
+        records = [(author, feed_time(author), live_message(author, "", ["novel"], author)) for author in authors]
+        return write_tables(tmp_path, live_feed=records)
+
+    job = monitoring.UnknownTagAlerts(folder, read_table(spark, odd_tables, "model_dictionary"))
+    query = job.start(stream_table(spark, land(1, 2), "live_feed"), interval="100 milliseconds")
+    try:
+        land(3)
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("novel", feed_time(1), feed_time(3))]
+
+
+def test_a_deleted_post_leaves_the_published_model_and_its_dictionaries_once(spark, folder, tmp_path):
+    contents = [("flour", "dough"), ("flour secret", "dough"), ("keeper", "goal"), ("gone", "gone")]
+    posts = [(i, 1, START, START, "pizza", body, None, [tag], []) for i, (body, tag) in enumerate(contents)]
+    write_tables(tmp_path, posts=posts)
+    for run, deleted in enumerate([(1, 3), (1, 99)]):
+        notices = [(100 * run + i, START, f'{{"delete": {{"status": {{"id_str": "{i}"}}}}}}') for i in deleted]
+        result = unlearning.stream_unlearn_deleted_posts(spark, write_tables(tmp_path, live_feed=notices), folder.path)
+    assert rows_of(result["token", "together", "withdrawn"]) == [("flour", 1, 1), ("keeper", 1, 0)]
+    dictionary = ModelStore(folder / "unlearning").load().dictionary
+    assert rows_of(dictionary.select("token")) == [("dough",), ("flour",), ("goal",), ("keeper",)]
+
+
 def test_a_late_message_joins_two_sessions(spark, folder, tmp_path):
     def sessions_after(*minutes):
         records = [(minute, feed_time(5000), live_message(minute, "pizza", minute=minute)) for minute in minutes]
@@ -127,10 +209,10 @@ def test_malformed_records_are_quarantined(spark, folder, tmp_path):
     assert rows_of(job.quarantine.read()) == records[:1]
 
 
-def test_top_tags_forget_old_windows_and_set_late_records_aside(spark, tmp_path):
+def test_top_tags_count_an_author_once_across_batches_and_set_late_records_aside(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(BATCH_SIZE_SETTING, 1)
-    job, state_rows = monitoring.TopTags(Folder(session, str(tmp_path / "out")), memory="12 hours"), []
+    job = monitoring.TopTags(Folder(session, str(tmp_path / "out")))
     for first_id, sent, received in [(0, 0, 60), (10, 0, 61), (20, 3000, 3000)]:
         for record_id in (first_id, first_id + 1):
             payload = live_message(record_id, "", ["oven"], author=first_id + 1, minute=sent)
@@ -138,7 +220,6 @@ def test_top_tags_forget_old_windows_and_set_late_records_aside(spark, tmp_path)
         query = job.start(stream_table(session, str(tmp_path), "live_feed"))
         query.awaitTermination()
         assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 2
-        state_rows.append(query.lastProgress.stateOperators[0].numRowsTotal)
+        assert query.lastProgress.stateOperators == []
     assert_right("stream_top_tags", job.result(), tmp_path)
     assert rows_of(job.late.read().select("record_id")) == [(10,), (11,)]
-    assert state_rows == [6, 6, 6]
