@@ -20,8 +20,8 @@ from tagcue.llm.ordering import with_rank
 from tagcue.sources.scratch import store
 from tagcue.tasks import chunks, map_rows, row_function
 
-# The models have 2^18 counts each, however large the corpus.
-BUCKET_BITS = 18
+# The models have 2^14 counts each, however large the corpus. With many more, they learn a small target by heart.
+BUCKET_BITS = 14
 BYTES_AT_ONCE = 2**21
 
 # Words, and runs of ASCII punctuation.

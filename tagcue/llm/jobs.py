@@ -36,13 +36,14 @@ def group_near_duplicates(spark: SparkSession, data_dir: str, words: int = 3, pe
 def select_by_importance(spark: SparkSession, data_dir: str, share: float | None = None) -> DataFrame:
     """Weigh every document by its likeness to those labelled good and not toxic, and select a `share` by weight.
 
-    The default is the share of such documents among the labelled ones, or all if none is labelled.
+    The default is the share of good documents among the labelled ones, or all if none is labelled. The weights
+    judge a text as a whole, so they do not find a few toxic words in a good one.
     """
     docs = read_corpus(spark, data_dir)
-    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    labels = read_corpus(spark, data_dir, "labels").dropna(subset=["doc_id", "quality"])
-    verdicts = store(labels.groupBy("doc_id").agg(F.every(is_good).alias("good")), good=F.count_if("good"))
-    target = docs.join(sized(verdicts.where("good").select("doc_id")), "doc_id", "semi")
+    labels = read_corpus(spark, data_dir, "labels").dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
+    agreed = labels.agg((F.min("quality") == 1).alias("good"), F.max("toxic").eqNullSafe(1).alias("toxic"))
+    verdicts = store(agreed, good=F.count_if("good"))
+    target = docs.join(sized(verdicts.where("good AND NOT toxic").select("doc_id")), "doc_id", "semi")
     if share is None:
         share = verdicts.metrics["good"] / verdicts.count if verdicts.count else 1.0
     return resample(docs, fit_importance(target, docs), share)

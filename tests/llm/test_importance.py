@@ -50,11 +50,11 @@ def test_held_out_labels(spark, large_tables):
     model = fit_importance(docs.join(labels.where("doc_id % 4 > 0 AND quality = 1"), "doc_id"), docs)
     held_out = resample(docs, model, share=0.85).join(labels.where("doc_id % 4 = 0"), "doc_id")
     selected = dict(held_out.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
-    assert selected[1] > 0.9 and selected[0] < 0.35
+    assert selected[1] > 0.95 and selected[0] < 0.2
 
 
 def test_the_job_selects_the_share_of_good_labels(spark, tables):
-    [(share, total)] = query(tables, "SELECT avg(quality * (1 - toxic)), (SELECT count(*) FROM documents) FROM labels")
+    [(share, total)] = query(tables, "SELECT avg(quality), (SELECT count(*) FROM documents) FROM labels")
     selected = [row.selected for row in jobs.select_by_importance(spark, tables).collect()]
     assert (len(selected), sum(selected)) == (total, math.ceil(share * total))
 
