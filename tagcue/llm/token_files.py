@@ -19,6 +19,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tagcue.llm import grammar
 from tagcue.llm.corpus import utf8
@@ -36,6 +37,10 @@ SHARDS = (
 PARTS = "part int, part_start bigint, part_tokens bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
+# A byte-level vocabulary spells the bytes that Latin-1 cannot print with the code points from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -67,12 +72,14 @@ class Encoder:
 
 
 class WordEncoder(Encoder):
-    """The same ids several times faster, for a tokenizer that lower-cases and makes a word of each run of letters.
+    """The same ids much faster, for a byte-level tokenizer that lower-cases and makes a word of each run of letters.
 
     Such a tokenizer never looks across white space, so each distinct word needs to be encoded only once.
     """
 
     _ATTACHED_MARKS = {b" .": re.compile(rb"\.(?<=[a-z]\.)"), b" ,": re.compile(rb",(?<=[a-z],)")}
+    # Latin-1 letters, which no Unicode normalisation composes, and ASCII punctuation after them.
+    _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
     def _ids(self, text: bytes) -> bytes:
         for detached, attached in self._ATTACHED_MARKS.items():
@@ -80,11 +87,20 @@ class WordEncoder(Encoder):
         return b"".join(map(self._known_words.__getitem__, text.split()))
 
     def _word_ids(self, word: bytes) -> bytes:
-        if not word.isalpha():
+        """A plain word skips the tokenizer's normaliser and splitter, which take most of its time."""
+        text = word.decode()
+        plain = self._PLAIN_WORD.fullmatch(text)
+        if not plain:
             return super()._ids(word)
-        if not word.islower():
-            return self._known_words[word.lower()]
-        return _packed([token.id for token in self._tokenizer.model.tokenize(word.decode())])
+        letters = plain[1].lower()
+        if letters != text:
+            return self._known_words[letters.encode()] + self._known_words[plain[2].encode()]
+        spelt = text if word.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
+        return _packed([token.id for token in self._model.tokenize(spelt)])
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
 
     @cached_property
     def _known_words(self) -> Memo:
