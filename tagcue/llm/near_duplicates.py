@@ -7,31 +7,21 @@ No table of candidate pairs is ever made, and no task gets more than two bounded
 3. Overlapping buckets of those tables are gathered into *groups*, so a text travels about once, not once per table.
 4. Groups too large for one block mostly share boilerplate. They are regrouped by their rarest shingles, which
    loses no link.
-5. Each block confirms its own links together with its group's most typical text. In a group of several blocks, the
-   texts that this does not connect to the typical one then meet all others, tile by tile.
-6. The links' connected components are the result.
+5. The links within each group are confirmed, and their connected components are the result.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagcue.llm.confirmation import SHINGLES_PER_TEXT, confirm_small_groups, confirm_with_crowds, in_blocks
 from tagcue.llm.corpus import row_key, sized, unused_name, utf8
-from tagcue.llm.minhash import Similarity, confirmed_roots
+from tagcue.llm.minhash import Similarity
 from tagcue.operators.graphs import connected_components
 from tagcue.operators.joins import lookup, salted_join
 from tagcue.sources.scratch import Stored, store
-from tagcue.tasks import map_blocks, row_function
-
-# A block holds about this many shingles, and each text counts as some more, so that it has at most 512 texts.
-BLOCK_SHINGLES = 2**19
-SHINGLES_PER_TEXT = 2**10
+from tagcue.tasks import row_function
 
 _SKETCH = "n_shingles bigint, digest binary, halves array<bigint>"
-_STARS = "group bigint, node bigint, root bigint"
 
 
 class NearDuplicates:
@@ -49,10 +39,13 @@ class NearDuplicates:
         nodes = _distinct_sets(self._rows)
         sharing = _shared_halves(nodes, similarity)
         texts = _texts_of(docs, nodes, sharing)
-        members = _in_blocks(_gather(_table_keys(sharing)), texts)
-        if members.metrics["crowded"]:
-            members = _regroup_crowds(members, texts, similarity)
-        self._keepers = _keepers(nodes, _confirmed_links(members, texts, similarity))
+        members = in_blocks(_gather(_table_keys(sharing)), texts)
+        if members.metrics["crowds"]:
+            prefixes = _prefixes_in_crowds(members, texts, similarity)
+            stars = confirm_with_crowds(_regrouped(members, prefixes, texts), prefixes.rows, texts, similarity)
+        else:
+            stars = confirm_small_groups(members.rows, texts, similarity)
+        self._keepers = _keepers(nodes, stars)
 
     def groups(self) -> DataFrame:
         """`doc_id, n_shingles, component_id, kept` for each row. A group is named by its least id, which is kept."""
@@ -125,68 +118,28 @@ def _gather(entries: Stored) -> DataFrame:
     return lookup(led, moves, ["leader"]).select("group", "node").distinct()
 
 
-def _in_blocks(groups: DataFrame, texts: Stored) -> Stored:
-    """`group, node, weight`, with the group's number of `blocks` and its most typical node as `centre`."""
-    members = store(groups.join(texts.rows.drop("text"), "node"))
-    centre = F.max(F.struct("popularity", "node")).node.alias("centre")
-    sizes = store(members.rows.groupBy("group").agg(_blocks_for(F.lit(True)).alias("blocks"), centre))
-    return store(lookup(members, sizes, ["group"]).drop("popularity"), crowded=F.count_if(F.col("blocks") > 1))
-
-
-def _regroup_crowds(members: Stored, texts: Stored, similarity: Similarity) -> Stored:
-    """Regroup the nodes of large groups by prefix filtering (Chaudhuri, Ganti and Kaushik 2006).
+def _prefixes_in_crowds(members: Stored, texts: Stored, similarity: Similarity) -> Stored:
+    """`node, size, bucket, reach`: the rarest shingles of the nodes in large groups, if another node has them too.
 
-    If two sets must share k shingles, they share one that is not among the k - 1 commonest of either.
+    Two sets share no more shingles than either has from their rarest common one onward (Xiao et al. 2008). So only
+    the first few can be that one, and only for a partner whose size is at most their `reach`.
     """
-    crowded = F.col("blocks") > 1
     shingles_of = row_function(texts.rows.sparkSession, similarity.shingle_hashes, "array<bigint>")
-    crowd = texts.rows.join(members.rows.where(crowded), "node", "semi").withColumn("set", shingles_of(utf8("text")))
-    needed = F.ceil(F.size("set").cast("bigint") * similarity.percent / 100).alias("needed")
-    shingles = store(crowd.select("node", needed, F.explode("set").alias("bucket")))
+    crowd = texts.rows.join(members.rows.where("blocks > 1"), "node", "semi")
+    sets = crowd.select("node", shingles_of(utf8("text")).alias("set"))
+    shingles = store(sets.select("node", F.size("set").cast("bigint").alias("size"), F.explode("set").alias("bucket")))
     shared = store(shingles.rows.groupBy("bucket").count().where(F.col("count") > 1))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "bucket"))).bucket
-    prefix = F.slice(rarest_first, 1, F.greatest(F.count("*") - F.col("needed") + 1, F.lit(0)).cast("int"))
-    prefixes = salted_join(shingles, shared.rows, ["bucket"]).groupBy("node", "needed").agg(prefix.alias("prefix"))
-    regrouped = _gather(store(prefixes.select("node", F.explode("prefix").alias("bucket"))))
-    # Negative numbers keep the new groups apart from the old ones.
-    renamed = regrouped.withColumn("group", -1 - F.col("group"))
-    return _in_blocks(renamed.unionByName(members.rows.where(~crowded).select("group", "node")), texts)
-
-
-def _confirmed_links(members: Stored, texts: Stored, similarity: Similarity) -> DataFrame:
-    """`node, root`: stars that have the same connected components as all links."""
-
-    def confirm(placed: DataFrame) -> DataFrame:
-        tiles = placed.join(texts.rows, "node").select("group", F.inline("places"), "node", utf8("text").alias("text"))
-        stars = map_blocks(tiles, ["group", "low", "high"], partial(_stars, similarity), _STARS)
-        return store(stars).rows
-
-    is_centre = F.col("node") == F.col("centre")
-    blocks = F.when(is_centre, _up_to("blocks")).otherwise(F.array(_one_of("blocks")))
-    within = confirm(members.rows.withColumn("places", F.transform(blocks, lambda at: _place(at, at, ~is_centre))))
-    if not members.metrics["crowded"]:
-        return within
-
-    crowds = members.rows.where((F.col("blocks") > 1) & ~is_centre).join(within, ["group", "node"], "left")
-    loose = ~F.col("root").eqNullSafe(F.col("centre"))
-    crowds = store(crowds.select("group", "node", "weight", loose.alias("loose")))
-    loose = F.col("loose")
-    grids = crowds.rows.groupBy("group").agg(_blocks_for(loose).alias("n_loose"), _blocks_for(~loose).alias("n_tied"))
-    # Loose blocks come first and meet all blocks. Those tied to the centre need not meet each other.
-    own = F.when(loose, _one_of("n_loose")).otherwise(F.col("n_loose") + _one_of("n_tied"))
-    partners = _up_to(F.col("n_loose") + F.when(loose, F.col("n_tied")).otherwise(0))
-    places = F.transform(partners, lambda other: _place(F.least(own, other), F.greatest(own, other), own > other))
-    unsettled = lookup(crowds, store(grids.where("n_loose > 0")), ["group"])
-    return within.union(confirm(unsettled.withColumn("places", places)))
-
-
-def _stars(similarity: Similarity, tile: list[tuple]) -> Iterator[tuple]:
-    """`group, node, root` for each node of a tile that has a link there."""
-    (group, *_), (low, *_), (high, *_), comes_later, nodes, texts = zip(*tile)
-    seekers = len(tile) if low == high else comes_later.count(False)
-    roots = confirmed_roots(texts, seekers, 0 if low == high else seekers, similarity).tolist()
-    sizes = Counter(roots)
-    return ((group, node, nodes[root]) for node, root in zip(nodes, roots) if sizes[root] > 1)
+    onward = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("bigint")
+    placed = lookup(shingles, shared, ["bucket"]).withColumn("onward", onward)
+    prefixes = placed.where(100 * F.col("onward") >= similarity.percent * F.col("size"))
+    reach = F.floor(F.col("onward") * (100 + similarity.percent) / similarity.percent) - F.col("size")
+    return store(prefixes.select("node", "size", "bucket", reach.alias("reach")))
+
+
+def _regrouped(members: Stored, prefixes: Stored, texts: Stored) -> Stored:
+    """Negative numbers keep the groups that replace the large ones apart from the others."""
+    regrouped = _gather(prefixes.select("node", "bucket")).withColumn("group", -1 - F.col("group"))
+    return in_blocks(regrouped.unionByName(members.rows.where("blocks = 1").select("group", "node")), texts)
 
 
 def _keepers(nodes: Stored, stars: DataFrame) -> Stored:
@@ -200,19 +153,3 @@ def _keepers(nodes: Stored, stars: DataFrame) -> Stored:
     grouped = store(grouped.select("digest", "first", F.coalesce("label", "node").alias("label")))
     firsts = store(grouped.rows.groupBy("label").agg(F.min("first").key.alias("keeper")))
     return store(lookup(grouped, firsts, ["label"]).select("digest", "keeper"))
-
-
-def _blocks_for(condition: Column) -> Column:
-    return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0)) / BLOCK_SHINGLES)
-
-
-def _one_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
-
-
-def _up_to(blocks: Column | str) -> Column:
-    return F.sequence(F.lit(0), F.try_subtract(blocks, F.lit(1)))
-
-
-def _place(low: Column, high: Column, comes_later: Column) -> Column:
-    return F.struct(low.alias("low"), high.alias("high"), comes_later.alias("comes_later"))

@@ -5,9 +5,10 @@ from itertools import combinations
 
 import pytest
 
-from tagcue.llm import jobs, jobs_sql, near_duplicates
+from tagcue.llm import confirmation, jobs, jobs_sql
 from tagcue.llm.minhash import Similarity
 from tagcue.llm.near_duplicates import NearDuplicates
+from tagcue.tasks import map_blocks
 from tests.llm.support import ODD_DOCUMENTS, documents, plain_words, prose
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -53,19 +54,34 @@ def test_sample_documents_against_sql(spark, tables):
 
 @pytest.mark.parametrize(("similarity", "block"), [(Similarity(3, 85), 20_000), (Similarity(), 9000)])
 def test_groups_larger_than_a_block_lose_no_link(cramped_spark, monkeypatch, similarity, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(confirmation, "BLOCK_SHINGLES", block)
     texts = crowded_texts()
     found = NearDuplicates(documents(cramped_spark, list(enumerate(texts))), similarity).groups()
     assert_same_rows(rows_of(found), brute_force(texts, similarity))
 
 
-def test_texts_that_share_only_boilerplate_are_never_compared(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """A list that receives the number of texts that each pass sends to tiles."""
+
     def counting(tiles, *arguments):
-        compared.append(tiles.count())
+        counts.append(tiles.count())
         return map_blocks(tiles, *arguments)
 
-    map_blocks, compared = near_duplicates.map_blocks, []
-    monkeypatch.setattr(near_duplicates, "map_blocks", counting)
+    counts = []
+    monkeypatch.setattr(confirmation, "map_blocks", counting)
+    return counts
+
+
+def test_a_large_family_of_edited_copies_sends_each_text_to_few_tiles(spark, compared, monkeypatch):
+    monkeypatch.setattr(confirmation, "BLOCK_SHINGLES", 2**17)
+    chance, base = random.Random(5), prose(1, 150)
+    texts = [edited(base, chance.randrange(1, 10), chance) for _ in range(8000)]
+    assert 2000 < NearDuplicates(documents(spark, list(enumerate(texts)))).groups().where("kept").count() < 7000
+    assert sum(compared) < 4 * len(texts)
+
+
+def test_texts_that_share_only_boilerplate_are_never_compared(spark, compared):
     texts = [f"{prose(0, 80)} {prose(number, 30, 'de')}" for number in range(1, 2001)]
     assert NearDuplicates(documents(spark, list(enumerate(texts)))).groups().where("kept").count() == 2000
     assert sum(compared) < 100
