@@ -5,7 +5,7 @@ them one by one: they come into being in the task that sums them, and that can r
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,7 +42,8 @@ class Wanted:
 class BroadcastLayout:
     """Cells that fit on every executor, with numbers for their items and tokens.
 
-    Each row becomes one vector of token numbers, so it is no larger than the model however much was logged.
+    A row that may be long first becomes one vector of token numbers, which is no larger than the model however
+    much was logged. Short rows are shuffled as they are.
     """
 
     def __init__(self, cells: Stored, by: Sequence[str]):
@@ -57,17 +58,25 @@ class BroadcastLayout:
                 "token_cells": F.count("*").over(column),
             }
         )
-        self.index = store(numbered, negative_weights=F.count_if(F.col("weight") < 0))
+        # The average is an estimate, for tokens that are as frequent among the rows as they are among the cells.
+        self.index = store(
+            numbered, negative_weights=F.count_if(F.col("weight") < 0), cells_per_pair=F.avg("token_cells")
+        )
 
-    def sum_up(self, pairs: DataFrame, row: Sequence[str], sums: Sequence[Column], wanted: Wanted) -> DataFrame:
+    def sum_up(
+        self, pairs: DataFrame, row: Sequence[str], sums: Sequence[Column], wanted: Wanted, short_row_pairs: int = 0
+    ) -> DataFrame:
         """Aggregates of the matches per `row` and `item`, of which one is the `score`."""
-        cells = self.index.rows
-        vectors = store(self._vectors(pairs, row, wanted), matches=F.sum("matches"))
-        matches = (
-            vectors.rows.repartition(tasks_for(pairs.sparkSession, vectors.metrics["matches"] or 0), *row)
-            .withColumn("token_id", F.explode("token_ids"))
-            .join(F.broadcast(cells.drop("item", *self.by)), "token_id")
-        )
+        known = pairs.join(F.broadcast(self._tokens(wanted)), self.key)
+        if short_row_pairs:
+            tasks = tasks_for(pairs.sparkSession, short_row_pairs * (self.index.metrics["cells_per_pair"] or 0))
+            dealt = known.select(*row, "kind", "token_id", "bar").repartition(tasks, *row).distinct()
+            tokens = dealt.withColumn("bar", _bar(wanted, lambda value: value.over(Window.partitionBy(*row))))
+        else:
+            vectors = store(_vectors(known, row, wanted), matches=F.sum("matches"))
+            dealt = vectors.rows.repartition(tasks_for(pairs.sparkSession, vectors.metrics["matches"] or 0), *row)
+            tokens = dealt.withColumn("token_id", F.explode("token_ids"))
+        matches = tokens.drop("kind").join(F.broadcast(self.index.rows.drop("item", *self.by)), "token_id")
         summed = matches.groupBy(*row, "item_id").agg(*sums, F.max("bar").alias("bar"))
         if wanted.best and not self.index.metrics["negative_weights"]:
             summed = summed.where(F.col("score") >= F.col("bar"))
@@ -136,8 +145,8 @@ class BroadcastLayout:
             matches.alias("matches"),
         )
 
-    def _vectors(self, pairs: DataFrame, row: Sequence[str], wanted: Wanted) -> DataFrame:
-        """Per row: its known `token_ids`, about how many `matches` they have, and a `bar`.
+    def _tokens(self, wanted: Wanted) -> DataFrame:
+        """Each token's `token_id`, its number of `token_cells`, and the `bar` that it sets for a row.
 
         The n strongest items of any one token score at least its n-th weight. So must the row's n best.
         """
@@ -145,14 +154,7 @@ class BroadcastLayout:
         depth = wanted.best + wanted.own_tags
         nth_or_last = self.index.rows.where(place == F.least(F.lit(max(depth, 1)), "token_cells"))
         bar = F.when(place == depth, rounded(F.col("weight"))).otherwise(0.0)
-        tokens = nth_or_last.select(*self.key, "token_id", "token_cells", bar.alias("bar"))
-        deep_enough = F.count_if(F.col("kind") == TAG) <= wanted.own_tags if wanted.own_tags else F.lit(True)
-        parts = [
-            F.collect_set("token_id").alias("token_ids"),
-            (F.size(F.collect_set("token_id")) * F.avg("token_cells")).alias("matches"),
-            F.when(deep_enough, F.max("bar")).otherwise(0.0).alias("bar"),
-        ]
-        return pairs.join(F.broadcast(tokens), self.key).groupBy(*row).agg(*parts)
+        return nth_or_last.select(*self.key, "token_id", "token_cells", bar.alias("bar"))
 
 
 class ShardedLayout:
@@ -171,7 +173,9 @@ class ShardedLayout:
         # An estimate, for tokens that are as frequent among the rows as they are among the cells.
         self.matches_per_pair = shards * (self.lists.metrics["squares"] or 0) / max(cells.count, 1)
 
-    def sum_up(self, pairs: DataFrame, row: Sequence[str], sums: Sequence[Column], wanted: Wanted) -> DataFrame:
+    def sum_up(
+        self, pairs: DataFrame, row: Sequence[str], sums: Sequence[Column], wanted: Wanted, short_row_pairs: int = 0
+    ) -> DataFrame:
         """Like `BroadcastLayout.sum_up`, but it never leaves an item out."""
         distinct = store(pairs.distinct())
         salted = replace(distinct, rows=distinct.rows.join(hot_keys(distinct, row), list(row), "left"))
@@ -183,3 +187,16 @@ class ShardedLayout:
             .groupBy(*row, "lane", "item")
             .agg(*sums)
         )
+
+
+def _vectors(known: DataFrame, row: Sequence[str], wanted: Wanted) -> DataFrame:
+    """Per row: its distinct `token_ids`, about how many `matches` they have, and its `bar`."""
+    token_ids = F.collect_set("token_id")
+    matches = F.size(token_ids) * F.avg("token_cells")
+    return known.groupBy(*row).agg(token_ids.alias("token_ids"), matches.alias("matches"), _bar(wanted).alias("bar"))
+
+
+def _bar(wanted: Wanted, over_row: Callable[[Column], Column] = lambda aggregate: aggregate) -> Column:
+    """The highest bar among a row's tokens, or 0 if it has more tags of its own than that allows for."""
+    deep_enough = over_row(F.count_if(F.col("kind") == TAG)) <= wanted.own_tags if wanted.own_tags else F.lit(True)
+    return F.when(deep_enough, over_row(F.max("bar"))).otherwise(0.0)

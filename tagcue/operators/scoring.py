@@ -33,11 +33,16 @@ class Scorer:
         self.cells = store(indicators)
         self._layout = (BroadcastLayout if self.cells.broadcastable else ShardedLayout)(self.cells, by)
 
-    def scores(self, pairs: DataFrame, wanted: Wanted = Wanted(), **further: Column) -> DataFrame:
-        """Each row's exact `score` for at least its `wanted` items, with `further` aggregates of their cells."""
+    def scores(
+        self, pairs: DataFrame, wanted: Wanted = Wanted(), short_row_pairs: int = 0, **further: Column
+    ) -> DataFrame:
+        """Each row's exact `score` for at least its `wanted` items, with `further` aggregates of their cells.
+
+        If each row comes from one record, give about the number of pairs as `short_row_pairs` to save a shuffle.
+        """
         row = row_columns(pairs)
         sums = [weight_sum().alias("score"), *(value.alias(name) for name, value in further.items())]
-        return self._layout.sum_up(pairs, row, sums, wanted).select(*row, "item", "score", *further)
+        return self._layout.sum_up(pairs, row, sums, wanted, short_row_pairs).select(*row, "item", "score", *further)
 
     def recommend(self, pairs: DataFrame, count: int = TAGS_PER_MESSAGE, **further: Column) -> DataFrame:
         """The `best_items` of each row."""

@@ -47,8 +47,8 @@ class ReloadingRecommender(Recommender):
                 self.scorer = MessageScorer(self.models.load(current), self.scorer.settings)
             self.version = current
 
-    def recommend(self, messages: DataFrame) -> DataFrame:
-        return super().recommend(messages).withColumn("model_version", F.lit(self.version).cast("bigint"))
+    def recommend(self, batch: DataFrame) -> DataFrame:
+        return super().recommend(batch).withColumn("model_version", F.lit(self.version).cast("bigint"))
 
 
 class DailyRecommender(SettlingJob):

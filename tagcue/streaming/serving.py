@@ -17,13 +17,16 @@ from tagcue.sources.feed import live_messages, parse_feed
 from tagcue.sources.folders import Folder, Versions
 from tagcue.sources.logs import BatchLog, publish_once
 from tagcue.sources.models import Model, read_service_model
-from tagcue.sources.scratch import output_folder, store
+from tagcue.sources.scratch import Stored, output_folder, store
 from tagcue.sources.tables import stream_table
 from tagcue.streaming.job import MicroBatchJob
 
 # The dashed line above and below each report.
 REPORT_RULE = "-" * 57
 
+# About the tokens of a message. It only sizes tasks.
+USUAL_TOKENS = 15
+
 
 @dataclass(frozen=True)
 class ServingSettings:
@@ -54,18 +57,29 @@ class MessageScorer:
         self.scorer = Scorer(with_used_marks(indicators) if settings.skip_used_tags else indicators)
         self.settings = settings
 
-    def recommend(self, messages: DataFrame, **further: Column) -> DataFrame:
-        """`record_id, tag, score, *further, rank`, where `further` aggregates a tag's matching cells."""
-        settings = self.settings
-        kinds = ALL_KINDS if LOCATION in settings.kind_weights else MODEL_KINDS
-        pairs = explode_tokens(settings.tracked(messages), "record_id", live_tokens(kinds, settings.as_in_training))
-        if settings.skip_used_tags:
-            wanted = Wanted(best=settings.count, own_tags=USUAL_OWN_TAGS)
-            scores = self.scorer.scores(pairs, wanted, used=F.bool_or("used"), **further)
-            best = best_items(scores.where(~F.col("used")).drop("used"), settings.count)
+    def tokens(self) -> dict[str, Column]:
+        """The tokens of a parsed message, by kind."""
+        kinds = ALL_KINDS if LOCATION in self.settings.kind_weights else MODEL_KINDS
+        return live_tokens(kinds, self.settings.as_in_training)
+
+    def recommend(self, messages: DataFrame, records: int = 0, **further: Column) -> DataFrame:
+        """`record_id, tag, score, *further, rank`, where `further` aggregates a tag's matching cells.
+
+        A caller that knows the number of `records` gets them in one shuffle.
+        """
+        pairs = explode_tokens(self.settings.tracked(messages), "record_id", self.tokens())
+        return self.rank(pairs, records, **further)
+
+    def rank(self, pairs: DataFrame, records: int = 0, **further: Column) -> DataFrame:
+        """Like `recommend`, for the pairs of messages that are tokenised already."""
+        count, short_row_pairs = self.settings.count, USUAL_TOKENS * records
+        if self.settings.skip_used_tags:
+            wanted = Wanted(best=count, own_tags=USUAL_OWN_TAGS)
+            scores = self.scorer.scores(pairs, wanted, short_row_pairs, used=F.bool_or("used"), **further)
+            scores = scores.where(~F.col("used")).drop("used")
         else:
-            best = self.scorer.recommend(pairs, settings.count, **further)
-        return best.withColumnsRenamed({"row_id": "record_id", "item": "tag"})
+            scores = self.scorer.scores(pairs, Wanted(best=count), short_row_pairs, **further)
+        return best_items(scores, count).withColumnsRenamed({"row_id": "record_id", "item": "tag"})
 
 
 class Recommender(MicroBatchJob):
@@ -78,11 +92,11 @@ class Recommender(MicroBatchJob):
         self.scorer = MessageScorer(model, settings)
         self.recommendations = BatchLog(folder / "recommendations", self.schema)
 
-    def recommend(self, messages: DataFrame) -> DataFrame:
-        return self.scorer.recommend(messages)
+    def recommend(self, batch: DataFrame, **further: Column) -> DataFrame:
+        return self.scorer.recommend(live_messages(batch), batch.count(), **further)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.recommendations.append(batch_id, self.recommend(live_messages(batch)))
+        self.recommendations.append(batch_id, self.recommend(batch))
 
     def result(self) -> DataFrame:
         return self.recommendations.read()
@@ -96,9 +110,9 @@ class PlaceRecommender(Recommender):
     def __init__(self, folder: Folder, model: Model):
         super().__init__(folder, model, ServingSettings(kind_weights=dict.fromkeys(ALL_KINDS, 1.0)))
 
-    def recommend(self, messages: DataFrame) -> DataFrame:
+    def recommend(self, batch: DataFrame) -> DataFrame:
         place_weight = F.when(F.col("kind") == LOCATION, F.col("weight")).otherwise(0.0)
-        return self.scorer.recommend(messages, place_score=F.sum(place_weight))
+        return super().recommend(batch, place_score=F.sum(place_weight))
 
 
 class Reporter(MicroBatchJob):
@@ -115,32 +129,31 @@ class Reporter(MicroBatchJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(batch).select("record_id", "payload", "text", "hashtags", "mentions", "place")
-        reports = self.reports.append(batch_id, self.describe(store(self.scorer.settings.tracked(parsed)).rows))
-        writer = reports.select("report").write.mode("append")
-        publish_once(self.folder / "text", batch_id, lambda to: writer.text(to.path))
-
-    def describe(self, records: DataFrame) -> DataFrame:
-        """The report of each parsed record, and its parts. A record that is no message has an empty one."""
+        records = self.scorer.settings.tracked(parse_feed(batch))
         is_message = F.col("text").isNotNull()
-        words = explode_tokens(records, "record_id", live_tokens([WORD], self.scorer.settings.as_in_training))
-        known = (
-            lookup(words, self.words, ["token"], "semi")
-            .groupBy(F.col("row_id").alias("record_id"))
-            .agg(F.sort_array(F.collect_list("token")).alias("known"))
-        )
-        best = (
-            self.scorer.recommend(records.where(is_message))
-            .groupBy("record_id")
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "tag", "score"))).alias("best"))
-        )
-        joined = records.join(known, "record_id", "left").join(best, "record_id", "left")
         parts = {
+            "payload": F.col("payload"),
             "words": serving_line("text"),
-            "known_words": F.concat_ws(" ", "known"),
             "used_tags": F.coalesce(F.array_join(F.transform("hashtags", F.lower), ", ", ""), F.lit("")),
-            "recommended": F.concat_ws(" ", "best.tag"),
+            **self.scorer.tokens(),
         }
+        tokenised = records.select("record_id", *(F.when(is_message, part).alias(name) for name, part in parts.items()))
+        reports = self.reports.append(batch_id, self._describe(store(tokenised)))
+        writer = reports.select("report").write.mode("append")
+        publish_once(self.folder / "text", batch_id, lambda to: writer.text(to.path))
+
+    def _describe(self, records: Stored) -> DataFrame:
+        """The report of each tokenised record, and its parts. A record that is no message has an empty one."""
+        is_message = F.col("words").isNotNull()
+        words = records.rows.select("record_id", F.explode(WORD).alias("token"))
+        known = lookup(Stored(words, USUAL_TOKENS * records.count), self.words, ["token"], "semi")
+        pairs = explode_tokens(records.rows, "record_id", {kind: F.col(kind) for kind in self.scorer.tokens()})
+        best = self.scorer.rank(pairs, records.count).withColumn("entry", F.struct("rank", "tag", "score"))
+        findings = known.unionByName(best, allowMissingColumns=True).groupBy("record_id").agg(
+            F.sort_array(F.collect_set("token")).alias("known"), F.sort_array(F.collect_list("entry")).alias("best")
+        )
+        joined = records.rows.join(findings, "record_id", "left")
+        parts = {"known_words": F.concat_ws(" ", "known"), "recommended": F.concat_ws(" ", "best.tag")}
         report = F.concat_ws(
             "\n",
             F.lit(REPORT_RULE),
