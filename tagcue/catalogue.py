@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,13 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         if not found.name.endswith("_sql")
     ]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -6,6 +6,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -88,7 +89,7 @@ def serve(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Run one job on a folder of tables."""
-    job = catalogue.all_jobs()[args.job]
+    job = args.known_jobs[args.job]
     options = dict(args.set) | ({"out_dir": args.out} if args.out else {})
     accepted = catalogue.parameters(job)[2:]
     if unknown := sorted(options.keys() - set(accepted)):
@@ -103,21 +104,49 @@ def run(args: argparse.Namespace) -> None:
 def jobs(args: argparse.Namespace) -> None:
     """List the jobs that `run` knows, or describe one in full."""
     if args.job:
-        print(inspect.getdoc(catalogue.all_jobs()[args.job]))
+        print(inspect.getdoc(args.known_jobs[args.job]))
         return
-    for name, job in catalogue.all_jobs().items():
+    for name, job in args.known_jobs.items():
         print(f"{name:32}{catalogue.summary(job)}")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tagcue", description=__doc__)
+def build_parser(own_jobs: ModuleType | None = None) -> argparse.ArgumentParser:
+    """All commands, or for a module with its `own_jobs` just `run` and `jobs`."""
+    known_jobs = catalogue.jobs_of(own_jobs) if own_jobs else catalogue.all_jobs()
+    name, description = (own_jobs.__package__, own_jobs.__doc__) if own_jobs else ("tagcue", __doc__)
+    parser = argparse.ArgumentParser(prog=name, description=description)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def options_of(action: Callable) -> Callable:
         command = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, known_jobs=known_jobs)
         return command.add_argument
 
+    if not own_jobs:
+        _add_model_commands(options_of)
+
+    add = options_of(run)
+    add("job", choices=known_jobs, metavar="job", help="a name that the command `jobs` lists")
+    add("data_dir", help="folder of input tables")
+    add("--out", help="folder for what the job writes; give the same one again to resume")
+    add("--set", nargs="+", type=_parameter, default=(), metavar="NAME=VALUE", help="further parameters of the job")
+    add("--save", help="write the result as Parquet to this new folder instead of showing its first rows")
+
+    add = options_of(jobs)
+    add("job", nargs="?", choices=known_jobs, metavar="job", help="the job to describe")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, own_jobs: ModuleType | None = None) -> None:
+    parser = build_parser(own_jobs)
+    args = parser.parse_args(argv)
+    try:
+        args.action(args)
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
+
+
+def _add_model_commands(options_of: Callable) -> None:
     add = options_of(collect)
     add("pages", help="folder of responses, one per file; each subfolder is a run")
     add("base", help="base folder")
@@ -159,26 +188,6 @@ def build_parser() -> argparse.ArgumentParser:
     add("--skip-used-tags", action="store_true", help="recommend only hashtags that a message lacks")
     add("--as-in-training", action="store_true", help="clean texts the way the collector does")
 
-    add = options_of(run)
-    add("job", choices=catalogue.all_jobs(), metavar="job", help="a name from `tagcue jobs`")
-    add("data_dir", help="folder of input tables")
-    add("--out", help="folder for what the job writes; give the same one again to resume")
-    add("--set", nargs="+", type=_parameter, default=(), metavar="NAME=VALUE", help="further parameters of the job")
-    add("--save", help="write the result as Parquet to this new folder instead of showing its first rows")
-
-    add = options_of(jobs)
-    add("job", nargs="?", choices=catalogue.all_jobs(), metavar="job", help="the job to describe")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    try:
-        args.action(args)
-    except (FileNotFoundError, FileExistsError, ValueError) as problem:
-        parser.exit(1, f"tagcue: {problem}\n")
-
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
