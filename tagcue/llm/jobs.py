@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagcue.llm.corpus import read_corpus, sized, tokenizer_file
 from tagcue.llm.decontamination import Benchmark
+from tagcue.llm.fingerprints import with_fingerprint
 from tagcue.llm.importance import fit_importance, resample
 from tagcue.llm.language import learn_profiles, with_language
 from tagcue.llm.minhash import Similarity
@@ -28,6 +29,11 @@ URL_RULES = (
 )
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the fingerprint of its Lempel-Ziv phrases."""
+    return with_fingerprint(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str, words: int = 3, percent: int = 85) -> DataFrame:
     """Group the documents that chains of similar shingle sets connect, and mark the first of each group as kept."""
     return NearDuplicates(read_corpus(spark, data_dir), Similarity(words, percent)).groups()

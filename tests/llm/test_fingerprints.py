@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tagcue.cli import main
+from tagcue.llm import jobs
 from tagcue.llm.fingerprints import likeness, phrases, signature, with_fingerprint, with_likeness
-from tests.llm.support import ODD_DOCUMENTS, prose
+from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -37,3 +39,9 @@ def test_empty_texts_are_alike_and_a_missing_fingerprint_has_no_likeness(odd_doc
 
 def test_an_empty_table(no_documents):
     assert rows_of(with_fingerprint(no_documents)) == []
+
+
+def test_the_job_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "some text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["run", "fingerprint_documents", str(tmp_path), "--save", str(tmp_path / "result")], own_jobs=jobs)
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(1, signature("some text"))]
