@@ -98,7 +98,7 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Send this library to the executors by way of the shared folder, so that it need not be installed there."""
-    package = Path(__file__).parent.parent
+    package = Path(__file__).parent
     if not package.is_dir():
         return  # It was imported from an archive, which spark-submit has sent already.
     content = io.BytesIO()
