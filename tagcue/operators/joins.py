@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagcue.session import shuffle_width
+from tagcue.session import shuffle_width, tasks_for
 from tagcue.sources.scratch import Stored, store
 
 # Hot keys are found in a sample, and are split until each part is about a quarter of a task's fair share.
@@ -51,21 +51,19 @@ def near_any(wanted: DataFrame, number: str, low: str, high: str, margin: int =
     return F.expr(" OR ".join(ranges) or "false")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], largest: int | None = None) -> DataFrame:
-    """Inner join of distinct rows in which both sides may have many rows per key.
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join of distinct rows in which both sides may have many rows per key. Both are read twice.
 
     Such a key is slow because of what it produces, which adaptive skew handling does not see. Its matches
-    are cut into tiles of about `TILE_SIDE` rows from each side, and tiles are what tasks receive.
-    `largest` is the most matches of one key, if the caller knows. Otherwise both sides are read twice.
+    are cut into tiles of about `TILE_SIDE` rows from each side, and many tiles get more tasks.
     """
-    key = list(on)
-    if largest is None or largest > TILE_SIDE**2:
-        grids = store(_tile_grids(left, right, key))
-        if grids.count:
-            left = _place_in_tiles(left, grids, key, own="left", other="right")
-            right = _place_in_tiles(right, grids, key, own="right", other="left")
-            key = [*key, "left_tile", "right_tile"]
-    width = shuffle_width(left.sparkSession)
+    key, spark = list(on), left.sparkSession
+    grids = store(_tile_grids(left, right, key), matches=F.sum("tiled_matches"))
+    if grids.count:
+        left = _place_in_tiles(left, grids, key, own="left", other="right")
+        right = _place_in_tiles(right, grids, key, own="right", other="left")
+        key = [*key, "left_tile", "right_tile"]
+    width = max(shuffle_width(spark), tasks_for(spark, grids.metrics["matches"] or 0))
     joined = left.repartition(width, *key).join(right.repartition(width, *key).hint("merge"), key)
     return joined.drop("left_tile", "right_tile")
 
@@ -98,9 +96,9 @@ def _tile_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         F.greatest(F.count_if("is_left"), F.lit(1)).alias("left"),
         F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right"),
     )
-    return sizes.where(F.col("left").cast("double") * F.col("right") > TILE_SIDE**2).select(
-        *on, *(F.ceil(F.col(side) / TILE_SIDE).alias(f"{side}_tiles") for side in ("left", "right"))
-    )
+    matches = F.col("left").cast("double") * F.col("right")
+    tiles = (F.ceil(F.col(side) / TILE_SIDE).alias(f"{side}_tiles") for side in ("left", "right"))
+    return sizes.where(matches > TILE_SIDE**2).select(*on, *tiles, matches.alias("tiled_matches"))
 
 
 def _place_in_tiles(rows: DataFrame, grids: Stored, on: list[str], own: str, other: str) -> DataFrame:

@@ -18,7 +18,6 @@ from tagcue.sources.scratch import Stored, store
 # Cosine: the strongest holders of a feature that an item meets at first, and by how much that grows each time.
 LEADERS = 512
 DEEPENING = 4
-RANKING_SALTS = 16
 
 # Jaccard: the orders in which items are lined up, the neighbours in each, and the longest line for one task.
 BANDS = 128
@@ -39,7 +38,8 @@ def cosine_neighbours(vectors: DataFrame, count: int) -> DataFrame:
     holders = seekers.renamed(item="other", value="other_value")
     settled, carried, depth = [], [], LEADERS
     while True:
-        ranked = store(_strongest(holders.rows, depth + 1), crowded=F.count_if(F.col("rank") > depth))
+        strongest = top_k(holders.rows, ["feature"], best_first("other_value", "other"), depth + 1)
+        ranked = store(strongest, crowded=F.count_if(F.col("rank") > depth))
         leaders = ranked.rows.where(F.col("rank") <= depth).drop("rank")
         overlaps = _add_up([_products(tiled_join(seekers.rows, leaders, ["feature"])), *carried])
         if not ranked.metrics["crowded"]:
@@ -100,15 +100,6 @@ def _lined_up(items: Stored) -> DataFrame:
     return pairs.toDF("item", "other", "sizes").distinct()
 
 
-def _strongest(holders: DataFrame, depth: int) -> DataFrame:
-    """Each feature's first holders. Deep lists are ranked in two steps, so that no task sorts a whole feature."""
-    order = best_first("other_value", "other")
-    if depth > LEADERS + 1:
-        salted = holders.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(RANKING_SALTS)))
-        holders = top_k(salted, ["feature", "salt"], order, depth).select(holders.columns)
-    return top_k(holders, ["feature"], order, depth)
-
-
 def _behind(holders: Stored, next_in_line: Stored) -> tuple[Stored, Stored]:
     """The holders that have not been met, and per feature the first of them and the next `lower_value`."""
     firsts = next_in_line.select("feature", "other", "other_value").renamed(other="next", other_value="next_value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagcue.session import shuffle_width
 
 BUCKETS_PER_TASK = 8
+EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def best_first(score: str, tie: str) -> list[Column]:
@@ -18,11 +19,13 @@ def best_first(score: str, tie: str) -> list[Column]:
 def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, with a `rank` from 1.
 
-    Spark applies the limit inside each task before the shuffle, so a hot group sends `k` rows per task.
-    Sorting is fastest if `by` starts with its most varied column.
+    Spark applies a small limit inside each task before the shuffle, so a hot group sends `k` rows per task. A larger
+    one is first applied to salted parts of each group. Sorting is fastest if `by` starts with its most varied column.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))
+    if k > int(rows.sparkSession.conf.get(EARLY_LIMIT_SETTING)):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(rows.sparkSession)))
+        rows = _first_rows(rows, [*by, salt], order, k)
+    return _first_rows(rows, by, order, k)
 
 
 def with_ordinals(tokens: DataFrame) -> DataFrame:
@@ -46,3 +49,8 @@ def with_ordinals(tokens: DataFrame) -> DataFrame:
         .join(F.broadcast(offsets), ["kind", "bucket"])
         .select(*tokens.columns, (F.col("offset") + F.col("position")).alias("ordinal"))
     )
+
+
+def _first_rows(rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("bigint"))
