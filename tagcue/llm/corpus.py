@@ -18,7 +18,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     """The table `<name>.parquet` of a data folder."""
     table = Folder(spark, str(data_dir)) / f"{name}.parquet"
     rows = spark.read.parquet(table.path)
-    if len(rows.inputFiles()) == 1 and table.size() in ONE_ROW_GROUP:
+    if table.size() in ONE_ROW_GROUP and len(rows.inputFiles()) == 1:
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
