@@ -22,6 +22,10 @@ from tagcue.sources.scratch import shared_folder
 # Rows that are Python objects at one time. The rest of a batch stays in Arrow's compact form.
 ROWS_AT_ONCE = 256
 
+# Executor and Python worker each keep several buffers of a batch's size, outside the heap, even when idle.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
 
 def row_function(spark: SparkSession, function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """A column function that calls `function` once for each row.
@@ -29,7 +33,7 @@ def row_function(spark: SparkSession, function: Callable[..., Any], returns: str
     The function is broadcast with the model it is bound to, so a worker loads it once for all its tasks.
     The caller answers for the model's size.
     """
-    _ship_package(spark.sparkContext)
+    _prepare(spark)
     shared = spark.sparkContext.broadcast(function)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
@@ -47,7 +51,7 @@ def row_function(spark: SparkSession, function: Callable[..., Any], returns: str
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[dict]], schema: str) -> DataFrame:
     """Stream each partition, as tuples, through a function that yields batches as dictionaries of columns."""
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +99,13 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session ready for Python tasks. A batch size that it has set itself is left alone."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark.sparkContext)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Send this library to the executors by way of the shared folder, so that it need not be installed there."""
