@@ -67,7 +67,10 @@ class Benchmark:
         rows = self._scanned(docs, F.col("text"), found)
         rows = rows.where(F.col(found).n_hit <= max_coverage * F.col(found).n_words)
         remainder = F.col(found).remainder
-        rows = self._scanned(rows, remainder, left_over).where(F.col(left_over).n_hit == 0)
+        if self._parts == 1:
+            rows = rows.where(~F.col(found).remainder_is_hit)
+        else:
+            rows = self._scanned(store(rows).rows, remainder, left_over).where(F.col(left_over).n_hit == 0)
         if "n_chars" in docs.columns:
             rows = rows.withColumn("n_chars", F.coalesce(F.length(remainder), "n_chars"))
         return rows.withColumn("text", F.coalesce(remainder, "text")).drop(found, left_over)
@@ -90,7 +93,7 @@ class Benchmark:
     def _scan(self, part: int, text: Column, *others: Column) -> Column:
         items = self._items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(self._parts)) == part)
         scanner = _Scanner(tuple(map(tuple, items.collect())), self._window)
-        schema = ", ".join(f"{field} {kind}" for field, kind in FINDINGS.items())
+        schema = ", ".join(f"{field} {kind}" for field, kind in FINDINGS.items()) + ", remainder_is_hit boolean"
         return row_function(items.sparkSession, scanner.findings, schema)(utf8(text), *others)
 
 
@@ -111,14 +114,19 @@ class _Scanner:
             longest = max(longest, other["longest_match"])
         spans = _merged(spans)
         hit = sum(stop - start for start, stop in spans)
-        return len(words), hit, longest, sorted(items - {None}), spans, _without(spans, text, folded) if spans else None
+        remainder = _without(spans, text, folded) if spans else None
+        hit_again = bool(spans and _automaton(self).scan(_words(remainder))[1])
+        return len(words), hit, longest, sorted(items - {None}), spans, remainder, hit_again
 
 
 @lru_cache(maxsize=1)
 def _automaton(scanner: _Scanner) -> SuffixAutomaton:
     """A worker keeps only the automaton that it is using."""
-    items = [(item, text.encode().translate(_FOLD).split()) for item, text in scanner.items]
-    return SuffixAutomaton(items, scanner.window)
+    return SuffixAutomaton([(item, _words(text)) for item, text in scanner.items], scanner.window)
+
+
+def _words(text: str) -> list[bytes]:
+    return text.encode().translate(_FOLD).split()
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
