@@ -2,21 +2,29 @@
 
 from collections.abc import Callable
 
+# A full memo starts afresh after this many times its capacity in misses, in case the text has changed.
+STALE_AFTER = 16
+
 
 class Memo(dict):
     """The results of a function of words, in bounded memory.
 
-    Very long words are not kept. When it is full the newest quarter goes, since frequent words come early.
+    Frequent words come early, so it keeps the first ones that it sees. Very long words are not kept.
     """
 
-    def __init__(self, function: Callable, capacity: int = 600_000, longest: int = 64):
+    __slots__ = ("function", "capacity", "longest", "misses")
+
+    def __init__(self, function: Callable, capacity: int = 340_000, longest: int = 64):
         self.function, self.capacity, self.longest = function, capacity, longest
+        self.misses = 0
 
     def __missing__(self, word):
         result = self.function(word)
-        if len(word) <= self.longest:
-            if len(self) >= self.capacity:
-                for _ in range(self.capacity // 4 + 1):
-                    self.popitem()
-            self[word] = result
+        self.misses += 1
+        if self.misses <= self.capacity:
+            if len(word) <= self.longest:
+                self[word] = result
+        elif self.misses > STALE_AFTER * self.capacity:
+            self.clear()
+            self.misses = 0
         return result
