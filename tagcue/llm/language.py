@@ -21,7 +21,10 @@ from tagcue.tasks import chunks, map_rows, row_function
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 500
-CHARACTERS_AT_ONCE = 2**19
+
+# The characters whose n-grams are sorted at one time, and those whose counts are added up before a shuffle.
+CHARACTERS_AT_ONCE = 2**16
+CHARACTERS_PER_COUNT = 2**22
 
 # An n-gram is one integer, with 21 bits for each code point.
 CODE_POINT_BITS = 21
@@ -95,7 +98,7 @@ def _prediction(docs: DataFrame, profiles: Profiles) -> Column:
 
 
 def _count_grams(rows: Iterator[tuple[str, str]]) -> Iterator[dict]:
-    for chunk in chunks(rows, lambda row: len(row[1]) + 1, 16 * CHARACTERS_AT_ONCE):
+    for chunk in chunks(rows, lambda row: len(row[1]) + 1, CHARACTERS_PER_COUNT):
         texts = defaultdict(list)
         for language, text in chunk:
             texts[language].append(text)
