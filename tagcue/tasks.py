@@ -30,8 +30,8 @@ BATCH_BYTES = 2 * 2**20
 def row_function(spark: SparkSession, function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """A column function that calls `function` once for each row.
 
-    The function is broadcast with the model it is bound to, so a worker loads it once for all its tasks.
-    The caller answers for the model's size.
+    It must be a module's function or a model's method. It is broadcast with that model, so a worker loads it once
+    for all its tasks. The caller answers for the model's size.
     """
     _prepare(spark)
     shared = spark.sparkContext.broadcast(function)

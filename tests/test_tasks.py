@@ -5,16 +5,16 @@ from zipimport import zipimporter
 
 from pyspark.sql import functions as F
 
-from tagcue.tasks import map_blocks, row_function
+from tagcue.tasks import map_blocks, map_rows
 from tests.support import rows_of
 
 
 def test_workers_can_import_the_library_from_the_archive_that_they_were_sent(spark):
     def finds_library(_):
         archives = [zipimporter(path) for path in sys.path if "tagcue-code" in path]
-        return any(archive.find_spec("tagcue") for archive in archives)
+        yield {"found": [any(archive.find_spec("tagcue") for archive in archives)]}
 
-    assert rows_of(spark.range(1).select(row_function(spark, finds_library, "boolean")("id"))) == [(True,)]
+    assert rows_of(map_rows(spark.range(1, numPartitions=1), finds_library, "found boolean")) == [(True,)]
 
 
 def test_a_block_that_spans_several_batches_comes_whole_and_in_order(spark):
