@@ -86,7 +86,7 @@ def with_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return with_fields(docs, _prediction(docs, profiles), ["lang_pred", "score"])
 
 
-def in_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.25) -> DataFrame:
+def in_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, that `with_language` gives a learned language and at least `min_score`."""
     name = unused_name()
     is_known = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= min_score)

@@ -1,11 +1,14 @@
 """Rank-order profiles against a plain restatement, and on held-out documents."""
 
+import random
+import string
 import zlib
 from collections import Counter
 
 import pytest
 
 from tagcue.llm import jobs, language
+from tagcue.llm.corpus import read_corpus
 from tagcue.llm.language import in_known_languages, learn_profiles, with_language
 from tests.llm.support import ODD_DOCUMENTS, SYLLABLES, documents, prose
 from tests.support import assert_same_rows, query, rows_of
@@ -55,6 +58,13 @@ def test_a_tie_goes_to_the_first_name_and_an_unknown_script_is_rejected(spark):
     assert rows_of(kept.select("doc_id")) == [(1,)]
 
 
+def test_random_letters_are_rejected_and_sample_documents_stay(spark, tables):
+    docs = read_corpus(spark, tables)
+    gibberish = "".join(random.Random(1).choices(string.ascii_lowercase + "     ", k=2000))
+    kept = in_known_languages(docs.union(documents(spark, [(-1, gibberish)])), learn_profiles(docs))
+    assert rows_of(kept.select("doc_id")) == rows_of(docs.select("doc_id"))
+
+
 def test_odd_rows(spark, odd_documents):
     assert learn_profiles(odd_documents).languages == ["de", "en"]
     predicted = with_language(odd_documents, learn_profiles(documents(spark, LESSONS)))
