@@ -18,7 +18,7 @@ from tagcue.llm.corpus import row_key, sized, unused_name, utf8
 from tagcue.llm.minhash import Similarity
 from tagcue.operators.graphs import connected_components
 from tagcue.operators.joins import lookup, salted_join
-from tagcue.sources.scratch import Stored, store
+from tagcue.sources.scratch import Generations, Stored, store
 from tagcue.tasks import row_function
 
 _SKETCH = "n_shingles bigint, digest binary, halves array<bigint>"
@@ -36,16 +36,12 @@ class NearDuplicates:
         sketch = row_function(docs.sparkSession, similarity.sketch, _SKETCH)
         sketched = docs.select(row_key("text").alias("key"), sketch(utf8("text")).alias("sketch"))
         self._rows = store(sketched.select("key", "sketch.*"))
-        nodes = _distinct_sets(self._rows)
-        sharing = _shared_halves(nodes, similarity)
-        texts = _texts_of(docs, nodes, sharing)
-        members = in_blocks(_gather(_table_keys(sharing)), texts)
-        if members.metrics["crowds"]:
-            prefixes = _prefixes_in_crowds(members, texts, similarity)
-            stars = confirm_with_crowds(_regrouped(members, prefixes, texts), prefixes.rows, texts, similarity)
-        else:
-            stars = confirm_small_groups(members.rows, texts, similarity)
-        self._keepers = _keepers(nodes, stars)
+        working = Generations(docs.sparkSession)
+        with working.next():
+            nodes = _distinct_sets(self._rows)
+            stars = _linked_nodes(docs, nodes, similarity)
+        with working.next():
+            self._keepers = _keepers(nodes, stars)
 
     def groups(self) -> DataFrame:
         """`doc_id, n_shingles, component_id, kept` for each row. A group is named by its least id, which is kept."""
@@ -54,13 +50,15 @@ class NearDuplicates:
         return self._judged().select("key.doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
     def survivors(self) -> DataFrame:
-        """Exactly one row of each group, with all its columns."""
-        key = unused_name()
+        """Exactly one whole row of each group. Of rows with the same id and text, the least as JSON stays."""
+        key, place = unused_name(), unused_name()
         judged = self._judged().groupBy(F.col("key").alias(key), (F.col("key") == F.col("keeper")).alias("stays"))
         surplus = store(judged.count().where(~F.col("stays") | (F.col("count") > 1)))
         repeated = store(surplus.rows.where("stays").select(key))
         keyed = self._docs.withColumn(key, row_key("text"))
-        once = keyed.join(sized(repeated), key, "semi").dropDuplicates([key])
+        number = F.row_number().over(Window.partitionBy(key).orderBy(place))
+        copies = keyed.join(sized(repeated), key, "semi").withColumn(place, F.to_json(F.struct("*")))
+        once = copies.withColumn(place, number).where(F.col(place) == 1).drop(place)
         return keyed.join(sized(surplus.select(key)), key, "anti").union(once).drop(key)
 
     def _judged(self) -> DataFrame:
@@ -76,6 +74,17 @@ def _distinct_sets(rows: Stored) -> Stored:
     return store(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _linked_nodes(docs: DataFrame, nodes: Stored, similarity: Similarity) -> DataFrame:
+    """`node, root`: stars that have the same connected components as all links."""
+    sharing = _shared_halves(nodes, similarity)
+    texts = _texts_of(docs, nodes, sharing)
+    members = in_blocks(_gather(_table_keys(sharing)), texts)
+    if not members.metrics["crowds"]:
+        return confirm_small_groups(members.rows, texts, similarity)
+    prefixes = _prefixes_in_crowds(members, texts, similarity)
+    return confirm_with_crowds(_regrouped(members, prefixes, texts), prefixes.rows, texts, similarity)
+
+
 def _shared_halves(nodes: Stored, similarity: Similarity) -> Stored:
     """The nodes that share half keys of both collections with others: those keys, and how popular they are."""
     halves = nodes.rows.select("node", F.posexplode("halves").alias("place", "half"))
