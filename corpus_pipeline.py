@@ -2,6 +2,9 @@
 
 Each stage takes what the one before kept. Its result is written as Parquet to the shared checkpoint folder and
 read again, so a lost executor never costs more than part of one stage.
+
+Null ids, repeated rows and further columns pass through every stage like any others, and an empty table gives an
+empty one. The operators' docstrings say what else they make of odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,7 @@ from tagcue.llm.jobs import SOURCE_WEIGHTS, encode_corpus, token_checksums
 from tagcue.llm.language import in_known_languages, learn_profiles
 from tagcue.llm.mixing import Mix, cycling_weights
 from tagcue.llm.near_duplicates import NearDuplicates
-from tagcue.sources.scratch import store
+from tagcue.sources.scratch import Generations, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,6 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` of a data folder, and return the last one's result."""
     docs = read_corpus(spark, sf_dir)
+    results = Generations(spark)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).rows
+        with results.next():
+            docs = store(stage(spark, docs, sf_dir)).rows
     return docs
