@@ -89,9 +89,11 @@ class BroadcastLayout:
         can still be among the best look up their cells in the tails.
         """
         cells = self.index.rows
-        heads = store(self._heads(pairs, row, count), matches=F.sum("matches"))
+        tokens = F.broadcast(self._token_bounds(count))
+        heads = store(_heads(pairs.join(tokens, self.key), row), matches=F.sum("matches"))
         dealt = heads.rows.repartition(tasks_for(pairs.sparkSession, heads.metrics["matches"] or 0), *row)
-        lists = dealt.select(*row, "depth", "slack", "bar", F.inline("tokens"))
+        lists = dealt.withColumn("token_id", F.explode("token_ids")).join(tokens.drop("bar", *self.key), "token_id")
+        lists = lists.withColumn("rest", F.col("rests")[F.col("step")])
         places = lists.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("depth", "token_cells"))))
         partial = places.join(F.broadcast(cells["token_id", "place", "item_id", "weight"]), ["token_id", "place"])
         most = F.sum(F.col("weight") - F.col("rest")) + F.max("slack") + ROUNDING
@@ -113,37 +115,15 @@ class BroadcastLayout:
         names = self.index.rows.where(F.col("cell_id") == F.col("item_id")).select("item_id", "item")
         return sums.join(F.broadcast(names), "item_id")
 
-    def _heads(self, pairs: DataFrame, row: Sequence[str], count: int) -> DataFrame:
-        """Per row: the least `depth` at which the `slack`, all that its lists hold further down, misses the `bar`.
-
-        Each of its `tokens` comes with its `rest`, the weight that follows at that depth.
-        """
+    def _token_bounds(self, count: int) -> DataFrame:
+        """Each token's `bar`, its `count`-th weight, and its `rests`: the weight that follows each head depth."""
 
         def weight_at(place: int) -> Column:
             return F.max(F.when(F.col("place") == place, F.col("weight")).otherwise(0.0))
 
-        tokens = self.index.rows.groupBy(*self.key, "token_id", "token_cells").agg(
-            weight_at(count).alias("bar"), F.array(*(weight_at(depth + 1) for depth in HEAD_DEPTHS)).alias("rests")
-        )
-        # A repeated pair adds to the slack again, which only makes the row read deeper.
-        rows = pairs.join(F.broadcast(tokens), self.key).groupBy(*row).agg(
-            F.collect_set(F.struct("token_id", "token_cells", "rests")).alias("tokens"),
-            F.max("bar").alias("bar"),
-            for_each_index("sum(rests[{i}])", len(HEAD_DEPTHS)).alias("slacks"),
-        )
-        step = F.col("step")
-        too_shallow = F.size(F.filter("slacks", lambda slack: (slack > 0) & (slack + ROUNDING >= F.col("bar"))))
-        depth = F.lit(list(HEAD_DEPTHS))[step]
-        at_depth = F.transform("tokens", lambda token: token.withField("rest", token.rests[step]).dropFields("rests"))
-        matches = F.aggregate("tokens.token_cells", F.lit(0.0), lambda total, cells: total + F.least(cells, depth))
-        return rows.withColumn("step", too_shallow).select(
-            *row,
-            "bar",
-            depth.alias("depth"),
-            F.col("slacks")[step].alias("slack"),
-            at_depth.alias("tokens"),
-            matches.alias("matches"),
-        )
+        rests = F.array(*(weight_at(depth + 1) for depth in HEAD_DEPTHS))
+        tokens = self.index.rows.groupBy(*self.key, "token_id", "token_cells")
+        return store(tokens.agg(weight_at(count).alias("bar"), rests.alias("rests"))).rows
 
     def _tokens(self, wanted: Wanted) -> DataFrame:
         """Each token's `token_id`, its number of `token_cells`, and the `bar` that it sets for a row.
@@ -196,6 +176,25 @@ def _vectors(known: DataFrame, row: Sequence[str], wanted: Wanted) -> DataFrame:
     return known.groupBy(*row).agg(token_ids.alias("token_ids"), matches.alias("matches"), _bar(wanted).alias("bar"))
 
 
+def _heads(known: DataFrame, row: Sequence[str]) -> DataFrame:
+    """Per row: the least `depth` at which the `slack`, all that its lists hold further down, misses the `bar`.
+
+    A repeated pair adds to the slack again, which only makes the row read deeper.
+    """
+    rows = known.groupBy(*row).agg(
+        F.collect_set("token_id").alias("token_ids"),
+        F.avg("token_cells").alias("usual_cells"),
+        F.max("bar").alias("bar"),
+        for_each_index("sum(rests[{i}])", len(HEAD_DEPTHS)).alias("slacks"),
+    )
+    too_shallow = F.size(F.filter("slacks", lambda slack: (slack > 0) & (slack + ROUNDING >= F.col("bar"))))
+    depth, slack = F.lit(list(HEAD_DEPTHS))[F.col("step")], F.col("slacks")[F.col("step")]
+    matches = F.size("token_ids") * F.least("usual_cells", depth)
+    return rows.withColumn("step", too_shallow).select(
+        *row, "token_ids", "bar", "step", depth.alias("depth"), slack.alias("slack"), matches.alias("matches")
+    )
+
+
 def _bar(wanted: Wanted, over_row: Callable[[Column], Column] = lambda aggregate: aggregate) -> Column:
     """The highest bar among a row's tokens, or 0 if it has more tags of its own than that allows for."""
     deep_enough = over_row(F.count_if(F.col("kind") == TAG)) <= wanted.own_tags if wanted.own_tags else F.lit(True)
