@@ -8,7 +8,7 @@ A published version holds two Parquet tables, so Spark's commit protocol covers
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
@@ -25,10 +25,11 @@ from tagcue.llm import grammar
 from tagcue.llm.corpus import utf8
 from tagcue.llm.grammar import Grammar
 from tagcue.llm.memo import Memo
+from tagcue.llm.word_table import ID, WordTable
 from tagcue.sources.folders import Folder, Versions
 from tagcue.tasks import chunks, map_rows
 
-ID = np.dtype("<u4")
+BYTES_AT_ONCE = 2**18
 SHARDS_PER_FILE = 16
 SHARDS = (
     "part int, offset bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint, "
@@ -58,7 +59,15 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text and the end id, as little-endian unsigned 32-bit integers."""
-        return self._ids(text) + _packed([self.end_id])
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        """`encode` for several texts."""
+        end = _packed([self.end_id])
+        return [ids + end for ids in self._ids_of_all(texts)]
+
+    def _ids_of_all(self, texts: Sequence[bytes]) -> list[bytes]:
+        return list(map(self._ids, texts))
 
     def _ids(self, text: bytes) -> bytes:
         return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
@@ -81,30 +90,31 @@ class WordEncoder(Encoder):
     # Latin-1 letters, which no Unicode normalisation composes, and ASCII punctuation after them.
     _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
-    def _ids(self, text: bytes) -> bytes:
+    def _ids_of_all(self, texts: Sequence[bytes]) -> list[bytes]:
         for detached, attached in self._ATTACHED_MARKS.items():
-            text = attached.sub(detached, text)
-        return b"".join(map(self._known_words.__getitem__, text.split()))
+            texts = [attached.sub(detached, text) for text in texts]
+        return self._table.encode(texts)
 
     def _word_ids(self, word: bytes) -> bytes:
         """A plain word skips the tokenizer's normaliser and splitter, which take most of its time."""
-        text = word.decode()
-        plain = self._PLAIN_WORD.fullmatch(text)
+        plain = self._PLAIN_WORD.fullmatch(word.decode())
         if not plain:
-            return super()._ids(word)
+            return self._ids(word)
         letters = plain[1].lower()
-        if letters != text:
-            return self._known_words[letters.encode()] + self._known_words[plain[2].encode()]
-        spelt = text if word.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
-        return _packed([token.id for token in self._model.tokenize(spelt)])
+        spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return _packed([token.id for token in self._model.tokenize(spelt)]) + self._known_marks[plain[2]]
 
     @cached_property
     def _model(self) -> Model:
         return self._tokenizer.model
 
     @cached_property
-    def _known_words(self) -> Memo:
-        return Memo(self._word_ids)
+    def _known_marks(self) -> Memo:
+        return Memo(lambda marks: self._ids(marks.encode()), capacity=10_000)
+
+    @cached_property
+    def _table(self) -> WordTable:
+        return WordTable(self._word_ids)
 
 
 @dataclass(frozen=True)
@@ -167,7 +177,8 @@ def _packed(ids: list[int]) -> bytes:
 
 
 def _encode_shards(encoder: Broadcast, shard_tokens: int, rows: Iterator[tuple]) -> Iterator[dict]:
-    encoded = ((doc_id, encoder.value.encode(text)) for doc_id, text in rows)
+    columns = (zip(*some) for some in chunks(rows, lambda row: len(row[1]) + 1, BYTES_AT_ONCE))
+    encoded = (row for doc_ids, texts in columns for row in zip(doc_ids, encoder.value.encode_all(texts)))
     offset = 0
     for shard in chunks(encoded, lambda row: len(row[1]), shard_tokens * ID.itemsize):
         doc_ids, pieces = zip(*shard)

@@ -1,5 +1,6 @@
 """Exact round trips of token ids through grammars and files."""
 
+import random
 import zlib
 from functools import cache
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tagcue.llm import jobs
+from tagcue.llm import jobs, word_table
 from tagcue.llm.corpus import tokenizer_file
 from tagcue.llm.grammar import Grammar
 from tagcue.llm.token_files import ID, Encoder, WordEncoder, write_token_files
@@ -52,6 +53,18 @@ def test_encoding_word_by_word_changes_no_id(pieces):
     assert encoder(WordEncoder).encode(text) == encoder(Encoder).encode(text)
 
 
+def test_a_tiny_word_table_with_collisions_resets_and_long_words(monkeypatch):
+    def ids_of(word):
+        return np.array(list(word), ID).tobytes()
+
+    monkeypatch.setattr(word_table, "SLOT_BITS", 2)
+    monkeypatch.setattr(word_table, "MOST_IDS", 300)
+    table, chance = word_table.WordTable(ids_of), random.Random(1)
+    for count in range(200):
+        texts = [b"".join(chance.choices([b"\0", b"a", b"a" * 8, b" ", b"\r"], k=size)) for size in range(count % 15)]
+        assert table.encode(texts) == [ids_of(b"".join(text.split())) for text in texts]
+
+
 def test_sample_documents_against_the_tokenizer(spark, tables):
     tokenizer, expected, start = Tokenizer.from_file(WORD_BPE), [], 0
     for doc_id, text in query(tables, "SELECT doc_id, text FROM documents ORDER BY doc_id"):
