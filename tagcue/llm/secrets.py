@@ -20,7 +20,7 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Kind:
     """Leftmost matches of a pattern that do not overlap. The span is `group`, which must end the match.
 
-    Spans of fewer than `shortest` characters are dropped after matching.
+    Matches whose `group` has fewer than `shortest` characters are dropped. With `whole`, the span is all of the match.
     """
 
     name: str
@@ -29,14 +29,16 @@ class Kind:
     group: int = 0
     shortest: int = 1
     strong: bool = False
+    whole: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _NAME = "(?i)(?<![a-z])"
+_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
 
 # The kinds of credential part. Spans that start together are reported in this order.
 KINDS = (
-    Kind("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 2, 6, strong=True),
+    Kind("assign", SECRET, _ASSIGNMENT, 2, 6, strong=True, whole=True),
     Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", strong=True),
     Kind("hex", SECRET, "[0-9a-f]{24,}", strong=True),
     Kind("key", SECRET, r"(?<![\w+/])(?=[A-Za-z0-9+/]{40}(?![\w+/=]))(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z]).{40}"),
@@ -86,7 +88,7 @@ def _lengths(strings: Column) -> Column:
 
 
 def _matches(text: Column, kind: Kind, found: Column) -> Column:
-    """For each match its length, that of its span, and that of the gap before it. These add up to positions."""
+    """For each match its length, that of its group, and that of the gap before it. These add up to positions."""
     gaps = F.slice(_lengths(F.split(text, kind.pattern)), 1, F.size(found))
     spans = _match_lengths(text, kind, kind.group) if kind.group else found
     return F.when(F.size(found) > 0, F.arrays_zip(gaps.alias("gap"), found.alias("length"), spans.alias("span")))
@@ -101,15 +103,17 @@ def _parts(rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     by_kind = rows.select("row", F.posexplode("matches").alias("order", "matches"))
     matches = by_kind.select("row", "order", F.posexplode("matches").alias("number", "match")).repartition("row")
     end = F.sum(F.col("match.gap") + F.col("match.length")).over(Window.partitionBy("row", "order").orderBy("number"))
-    placed = matches.select(
+    length = F.when(of_kind("whole"), F.col("match.length")).otherwise(F.col("match.span"))
+    long_enough = matches.withColumn("end", end).where(F.col("match.span") >= of_kind("shortest"))
+    placed = long_enough.select(
         "row",
         "order",
         of_kind("name").alias("kind"),
         (of_kind("role") == SECRET).alias("is_secret"),
         of_kind("strong").alias("strong"),
-        (end - F.col("match.span")).alias("start"),
-        end.alias("end"),
-    ).where(F.col("end") - F.col("start") >= of_kind("shortest"))
+        (F.col("end") - length).alias("start"),
+        "end",
+    )
     is_break = of_kind("role") == _SCOPE_BREAK.role
     strong_until = F.max(F.when(F.col("strong"), F.col("end")).otherwise(0))
     scoped = placed.withColumns(

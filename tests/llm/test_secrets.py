@@ -22,7 +22,7 @@ BASE = {
 
 def base_report(text):
     found = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, shortest)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -45,6 +45,16 @@ def test_strong_spans_in_jumbles_of_credential_pieces(spark, tmp_path):
         assert ",".join(strong) == base_report(texts[doc_id])[-1]
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark):
+    texts = ['🍕 Token": "abcdef"', "password=abcde", f"secret={HEX}"]
+    found = find_secrets(documents(spark, list(enumerate(texts)))).collect()
+    assert {doc_id: [span[:3] for span in spans] for doc_id, spans in found} == {
+        0: [("assign", 2, 17)],
+        1: [],
+        2: [("assign", 0, 39), ("hex", 7, 39)],
+    }
+
+
 def test_weak_parts_are_reported_only_with_a_complement_nearby(spark):
     cases = {
         KEY: [],
@@ -56,7 +66,7 @@ def test_weak_parts_are_reported_only_with_a_complement_nearby(spark):
         f"{KEY}{' ' * 201}{ACCESS}": [("access", ACCESS, False)],
         "[a]\nuser = ann\n[b]\npwd = x1!\nhost: a.example:9": [("pass", "x1!", True), ("host", "a.example:9", True)],
         "sql://ann:s3cr@db.example/main": [("userinfo", "s3cr", True), ("url", "db.example", True)],
-        "login=ann password=abcdefgh": [("user", "ann", True), ("assign", "abcdefgh", True)],
+        "login=ann password=abcdefgh": [("user", "ann", True), ("assign", "password=abcdefgh", True)],
     }
     texts = list(cases)
     found = {
