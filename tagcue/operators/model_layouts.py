@@ -1,12 +1,15 @@
 """Two ways to multiply many sparse rows with a sparse model: by broadcast if it is small, else by shuffle.
 
 Matches of a row's tokens with the model's cells outnumber the tokens many times. Both ways avoid shuffling
-them one by one: they come into being in the task that sums them, and that can rank the sums as well.
+them one by one: they come into being in the task that sums them, and that can rank the sums as well. If only the
+best items are wanted, a large model's cells travel once for a whole block of rows.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from tagcue.functions.statistics import rounded
 from tagcue.kinds import TAG
 from tagcue.operators.joins import hot_keys, lookup
 from tagcue.operators.matrices import for_each_index
+from tagcue.operators.products import best_products
 from tagcue.operators.ranking import best_first
 from tagcue.session import tasks_for
 from tagcue.sources.scratch import Stored, store
@@ -22,6 +26,9 @@ from tagcue.sources.scratch import Stored, store
 # This bounds both the length of a token's list and the matches that a hot row has in one shard.
 CELLS_PER_SHARD = 5_000_000
 
+# A row with more pairs than this is spread over the shards instead of joining a block.
+LONG_ROW_PAIRS = 100_000
+
 # The depths at which a row may stop reading its tokens' lists, and what rounding can make of a score.
 HEAD_DEPTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 512, 2048, 2**31 - 1)
 ROUNDING = 2e-6
@@ -32,11 +39,18 @@ class Wanted:
     """Which of a row's items the caller needs, so that others may be left out. By default, all.
 
     `best` asks for that many of the highest scores. `own_tags` is how many of the row's own tags the caller
-    usually passes over first; a row with more gets all its items.
+    usually passes over first; a row with more gets all its items. Scores are rounded to `decimals`, and `bias` names
+    a column, the same in all cells of an item, that is added once to its score.
     """
 
     best: int = 0
     own_tags: int = 0
+    bias: str | None = None
+    decimals: int = 6
+
+    def score(self) -> Column:
+        """Aggregate: the score of the matches of one row and item."""
+        return rounded(F.sum("weight") + F.max(self.bias) if self.bias else F.sum("weight"), self.decimals)
 
 
 class BroadcastLayout:
@@ -78,7 +92,7 @@ class BroadcastLayout:
             tokens = dealt.withColumn("token_id", F.explode("token_ids"))
         matches = tokens.drop("kind").join(F.broadcast(self.index.rows.drop("item", *self.by)), "token_id")
         summed = matches.groupBy(*row, "item_id").agg(*sums, F.max("bar").alias("bar"))
-        if wanted.best and not self.index.metrics["negative_weights"]:
+        if wanted.best and not wanted.bias and not self.index.metrics["negative_weights"]:
             summed = summed.where(F.col("score") >= F.col("bar"))
         return self._named(summed)
 
@@ -133,7 +147,7 @@ class BroadcastLayout:
         place = F.col("place")
         depth = wanted.best + wanted.own_tags
         nth_or_last = self.index.rows.where(place == F.least(F.lit(max(depth, 1)), "token_cells"))
-        bar = F.when(place == depth, rounded(F.col("weight"))).otherwise(0.0)
+        bar = F.when(place == depth, rounded(F.col("weight"), wanted.decimals)).otherwise(0.0)
         return nth_or_last.select(*self.key, "token_id", "token_cells", bar.alias("bar"))
 
 
@@ -145,30 +159,69 @@ class ShardedLayout:
 
     def __init__(self, cells: Stored, by: Sequence[str]):
         self.key = [*by, "kind", "token"]
-        shards = max(1, math.ceil(cells.count / CELLS_PER_SHARD))
+        self.cells = cells
+        self._context = copy_context()
+
+    @cached_property
+    def lists(self) -> Stored:
+        """Made at first need, but in the scratch space of the cells, so that they outlast a micro-batch."""
+        shards = max(1, math.ceil(self.cells.count / CELLS_PER_SHARD))
         shard = F.pmod(F.xxhash64("item"), F.lit(shards)).alias("shard")
-        cell = F.struct(*(name for name in cells.rows.columns if name not in self.key))
-        lists = cells.rows.groupBy(*reversed(self.key), shard).agg(F.collect_list(cell).alias("cells"))
-        self.lists = store(lists, squares=F.sum(F.size("cells") ** 2))
+        cell = F.struct(*(name for name in self.cells.rows.columns if name not in self.key))
+        lists = self.cells.rows.groupBy(*reversed(self.key), shard).agg(F.collect_list(cell).alias("cells"))
         # An estimate, for tokens that are as frequent among the rows as they are among the cells.
-        self.matches_per_pair = shards * (self.lists.metrics["squares"] or 0) / max(cells.count, 1)
+        matches_per_pair = shards * F.sum(F.size("cells") ** 2) / max(self.cells.count, 1)
+        return self._context.run(store, lists, matches_per_pair=matches_per_pair)
 
     def sum_up(
         self, pairs: DataFrame, row: Sequence[str], sums: Sequence[Column], wanted: Wanted, short_row_pairs: int = 0
     ) -> DataFrame:
-        """Like `BroadcastLayout.sum_up`, but it never leaves an item out."""
+        """Like `BroadcastLayout.sum_up`. A caller that passes over a row's own tags gets all items."""
+        if not wanted.best or wanted.own_tags:
+            return self._sum_up_all(pairs, row, sums)
+        given = store(pairs)
+        named = replace(given, rows=given.rows.withColumn("_row", _as_one(row)))
+        long_rows = store(named.rows.groupBy("_row").count().where(F.col("count") > LONG_ROW_PAIRS))
+        best = self._sum_up_best(replace(named, rows=lookup(named, long_rows, ["_row"], "anti")), row, sums, wanted)
+        if not long_rows.count:
+            return best
+        rest = self._sum_up_all(lookup(named, long_rows, ["_row"], "semi").drop("_row"), row, sums)
+        return best.unionByName(rest.drop("lane"))
+
+    def _sum_up_best(self, pairs: Stored, row: Sequence[str], sums: Sequence[Column], wanted: Wanted) -> DataFrame:
+        """Only the best items look up their cells again, and only if more than the score is asked for."""
+        texts = [F.col(name).cast("string") for name in self.key]
+        feature = F.concat(*(F.concat(F.length(text), F.lit(":"), text) for text in texts)).alias("feature")
+        entries = pairs.rows.select(F.col("_row").alias("row"), feature, F.lit(1.0).alias("value"))
+        bias = [F.col(wanted.bias).alias("bias")] if wanted.bias else []
+        cells = replace(self.cells, rows=self.cells.rows.select(feature, "item", "weight", *bias))
+        best = best_products(replace(pairs, rows=entries), cells, wanted.best, wanted.decimals)
+        if len(row) == len(sums) == 1:
+            return best.select(F.col("row").alias(row[0]), "item", "score")
+        winners = best.select(F.col("row").alias("_winner"), "item").hint("merge")
+        probes = pairs.rows.distinct().join(winners, F.col("_row").eqNullSafe(F.col("_winner"))).drop("_row", "_winner")
+        return lookup(probes, self.cells, [*self.key, "item"]).groupBy(*row, "item").agg(*sums)
+
+    def _sum_up_all(self, pairs: DataFrame, row: Sequence[str], sums: Sequence[Column]) -> DataFrame:
         distinct = store(pairs.distinct())
+        matches = distinct.count * (self.lists.metrics["matches_per_pair"] or 0)
         salted = replace(distinct, rows=distinct.rows.join(hot_keys(distinct, row), list(row), "left"))
         return (
             lookup(salted, self.lists, self.key)
             .withColumn("lane", F.pmod("shard", "salts"))
-            .repartition(tasks_for(pairs.sparkSession, distinct.count * self.matches_per_pair), *row, "lane")
+            .repartition(tasks_for(pairs.sparkSession, matches), *row, "lane")
             .select(*row, "lane", "kind", "token", F.inline("cells"))
             .groupBy(*row, "lane", "item")
             .agg(*sums)
         )
 
 
+def _as_one(names: Sequence[str]) -> Column:
+    """One value that is equal where all the columns are."""
+    microseconds = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    return F.to_json(F.struct(*names), microseconds) if names[1:] else F.col(names[0])
+
+
 def _vectors(known: DataFrame, row: Sequence[str], wanted: Wanted) -> DataFrame:
     """Per row: its distinct `token_ids`, about how many `matches` they have, and its `bar`."""
     token_ids = F.collect_set("token_id")

@@ -41,7 +41,7 @@ class Scorer:
         If each row comes from one record, give about the number of pairs as `short_row_pairs` to save a shuffle.
         """
         row = row_columns(pairs)
-        sums = [weight_sum().alias("score"), *(value.alias(name) for name, value in further.items())]
+        sums = [wanted.score().alias("score"), *(value.alias(name) for name, value in further.items())]
         return self._layout.sum_up(pairs, row, sums, wanted, short_row_pairs).select(*row, "item", "score", *further)
 
     def recommend(self, pairs: DataFrame, count: int = TAGS_PER_MESSAGE, **further: Column) -> DataFrame:

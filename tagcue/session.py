@@ -53,6 +53,12 @@ def tasks_for(spark: SparkSession, rows: float) -> int:
     return max(1, min(math.ceil(rows / FEWEST_ROWS_PER_TASK), waves * width))
 
 
+def blocks_for(spark: SparkSession, rows: int, rows_per_block: int) -> int:
+    """Blocks for a step in which each costs a copy of something: as few as fit in memory and keep the cores busy."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_ROWS_PER_TASK))
+    return max(1, busy, math.ceil(rows / rows_per_block))
+
+
 def micro_batch_limit(spark: SparkSession) -> dict[str, str]:
     """The file source option that makes a stream work off a backlog in steps, each of which is kept."""
     default = BATCH_BYTES_PER_TASK * shuffle_width(spark)

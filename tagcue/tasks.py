@@ -9,7 +9,9 @@ from operator import itemgetter
 from pathlib import Path
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ def row_function(spark: SparkSession, function: Callable[..., Any], returns: str
     It must be a module's function or a model's method. It is broadcast with that model, so a worker loads it once
     for all its tasks. The caller answers for the model's size.
     """
-    _prepare(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(function)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
@@ -51,7 +53,7 @@ def row_function(spark: SparkSession, function: Callable[..., Any], returns: str
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[dict]], schema: str) -> DataFrame:
     """Stream each partition, as tuples, through a function that yields batches as dictionaries of columns."""
-    _prepare(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,11 +70,11 @@ def map_blocks(
 
     Many blocks share one Arrow batch, so millions of tiny ones cost little.
     """
-    block_of = itemgetter(*map(rows.columns.index, by))
+    key_of = itemgetter(*map(rows.columns.index, by))
     names = DataType.fromDDL(schema).names
 
     def on_partition(partition: Iterator[tuple]) -> Iterator[dict]:
-        results = (result for _, block in groupby(partition, block_of) for result in function(list(block)))
+        results = (result for _, block in groupby(partition, key_of) for result in function(list(block)))
         for batch in chunks(results, lambda _: 1, 16 * ROWS_AT_ONCE):
             yield dict(zip(names, zip(*batch)))
 
@@ -93,19 +95,30 @@ def chunks(items: Iterable, size_of: Callable[[Any], int], size: int) -> Iterato
         yield chunk
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns))
+def block_of(key: str, blocks: int) -> Column:
+    """The number, from 0, of the block that a key belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
+def numbered(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in Spark's ascending order, and the place of each value among them."""
+    distinct = pc.unique(values).sort(null_placement="at_start")
+    return distinct, pc.index_in(values, distinct).to_numpy().astype(np.int64)
 
 
-def _prepare(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
     """Make a session ready for Python tasks. A batch size that it has set itself is left alone."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     _ship_package(spark.sparkContext)
 
 
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns))
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Send this library to the executors by way of the shared folder, so that it need not be installed there."""

@@ -2,11 +2,14 @@
 
 import io
 import math
+import uuid
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 
+from tagcue.sources.scratch import BROADCAST_SETTING
+
 
 def connect(data_dir):
     """An in-process DuckDB with a view for each table in a folder."""
@@ -50,6 +53,27 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def without_broadcasts(spark):
+    """A session in which every table counts as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def shuffled_by(spark, action):
+    """The result of an action, and the bytes and rows that its tasks wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    result = action()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statistics = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [statistics.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    size = sum(stage.shuffleWriteBytes() for stage in stages)
+    return result, size, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _in_order(table):
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
 
