@@ -9,14 +9,18 @@ import logging
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tagcue.operators.matrices import SparseMatrix, constant, for_each_index, orthonormalised, position_of
+from tagcue.operators.row_blocks import Block, over_row, row_blocks
 from tagcue.sources.scratch import Generations, Stored, store
 
 SPARE_DIRECTIONS = 8
 WORD_SMOOTHING = 0.1
+WORDS_PER_BLOCK = 4_000_000
 
 # k-means stops when at most this share of the rows could get nearer to a centre by more than this distance.
 UNSETTLED_SHARE = 0.03
@@ -62,28 +66,35 @@ def k_means(entries: Stored, clusters: int) -> tuple[DataFrame, DataFrame]:
             return state.rows.select("row", "cluster", "distance"), centres.rows
 
 
-def topic_mixture(entries: Stored, topics: int, iterations: int) -> tuple[DataFrame, DataFrame]:
+def topic_mixture(
+    entries: Stored, topics: int, iterations: int, relative: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Fit a mixture of unigrams by EM (Nigam et al. 2000): one topic per row, which suits short texts.
 
+    Values that are `relative` are first divided by the greatest of their row.
+
     Returns `row, topic` and, as `column, vector`, each column's probability in every topic.
     """
-    matrix = SparseMatrix(entries, topics)
+    value = F.col("value") / over_row(F.max("value")) if relative else F.col("value")
     at_random = for_each_index(f"sum(if(pmod(xxhash64(row), {topics}) = {{i}}, value, 0))", topics)
-    generations, fits = Generations(entries.rows.sparkSession), None
-    for _ in range(iterations):
-        with generations.next():
-            if fits is None:
-                expected = entries.rows.groupBy("column").agg(at_random.alias("vector"))
-            else:
-                expected = matrix.transposed_times(store(_softmax(fits, topics)))
-            counts = store(expected, totals=for_each_index("coalesce(sum(vector[{i}]), 0)", topics))
-            totals = constant(np.array(counts.metrics["totals"]) + WORD_SMOOTHING * counts.count)
-            log_weights = counts.rows.withColumn(
-                "vector", F.zip_with("vector", totals, lambda count, total: F.log((count + WORD_SMOOTHING) / total))
-            )
-            fits = matrix.times(counts.part(log_weights))
-    likeliest = position_of(F.col("vector"), F.array_max("vector")).alias("topic")
-    return fits.select("row", likeliest), log_weights.withColumn("vector", F.transform("vector", F.exp))
+    key_types = {name: entries.rows.schema[name].dataType for name in ("row", "column")}
+    count_schema = StructType().add("column", key_types["column"]).add("vector", ArrayType(DoubleType()))
+    generations, log_weights = Generations(entries.rows.sparkSession), None
+    with row_blocks(entries, value, topics, WORDS_PER_BLOCK) as blocks:
+        for _ in range(iterations):
+            with generations.next():
+                if log_weights is None:
+                    expected = blocks.entries().groupBy("column").agg(at_random.alias("vector"))
+                else:
+                    per_block = blocks.apply(log_weights, _expected_counts, count_schema).groupBy("column")
+                    expected = per_block.agg(for_each_index("sum(vector[{i}])", topics).alias("vector"))
+                counts = store(expected, totals=for_each_index("coalesce(sum(vector[{i}]), 0)", topics))
+                totals = constant(np.array(counts.metrics["totals"]) + WORD_SMOOTHING * counts.count)
+                logs = F.zip_with("vector", totals, lambda count, total: F.log((count + WORD_SMOOTHING) / total))
+                log_weights = counts.rows.withColumn("vector", logs)
+        topic_schema = StructType().add("row", key_types["row"]).add("topic", "long")
+        likeliest = store(blocks.apply(log_weights, _likeliest_topics, topic_schema))
+    return likeliest.rows, log_weights.withColumn("vector", F.transform("vector", F.exp))
 
 
 def _lloyd_step(matrix: SparseMatrix, state: Stored) -> tuple[Stored, Stored]:
@@ -112,9 +123,13 @@ def _cluster_sizes(clusters: int) -> Column:
     return for_each_index("count_if(nearest = {i})", clusters)
 
 
-def _softmax(rows: DataFrame, width: int) -> DataFrame:
-    odds = rows.withColumn("peak", F.array_max("vector")).select(
-        "row", for_each_index("exp(vector[{i}] - peak)", width).alias("odds")
-    )
-    total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
-    return odds.withColumn("total", total).select("row", for_each_index("odds[{i}] / total", width).alias("vector"))
+def _expected_counts(block: Block) -> pa.Table:
+    fits = block.times()
+    fits -= fits.max(axis=0)
+    odds = np.exp(fits, out=fits)
+    odds /= odds.sum(axis=0)
+    return block.transposed_times(odds)
+
+
+def _likeliest_topics(block: Block) -> pa.Table:
+    return pa.table({"row": block.rows, "topic": block.times().argmax(axis=0)})

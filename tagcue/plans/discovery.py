@@ -47,11 +47,8 @@ def learn_post_topics(spark: SparkSession, data_dir: str, out_dir: str | None =
     posts = store(words.rows.groupBy("row").agg(F.count("*").alias("word_count")))
     rarity, commonness = FEW_POSTS / F.count("*"), F.count("*") / (SMALL_SHARE * max(posts.count, 1))
     worths = store(words.rows.groupBy("column").agg((1 / ((1 + rarity**2) * (1 + commonness**2))).alias("worth")))
-    weighed = store(lookup(words, worths, ["column"]))
-    most = store(weighed.rows.groupBy("row").agg(F.max("worth").alias("most")))
-    value = (F.col("worth") / F.col("most")).alias("value")
-    entries = store(lookup(weighed, most, ["row"]).select("row", "column", value))
-    topics, weights = topic_mixture(entries, TOPICS, TOPIC_ITERATIONS)
+    entries = Stored(lookup(words, worths.renamed(worth="value"), ["column"]), words.count)
+    topics, weights = topic_mixture(entries, TOPICS, TOPIC_ITERATIONS, relative=True)
     Versions(output_folder(spark, out_dir) / "topics").publish(
         words=weights.select("column", F.posexplode("vector")).toDF("word", "topic", "weight")
     )

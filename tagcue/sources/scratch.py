@@ -39,8 +39,7 @@ class Stored:
 
     @property
     def broadcastable(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size <= int(limit)
+        return self.size <= broadcast_limit(self.rows.sparkSession)
 
     def renamed(self, **names: str) -> "Stored":
         return replace(self, rows=self.rows.withColumnsRenamed(names))
@@ -56,6 +55,11 @@ class Stored:
         return replace(self, rows=rows) if self.broadcastable else store(rows)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The uncompressed bytes up to which a table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write rows to scratch space. `metrics` are aggregates to compute in the same pass."""
     observation = Observation()
