@@ -4,6 +4,7 @@ Matching everyone who has a feature with everyone else is quadratic for a common
 holders of each feature: the strongest ones, or those that its minimum hashes put next to it.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tagcue.functions.statistics import rounded
 from tagcue.operators.joins import lookup, tiled_join
 from tagcue.operators.matrices import for_each_index
+from tagcue.operators.products import best_products
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.sources.scratch import Stored, store
 
@@ -19,6 +21,10 @@ from tagcue.sources.scratch import Stored, store
 LEADERS = 512
 DEEPENING = 4
 
+# That search shuffles its matches. It is for items that it spares all but one match in so many, and for very long ones.
+PRUNING_GAIN = 64
+LONG_VECTOR = 1_000_000
+
 # Jaccard: the orders in which items are lined up, the neighbours in each, and the longest line for one task.
 BANDS = 128
 NEIGHBOURS_PER_BAND = 2
@@ -28,14 +34,39 @@ ITEMS_PER_TILE = 4096
 def cosine_neighbours(vectors: DataFrame, count: int) -> DataFrame:
     """From `item, feature, value`: each item's exact nearest as `item, other, similarity, shared, rank`.
 
-    This is the threshold algorithm (Fagin, Lotem and Naor 2003). An item meets the strongest holders of its
-    features, and goes further down their lists only while someone it has not met could still be among its nearest.
+    Most items meet all holders of their features inside one task, from which only the nearest come out. Those with
+    very common features search the strongest holders first.
     """
     entries = store(vectors)
     norms = entries.part(entries.rows.groupBy("item").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm")))
     unit_value = (F.col("value") / F.col("norm")).alias("value")
-    seekers = store(lookup(entries, norms, ["item"]).select("item", "feature", unit_value))
-    holders = seekers.renamed(item="other", value="other_value")
+    units = store(lookup(entries, norms, ["item"]).select("item", "feature", unit_value))
+    pruned = _worth_pruning(units)
+    others = replace(units, rows=lookup(units, pruned, ["item"], "anti")).renamed(item="row")
+    # One more than asked for, since an item meets itself.
+    met = best_products(others, units.renamed(value="weight"), count + 1).toDF("item", "other", "product", "shared")
+    nearest = _most_similar(met.where(F.col("item") != F.col("other")), count)
+    if not pruned.count:
+        return nearest
+    seekers = store(lookup(units, pruned, ["item"], "semi"))
+    return nearest.union(_strongest_first(seekers, units.renamed(item="other", value="other_value"), count))
+
+
+def _worth_pruning(units: Stored) -> Stored:
+    """The items that are too long for one task, or have far more matches in all than with the leaders."""
+    sizes = store(units.rows.groupBy("feature").agg(F.count("*").alias("holders")).where("holders > 1"))
+    sized = lookup(units.select("item", "feature"), sizes, ["feature"], "left").fillna(1, ["holders"])
+    pays = F.sum("holders") > PRUNING_GAIN * F.sum(F.least("holders", F.lit(LEADERS)))
+    items = sized.groupBy("item").agg((pays | (F.count("*") > LONG_VECTOR)).alias("pruned"))
+    return store(items.where("pruned").select("item"))
+
+
+def _strongest_first(seekers: Stored, holders: Stored, count: int) -> DataFrame:
+    """The nearest holders of some unit vectors, by the threshold algorithm (Fagin, Lotem and Naor 2003).
+
+    An item meets the strongest holders of its features, and goes further down their lists only while someone it has
+    not met could still be among its nearest.
+    """
     settled, carried, depth = [], [], LEADERS
     while True:
         strongest = top_k(holders.rows, ["feature"], best_first("other_value", "other"), depth + 1)

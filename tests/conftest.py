@@ -65,6 +65,7 @@ def cramped_spark(spark, monkeypatch):
     monkeypatch.setattr(least_squares, "RATINGS_PER_PART", 8)
     monkeypatch.setattr(model_layouts, "CELLS_PER_SHARD", 100)
     monkeypatch.setattr(neighbours, "LEADERS", 3)
+    monkeypatch.setattr(neighbours, "PRUNING_GAIN", 1)
     monkeypatch.setattr(neighbours, "ITEMS_PER_TILE", 8)
     return session
 
