@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcue.functions.statistics import rounded
 from tagcue.kinds import MENTION, MODEL_KINDS, PLACEHOLDER, TAG, WORD
 from tagcue.operators.cooccurrence import Interactions
 from tagcue.operators.holdout import DEFAULT_SPLIT, dated_posts, is_tag_echo, without_tag_echoes
 from tagcue.operators.joins import lookup
+from tagcue.operators.model_layouts import Wanted
 from tagcue.operators.pairs import is_real_tag, without_placeholder_tag
 from tagcue.operators.ranking import best_first, top_k
 from tagcue.operators.scoring import TAGS_PER_MESSAGE, Scorer, weight_sum, with_used_marks
@@ -102,8 +102,8 @@ def learn_tag_classifier(
     weights = classifiers.publish(weights=fit_classifier(usable.where(~is_new), sparsity))["weights"]
     clues = usable.where(is_new).select("row_id", "kind", "token")
     biases = posts.rows().where(is_new).select("row_id", F.lit(_BIAS), F.lit(""))
-    scores = Scorer(weights).scores(clues.union(biases), chance=rounded(F.sum("weight") + F.max("prior"), 9))
-    best = top_k(scores.drop("score"), ["row_id"], best_first("chance", "item"), TAGS_PER_MESSAGE)
+    scores = Scorer(weights).scores(clues.union(biases), Wanted(best=TAGS_PER_MESSAGE, bias="prior", decimals=9))
+    best = top_k(scores, ["row_id"], best_first("score", "item"), TAGS_PER_MESSAGE)
     return best.toDF("post_id", "tag", "score", "rank")
 
 
