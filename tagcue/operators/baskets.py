@@ -89,12 +89,9 @@ class Baskets:
 
     def _pack(self, pairs: DataFrame) -> Stored:
         """One list of tokens per kind for each row and `part`, which is null unless the row is split."""
-        needed = pairs.groupBy(self.key).agg(F.ceil(F.count("*") / BASKET_PAIRS).alias("parts"))
-        long_rows = store(needed.where(F.col("parts") > 1))
-        part = F.pmod(F.xxhash64("token"), "parts").alias("part")
         lists = [F.collect_set(F.when(F.col("kind") == kind, F.col("token"))).alias(kind) for kind in self.kinds]
         size = sum(map(F.size, self.kinds)).cast("bigint")
-        baskets = lookup(pairs, long_rows, self.key, "left").groupBy(*reversed(self.key), part)
+        baskets = with_parts(pairs, self.key).groupBy(*reversed(self.key), "part")
         return store(
             baskets.agg(*self._minima(), *lists),
             pairs=F.sum(size),
@@ -119,6 +116,13 @@ class Baskets:
         return F.col(f"{self.primary}_pairs") > 0
 
 
+def with_parts(pairs: DataFrame, row: Sequence[str]) -> DataFrame:
+    """Add `part`, which splits a long row by its tokens and is null in all others. Reads the pairs twice."""
+    needed = pairs.groupBy(*row).agg(F.ceil(F.count("*") / BASKET_PAIRS).alias("parts"))
+    long_rows = store(needed.where(F.col("parts") > 1))
+    return lookup(pairs, long_rows, row, "left").withColumn("part", F.pmod(F.xxhash64("token"), "parts")).drop("parts")
+
+
 def is_other_token(primary: str) -> Column:
     """Whether `kind, token` is anything but the `item` itself. A word spelled like a tag is another token."""
     return (F.col("kind") != primary) | (F.col("item") != F.col("token"))

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tagcue.functions.text import id_order
 from tagcue.kinds import TAG
-from tagcue.operators.baskets import is_other_token
+from tagcue.operators.baskets import is_other_token, with_parts
 from tagcue.operators.joins import rows_with_keys, tiled_join
 from tagcue.sources.folders import Folder
 from tagcue.sources.logs import MergedTable
-from tagcue.sources.scratch import store
+from tagcue.sources.scratch import Stored, store
 
 _PAIR = ["id_order", "row_id", "kind", "token"]
 _CELL = ["kind", "item", "token"]
+_AS_ITEM = {"changed": "item_changed", "token": "item", "first_seen": "item_seen", "before": "item_before"}
 
 
 class SeenPairs:
@@ -29,15 +30,24 @@ class SeenPairs:
 
     def add(self, batch_id: int, pairs: DataFrame) -> DataFrame:
         """Merge a batch, and return all pairs of its rows with their time `before` it and whether that `changed`."""
-        arrived = store(_earliest(pairs.withColumn("id_order", id_order("row_id")))).rows
+        return _unpacked(self.add_by_row(batch_id, pairs).rows)
+
+    def add_by_row(self, batch_id: int, pairs: DataFrame) -> Stored:
+        """Like `add`, with one list of `pairs` per row and `part`, which is null unless the row is long."""
+        arrived = store(pairs.select("row_id", "kind", "token", "first_seen")).rows
         rows = arrived.withColumn("before", F.when(F.lit(False), F.col("first_seen")))
         if batch_id:
-            known = rows_with_keys(self.table.uncombined(before=batch_id), arrived.select("id_order", "row_id"))
-            both = rows.unionByName(known.withColumn("before", F.col("first_seen"))).groupBy(_PAIR)
-            rows = store(both.agg(F.min("first_seen").alias("first_seen"), F.min("before").alias("before"))).rows
-        rows = rows.withColumn("changed", ~F.col("first_seen").eqNullSafe(F.col("before")))
-        self.table.merge(batch_id, rows.where("changed"), combined=True)
-        return rows
+            keys = arrived.select(id_order("row_id").alias("id_order"), "row_id")
+            known = store(rows_with_keys(self.table.uncombined(before=batch_id), keys).drop("id_order")).rows
+            rows = rows.unionByName(known.withColumn("before", F.col("first_seen")))
+        # One shuffle serves both groupings.
+        copies = with_parts(rows, ["row_id"]).repartition("row_id", "part").groupBy("row_id", "part", "kind", "token")
+        distinct = copies.agg(F.min("first_seen").alias("first_seen"), F.min("before").alias("before"))
+        changed = (~F.col("first_seen").eqNullSafe(F.col("before"))).alias("changed")
+        listed = F.collect_list(F.struct("kind", "token", "first_seen", "before", changed)).alias("pairs")
+        packed = store(distinct.groupBy("row_id", "part").agg(listed), parts=F.count("part"))
+        self.table.merge(batch_id, _unpacked(packed.rows).where("changed"), combined=True)
+        return packed
 
 
 class RunningCounts:
@@ -50,32 +60,48 @@ class RunningCounts:
     def __init__(self, folder: Folder, kinds: Sequence[str], row_type: str):
         self.kinds = kinds
         self.pairs = SeenPairs(folder / "pairs", row_type, "date")
-        self.cells = MergedTable(
-            folder / "cells", "kind string, item string, token string, day date, together bigint", _add_cells
-        )
+        schema = "kind string, item string, token string, day date, together bigint"
+        self.cells = MergedTable(folder / "cells", schema, _add_cells_in_order)
 
     def add(self, batch_id: int, pairs: DataFrame) -> DataFrame:
         """Count a batch of `row_id, kind, token, day`, and return those of its pairs that were new."""
-        rows = self.pairs.add(batch_id, pairs.withColumnRenamed("day", "first_seen"))
+        rows = self.pairs.add_by_row(batch_id, pairs.withColumnRenamed("day", "first_seen"))
         self.cells.merge(batch_id, self._increments(rows))
-        return rows.where(F.isnull("before"))
+        return _unpacked(rows.rows).where(F.isnull("before"))
 
     def read(self) -> DataFrame:
         """`kind, item, token, together`, with the first and last day on which that count grew."""
-        days = self.cells.read().groupBy(_CELL)
+        days = _add_cells(self.cells.uncombined().repartition(*_CELL)).groupBy(_CELL)
         return days.agg(F.sum("together"), F.min("day"), F.max("day")).toDF(*_CELL, "together", "first_day", "last_day")
 
-    def _increments(self, rows: DataFrame) -> DataFrame:
+    def _increments(self, rows: Stored) -> DataFrame:
         """Changed tags meet all tokens of their row, and the others the changed ones. An old match is taken back."""
-        items = rows.where(F.col("kind") == TAG).select("row_id", "changed", "token", "first_seen", "before")
-        items = items.toDF("row_id", "item_changed", "item", "item_seen", "item_before")
-        partners = F.when(F.col("changed"), F.lit([True, False])).otherwise(F.lit([True]))
-        tokens = rows.where(F.col("kind").isin(*self.kinds)).withColumn("item_changed", F.explode(partners))
+        matches = _matches_within(rows.rows.where(F.isnull("part") & F.isnotnull("row_id")))
+        if rows.metrics["parts"]:
+            across = _matches_across(_unpacked(rows.rows.where(F.isnotnull("part"))))
+            matches = matches.union(across.select(matches.columns))
         now = F.struct(F.greatest("first_seen", "item_seen").alias("day"), F.lit(1).alias("together"))
         before = F.struct(F.greatest("before", "item_before").alias("day"), F.lit(-1).alias("together"))
         changes = F.when(F.isnull("before") | F.isnull("item_before"), F.array(now)).otherwise(F.array(now, before))
-        matches = tiled_join(items, tokens, ["row_id", "item_changed"]).where(is_other_token(TAG))
-        return matches.select(*_CELL, F.inline(changes))
+        return matches.where(F.col("kind").isin(*self.kinds) & is_other_token(TAG)).select(*_CELL, F.inline(changes))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.select(id_order("row_id").alias("id_order"), "row_id", F.inline("pairs"))
+
+
+def _matches_within(rows: DataFrame) -> DataFrame:
+    """The matches with a changed side in rows that are one list each, which need no join."""
+    tags = rows.select(F.explode(F.filter("pairs", lambda pair: pair.kind == TAG)).alias("tag"), "pairs")
+    item = (F.col("tag")[name].alias(new_name) for name, new_name in _AS_ITEM.items())
+    return tags.select(*item, F.inline("pairs")).where("changed OR item_changed")
+
+
+def _matches_across(pairs: DataFrame) -> DataFrame:
+    """The matches with a changed side among the pairs of rows of any length."""
+    items = pairs.where(F.col("kind") == TAG).select("row_id", *_AS_ITEM).withColumnsRenamed(_AS_ITEM)
+    partners = F.when(F.col("changed"), F.lit([True, False])).otherwise(F.lit([True]))
+    return tiled_join(items, pairs.withColumn("item_changed", F.explode(partners)), ["row_id", "item_changed"])
 
 
 def _earliest(pairs: DataFrame) -> DataFrame:
@@ -84,3 +110,8 @@ def _earliest(pairs: DataFrame) -> DataFrame:
 
 def _add_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*_CELL, "day").agg(F.sum("together").alias("together")).where(F.col("together") != 0)
+
+
+def _add_cells_in_order(cells: DataFrame) -> DataFrame:
+    """Cells in order compress better, both in their files and when they are shuffled from there."""
+    return _add_cells(cells).sortWithinPartitions("token", "kind", "item", "day")
