@@ -1,22 +1,27 @@
 """Non-negative alternating least squares for implicit feedback (Hu, Koren and Volinsky 2008).
 
 MLlib's version keeps all ratings of one row in one block. Here a long row's normal equations are summed in parts,
-so a tag that a third of all authors use is spread over many tasks.
+so a tag that a third of all authors use is spread over many tasks. The ratings stay in their blocks, and a vector
+travels at most once to each block instead of once with every rating.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagcue.operators.joins import lookup
 from tagcue.operators.matrices import for_each_index, gram_matrix
+from tagcue.operators.row_blocks import Block, RowBlocks, row_blocks
 from tagcue.sources.scratch import Generations, Stored, store
 from tagcue.tasks import map_blocks
 
 RATINGS_PER_PART = 4096
+RATINGS_PER_BLOCK = 400_000
 
 
 def alternate(ratings: Stored, width: int, ridge: float, iterations: int) -> tuple[DataFrame, DataFrame]:
@@ -29,10 +34,14 @@ def alternate(ratings: Stored, width: int, ridge: float, iterations: int) -> tup
     noise = for_each_index(f"abs(xxhash64(row, {{i}}) / 9.3e18) * sqrt(3 / {width})", width).alias("vector")
     rows = store(ratings.rows.select("row").distinct().select("row", noise))
     generations = Generations(ratings.rows.sparkSession)
-    for _ in range(iterations):
-        with generations.next():
-            columns = store(_best_vectors(by_column, rows, width, ridge))
-            rows = store(_best_vectors(by_row, columns, width, ridge))
+    with (
+        row_blocks(by_row, F.col("value"), width, RATINGS_PER_BLOCK) as of_rows,
+        row_blocks(by_column, F.col("value"), width, RATINGS_PER_BLOCK) as of_columns,
+    ):
+        for _ in range(iterations):
+            with generations.next():
+                columns = store(_best_vectors(of_columns, by_column.metrics["split"], rows, width, ridge))
+                rows = store(_best_vectors(of_rows, by_row.metrics["split"], columns, width, ridge))
     return rows.rows, columns.rows
 
 
@@ -43,9 +52,8 @@ class _Equations:
     gram: np.ndarray
     ridge: float
 
-    def of(self, ratings: list[tuple]) -> np.ndarray:
-        values, vectors = (np.array(column) for column in list(zip(*ratings))[-2:])
-        left = (vectors.T * values) @ vectors + self.ridge * len(ratings) * np.eye(len(self.gram))
+    def of(self, values: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        left = (vectors.T * values) @ vectors + self.ridge * len(values) * np.eye(len(self.gram))
         return np.column_stack([left, (1 + values) @ vectors])
 
     def solve(self, equations: np.ndarray) -> np.ndarray:
@@ -60,31 +68,36 @@ class _Equations:
                 break
         return np.maximum(vector, 0)
 
-    def solve_whole(self, ratings: list[tuple]) -> Iterator[tuple]:
-        yield ratings[0][0], self.solve(self.of(ratings))
-
-    def terms_of_part(self, ratings: list[tuple]) -> Iterator[tuple]:
-        yield ratings[0][0], self.of(ratings).ravel()
+    def in_block(self, block: Block) -> pa.Table:
+        """The `vector` of each `whole` row, and for each part of a long row its terms of the equations."""
+        order = np.lexsort((block.columns.to_numpy()[block.column], block.row))
+        vectors, results = block.vectors.T.copy(), []
+        for name, ratings in zip(block.rows.to_pylist(), np.split(order, np.cumsum(np.bincount(block.row)))):
+            row, *part = name.split()
+            terms = self.of(block.value[ratings], vectors[block.column[ratings]])
+            results.append((int(row), not part, terms.ravel() if part else self.solve(terms)))
+        return pa.table(dict(zip(("row", "whole", "vector"), zip(*results))))
 
     def solve_summed(self, terms: list[tuple]) -> Iterator[tuple]:
         yield terms[0][0], self.solve(np.array([term for *_, term in terms]).reshape(len(self.gram), -1))
 
 
 def _in_parts(ratings: Stored) -> Stored:
-    """Add `part`, which is null unless the row is long."""
+    """Turn `row` into a name that, if the row is long, also holds the number of one of its parts."""
     parts = ratings.rows.groupBy("row").agg(F.ceil(F.count("*") / RATINGS_PER_PART).alias("parts"))
     counted = lookup(ratings, store(parts.where("parts > 1")), ["row"], "left")
-    part = F.pmod(F.xxhash64("column"), "parts").alias("part")
-    return store(counted.select("row", part, "column", "value"), split=F.count("part"))
+    part = F.pmod(F.xxhash64("column"), "parts")
+    named = counted.select(F.concat_ws(" ", "row", part).alias("row"), "column", "value")
+    return store(named, split=F.bool_or(F.col("row").contains(" ")))
 
 
-def _best_vectors(ratings: Stored, others: Stored, width: int, ridge: float) -> DataFrame:
-    schema = "row bigint, vector array<double>"
+def _best_vectors(ratings: RowBlocks, split: bool, others: Stored, width: int, ridge: float) -> DataFrame:
     equations = _Equations(gram_matrix(others, width), ridge)
-    rated = lookup(ratings, others.renamed(row="column"), ["column"]).select("row", "part", "column", "value", "vector")
-    vectors = map_blocks(rated.where(F.isnull("part")), ["row"], equations.solve_whole, schema)
-    if not ratings.metrics["split"]:
-        return vectors
-    parts = map_blocks(rated.where(F.isnotnull("part")), ["row", "part"], equations.terms_of_part, schema)
-    sums = parts.select("row", F.posexplode("vector")).groupBy("row", "pos").sum("col")
-    return vectors.union(map_blocks(sums, ["row"], equations.solve_summed, schema))
+    schema = StructType.fromDDL("row bigint, whole boolean, vector array<double>")
+    results = ratings.apply(others.renamed(row="column").rows, equations.in_block, schema)
+    if not split:
+        return results.drop("whole")
+    results = store(results).rows
+    sums = results.where(~F.col("whole")).select("row", F.posexplode("vector")).groupBy("row", "pos").sum("col")
+    summed = map_blocks(sums, ["row"], equations.solve_summed, "row bigint, vector array<double>")
+    return results.where("whole").drop("whole").union(summed)
